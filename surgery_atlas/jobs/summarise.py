@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from surgery_atlas.jobs.result import PROCESSED_FOLDER, RAW_FOLDER, JobResult
 from surgery_atlas.operators import checks
 from surgery_atlas.operators.collection import follow_links, search_listings
-from surgery_atlas.operators.requests import requested_postcodes
+from surgery_atlas.operators.requests import normalized, requested_postcodes
 from surgery_atlas.operators.skew import lookup
 from surgery_atlas.operators.summary import summarise
 from surgery_atlas.sources import raw_folder
@@ -141,5 +141,6 @@ def export_summary(
 ) -> None:
     """Bring ``<output>/processed`` up to date for ``postcodes``, or for all; leave the rest alone."""
     if postcodes is not None:
-        listings = lookup(listings, requested_postcodes(postcodes), ["postcode"], "left_semi")
+        chosen = normalized(postcodes).select("postcode").distinct()
+        listings = lookup(listings, chosen, ["postcode"], "left_semi")
     write_summary_files(summarise(listings, details, reviews), f"{output}/{PROCESSED_FOLDER}")
