@@ -7,9 +7,14 @@ unquoted empty field is null and a quoted one is '', in both directions.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's own reader takes an unquoted NUL at the start of a line for a comment.
+_SPECIAL = '",\r\n\0'
 _QUOTED = r'(?:"[^"]*+")++'
 # A quote that never closes takes the rest of the file, and so spoils only its own record.
 _ANY_FIELD = r'(?:"[^"]*+"?+)*+[^,\n]*+'
@@ -40,7 +45,8 @@ def unquote(field: Column) -> Column:
 def quote(value: Column) -> Column:
     """A string as a field, in quotes only where it needs them."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(value)
+    needs_quotes = functools.reduce(operator.or_, map(value.contains, _SPECIAL), value == "")
+    return F.when(needs_quotes, quoted).otherwise(value)
 
 
 def decimal_text(number: Column) -> Column:

@@ -9,7 +9,7 @@ from surgery_atlas.functions.times import MINUTES_PER_DAY
 from surgery_atlas.schemas import HOURS_COLUMNS, WEEKDAYS
 
 _CLOCK = r"(?:1[0-2]|[1-9])(?::[0-5][0-9])?[ap]m"
-_SPAN = rf"(?i)(?<![0-9:])({_CLOCK}) to ({_CLOCK})"
+_SPAN = rf"(?i)(?<![0-9:]){_CLOCK} to {_CLOCK}"
 _INTERVALS = "array<struct<start_minute: int, end_minute: int>>"
 
 
@@ -37,22 +37,23 @@ def interval(start: Column, end: Column) -> Column:
 
 
 def _minute_of_day(clock: Column) -> Column:
-    digits = F.split(F.translate(clock, "apmAPM", ""), ":")
-    hour = F.get(digits, 0).cast("int") % 12 + F.when(clock.rlike("[pP]"), 12).otherwise(0)
-    return hour * 60 + F.coalesce(F.get(digits, 1).cast("int"), F.lit(0))
+    digits = F.left(clock, F.length(clock) - 2)
+    hour = F.substring_index(digits, ":", 1).cast("int") % 12
+    minute = F.when(clock.contains(":"), F.substring(clock, -4, 2).cast("int")).otherwise(0)
+    noon = F.when(F.substring(clock, -2, 1).isin("p", "P"), 12 * 60).otherwise(0)
+    return noon + hour * 60 + minute
 
 
 def opening_spans(hours: Column) -> Column:
     """The intervals spelt like '8am to 6:30pm' in free text, except those that run backwards."""
 
-    def span(opens: Column, closes: Column) -> Column:
+    def parsed(span: Column) -> Column:
+        opens, closes = (_minute_of_day(F.substring_index(span, " ", side)) for side in (1, -1))
         # Midnight as a closing time is the end of the day, not its start.
-        end = F.pmod(_minute_of_day(closes) - 1, MINUTES_PER_DAY) + 1
-        return interval(_minute_of_day(opens), end)
+        return interval(opens, F.pmod(closes - 1, MINUTES_PER_DAY) + 1)
 
-    text = F.coalesce(hours, F.lit(""))
-    opens, closes = (F.regexp_extract_all(text, F.lit(_SPAN), group) for group in (1, 2))
-    return F.filter(F.zip_with(opens, closes, span), lambda s: s.end_minute > s.start_minute)
+    spans = F.regexp_extract_all(F.coalesce(hours, F.lit("")), F.lit(_SPAN), 0)
+    return F.filter(F.transform(spans, parsed), lambda span: span.end_minute > span.start_minute)
 
 
 def merge_intervals(intervals: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.text import without_suffix
@@ -13,6 +13,12 @@ SURGERY_PAGE_SUFFIXES = {
     "details": "/contact-details-and-opening-times",
     "reviews": "/ratings-and-reviews",
 }
+SEARCH_PREFIX_SETTING = "spark.surgeryAtlas.searchPrefix"
+
+
+def search_prefix() -> str:
+    """What precedes the postcode in a search page's URL. The session may name another site's."""
+    return SparkSession.active().conf.get(SEARCH_PREFIX_SETTING, SEARCH_PREFIX)
 
 
 def normalize_postcode(postcode: Column | str = "postcode") -> Column:
@@ -22,12 +28,12 @@ def normalize_postcode(postcode: Column | str = "postcode") -> Column:
 
 def search_url(postcode: Column | str = "postcode") -> Column:
     """The URL of a postcode's search page."""
-    return F.concat(F.lit(SEARCH_PREFIX), postcode)
+    return F.concat(F.lit(search_prefix()), postcode)
 
 
 def searched_postcode() -> Column:
     """The postcode in the ``url`` of a search page."""
-    return F.substr("url", F.lit(len(SEARCH_PREFIX) + 1))
+    return F.substr("url", F.lit(len(search_prefix()) + 1))
 
 
 def surgery_page_url(kind: str) -> Column:
@@ -51,7 +57,7 @@ def surgery_pages() -> Column:
 
 def is_kind(kind: str) -> Column:
     """Whether ``url`` names a page of this kind, in a form that reaches the table scan."""
-    is_search = F.col("url").startswith(SEARCH_PREFIX)
+    is_search = F.col("url").startswith(search_prefix())
     if kind == "search":
         return is_search
     return ~is_search & F.col("url").endswith(SURGERY_PAGE_SUFFIXES[kind])
@@ -59,12 +65,10 @@ def is_kind(kind: str) -> Column:
 
 def page_kind() -> Column:
     """'search', 'details', 'reviews' or 'other', by ``url``."""
-    return (
-        F.when(is_kind("search"), "search")
-        .when(is_kind("details"), "details")
-        .when(is_kind("reviews"), "reviews")
-        .otherwise("other")
-    )
+    kind = F.when(is_kind("search"), "search")
+    for name, suffix in SURGERY_PAGE_SUFFIXES.items():
+        kind = kind.when(F.col("url").endswith(suffix), name)
+    return kind.otherwise("other")
 
 
 def http_status() -> Column:

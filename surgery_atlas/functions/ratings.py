@@ -35,7 +35,7 @@ def is_answered() -> Column:
 
 
 def rating_totals() -> list[Column]:
-    """``num_reviews``, ``num_ratings`` and ``rating_sum``: aggregates that can be added up again."""
+    """``num_reviews``, ``num_ratings`` and ``rating_sum``, which can be added up again."""
     return [
         F.count("*").alias("num_reviews"),
         F.count("rating").alias("num_ratings"),

@@ -34,12 +34,10 @@ _JSON_KINDS = ("details", "reviews")
 _COUNTS = ("num_details", "num_hours", "num_reviews", "num_rated")
 
 
-def _write_record_files(
-    listings: DataFrame, records: SurgeryRecords, folder: str, kind: str
-) -> None:
-    """Write the details or reviews file of every postcode in ``listings``."""
+def write_record_files(listings: DataFrame, records: DataFrame, folder: str, kind: str) -> None:
+    """Write each listed postcode's 'details' or 'reviews' file, from records by ``nhs_url``."""
     stamps = listings.select("postcode", "position", "id", "nhs_url")
-    stamped = attach_to_listings(getattr(records, kind), stamps)
+    stamped = attach_to_listings(records, stamps)
     raw_folder.write_json_files(stamped, stamps.select("postcode").distinct(), folder, kind)
 
 
@@ -72,7 +70,9 @@ def collect_directory(
     saved = raw_folder.listing_rows(raw_folder.parse_listings_files(read_files(spark, folder)))
     filed_postcodes = saved.select("postcode").distinct()
     if saved_listings is not None:
-        saved = saved.unionByName(lookup(saved_listings, filed_postcodes, ["postcode"], "left_anti"))
+        saved = saved.unionByName(
+            lookup(saved_listings, filed_postcodes, ["postcode"], "left_anti")
+        )
 
     search = search_listings(postcodes, pages, saved)
     filed = filed_postcodes.withColumn("is_filed", F.lit(True))
@@ -90,7 +90,8 @@ def collect_directory(
     reports, *_ = run_together(
         spark,
         partial(publish_reports, output, findings),
-        *(partial(_write_record_files, listings, records, folder, kind) for kind in _JSON_KINDS),
+        partial(write_record_files, listings, records.details, folder, "details"),
+        partial(write_record_files, listings, records.reviews, folder, "reviews"),
     )
 
     stored = (
@@ -116,7 +117,9 @@ def unfinished_listings(files: DataFrame) -> DataFrame:
         .agg(*(flag.alias(name) for name, flag in flags.items()))
     )
     listings = raw_folder.listing_rows(raw_folder.parse_listings_files(files))
-    listings = lookup(listings.select("postcode", "position", "id", "nhs_url"), readable, ["postcode"])
+    listings = lookup(
+        listings.select("postcode", "position", "id", "nhs_url"), readable, ["postcode"]
+    )
     return listings.fillna(False, list(flags)).where(~(F.col("has_details") & F.col("has_reviews")))
 
 
@@ -131,14 +134,14 @@ def resume_collection(pages: DataFrame, output: str) -> JobResult:
     listings = stage(unfinished_listings(read_files(spark, folder)), "unfinished-listings")
     records = follow_links(listings, pages)
 
-    def writes(readable: bool) -> list[partial]:
-        chosen = {kind: listings.where(F.col(f"has_{kind}") == readable) for kind in _JSON_KINDS}
-        return [partial(_write_record_files, chosen[kind], records, folder, kind) for kind in chosen]
+    def redo(kind: str, readable: bool) -> None:
+        chosen = listings.where(F.col(f"has_{kind}") == readable)
+        write_record_files(chosen, getattr(records, kind), folder, kind)
 
     # The broken file goes last, so a postcode stays unfinished until both its files are new.
     report = partial(publish_reports, output, {"page_problems": records.page_problems})
-    reports, *_ = run_together(spark, report, *writes(readable=True))
-    run_together(spark, *writes(readable=False))
+    reports, *_ = run_together(spark, report, *(partial(redo, kind, True) for kind in _JSON_KINDS))
+    run_together(spark, *(partial(redo, kind, False) for kind in _JSON_KINDS))
 
     resumed = lookup(listings, _records_per_link(records), ["nhs_url"]).fillna({"num_reviews": 0})
     columns = ("postcode", "id", "nhs_url", "details_name", "website", "num_reviews")

@@ -44,7 +44,9 @@ def merge_page_store(store: DataFrame, refetches: DataFrame, output: str) -> Job
     action = F.when(F.isnull("stored"), "inserted").when(
         F.col("best.merit") >= F.col("stored"), "updated"
     )
-    winners = stage(contests.select("url", "best.fetch_id", action.alias("action")).dropna(), "winners")
+    winners = stage(
+        contests.select("url", "best.fetch_id", action.alias("action")).dropna(), "winners"
+    )
 
     fresh = lookup(refetches, winners, ["fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
     merged = store.join(winners, "url", "left_anti").unionByName(fresh.select(*store.columns))
@@ -106,23 +108,24 @@ def merge_review_archive(
     )
     news = incoming.join(known, "identity", "left").withColumn("action", action)
     news = stage(news.where(F.isnotnull("action")), "review-changes")
-
-    replies = news.where(F.col("action") == "replied").select("identity", "reply", "action")
-    updated = lookup(saved, replies, ["identity"]).withColumns(
-        {
-            "action": F.when(unanswered, F.col("action")),
-            "review_response": F.coalesce("review_response", "reply"),
-        }
-    )
-    added = news.where(F.col("action") == "inserted").withColumnRenamed("reply", "review_response")
-    merged = updated.unionByName(added, allowMissingColumns=True)
+    added, replied = (news.where(F.col("action") == kind) for kind in ("inserted", "replied"))
+    as_saved = {"reply": "review_response"}
+
+    # On their own the replies are small enough to broadcast long after the new reviews are not.
+    replies = stage(replied.select("identity", "reply"), "late-replies")
+    updated = lookup(saved, replies, ["identity"])
+    updated = updated.withColumn("review_response", F.coalesce("review_response", "reply"))
+    merged = updated.unionByName(added.withColumnsRenamed(as_saved), allowMissingColumns=True)
     publish(merged.select(*archive.columns), f"{output}/saved_reviews")
-    changes = merged.where(F.isnotnull("action"))
+
+    awaiting = saved.where(unanswered).select("identity", "row_id")
+    changes = lookup(awaiting, replied, ["identity"], "inner")
+    changes = changes.unionByName(added, allowMissingColumns=True).withColumnsRenamed(as_saved)
     return JobResult(changes.select("action", "row_id", "id", *REVIEW_FIELDS))
 
 
 def consolidate_review_files(files: DataFrame, output: str) -> JobResult:
-    """Publish ``<output>/consolidated_reviews``: each surgery's reviews from its newest file only."""
+    """Publish ``<output>/consolidated_reviews``: each surgery's reviews from its newest file."""
     parsed = stage(raw_folder.parse_json_files(files, "reviews"), "reviews-files")
     mentions = parsed.select(
         F.explode(F.array_distinct("records.id")).alias("id"), "postcode", "modified_at"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,57 +52,58 @@ def summarise_saved_tables(
     return JobResult(summarise(listings, details, reviews), reports)
 
 
-def _absent_files(files: DataFrame, postcodes: DataFrame) -> DataFrame:
-    expected = [
-        F.struct(F.lit(kind).alias("file_kind"), raw_folder.file_name(kind).alias("file_name"))
-        for kind in raw_folder.FILE_ENDINGS
-    ]
-    expected = postcodes.select("postcode", F.inline(F.array(*expected)))
-    return expected.join(files, "file_name", "left_anti")
+def _file_problems(files: DataFrame, asked_for: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """The 'unreadable' files, and those 'absent' for a postcode that has any or was asked for."""
+    present = raw_folder.postcode_files(files).select("postcode", "file_kind")
+    missing = F.array_except(F.lit(list(raw_folder.FILE_ENDINGS)), F.collect_set("file_kind"))
+    absent = (
+        present.unionByName(asked_for, allowMissingColumns=True)
+        .groupBy("postcode")
+        .agg(F.explode(missing).alias("file_kind"), F.lit("absent").alias("problem"))
+    )
+    return absent.union(unreadable.select("postcode", "file_kind", F.lit("unreadable")))
 
 
 def summarise_raw_folder(
     spark: SparkSession,
     folder: str = RAW_FOLDER,
-    postcodes: Iterable[str] | None = None,
+    postcodes: Sequence[str] | None = None,
     output: str = ".",
+    strict: bool = False,
 ) -> JobResult:
     """Summarise the raw folder, or only some of its postcodes, into ``<output>/processed``.
 
     A postcode needs all three of its files. Absent and unreadable ones are reported and the job
-    carries on. Only the summaries of the postcodes it summarises are replaced.
+    carries on. If ``strict``, a postcode is also skipped when any of its listings fails a check.
+    Only the summaries of the postcodes it summarises are replaced.
     """
     files = read_files(spark, folder)
-    expected = raw_folder.postcode_files(files).select("postcode").distinct()
     if postcodes is not None:
-        postcodes = list(postcodes)
         files = raw_folder.select_postcodes(files, postcodes)
-        expected = requested_postcodes(postcode_table(spark, postcodes))
     csv_records, details_files, reviews_files = run_together(
         spark,
         lambda: stage(raw_folder.parse_listings_files(files), "listings-files"),
         lambda: stage(raw_folder.parse_json_files(files, "details"), "details-files"),
         lambda: stage(raw_folder.parse_json_files(files, "reviews", ["id", "rating"]), "ratings"),
     )
-    json_files = details_files.select("postcode", "file_kind", "file_name", "records.id").union(
-        reviews_files.select("postcode", "file_kind", "file_name", "records.id")
+    unreadable = DataFrame.union(*map(raw_folder.unreadable_files, (details_files, reviews_files)))
+    asked_for = requested_postcodes(postcode_table(spark, postcodes or ()))
+    reports = publish_reports(
+        output, {"file_problems": _file_problems(files, asked_for, unreadable)}
     )
-    json_files = json_files.withColumnRenamed("id", "records")
-    readable = json_files.where(F.isnotnull("records")).groupBy("postcode").count()
-    complete = readable.where(F.col("count") == 2)
 
     keys = ["postcode", "id"]
-    listings = lookup(raw_folder.listing_rows(csv_records), complete, ["postcode"], "left_semi")
+    listings = raw_folder.listing_rows(csv_records)
+    listings = lookup(listings, reports["file_problems"], ["postcode"], "left_anti")
     details = raw_folder.details_rows(details_files)
-    absent = _absent_files(files, expected).withColumn("problem", F.lit("absent"))
-    unreadable = raw_folder.unreadable_files(json_files).withColumn("problem", F.lit("unreadable"))
-    findings = {
-        "file_problems": unreadable.unionByName(absent),
-        "malformed_records": raw_folder.malformed_records(csv_records),
-        **_findings(listings, details, keys),
-    }
+    findings = _findings(listings, details, keys)
+    if strict:
+        refused = DataFrame.union(*(found.select("postcode") for found in findings.values()))
+        listings = lookup(listings, refused.distinct(), ["postcode"], "left_anti")
+    findings["malformed_records"] = raw_folder.malformed_records(csv_records)
     summary = summarise(listings, details, raw_folder.review_rows(reviews_files), keys)
-    return _export(summary, findings, output, listings.select("postcode").distinct())
+    exported = _export(summary, findings, output, listings.select("postcode").distinct())
+    return JobResult(exported.rows, reports | exported.reports)
 
 
 def summarise_pages(postcodes: DataFrame, pages: DataFrame, output: str) -> JobResult:
@@ -139,7 +140,7 @@ def export_summary(
     output: str,
     postcodes: DataFrame | None = None,
 ) -> None:
-    """Bring ``<output>/processed`` up to date for ``postcodes``, or for all; leave the rest alone."""
+    """Bring ``<output>/processed`` up to date for ``postcodes`` alone, or else for all."""
     if postcodes is not None:
         chosen = normalized(postcodes).select("postcode").distinct()
         listings = lookup(listings, chosen, ["postcode"], "left_semi")

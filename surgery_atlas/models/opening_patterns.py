@@ -71,7 +71,9 @@ def cluster_opening_weeks(details: DataFrame, num_clusters: int = 4, seed: int =
         k_means = KMeans(k=num_clusters, seed=seed, weightCol="surgeries", predictionCol="cluster")
         profiles = fill_empty_clusters(k_means.fit(profiles).transform(profiles), num_clusters)
 
-    weekly_minutes = F.aggregate("minutes", F.lit(0).cast("bigint"), lambda total, hour: total + hour)
+    weekly_minutes = F.aggregate(
+        "minutes", F.lit(0).cast("bigint"), lambda total, hour: total + hour
+    )
     labelled = profiles.join(_centres(profiles), "cluster").select(
         "minutes",
         weekly_minutes.alias("weekly_minutes"),

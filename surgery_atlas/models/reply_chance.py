@@ -40,9 +40,10 @@ def predict_replies(reviews: DataFrame, train_before: date) -> DataFrame:
 
     records = training.groupBy("id", "tone").agg(*tallies)
     habit = (F.sum(replied) + HABIT_PRIOR) / (F.sum(seen * usual_rate) + HABIT_PRIOR)
+    tone_record = F.struct("tone", F.struct(seen, replied))
     by_surgery = records.groupBy("id").agg(
         habit.alias("habit"),
-        F.map_from_entries(F.collect_list(F.struct("tone", F.struct(seen, replied)))).alias("tones"),
+        F.map_from_entries(F.collect_list(tone_record)).alias("tones"),
     )
 
     record = F.try_element_at("tones", "tone")

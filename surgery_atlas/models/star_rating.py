@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +13,30 @@ from surgery_atlas.functions.ratings import NEUTRAL_RATING, clamp_to_scale, is_s
 from surgery_atlas.functions.text import words
 
 # Hashing fixes the model's size, whatever the vocabulary.
-NUM_FEATURES = 1 << 15
+NUM_FEATURES = 1 << 13
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
-    """Words and pairs of words; the pairs tell 'never rude' from 'was rude'."""
-    worded = reviews.withColumn("words", words(F.concat_ws(" ", "review_title", "review_content")))
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
-    hashing = HashingTF(numFeatures=NUM_FEATURES, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    text = F.concat_ws(" ", "review_title", "review_content")
+    hashing = HashingTF(
+        numFeatures=NUM_FEATURES, binary=True, inputCol="words", outputCol="features"
+    )
+    return hashing.transform(reviews.withColumn("words", words(text)))
 
 
 def predict_ratings(reviews: DataFrame, train_before: date) -> DataFrame:
-    """Fit a ridge regression on rated reviews posted before ``train_before`` and score all others."""
+    """Fit a ridge regression on rated reviews posted before ``train_before``; score the rest."""
     written = reviews.where(F.col("review_content") != "")
     is_training = F.coalesce(is_starred() & (F.col("review_date") < train_before), F.lit(False))
-    training, unseen = written.where(is_training), written.where(~is_training)
-    if training.isEmpty():
-        scored = unseen.withColumn("prediction", F.lit(NEUTRAL_RATING))
-    else:
-        ridge = LinearRegression(labelCol="rating", solver="l-bfgs", regParam=1.0, maxIter=12)
-        scored = ridge.fit(_with_features(training)).transform(_with_features(unseen))
+    unseen = written.where(~is_training)
+    # Fitting reads its input several times, so the texts are turned into features once.
+    training = _with_features(written.where(is_training)).select("rating", "features").persist()
+    try:
+        if training.count():
+            ridge = LinearRegression(labelCol="rating", solver="l-bfgs", regParam=1.0, maxIter=8)
+            scored = ridge.fit(training).transform(_with_features(unseen))
+        else:
+            scored = unseen.withColumn("prediction", F.lit(NEUTRAL_RATING))
+    finally:
+        training.unpersist()
     return scored.select("row_id", "rating", clamp_to_scale("prediction").alias("predicted_rating"))

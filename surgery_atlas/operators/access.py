@@ -9,7 +9,7 @@ from surgery_atlas.functions.ratings import mean_rating, pooled_rating, rating_t
 from surgery_atlas.functions.times import utc_date, utc_quarter
 from surgery_atlas.operators.listings import first_listings, serving_listings
 from surgery_atlas.operators.requests import distinct_requests, normalized
-from surgery_atlas.operators.skew import lookup, running
+from surgery_atlas.operators.skew import lookup
 from surgery_atlas.operators.summary import review_metrics
 
 # 2^13 registers give a standard error of about 1.2% in at most 8 KB.
@@ -33,7 +33,7 @@ def _totals_per_surgery(reviews: DataFrame) -> DataFrame:
 
 
 def _nearest(serving: DataFrame, count: int) -> DataFrame:
-    """Each postcode's first ``count`` by distance. Spark applies this limit before the shuffle too."""
+    """Each postcode's first ``count`` by distance. Spark cuts to that before the shuffle too."""
     by_distance = Window.partitionBy("postcode").orderBy("distance_miles", "position")
     measured = serving.where(F.isnotnull("distance_miles"))
     ranked = measured.withColumn("nearness", F.row_number().over(by_distance))
@@ -41,7 +41,7 @@ def _nearest(serving: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_surgeries(listings: DataFrame, reviews: DataFrame, count: int = 3) -> DataFrame:
-    """The nearest surgeries that serve each postcode. Ratings are shown but don't affect the order."""
+    """The nearest surgeries that serve each postcode. Ratings don't affect the order."""
     shortlist = lookup(_nearest(serving_listings(listings), count), review_metrics(reviews), ["id"])
     return shortlist.fillna({"num_reviews": 0}).select(
         "postcode", "nearness", "id", "name", "distance_miles", "num_reviews", "avg_rating"
@@ -49,7 +49,7 @@ def nearest_surgeries(listings: DataFrame, reviews: DataFrame, count: int = 3) -
 
 
 def access_profile(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per postcode: how many surgeries are listed and serve it, how near, and how they are rated."""
+    """Per postcode: how many surgeries are listed and serve it, how near, and how well rated."""
     surgeries = listings.groupBy("postcode", "id").agg(
         F.count("*").alias("num_listings"),
         *(
@@ -86,30 +86,35 @@ def distance_rating_tradeoffs(listings: DataFrame, reviews: DataFrame) -> DataFr
     columns = ("postcode", "id", "distance_miles", "is_in_catchment")
     measured = first_listings(listings).select(*columns).where(F.isnotnull("distance_miles"))
     candidates = lookup(measured, ratings, ["id"], "inner")
-    # Among equally rated surgeries the nearest has the highest merit.
-    merit = F.struct("avg_rating", (-F.col("distance_miles")).alias("closeness"))
-    scanned = running(
-        candidates.withColumn("best_first", -F.col("avg_rating")),
-        keys=["postcode"],
-        order=["distance_miles", "best_first"],
-        block=F.rint(F.col("distance_miles") * 10),
-        totals={"best_so_far": (F.max, merit)},
+    best = candidates.groupBy("postcode", "distance_miles")
+    best = best.agg(F.max("avg_rating").alias("avg_rating"))
+    # The window sees one row per distance, and distances come in tenths of a mile.
+    by_distance = Window.partitionBy("postcode").orderBy("distance_miles")
+    best_nearer = F.max("avg_rating").over(by_distance.rowsBetween(Window.unboundedPreceding, -1))
+    unbeaten = F.coalesce(F.col("avg_rating") > best_nearer, F.lit(True))
+    frontier = best.withColumn("unbeaten", unbeaten).where("unbeaten")
+    return lookup(candidates, frontier, best.columns, "left_semi").select(
+        *columns, "num_ratings", "avg_rating"
     )
-    return scanned.where(merit == F.col("best_so_far")).select(*columns, "num_ratings", "avg_rating")
 
 
 def district_rollup(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Provision and ratings per district, per area and overall, with each surgery once in each."""
     district = postcode_district(F.col("postcode"))
     codes = {"district": district, "area": postcode_area(district), "all": F.lit("")}
-    levels = [F.struct(F.lit(name).alias("level"), code.alias("code")) for name, code in codes.items()]
+    levels = [
+        F.struct(F.lit(name).alias("level"), code.alias("code")) for name, code in codes.items()
+    ]
     groups = F.inline(F.array(*levels))
     provision = (
         listings.groupBy("postcode")
         .agg(F.bool_or("is_in_catchment").alias("is_served"))
         .select(groups, "is_served")
         .groupBy("level", "code")
-        .agg(F.count("*").alias("num_postcodes"), F.count_if(~F.col("is_served")).alias("num_unserved"))
+        .agg(
+            F.count("*").alias("num_postcodes"),
+            F.count_if(~F.col("is_served")).alias("num_unserved"),
+        )
     )
     members = listings.where(F.isnotnull("id")).select(groups, "id").distinct()
     ratings = (
@@ -126,7 +131,7 @@ def district_rollup(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def closure_impact(listings: DataFrame) -> DataFrame:
-    """Per surgery, the postcodes its closure would strand and the detour for those it is nearest."""
+    """Per surgery, the postcodes its closure would strand, and the detour where it is nearest."""
     serving = serving_listings(listings)
     served = serving.select("id", F.lit(True).alias("serves"))
     sole_providers = (
@@ -158,7 +163,9 @@ def surgery_demand(requests: DataFrame, listings: DataFrame) -> DataFrame:
     Lookups are counted per postcode and month first, so a busy postcode adds no rows to the join.
     """
     month = F.trunc(utc_date("requested_at"), "month").alias("month")
-    monthly = distinct_requests(requests).groupBy("postcode", month).agg(F.count("*").alias("lookups"))
+    monthly = distinct_requests(requests).groupBy("postcode", month).agg(
+        F.count("*").alias("lookups")
+    )
     shown = first_listings(listings).select("postcode", "id", "is_in_catchment")
     choice = shown.groupBy("postcode").agg(F.count_if("is_in_catchment").alias("num_serving"))
     monthly = monthly.join(choice, "postcode")

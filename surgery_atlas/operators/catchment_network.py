@@ -25,7 +25,7 @@ _PASSES_PER_STAGE = 5
 
 
 def catchment_overlap(listings: DataFrame) -> DataFrame:
-    """Each pair of surgeries that share a postcode, with the Jaccard overlap of their catchments."""
+    """Each pair of surgeries that share a postcode, with their catchments' Jaccard overlap."""
     links = stage(with_group_size(catchments(listings), "id", "size"), "catchments")
     a, b = (links.withColumnsRenamed({"id": f"id_{side}", "size": f"size_{side}"}) for side in "ab")
     shared = F.col("shared_postcodes")
@@ -60,12 +60,14 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
     """Each surgery's mean rating beside those of the surgeries that share a postcode with it.
 
     The neighbours in a surgery's most crowded postcode come from that postcode's totals. Only those
-    met in its other postcodes are listed one by one, so a crowded postcode isn't paired with itself.
+    met in its other postcodes are listed singly, so a crowded postcode isn't paired with itself.
     """
     ratings = review_metrics(reviews).select("id", "avg_rating")
     links = stage(lookup(catchments(listings), ratings, ["id"]), "rated-catchments")
     crowds = links.groupBy("postcode").agg(
-        F.count("*").alias("all"), F.count("avg_rating").alias("rated"), F.sum("avg_rating").alias("total")
+        F.count("*").alias("all"),
+        F.count("avg_rating").alias("rated"),
+        F.sum("avg_rating").alias("total"),
     )
     anchors = (
         lookup(links, crowds, ["postcode"], "inner")
@@ -94,7 +96,9 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
     )
 
     others = links.withColumnsRenamed({"id": "other", "avg_rating": "other_rating"})
-    anchored = lookup(links, anchors.select("id", F.col("postcode").alias("anchor")), ["id"], "inner")
+    anchored = lookup(
+        links, anchors.select("id", F.col("postcode").alias("anchor")), ["id"], "inner"
+    )
     met = salted_join(anchored.where(F.col("postcode") != F.col("anchor")), others, ["postcode"])
     met = met.drop("postcode").withColumnRenamed("anchor", "postcode").distinct()
     elsewhere = lookup(met, others, ["postcode", "other"], "left_anti").select(
@@ -125,7 +129,7 @@ def smoothed_ratings(
     """Each surgery's rating, drawn towards its neighbours' as if by ``prior_weight`` more ratings.
 
     Neighbours weigh by the postcodes they share. Their weighted sum is the total score in each of
-    the surgery's postcodes, less its own score that many times, so each pass is linear in the links.
+    the surgery's postcodes, less its own score that many times, so a pass is linear in the links.
     """
     starred = reviews.where(is_starred())
     overall = starred.agg(F.avg("rating")).first()[0] or NEUTRAL_RATING
@@ -136,7 +140,7 @@ def smoothed_ratings(
         .join(starred.groupBy("id").agg(*rating_totals()), "id", "left")
         .fillna(0)
     )
-    # A private pool with a negative weight takes a surgery's own score out of its postcodes' totals.
+    # A private pool of negative weight takes a surgery's own score out of its postcodes' totals.
     constants = ("id", "num_ratings", "rating_sum", "ties")
     shared = lookup(links, surgeries, ["id"], "inner").select(
         *constants, F.concat(F.lit("postcode:"), "postcode").alias("pool"), F.lit(1).alias("weight")
@@ -146,22 +150,26 @@ def smoothed_ratings(
 
     around = F.try_divide(F.sum(F.col("weight") * F.col("total")), "ties")
     pulled = F.col("rating_sum") + prior_weight * F.coalesce(around, F.lit(overall))
-    score = pulled / (F.col("num_ratings") + prior_weight)
-    scores = pools.where(F.col("weight") < 0).select("id", "num_ratings", F.lit(overall).alias("score"))
+    score = (pulled / (F.col("num_ratings") + prior_weight)).alias("score")
+    scores = pools.where(F.col("weight") < 0).select(
+        "id", "num_ratings", F.lit(overall).alias("score")
+    )
     for done in range(passes):
         if done and done % _PASSES_PER_STAGE == 0:
             scores = stage(scores, "scores")
         members = lookup(pools.select("id", "pool"), scores.select("id", "score"), ["id"], "inner")
         totals = members.groupBy("pool").agg(F.sum("score").alias("total"))
-        scores = lookup(pools, totals, ["pool"], "inner").groupBy(*constants).agg(score.alias("score"))
+        scores = lookup(pools, totals, ["pool"], "inner").groupBy(*constants).agg(score)
     # Taking a score back out of a total can overshoot the scale by a last digit.
     return scores.select("id", "num_ratings", clamp_to_scale("score").alias("smoothed_rating"))
 
 
 def _with_remoteness(links: DataFrame, factor: float) -> DataFrame:
-    """Add ``size`` and ``is_remote``: a catchment far above the geometric mean of its neighbours'."""
+    """Add ``size`` and ``is_remote``: a catchment far above its neighbours' geometric mean."""
     sized = with_group_size(links, "id", "size")
-    crowds = sized.groupBy("postcode").agg(F.count("*").alias("crowd"), F.sum(F.ln("size")).alias("logs"))
+    crowds = sized.groupBy("postcode").agg(
+        F.count("*").alias("crowd"), F.sum(F.ln("size")).alias("logs")
+    )
     usual = F.exp(F.try_divide(F.sum(F.col("logs") - F.ln("size")), F.sum(F.col("crowd") - 1)))
     is_remote = F.coalesce(F.col("size") > factor * usual, F.lit(False))
     surgeries = lookup(sized, crowds, ["postcode"], "inner").groupBy("id", "size")
@@ -203,7 +211,9 @@ def catchment_communities(
     rest, until none is left to join. Remote practices would chain distant towns together, so they
     are flagged and stay communities of one, without a ``self_containment``.
     """
-    links = _with_remoteness(catchments(listings), remote_factor).withColumn("community_id", F.col("id"))
+    links = _with_remoteness(catchments(listings), remote_factor).withColumn(
+        "community_id", F.col("id")
+    )
     while True:
         links = stage(links, "community-links")
         communities = stage(_containment(links), "communities")
@@ -220,4 +230,6 @@ def catchment_communities(
     )
     described = extent.join(communities.drop("rival"), "community_id", "left")
     members = links.select("id", "community_id", "is_remote").distinct()
-    return lookup(members, described, ["community_id"]).select("id", *described.columns, "is_remote")
+    return lookup(members, described, ["community_id"]).select(
+        "id", *described.columns, "is_remote"
+    )

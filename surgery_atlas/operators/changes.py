@@ -20,10 +20,12 @@ _COMPARED_FIELDS = sorted(set(LISTING_FIELDS) - {"id"})
 
 
 def listing_changes(saved: DataFrame, pages: DataFrame) -> DataFrame:
-    """Surgeries 'added', 'removed' or 'changed' where a saved postcode has a readable search page."""
+    """Surgeries 'added', 'removed' or 'changed' on each saved postcode's readable search page."""
     postcodes = saved.select("postcode").distinct()
     needed = linked_pages(pages, "search", link_filter(postcodes, "postcode"))
-    parsed = extraction.accepted(extraction.parse_search_pages(needed.select("url", "html", "status")))
+    parsed = extraction.accepted(
+        extraction.parse_search_pages(needed.select("url", "html", "status"))
+    )
     parsed = parsed.join(postcodes, searched_postcode() == F.col("postcode"), "left_semi")
     parsed = stage(parsed, "search-pages")
     compared = parsed.select(searched_postcode().alias("postcode"))
@@ -97,7 +99,9 @@ def _reviews_on_page(responses: DataFrame) -> DataFrame:
 
     def summarised(review: Column) -> Column:
         identity = F.hex(fingerprint(*(review[field] for field in REVIEW_IDENTITY)))
-        return F.struct(identity.alias("identity"), review.review_response.isNotNull().alias("answered"))
+        return F.struct(
+            identity.alias("identity"), review.review_response.isNotNull().alias("answered")
+        )
 
     pages = parsed.withColumn("items", F.transform(extraction.page_reviews(), summarised))
     return pages.select(

@@ -77,7 +77,9 @@ def postcode_verdicts(listings: DataFrame, details: DataFrame) -> DataFrame:
     # A listing without an address agrees with every record of its name, hence the second set.
     sets = [["id", "name", "address"], ["id", "name"]]
     claim = F.array("id", *SHARED_FIELDS).alias("claim")
-    agreeing = identified.groupingSets(sets, "id", *SHARED_FIELDS).agg(F.count("*").alias("agreeing"))
+    agreeing = identified.groupingSets(sets, "id", *SHARED_FIELDS).agg(
+        F.count("*").alias("agreeing")
+    )
     counted = _with_match_counts(listings, identified, ["id"]).select("*", claim)
     counted = lookup(counted, agreeing.select(claim, "agreeing"), ["claim"]).fillna({"agreeing": 0})
     totals = counted.groupBy("postcode").agg(

@@ -145,7 +145,7 @@ def identified_links(listings: DataFrame) -> DataFrame:
 
 
 def attach_to_listings(records: DataFrame, listings: DataFrame) -> DataFrame:
-    """Stamp records with the columns of each listing that links to them: pages don't state an id."""
+    """Stamp records with the columns of each listing that links to them: pages state no id."""
     return lookup(listings, records, ["nhs_url"], "inner")
 
 

@@ -39,7 +39,9 @@ def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
                 while (root[root] != root).any():
                     root = root[root]
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["node", "parent"])
+            yield pa.record_batch(
+                [nodes.take(leaves), nodes.take(root[leaves])], ["node", "parent"]
+            )
 
     edges = edges.select("node", "parent")
     return edges.mapInArrow(collapse, edges.schema.toNullable())
@@ -66,7 +68,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether the edges form stars: a node with a parent takes part in no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "node"))
-    roles = ends.groupBy("node").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("edges"))
+    roles = ends.groupBy("node").agg(
+        F.max("has_parent").alias("has_parent"), F.count("*").alias("edges")
+    )
     return roles.where((F.col("has_parent") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
@@ -76,7 +80,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     node, parent = F.greatest(*edges.columns), F.least(*edges.columns)
-    edges = edges.where(node != parent).select(node.alias("node"), parent.alias("parent")).distinct()
+    edges = edges.where(node != parent).select(node, parent).toDF("node", "parent").distinct()
     while not _is_settled(edges := stage(_collapse_within_tasks(edges), "components")):
         edges = _small_star(_large_star(edges))
     return edges.withColumnRenamed("parent", "root")

@@ -95,12 +95,12 @@ def _parse(responses: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
         {"page_kind": page_kind(), "is_ok": is_ok(), "html": F.when(is_ok(), F.col("html"))}
     )
     kind = F.col("page_kind")
-    lacks_structure = (
-        F.when(kind == "search", F.isnull("has_catchment_list") | F.isnull("has_nearby_list"))
-        .when(kind == "details", F.isnotnull("has_hours_table") & F.isnull("has_hours_body"))
-        .otherwise(F.isnull("has_review_list"))
+    has_structure = (
+        F.when(kind == "search", F.col("has_catchment_list") & F.col("has_nearby_list"))
+        .when(kind == "details", F.col("has_hours_body") | ~F.col("has_hours_table"))
+        .otherwise(F.col("has_review_list"))
     )
-    reason = F.when(~F.col("is_ok"), "fetch").when(lacks_structure, "parse")
+    reason = F.when(~F.col("is_ok"), "fetch").when(~has_structure, "parse")
     parsed = select_fields(fetched, {**fields, **_LANDMARKS})
     return parsed.withColumn("reason", reason).drop("is_ok", *_LANDMARKS)
 
@@ -144,7 +144,8 @@ def parse_search_pages(responses: DataFrame) -> DataFrame:
     return _parse(responses.where(is_kind("search")), lists)
 
 
-def _card_value(card: Column, field: str) -> Column:
+def card_value(card: Column, field: str) -> Column:
+    """The text that follows the field's label on a parsed card."""
     return clean.first_unlabelled_text(card[field], CARD_LABELS[field])
 
 
@@ -153,33 +154,35 @@ def _tag_catchment(cards: str, is_in_catchment: bool) -> Column:
     return F.transform(cards, lambda card: card.withField("is_in_catchment", flag))
 
 
-def _all_cards() -> Column:
+def all_cards() -> Column:
+    """Both lists of a parsed search page as one, each card flagged by the list it stands in."""
     return F.concat(_tag_catchment("catchment_cards", True), _tag_catchment("nearby_cards", False))
 
 
-def _is_listing(card: Column) -> Column:
-    return (_card_value(card, "name") != "") & (card["nhs_url"] != "")
+def is_listing(card: Column) -> Column:
+    """Whether a parsed card has a name and a link. It needs no id."""
+    return (card_value(card, "name") != "") & (card["nhs_url"] != "")
 
 
 def has_listings() -> Column:
     """Whether a parsed search page gives any listing."""
-    return F.coalesce(F.exists(_all_cards(), _is_listing), F.lit(False))
+    return F.coalesce(F.exists(all_cards(), is_listing), F.lit(False))
 
 
 def listing_rows(parsed: DataFrame) -> DataFrame:
     """The cards that have a name and a link, numbered in page order, catchment list first."""
     postcode = searched_postcode().alias("postcode")
-    cards = _numbered(accepted(parsed), [postcode], F.filter(_all_cards(), _is_listing))
+    cards = _numbered(accepted(parsed), [postcode], F.filter(all_cards(), is_listing))
     card = F.col("item")
     return cards.select(
         "postcode",
         F.col("item_no").alias("position"),
         clean.join_text_nodes(card["id"]).alias("id"),
-        _card_value(card, "name").alias("name"),
+        card_value(card, "name").alias("name"),
         "item.nhs_url",
-        _card_value(card, "address").alias("address"),
-        _card_value(card, "phone_number").alias("phone_number"),
-        clean.parse_distance(_card_value(card, "distance")).alias("distance_miles"),
+        card_value(card, "address").alias("address"),
+        card_value(card, "phone_number").alias("phone_number"),
+        clean.parse_distance(card_value(card, "distance")).alias("distance_miles"),
         "item.is_in_catchment",
     )
 

@@ -1,7 +1,8 @@
 """Pick elements out of a column of untidy HTML.
 
-This is the one step of extraction that runs in Python, because Spark's XML functions reject such
-pages. It only finds elements and hands back their text; Spark does all cleaning and typing.
+This is the one step of extraction that leaves the JVM, because Spark's XML functions reject such
+pages. It works on whole Arrow batches with array operations, finds elements and hands back their
+text. Spark does all cleaning and typing.
 
 Markup is read leniently. Names ignore case and void tags close themselves. An end tag closes
 everything back to its nearest open match, or else is ignored, and nothing else closes before the
@@ -14,42 +15,42 @@ from __future__ import annotations
 import functools
 import re
 import sys
-from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from html import unescape
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 # HTML's void elements.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
-    rf"""(<(?:
-        !--.*?(?:--\s*>|\Z)
-      | (?ai:script)(?=[\s/>]){_TAG_REST}.*?(?:</(?ai:script)\s*>|\Z)
-      | (?ai:style)(?=[\s/>]){_TAG_REST}.*?(?:</(?ai:style)\s*>|\Z)
-      | [a-zA-Z]{_TAG_REST}>?
-      | [/!?][^>]*+>?
-    ))""",
-    re.DOTALL | re.VERBOSE,
+    rb"""<(?: !--.*?(?:--\s*>|\Z)
+            | (?:(script|style)(?=[\s/>])|[a-z]) (?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+
+              (?(1).*?(?:</\1\s*>|\Z)|>?)
+            | [^>]*+>? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_OPENS, _CLOSES, _STANDS_ALONE = range(3)
+_FOLLOWS_BRACKET = np.array([bytes([code]).isalpha() or code in b"/!?" for code in range(256)])
+_WELL_QUOTED = r"""^<(?:[^"']|=\s*"[^"]*"|=\s*'[^']*')*>$"""
+_HOLDS_RAW_TEXT = r"(?i)^<(?:!--|(?:script|style)[\s/>])"
+_TAG = r"(?s)^<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*)"
+_ATTRIBUTE = re.compile(r"""(?a)([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_PAGES_AT_ONCE = 1000
+_ABSENT = -1
 
 
 class Selector(NamedTuple):
     """A tag, with patterns to find in its attributes and, if given, in its only text run."""
 
     tag: str
-    attributes: tuple[tuple[str, str], ...] = ()
+    attributes: tuple[tuple[str, re.Pattern], ...] = ()
     only_text: str | None = None
 
 
@@ -62,142 +63,217 @@ def element(
     **exact: str,
 ) -> Selector:
     """Describe an element. Other keywords are whole attribute values: ``aria_label="Reply"``."""
-    patterns = [(name.replace("_", "-"), rf"\A{re.escape(text)}\Z") for name, text in exact.items()]
+    wanted = [(name.replace("_", "-"), rf"\A{re.escape(text)}\Z") for name, text in exact.items()]
     if css_class is not None:
-        patterns.append(("class", rf"(?<!\S){re.escape(css_class)}(?!\S)"))
+        wanted.append(("class", rf"(?<!\S){re.escape(css_class)}(?!\S)"))
     if id_pattern is not None:
-        patterns.append(("id", id_pattern))
-    return Selector(tag.lower(), tuple(patterns), only_text)
-
-
-def _attributes(markup: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(markup, _TAG_NAME.match(markup).end())
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
-
-
-def _classify(selectors: frozenset[Selector], markup: str) -> tuple[int, str, list[Selector]]:
-    """What a piece of markup does, to which tag, and which selectors it may satisfy."""
-    tag = _TAG_NAME.match(markup)
-    name = tag[2].lower() if tag and markup.endswith(">") else ""
-    if name in ("", "script", "style"):
-        return _STANDS_ALONE, name, []
-    if tag[1]:
-        return _CLOSES, name, []
-    matches = [selector for selector in selectors if selector.tag == name]
-    values = _attributes(markup) if matches else {}
-    matches = [
-        selector
-        for selector in matches
-        if all(key in values and re.search(wanted, values[key]) for key, wanted in selector.attributes)
-    ]
-    return _STANDS_ALONE if name in VOID_TAGS else _OPENS, name, matches
-
-
-class _Page:
-    """A page as a flat list: element ``i`` starts before text run ``i`` and ends at ``ends[i]``.
-
-    Element 0 is the page itself. There is no tree to recurse over, so nesting can be of any depth.
-    """
-
-    def __init__(self, html: str, classify: Callable[[str], tuple[int, str, list[Selector]]]):
-        pieces = ["", *_MARKUP.split(html)]
-        self.markup, self.runs = pieces[::2], pieces[1::2]
-        self.ends = ends = [len(self.runs)] * len(self.runs)
-        self.candidates = candidates = defaultdict(list)
-        unclosed, num_unclosed = [], defaultdict(int)
-        for at, (effect, name, selectors) in enumerate(map(classify, self.markup[1:]), 1):
-            if effect == _OPENS:
-                unclosed.append((name, at))
-                num_unclosed[name] += 1
-            else:
-                ends[at] = at
-                while effect == _CLOSES and num_unclosed[name]:
-                    closed, start = unclosed.pop()
-                    num_unclosed[closed] -= 1
-                    ends[start] = at
-                    if closed == name:
-                        break
-            for selector in selectors:
-                candidates[selector].append(at)
-
-    def find(self, selector: Selector, parent: int, after: int) -> int | None:
-        """The first descendant of ``parent`` that matches and starts later than ``after``."""
-        candidates = self.candidates[selector]
-        index = bisect_left(candidates, after + 1)
-        while index < len(candidates) and (at := candidates[index]) < self.ends[parent]:
-            if selector.only_text is None or re.search(selector.only_text, self._only_text(at)):
-                return at
-            index += 1
-        return None
-
-    def text_runs(self, at: int) -> Iterator[str]:
-        return map(unescape, self.runs[at : self.ends[at]])
-
-    def _only_text(self, at: int) -> str:
-        """The element's text if it holds a single run and nothing but tags around it, else ''."""
-        end = self.ends[at]
-        while not self.runs[at] and at + 1 < self.ends[at]:
-            at += 1
-        alone = all(self.markup[later].startswith("</") for later in range(at + 1, end))
-        if alone and self.ends[at] > at and not any(self.runs[at + 1 : end]):
-            return unescape(self.runs[at])
-        return ""
+        wanted.append(("id", id_pattern))
+    return Selector(tag.lower(), tuple((name, re.compile(p)) for name, p in wanted), only_text)
+
+
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(texts, pattern))
+
+
+def _count_before(flags: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(flags))
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List offsets, and the numbers from each start up to its stop, all in one array."""
+    lengths = np.maximum(stops - starts, 0)
+    offsets = _count_before(lengths)
+    return offsets, np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def _lists(offsets: np.ndarray, values: pa.Array, elements: np.ndarray) -> pa.Array:
+    absent = pa.array(elements == _ABSENT)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=absent)
+
+
+def _attributes(tag: str) -> dict[str, str]:
+    found = _ATTRIBUTE.findall(tag)[1:]
+    return {name.lower(): unescape("".join(value)) for name, *value in found}
+
+
+def _split(html: pa.Array) -> tuple[pa.DictionaryArray, pa.Array, np.ndarray]:
+    """All pieces of markup, the text run after each, and the piece at which each page begins."""
+    pages = pc.binary_join_element_wise("<!>", html.cast(pa.string()).fill_null(""), "")
+    _, offsets, data = pages.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(pages) + 1)
+    codes = np.frombuffer(data, np.uint8, bounds[-1])
+
+    def cut(starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        cuts = np.append(np.column_stack([starts, stops]), len(codes)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+
+    # Nearly all markup ends at the next '>'. Only the rest is read with the full pattern.
+    starts = np.flatnonzero(codes[:-1] == ord("<"))
+    starts = starts[_FOLLOWS_BRACKET[codes[starts + 1]]]
+    brackets = np.append(np.flatnonzero(codes == ord(">")), len(codes))
+    stops = np.minimum(
+        brackets[brackets.searchsorted(starts)] + 1, np.append(starts[1:], len(codes))
+    )
+    guesses = cut(starts, stops)[::2].dictionary_encode()
+    unsure = _matches(guesses.dictionary, _HOLDS_RAW_TEXT) | ~_matches(
+        guesses.dictionary, _WELL_QUOTED
+    )
+    unsure = np.flatnonzero(unsure[guesses.indices])
+    page_ends, reached = bounds[bounds.searchsorted(starts[unsure], "right")], 0
+    for piece, start, page_end in zip(unsure.tolist(), starts[unsure].tolist(), page_ends.tolist()):
+        if start >= reached:
+            stops[piece] = reached = _MARKUP.match(data, start, page_end).end()
+
+    outside = starts >= np.append(0, np.maximum.accumulate(stops)[:-1])
+    pieces = cut(starts[outside], stops[outside])
+    return pieces[::2].dictionary_encode(), pieces[1::2], starts[outside].searchsorted(bounds)
+
+
+def _element_ends(names: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Where each element ends. ``names`` codes a start tag as positive and its end as negative."""
+    ends = np.arange(len(names))
+    lasting = names > 0
+    lasting[roots[:-1]] = True
+    ends[lasting] = np.repeat(roots[1:], np.diff(roots))[lasting]
+
+    # Peel off well-nested elements from the inside out; only what is left needs a stack.
+    tags = np.flatnonzero(lasting | (names < 0))
+    while True:
+        codes = names[tags]
+        pairs = np.flatnonzero((codes[:-1] > 0) & (codes[:-1] == -codes[1:]))
+        ends[tags[pairs]] = tags[pairs + 1]
+        tags = np.delete(tags, np.append(pairs, pairs + 1))
+        if len(pairs) * 50 < len(tags):
+            break
+    for tag, name in zip(tags.tolist(), names[tags].tolist()):
+        if name == 0:
+            unclosed, num_unclosed = [], Counter()
+        elif name > 0:
+            unclosed.append((tag, name))
+            num_unclosed[name] += 1
+        elif num_unclosed[-name]:
+            closed = 0
+            while closed != -name:
+                start, closed = unclosed.pop()
+                num_unclosed[closed] -= 1
+                ends[start] = tag
+    return np.append(ends, _ABSENT)
+
+
+class _Pages:
+    """Pages as flat arrays: element ``i`` starts before text run ``i`` and ends at ``ends[i]``."""
+
+    def __init__(self, html: pa.Array):
+        markup, self.runs, roots = _split(html)
+        self.roots = np.where(html.is_valid(), roots[:-1], _ABSENT)
+        # Pages of one site repeat the same tags, so each distinct one is looked at only once.
+        tags, self.tag_of = markup.dictionary, markup.indices.to_numpy().astype(np.intp)
+        self.attributes = functools.cache(lambda tag: _attributes(tags[tag].as_py()))
+
+        slash, name = pc.extract_regex(tags, _TAG).flatten()
+        is_tag = np.asarray(pc.ends_with(tags, ">")) & ~_matches(tags, _HOLDS_RAW_TEXT)
+        self.names = pc.if_else(is_tag, pc.utf8_lower(name), "").fill_null("")
+        self.closes = np.asarray(pc.equal(slash.fill_null(""), "/"))
+        stands_alone = np.asarray(pc.is_in(self.names, pa.array(["", *VOID_TAGS])))
+        codes = self.names.dictionary_encode().indices.to_numpy() + 1
+        codes = np.select([stands_alone, self.closes], [0, -codes], codes)
+        self.ends = _element_ends(codes[self.tag_of], roots)
+
+    def matching(self, selector: Selector) -> np.ndarray:
+        """All matching elements, in document order."""
+        fits = np.asarray(pc.equal(self.names, selector.tag)) & ~self.closes
+        for name, pattern in selector.attributes:
+            values = (self.attributes(tag).get(name) for tag in np.flatnonzero(fits).tolist())
+            fits[fits] = [value is not None and bool(pattern.search(value)) for value in values]
+        found = np.flatnonzero(fits[self.tag_of])
+        if selector.only_text is None:
+            return found
+        # With a single run inside, any tag that doesn't wrap it is an element without text.
+        runs = _count_before(np.asarray(pc.not_equal(self.runs, "")))
+        hollow = _count_before((runs[self.ends[:-1]] == runs[:-1]) & ~self.closes[self.tag_of])
+        ends = self.ends[found]
+        found = found[(runs[ends] - runs[found] == 1) & (hollow[ends] == hollow[found])]
+        return found[_matches(self.text_runs(found)[1], selector.only_text)]
+
+    def first(self, selector: Selector, parents: np.ndarray) -> np.ndarray:
+        """Each parent's first matching descendant."""
+        matching = self.matching(selector)
+        following = np.append(matching, _ABSENT)[matching.searchsorted(parents, "right")]
+        return np.where(following < self.ends[parents], following, _ABSENT)
+
+    def text_runs(self, elements: np.ndarray, strip: bool = False) -> tuple[np.ndarray, pa.Array]:
+        """List offsets, and the decoded, non-empty text runs within each element."""
+        offsets, inside = _ranges(elements, self.ends[elements])
+        runs = self.runs.take(inside)
+        encoded = pc.match_substring(runs, "&")
+        decoded = pa.array(map(unescape, runs.filter(encoded).to_pylist()), pa.string())
+        runs = pc.replace_with_mask(runs, encoded, decoded)
+        runs = pc.utf8_trim_whitespace(runs) if strip else runs
+        filled = pc.not_equal(runs, "")
+        return _count_before(np.asarray(filled))[offsets], runs.filter(filled)
 
 
 class Field(NamedTuple):
     """A value taken from the element at the end of ``path``, each step being the first match."""
 
     path: Sequence[Selector]
-    arrow_type: pa.DataType
-    take: Callable[[_Page, int], Any]
-    nested: frozenset[Selector] = frozenset()
+    data_type: T.DataType
+    take: Callable[[_Pages, np.ndarray], pa.Array]
 
-    def read(self, page: _Page, at: int) -> Any:
+    def read(self, pages: _Pages, elements: np.ndarray) -> pa.Array:
         for selector in self.path:
-            if (at := page.find(selector, at, at)) is None:
-                return None
-        return self.take(page, at)
-
-
-def _selectors(fields: Mapping[str, Field]) -> frozenset[Selector]:
-    return frozenset(used for field in fields.values() for used in (*field.path, *field.nested))
+            elements = pages.first(selector, elements)
+        return self.take(pages, elements)
 
 
 def presence(*path: Selector) -> Field:
-    """True where the element exists."""
-    return Field(path, pa.bool_(), lambda page, at: True)
+    """Whether the element exists."""
+    return Field(path, T.BooleanType(), lambda _, elements: pa.array(elements != _ABSENT))
 
 
 def text(*path: Selector) -> Field:
     """All the element's text, as it stands."""
-    return Field(path, pa.string(), lambda page, at: "".join(page.text_runs(at)))
+
+    def take(pages: _Pages, elements: np.ndarray) -> pa.Array:
+        return pc.binary_join(_lists(*pages.text_runs(elements), elements), "")
+
+    return Field(path, T.StringType(), take)
 
 
 def nodes(*path: Selector) -> Field:
     """The element's text runs, stripped, without the empty ones."""
 
-    def take(page: _Page, at: int) -> list[str]:
-        return list(filter(None, map(str.strip, page.text_runs(at))))
+    def take(pages: _Pages, elements: np.ndarray) -> pa.Array:
+        return _lists(*pages.text_runs(elements, strip=True), elements)
 
-    return Field(path, pa.list_(pa.string()), take)
+    return Field(path, T.ArrayType(T.StringType()), take)
 
 
 def attribute(name: str, *path: Selector) -> Field:
     """One of the element's attributes."""
-    return Field(path, pa.string(), lambda page, at: _attributes(page.markup[at]).get(name))
+
+    def take(pages: _Pages, elements: np.ndarray) -> pa.Array:
+        tags = pa.array(pages.tag_of[elements], mask=elements == _ABSENT).dictionary_encode()
+        values = [pages.attributes(tag).get(name) for tag in tags.dictionary.to_pylist()]
+        return pa.array(values, pa.string()).take(tags.indices)
+
+    return Field(path, T.StringType(), take)
 
 
 def records(container: Sequence[Selector], item: Selector, fields: Mapping[str, Field]) -> Field:
     """``fields`` for every item, at any depth, in the first container."""
 
-    def take(page: _Page, parent: int) -> list[tuple]:
-        found, at = [], parent
-        while (at := page.find(item, parent, at)) is not None:
-            found.append(tuple([field.read(page, at) for field in fields.values()]))
-        return found
+    def take(pages: _Pages, parents: np.ndarray) -> pa.Array:
+        items = pages.matching(item)
+        offsets, inside = _ranges(*items.searchsorted([parents + 1, pages.ends[parents]]))
+        columns = [field.read(pages, items[inside]) for field in fields.values()]
+        return _lists(offsets, pa.StructArray.from_arrays(columns, list(fields)), parents)
+
+    return Field(container, T.ArrayType(_struct_type(fields)), take)
+
 
-    record = pa.struct([(name, field.arrow_type) for name, field in fields.items()])
-    return Field(container, pa.list_(record), take, _selectors(fields) | {item})
+def _struct_type(fields: Mapping[str, Field]) -> T.StructType:
+    return T.StructType([T.StructField(name, field.data_type) for name, field in fields.items()])
 
 
 def select_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
@@ -205,25 +281,18 @@ def select_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 
     Filters and column pruning don't pass through this step, so narrow ``pages`` first.
     """
-    selectors = _selectors(fields)
-    found = pa.schema([(name, field.arrow_type) for name, field in fields.items()])
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Pages of one site repeat the same tags, so most are looked at only once per task.
-        classify = functools.lru_cache(maxsize=1 << 14)(functools.partial(_classify, selectors))
         for batch in batches:
-            columns = {name: [] for name in fields}
-            for html in batch["html"]:
-                page = _Page(html.as_py(), classify) if html.is_valid else None
+            for start in range(0, len(batch), _PAGES_AT_ONCE):
+                rows = batch.slice(start, _PAGES_AT_ONCE)
+                parsed, rows = _Pages(rows["html"]), rows.drop_columns(["html"])
                 for name, field in fields.items():
-                    columns[name].append(page and field.read(page, 0))
-            result = batch.drop_columns(["html"])
-            for column in found:
-                result = result.append_column(column, pa.array(columns[column.name], column.type))
-            yield result
+                    rows = rows.append_column(name, field.read(parsed, parsed.roots))
+                yield rows
 
     kept = pages.drop("html").schema.fields
-    return pages.mapInArrow(read_pages, StructType(kept + from_arrow_schema(found).fields))
+    return pages.mapInArrow(read_pages, T.StructType(kept + _struct_type(fields).fields))
 
 
 # Tasks receive this module's code with their closure, so executors needn't have the package.

@@ -25,7 +25,7 @@ CORE_HOURS_END = 18 * 60 + 30
 
 
 def opening_weeks(details: DataFrame) -> DataFrame:
-    """Per surgery with exactly one record, its ``week``: each ``day`` with its merged ``intervals``."""
+    """Per surgery with exactly one record, its ``week``: each ``day`` and its ``intervals``."""
 
     def parsed(day: Column) -> Column:
         spans = opening_spans(hours_on(F.col("opening_times"), day))
@@ -117,7 +117,9 @@ def open_at_request_time(requests: DataFrame, listings: DataFrame, details: Data
 
 def hours_coverage(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Per postcode and weekday, the time in which at least one catchment surgery is open."""
-    intervals = _open_days(details).select("id", "day", F.posexplode("intervals").alias("nth", "span"))
+    intervals = _open_days(details).select(
+        "id", "day", F.posexplode("intervals").alias("nth", "span")
+    )
     # Keeping one interval per starting minute bounds the list gathered below at 1,440 entries.
     longest = (
         lookup(catchments(listings), intervals, ["id"], "inner")
@@ -138,6 +140,8 @@ def hours_coverage(listings: DataFrame, details: DataFrame) -> DataFrame:
         _first_minute(stretches).alias("first_minute"),
         _last_minute(stretches).alias("last_minute"),
     )
-    days = listings.select("postcode").distinct().withColumn("day", F.explode(F.lit(list(WEEKDAYS))))
+    days = listings.select("postcode").distinct().withColumn(
+        "day", F.explode(F.lit(list(WEEKDAYS)))
+    )
     counts = ["num_surgeries_open", "covered_minutes", "num_stretches"]
     return days.join(covered, ["postcode", "day"], "left").fillna(0, counts)

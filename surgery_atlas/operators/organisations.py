@@ -2,63 +2,98 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.operators.components import linked_groups
 from surgery_atlas.operators.listings import with_group_size
-from surgery_atlas.operators.skew import salted_join, sole_rows
+from surgery_atlas.operators.skew import lookup, salted_join, sole_rows
 from surgery_atlas.workspace import stage
 
 MIN_PHONE_DIGITS = 7
+MAX_NAMES_PER_BLOCK = 200
 
 
 def _simplified(text: str) -> Column:
     return F.regexp_replace(F.lower(text), "[^a-z0-9]+", "")
 
 
-def _name_pieces(names: DataFrame, max_edits: int, slack: int) -> DataFrame:
-    """Cut each name as a name up to ``slack`` shorter would be cut, shifted by up to ``slack``.
+def _cuts(max_edits: int, slack: int) -> Column:
+    """Where a piece of a name up to ``slack`` shorter may stand in this one.
 
-    A name is cut into ``max_edits + 1`` pieces, so that many edits must leave one of them whole
-    (Li et al., "Pass-Join", 2011). Shifts that the edits couldn't both cause and undo are skipped.
+    Shifts that the edits couldn't both cause and undo are left out (Li et al., "Pass-Join", 2011).
     """
-    num_pieces = max_edits + 1
     cuts = [
         f"named_struct('shorter', {shorter}, 'nth', {nth}, 'shift', {shift})"
         for shorter in range(slack + 1)
-        for nth in range(num_pieces)
+        for nth in range(max_edits + 1)
         for shift in range(-slack, slack + 1)
         if abs(shift) <= nth and abs(shorter - shift) <= max_edits - nth
     ]
-    length, nth = F.length("simple_name") - F.col("shorter"), F.col("nth")
-    start, end = (F.floor(length * at / num_pieces).cast("int") for at in (nth, nth + 1))
-    text = F.substr("simple_name", start + F.col("shift") + 1, end - start)
-    cut = names.select("*", F.inline(F.expr(f"array({', '.join(cuts)})")))
-    piece = F.xxhash64("place", length, nth, text).alias("piece")
-    return cut.where(length > 0).select(piece, F.struct(*names.columns).alias("surgery"))
+    return F.expr(f"array({', '.join(cuts)})")
+
+
+def _split_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Divide each ``block`` by the pieces of its entries' ``rest``, and take the piece out of it.
+
+    A text cut into ``max_edits + 1`` pieces keeps one of them whole under that many edits, so a
+    close pair still meets in some new block, and what remains of the two is again close.
+    """
+    cuts = F.when(F.col("seeks"), _cuts(max_edits, max_edits)).otherwise(_cuts(max_edits, 0))
+    length, nth = F.length("rest") - F.col("shorter"), F.col("nth")
+    start, end = (F.floor(length * at / (max_edits + 1)).cast("int") for at in (nth, nth + 1))
+    piece = (start + F.col("shift") + 1, end - start)
+    split = (
+        entries.select("*", F.inline(cuts))
+        .where(length > 0)
+        .select(
+            F.xxhash64("block", length, nth, F.substr("rest", *piece)).alias("block"),
+            F.overlay("rest", F.lit(""), *piece).alias("rest"),
+            "seeks",
+            "surgery",
+        )
+    )
+    divisible = F.when(~F.col("seeks") & (F.length("rest") > 2 * max_edits), F.col("rest"))
+    blocks = split.groupBy("block").agg(
+        (F.min("seeks") < F.max("seeks")).alias("has_both_sides"),
+        (F.approx_count_distinct(divisible, 0.2) > MAX_NAMES_PER_BLOCK).alias("is_crowded"),
+    )
+    return lookup(split, blocks.where("has_both_sides").drop("has_both_sides"), ["block"], "inner")
 
 
 def duplicate_candidates(details: DataFrame, max_edits: int = 3) -> DataFrame:
     """Pairs of ids with the same address and nearly the same name, ignoring case and punctuation.
 
-    Only names that share a whole piece are compared, which finds every such pair without trying all
-    pairs at an address.
+    Only names that share a whole piece are compared. Where many share one, as with '... Medical
+    Centre', they are divided again by the rest of the name. No close pair is lost that way.
     """
     surgeries = sole_rows(details.select("id", "name", "address"), ["id"]).select(
-        "id", "name", _simplified("name").alias("simple_name"), _simplified("address").alias("place")
+        "id", "name", _simplified("name").alias("simple"), _simplified("address").alias("place")
     )
-    surgeries = surgeries.where((F.col("simple_name") != "") & (F.col("place") != ""))
+    surgeries = surgeries.where((F.col("simple") != "") & (F.col("place") != ""))
     sharing = with_group_size(surgeries, "place", "tenants").where(F.col("tenants") > 1)
-    sharing = stage(sharing.select(*surgeries.columns), "shared-addresses")
-
-    own = _name_pieces(sharing, max_edits, slack=0)
-    sought = _name_pieces(sharing, max_edits, slack=max_edits).withColumnRenamed("surgery", "other")
+    # Each name is entered twice: to be found by its own pieces, and to seek those of others.
+    crowded = sharing.select(
+        F.xxhash64("place").alias("block"),
+        F.col("simple").alias("rest"),
+        F.explode(F.lit([False, True])).alias("seeks"),
+        F.struct(*surgeries.columns).alias("surgery"),
+    )
+    levels = []
+    while not levels or not crowded.isEmpty():
+        levels.append(stage(_split_blocks(crowded, max_edits), "name-blocks"))
+        crowded = levels[-1].where("is_crowded").drop("is_crowded").distinct()
+
+    entries = functools.reduce(DataFrame.union, levels).where(~F.col("is_crowded"))
+    seeking = entries.where("seeks").select("block", F.col("surgery").alias("other"))
+    sought = entries.where(~F.col("seeks")).select("block", "surgery")
     a, b = F.least("surgery", "other"), F.greatest("surgery", "other")
-    edits = F.levenshtein("surgery.simple_name", "other.simple_name", max_edits)
+    edits = F.levenshtein("surgery.simple", "other.simple", max_edits)
     same_place = F.col("surgery.place") == F.col("other.place")
     return (
-        salted_join(sought, own, ["piece"])
+        salted_join(seeking, sought, ["block"])
         .where((F.col("surgery.id") != F.col("other.id")) & same_place & (edits >= 0))
         .select(
             a["id"].alias("id_a"),
@@ -82,7 +117,9 @@ def practice_groups(listings: DataFrame, details: DataFrame) -> DataFrame:
     host = website_host(F.col("website"))
     phone_link = F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(F.lit("phone:"), digits))
     host_link = F.when(host != "", F.concat(F.lit("host:"), host))
-    contacts = listings.select("id", phone_link.alias("contact")).union(details.select("id", host_link))
+    contacts = listings.select("id", phone_link.alias("contact")).union(
+        details.select("id", host_link)
+    )
     contacts = stage(contacts.where(F.isnotnull("id")).distinct(), "contacts")
     roots = linked_groups(contacts.dropna(), "contact")
     members = contacts.select("id").distinct().join(roots, "id", "left")

@@ -31,7 +31,9 @@ def resolve_links(listings: DataFrame, pages: DataFrame) -> DataFrame:
     links = listings.groupBy("nhs_url").agg(
         F.count("*").alias("num_listings"), F.count_distinct("postcode").alias("num_postcodes")
     )
-    stored = pages.select("url", F.when(is_ok(), "ok").otherwise("failed").alias("state"), "fetched_at")
+    stored = pages.select(
+        "url", F.when(is_ok(), "ok").otherwise("failed").alias("state"), "fetched_at"
+    )
     return (
         links.select(surgery_pages(), "num_listings", "num_postcodes")
         .join(stored, "url", "left")

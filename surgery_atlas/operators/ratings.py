@@ -46,7 +46,7 @@ def latest_copies(reviews: DataFrame) -> DataFrame:
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
-    """Each surgery's star counts, with the exact median and the spread of its ratings on the scale."""
+    """Each surgery's star counts, and the exact median and spread of its ratings on the scale."""
     rating = F.col("rating")
     counts = [F.count_if(rating == stars) for stars in STARS]
     *up_to, total = itertools.accumulate(counts)
@@ -73,7 +73,7 @@ def _mean_over(window: WindowSpec) -> Column:
 
 
 def monthly_trend(reviews: DataFrame) -> DataFrame:
-    """Each surgery's mean rating per month, over the trailing year and over the year before that."""
+    """Each surgery's mean rating per month, over the trailing year and over the year before."""
     monthly = (
         reviews.dropna(subset=["id", "review_date"])
         .groupBy("id", F.trunc("review_date", "month").alias("month"))
@@ -113,7 +113,9 @@ def review_bursts(
         other_days_avg.alias("other_days_avg"),
     )
     count = F.col("num_reviews")
-    return days.where((count >= min_reviews) & (count * prior_days >= F.col("prior_reviews") * factor))
+    return days.where(
+        (count >= min_reviews) & (count * prior_days >= F.col("prior_reviews") * factor)
+    )
 
 
 def reply_behaviour(reviews: DataFrame) -> DataFrame:
@@ -158,7 +160,11 @@ def metrics_at_request_time(
     arrivals = (
         reviews.where(F.isnotnull("id"))
         .groupBy("id", F.col("collected_at").alias("at"))
-        .agg(*rating_totals(), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
+        .agg(
+            *rating_totals(),
+            F.min("rating").alias("min_rating"),
+            F.max("rating").alias("max_rating"),
+        )
     )
     lookups = lookup(distinct_requests(requests), catchments(listings), ["postcode"], "inner")
     lookups = lookups.select("request_id", "id", F.col("requested_at").alias("at"))

@@ -52,7 +52,9 @@ def copied_reviews(reviews: DataFrame, min_length: int = 100) -> DataFrame:
     copies = (
         per_surgery.where(F.col("length") >= min_length)
         .groupBy("text")
-        .agg(F.min("row_id").alias("row_id"), *(value.alias(name) for name, value in figures.items()))
+        .agg(
+            F.min("row_id").alias("row_id"), *(value.alias(name) for name, value in figures.items())
+        )
         .where(F.col("num_surgeries") > 1)
     )
     originals = reviews.select("row_id", "review_content").join(copies, "row_id")
@@ -65,7 +67,9 @@ def complaint_terms(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     low, high = F.count_if(is_critical()), F.count_if(is_favourable())
     overall = judged.agg(F.struct(low.alias("low"), high.alias("high"))).scalar()
     terms = (
-        judged.select("rating", F.explode(F.array_distinct(words(F.col("review_content")))).alias("term"))
+        judged.select(
+            "rating", F.explode(F.array_distinct(words(F.col("review_content")))).alias("term")
+        )
         .groupBy("term")
         .agg(low.alias("low_reviews"), high.alias("high_reviews"))
         .where(F.col("low_reviews") + F.col("high_reviews") >= min_reviews)
@@ -76,12 +80,15 @@ def complaint_terms(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
 
 
 def theme_mentions(reviews: DataFrame, themes: Mapping[str, Sequence[str]] = THEMES) -> DataFrame:
-    """Per surgery and theme, the reviews that use one of its lower-case keywords, and their rating."""
+    """Per surgery and theme, the reviews using one of its lower-case keywords, and their rating."""
     text = F.concat_ws(" ", "review_title", "review_content")
     keywords = F.lit(sorted({word for theme in themes.values() for word in theme}))
-    found = reviews.where(F.isnotnull("id")).withColumn("found", F.array_intersect(words(text), keywords))
+    found = reviews.where(F.isnotnull("id")).withColumn(
+        "found", F.array_intersect(words(text), keywords)
+    )
     mentioned = [
-        F.when(F.arrays_overlap("found", F.lit(list(theme))), name) for name, theme in themes.items()
+        F.when(F.arrays_overlap("found", F.lit(list(theme))), name)
+        for name, theme in themes.items()
     ]
     # Every review also counts under a null theme, which gives the surgery's total in the same pass.
     counted_under = F.array_distinct(F.array(F.lit(None).cast("string"), *mentioned))
@@ -102,7 +109,7 @@ def frequent_phrases(
 
     Most phrases occur once, so counting them all would shuffle the whole text. Each task keeps a
     Misra-Gries summary of at most ``1 / tolerance`` phrases instead, and Spark adds those up. A
-    count is short by at most ``tolerance`` times the total, so no frequent phrase is missed and none
+    count is short by at most ``tolerance`` of the total, so no frequent phrase is missed and none
     rarer than ``min_share - tolerance`` is reported.
     """
     capacity = int(1 / tolerance)

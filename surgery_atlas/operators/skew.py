@@ -22,11 +22,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     defeats that. Joining on the keys' hash as well gives the join shuffles of its own, and costs
     nothing when Spark finds the table small enough to broadcast. Key types must match.
     """
-    slot = F.hash(*keys)
-    joined = rows.withColumn("_slot", slot).join(
-        table.withColumn("_slot", slot), [*keys, "_slot"], how
-    )
-    return joined.drop("_slot")
+    slot = F.hash(*keys).alias("_slot")
+    joined = rows.select("*", slot).join(table.select("*", slot), [*keys, "_slot"], how)
+    added = [name for name in joined.columns if name not in (*rows.columns, "_slot")]
+    return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
 
 
 def salted_join(

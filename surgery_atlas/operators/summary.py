@@ -42,6 +42,12 @@ def flatten_opening_times(details: DataFrame) -> DataFrame:
     return details.select("*", *weekday_hours(F.col("opening_times"))).drop("opening_times")
 
 
+def surgery_contacts(details: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Website and weekday hours of each surgery with exactly one record, be it nested or flat."""
+    flat = flatten_opening_times(details) if "opening_times" in details.columns else details
+    return sole_rows(flat.select(*keys, "website", *HOURS_COLUMNS), keys)
+
+
 def join_review_metrics(
     surgeries: DataFrame, reviews: DataFrame, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
@@ -61,10 +67,8 @@ def summarise(
 ) -> DataFrame:
     """One row per listing that matches exactly one details record; ``checks`` reports the others.
 
-    Where name or address disagree, the listing's stand. Opening times may be nested or flat.
-    Details and reviews are reduced to a row per surgery first, so the listings are joined once.
+    Where name or address disagree, the listing's stand. Details and reviews are reduced to a row
+    per surgery first, so the listings are joined once.
     """
-    flat = flatten_opening_times(details) if "opening_times" in details.columns else details
-    surgeries = sole_rows(flat.select(*keys, "website", *HOURS_COLUMNS), keys)
-    summary = join_details(listings, join_review_metrics(surgeries, reviews, keys), keys)
-    return summary.select("postcode", "position", *SUMMARY_COLUMNS)
+    surgeries = join_review_metrics(surgery_contacts(details, keys), reviews, keys)
+    return join_details(listings, surgeries, keys).select("postcode", "position", *SUMMARY_COLUMNS)

@@ -22,7 +22,7 @@ def nearest_surgeries(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAREST_SURGERIES_SQL = f"""
 WITH {KEPT}, {METRICS}
 SELECT postcode,
-       (row_number() OVER (PARTITION BY postcode ORDER BY distance_miles, position))::INT AS nearness,
+       row_number() OVER (PARTITION BY postcode ORDER BY distance_miles, position)::INT AS nearness,
        id, name, distance_miles, coalesce(num_reviews, 0) AS num_reviews, avg_rating
 FROM kept LEFT JOIN metrics USING (id)
 WHERE is_in_catchment AND distance_miles IS NOT NULL QUALIFY nearness <= 3
@@ -39,7 +39,8 @@ WITH {KEPT}, {METRICS},
 postcodes AS (SELECT postcode, count(*) AS num_listings FROM saved_listings GROUP BY 1)
 SELECT postcode, num_listings, count(id) AS num_surgeries,
        count(*) FILTER (is_in_catchment) AS num_in_catchment,
-       count(*) FILTER (distance_miles <= 1) AS num_within_mile, min(distance_miles) AS nearest_miles,
+       count(*) FILTER (distance_miles <= 1) AS num_within_mile,
+       min(distance_miles) AS nearest_miles,
        min(distance_miles) FILTER (is_in_catchment) AS nearest_catchment_miles,
        coalesce(sum(m.num_ratings) FILTER (is_in_catchment), 0)::BIGINT AS num_ratings,
        sum(rating_sum) FILTER (is_in_catchment)

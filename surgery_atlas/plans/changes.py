@@ -22,7 +22,7 @@ def _refetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_surgery_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved details refreshed from the stored pages; old rows stay where no page is readable."""
+    """The saved details refreshed from stored pages; old rows stay where no page is readable."""
     listings, details = read_tables(spark, data_dir, "saved_listings", "saved_details")
     output = scratch_folder(spark, "merged")
     upserted = merge.upsert_details(listings, details, _pages(spark, data_dir), output).rows
@@ -30,7 +30,7 @@ def upsert_surgery_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_review_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the reviews now on the site into the archive and show the additions and late replies."""
+    """Merge the reviews now on the site into the archive; show additions and late replies."""
     listings, archive = read_tables(spark, data_dir, "saved_listings", "saved_reviews")
     output = scratch_folder(spark, "merged")
     return merge.merge_review_archive(listings, archive, _pages(spark, data_dir), output).rows

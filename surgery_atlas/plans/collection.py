@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.jobs import collect
-from surgery_atlas.operators.collection import search_listings
+from surgery_atlas.operators import extraction_losses
+from surgery_atlas.operators.collection import (
+    SurgeryLinks,
+    attach_to_listings,
+    identified_links,
+    linked_details,
+    search_listings,
+)
 from surgery_atlas.operators.requests import postcode_demand
+from surgery_atlas.operators.summary import flatten_opening_times
 from surgery_atlas.plans.raw_files import restored_output
 from surgery_atlas.sources.tables import read_table, read_text_table
 from surgery_atlas.workspace import scratch_folder
@@ -23,7 +31,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 def collect_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three raw files of every requested postcode and count what they hold."""
     requests, pages, saved = _inputs(spark, data_dir)
-    return collect.collect_directory(requests, pages, scratch_folder(spark, "collected"), saved).rows
+    output = scratch_folder(spark, "collected")
+    return collect.collect_directory(requests, pages, output, saved).rows
 
 
 def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +56,21 @@ def incremental_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postcodes_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested postcodes that end up with no surgeries, why, and how often they were wanted."""
+    """The requested postcodes left with no surgeries, why, and how often they were wanted."""
     requests, pages, saved = _inputs(spark, data_dir)
     unanswered = search_listings(requests, pages, saved).without_results()
     return unanswered.join(postcode_demand(requests), "postcode")
+
+
+def listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many surgeries each requested postcode's search page shows, saved listings aside."""
+    requests, pages, _ = _inputs(spark, data_dir)
+    return extraction_losses.listing_counts(search_listings(requests, pages))
+
+
+def attach_surgery_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The details on stored pages, stamped with the id of each saved surgery that links to them."""
+    _, pages, saved = _inputs(spark, data_dir)
+    surgeries = identified_links(saved)
+    details = linked_details(SurgeryLinks.of(surgeries).details_pages(pages))
+    return flatten_opening_times(attach_to_listings(details, surgeries))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.fields import join_text_nodes
-from surgery_atlas.operators import extraction
+from surgery_atlas.operators import extraction, extraction_losses
 from surgery_atlas.operators.markup import attribute, element, nodes
 from surgery_atlas.schemas import CONTACT_FIELDS
 from surgery_atlas.sources.tables import read_text_table
@@ -56,3 +56,13 @@ def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stored pages that couldn't be fetched or parsed, saying which failed."""
     rejects = extraction.rejected_pages(_responses(spark, data_dir))
     return publish(rejects, scratch_folder(spark, "rejected-pages"))
+
+
+def dropped_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result cards on stored search pages that give no listing, and why."""
+    return extraction_losses.dropped_cards(_responses(spark, data_dir))
+
+
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wordings of distances, ratings and dates that extraction turns into null."""
+    return extraction_losses.unreadable_values(_responses(spark, data_dir))

@@ -11,7 +11,7 @@ from surgery_atlas.sources.tables import read_table, read_tables
 _NEIGHBOURS = f"""{CATCHMENTS},
 neighbours AS (
     SELECT a.id, b.id AS other, count(*) AS shared
-    FROM catchments a JOIN catchments b ON a.postcode = b.postcode AND a.id <> b.id GROUP BY 1, 2)"""
+    FROM catchments a JOIN catchments b USING (postcode) WHERE a.id <> b.id GROUP BY 1, 2)"""
 
 
 def catchment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ WITH links AS (
            count(DISTINCT postcode) AS num_postcodes
     FROM saved_listings, {SURGERY_PAGES} GROUP BY 1, 2)
 SELECT url, page_kind,
-       CASE WHEN fetched_at IS NULL THEN 'missing' WHEN {IS_OK} THEN 'ok' ELSE 'failed' END AS state,
+       CASE WHEN fetched_at IS NULL THEN 'missing' WHEN {IS_OK} THEN 'ok'
+            ELSE 'failed' END AS state,
        fetched_at, num_listings, num_postcodes
 FROM links LEFT JOIN site_pages USING (url)
 """

@@ -65,7 +65,10 @@ FROM records ANTI JOIN saved_listings USING (id) GROUP BY id
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each extracted text field is missing or empty, and how many values it takes."""
     return checks.field_completeness(
-        {name: read_table(spark, data_dir, name).select(*text) for name, text in _TEXT_FIELDS.items()}
+        {
+            name: read_table(spark, data_dir, name).select(*text)
+            for name, text in _TEXT_FIELDS.items()
+        }
     )
 
 

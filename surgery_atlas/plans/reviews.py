@@ -61,7 +61,8 @@ WITH dated AS (
 aged AS (
     SELECT m.*, rating, date_diff('month', r.month, m.month) AS age
     FROM (SELECT DISTINCT id, month FROM dated) m JOIN dated r USING (id))
-SELECT id, month, count(*) FILTER (age = 0) AS num_reviews, avg(rating) FILTER (age = 0) AS avg_rating,
+SELECT id, month, count(*) FILTER (age = 0) AS num_reviews,
+       avg(rating) FILTER (age = 0) AS avg_rating,
        count(rating) FILTER (age BETWEEN 0 AND 11) AS trailing_ratings,
        avg(rating) FILTER (age BETWEEN 0 AND 11) AS trailing_avg,
        avg(rating) FILTER (age BETWEEN 12 AND 23) AS prior_year_avg

@@ -12,11 +12,13 @@ from surgery_atlas.jobs.result import PROCESSED_FOLDER, RAW_FOLDER
 from surgery_atlas.operators import summary
 from surgery_atlas.plans.raw_files import restored_output
 from surgery_atlas.plans.shared_sql import METRICS, REQUESTS, SOLE_DETAILS, WEEKDAY_HOURS
+from surgery_atlas.schemas import METRIC_COLUMNS
 from surgery_atlas.sources.summary_folder import read_summary_files
 from surgery_atlas.sources.tables import read_table, read_tables, read_text_table
 from surgery_atlas.workspace import scratch_folder
 
 SAVED_TABLES = ("saved_listings", "saved_details", "saved_reviews")
+_FILLED_METRICS = ", ".join(f"coalesce({name}, 0) AS {name}" for name in METRIC_COLUMNS)
 
 
 def surgery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,7 @@ def surgery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 SURGERY_SUMMARY_SQL = f"""
 WITH {SOLE_DETAILS}, {METRICS},
 listed_once AS (SELECT * FROM saved_listings QUALIFY count(*) OVER (PARTITION BY postcode, id) = 1)
-SELECT l.*, d.website, {WEEKDAY_HOURS},
-       coalesce(num_reviews, 0) AS num_reviews, coalesce(avg_rating, 0) AS avg_rating,
-       coalesce(min_rating, 0) AS min_rating, coalesce(max_rating, 0) AS max_rating
+SELECT l.*, d.website, {WEEKDAY_HOURS}, {_FILLED_METRICS}
 FROM listed_once l JOIN sole_details d USING (id) LEFT JOIN metrics USING (id)
 """
 
@@ -45,6 +45,36 @@ WITH {METRICS} SELECT id, num_reviews, avg_rating, min_rating, max_rating FROM m
 """
 
 
+def flatten_opening_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved details record with a column for each weekday's hours."""
+    return summary.flatten_opening_times(read_table(spark, data_dir, "saved_details"))
+
+
+FLATTEN_OPENING_TIMES_SQL = f"SELECT id, name, address, website, {WEEKDAY_HOURS} FROM saved_details"
+
+
+def join_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A contact sheet per postcode: the listings with website and opening times, but no reviews."""
+    listings, details = read_tables(spark, data_dir, "saved_listings", "saved_details")
+    return summary.join_details(listings, summary.surgery_contacts(details))
+
+
+JOIN_DETAILS_SQL = f"""
+SELECT * EXCLUDE (num_reviews, avg_rating, min_rating, max_rating) FROM ({SURGERY_SUMMARY_SQL})
+"""
+
+
+def join_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved listing with its review metrics, also those that the summary leaves out."""
+    listings, reviews = read_tables(spark, data_dir, "saved_listings", "saved_reviews")
+    return summary.join_review_metrics(listings, reviews)
+
+
+JOIN_REVIEW_METRICS_SQL = f"""
+WITH {METRICS} SELECT l.*, {_FILLED_METRICS} FROM saved_listings l LEFT JOIN metrics USING (id)
+"""
+
+
 def summarise_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every postcode of the archived raw folder from its own three files."""
     output = restored_output(spark, data_dir)
@@ -92,11 +122,13 @@ def refresh_summary_export(
     exported_at: datetime = datetime(2025, 3, 1, tzinfo=UTC),
     requested_since: datetime = datetime(2025, 6, 24, tzinfo=UTC),
 ) -> DataFrame:
-    """Export all postcodes as of ``exported_at``, refresh the lately requested, read it all back."""
+    """Export all postcodes as of ``exported_at``, refresh the lately requested, read all back."""
     listings, details, reviews = read_tables(spark, data_dir, *SAVED_TABLES)
     requests = read_table(spark, data_dir, "postcode_requests")
     output = scratch_folder(spark, "export")
-    jobs.export_summary(listings, details, reviews.where(F.col("collected_at") < exported_at), output)
+    jobs.export_summary(
+        listings, details, reviews.where(F.col("collected_at") < exported_at), output
+    )
     recent = requests.where(F.col("requested_at") >= requested_since)
     jobs.export_summary(listings, details, reviews, output, postcodes=recent)
     return read_summary_files(spark, f"{output}/{PROCESSED_FOLDER}")

@@ -14,18 +14,19 @@ from __future__ import annotations
 
 import itertools
 import posixpath
+import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgery_atlas.schemas import TABLE_SCHEMAS
@@ -33,6 +34,8 @@ from surgery_atlas.sources.paths import literal_path, qualified_uri
 
 _LONGEST_NAME = 200
 _CONTINUED = "/~"
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_OPEN = 128 << 10
 
 
 class Framing(NamedTuple):
@@ -47,35 +50,65 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _stored_name(file_name: Column) -> Column:
-    name = F.url_encode(file_name)
-    for pattern, escaped in ((r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\A\z", "%")):
-        name = F.regexp_replace(name, pattern, escaped)
-    return F.regexp_replace(name, f"(.{{{_LONGEST_NAME}}})(?=.)", f"$1{_CONTINUED}")
+def _stored_name(file_name: str) -> str:
+    name = re.sub(r"\A[._]|~", lambda char: f"%{ord(char[0]):X}", quote(file_name, safe="")) or "%"
+    return _CONTINUED.join(map("".join, itertools.batched(name, _LONGEST_NAME)))
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _given_name(stored_name: Column) -> Column:
     name = F.replace(stored_name, F.lit(_CONTINUED), F.lit(""))
-    return F.when(~name.contains("/"), F.coalesce(F.try_url_decode(name), name))
+    return F.when(~name.contains("/"), _percent_decoded(name))
 
 
-def _joined_parts(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[tuple]:
-    """Each stretch of rows of one file within a batch, as its name and its text."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], bool]]:
+    """The rows of one file within a batch: its name, their texts, and whether they end the file."""
     for batch in batches:
-        texts, start = batch["text"], 0
-        stretches = pc.run_end_encode(batch["file_name"])
-        for name, end in zip(stretches.values.to_pylist(), stretches.run_ends.to_pylist()):
-            parts = texts[start:end].drop_null().cast(pa.binary()).to_pylist()
-            yield name, separator.encode().join(parts) if parts else None
+        texts, start = batch["text"].cast(pa.binary()), 0
+        files = pc.run_end_encode(batch["file_name"])
+        for name, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
+            yield name, texts[start:end].drop_null().to_pylist(), batch["is_last"][end - 1].as_py()
             start = end
 
 
+def _write_parts(parts: DataFrame, folder: str, framing: Framing) -> None:
+    """Write rows of ``file_name``, ``text`` and ``is_last`` that arrive file by file, in order."""
+    storage, root = _open(qualified_uri(parts.sparkSession, folder))
+    storage.create_dir(root)
+    head, separator, tail = (part.encode() for part in framing)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, stretches in itertools.groupby(_stretches(batches), itemgetter(0)):
+            draft = posixpath.join(root, f".unfinished-{uuid.uuid4().hex}")
+            with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
+                file.write(head)
+                between = b""
+                for _, texts, is_whole in stretches:
+                    if texts:
+                        file.write(between + separator.join(texts))
+                        between = separator
+                file.write(tail)
+            # When its executor dies, a task's input just ends, as it does on success.
+            if not is_whole:
+                raise EOFError(f"The rows of {name} were cut off.")
+            target = posixpath.join(root, _stored_name(name))
+            if posixpath.dirname(target) != root:
+                storage.create_dir(posixpath.dirname(target))
+            storage.move(draft, target)
+        yield from ()
+
+    parts.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
 def write_files(
-    parts: DataFrame,
+    rows: DataFrame,
     folder: str,
     file_name: Column,
     text: Column,
-    order: tuple[str, ...] = (),
+    order: Sequence[str],
     framing: Framing = Framing(),
 ) -> None:
     """Write each row's ``text`` into the file ``file_name``, replacing any file of that name.
@@ -83,60 +116,51 @@ def write_files(
     A null text adds nothing but still makes its file. Spark sorts the rows and they stream to
     storage, so no file is held in memory.
     """
-    storage, root = _open(qualified_uri(parts.sparkSession, folder))
-    storage.create_dir(root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = _joined_parts(batches, framing.separator)
-        for name, pieces in itertools.groupby(stretches, itemgetter(0)):
-            target = posixpath.join(root, name)
-            if _CONTINUED in name:
-                storage.create_dir(posixpath.dirname(target))
-            unfinished = posixpath.join(root, f".unfinished-{uuid.uuid4().hex}")
-            with storage.open_output_stream(unfinished, compression=None) as file:
-                file.write(framing.head.encode())
-                for at, piece in enumerate(piece for _, piece in pieces if piece is not None):
-                    file.write(framing.separator.encode() + piece if at else piece)
-                file.write(framing.tail.encode())
-            storage.move(unfinished, target)
-        yield from ()
-
-    (
-        parts.withColumn("_file", file_name)
-        .repartition("_file")
-        .sortWithinPartitions("_file", *order)
-        .select(_stored_name(F.col("_file")).alias("file_name"), text.alias("text"))
-        .mapInArrow(write, "file_name string")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    in_order = Window.partitionBy("file_name").orderBy(*order)
+    is_last = F.lead("file_name").over(in_order).isNull()
+    parts = rows.withColumn("file_name", file_name).withColumn("is_last", is_last)
+    parts = parts.sortWithinPartitions("file_name", *order)
+    _write_parts(parts.select("file_name", text.alias("text"), "is_last"), folder, framing)
 
 
 def restore_folder(files: DataFrame, folder: str) -> None:
-    """Lay out an archived folder, a table of ``file_name`` and ``body``, as real files."""
-    write_files(files, folder, F.col("file_name"), F.col("body"))
+    """Lay out an archived folder, a table of unique ``file_name`` and ``body``, as real files."""
+    parts = files.select("file_name", F.col("body").alias("text"), F.lit(True).alias("is_last"))
+    _write_parts(parts, folder, Framing())
 
 
-def scan_folder(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
-    """Load an existing folder with ``reader``, adding the ``file_name`` that each row came from.
+def _listing(uri: str) -> tuple[str, list[fs.FileInfo]]:
+    storage, root = _open(uri)
+    return root, storage.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
 
-    A filter on ``file_name`` is applied to the listing, so other files aren't opened.
-    """
-    root = qualified_uri(spark, folder)
-    rows = reader.option("recursiveFileLookup", True).load(literal_path(unquote(root)))
-    depth = urlsplit(root).path.rstrip("/").count("/")
+
+def _scan(reader: DataFrameReader, uri: str, listing: list[fs.FileInfo]) -> DataFrame:
+    rows = reader.option("recursiveFileLookup", True).load(literal_path(unquote(uri)))
+    depth = urlsplit(uri).path.rstrip("/").count("/")
     below_root = F.regexp_extract(
         "_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{depth}}}/(.*)", 1
     )
-    stored_name = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-    return rows.withColumn("file_name", _given_name(stored_name)).where(F.isnotnull("file_name"))
+    named = rows.withColumn("file_name", _given_name(_percent_decoded(below_root)))
+    named = named.where(F.isnotnull("file_name"))
+    # Spark would start a task for every few dozen files, however small they are.
+    weight = sum((file.size or 0) + _BYTES_PER_OPEN for file in listing)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return named.coalesce(max(cores, weight // _BYTES_PER_TASK))
+
+
+def scan_folder(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    """Load an existing folder with ``reader``, adding the ``file_name`` that each row came from."""
+    uri = qualified_uri(spark, folder)
+    return _scan(reader, uri, _listing(uri)[1])
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``body`` and ``modified_at`` of a folder's files; none if it doesn't exist."""
-    storage, root = _open(qualified_uri(spark, folder))
-    listing = storage.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+    """``file_name``, ``body`` and ``modified_at`` of a folder's files; none if it doesn't exist.
+
+    A filter on ``file_name`` is applied to the listing, so other files aren't opened.
+    """
+    uri = qualified_uri(spark, folder)
+    root, listing = _listing(uri)
 
     # Spark's file sources pass over empty files, but an empty file is a finding in its own right.
     empty = [file for file in listing if file.size == 0 and file.base_name[0] not in "._"]
@@ -145,11 +169,11 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
         "body": [""] * len(empty),
         "modified_at": [file.mtime for file in empty],
     }
-    files = spark.createDataFrame(pa.table(columns), TABLE_SCHEMAS["raw_files"])
+    files = spark.createDataFrame(pa.table(columns), TABLE_SCHEMAS["raw_files"]).coalesce(1)
     files = files.withColumn("file_name", _given_name(F.col("file_name"))).dropna()
     if not listing:
         return files
-    filled = scan_folder(spark, spark.read.format("binaryFile"), folder)
+    filled = _scan(spark.read.format("binaryFile"), uri, listing)
     body = F.make_valid_utf8(F.col("content").cast("string"))
     return files.union(filled.select("file_name", body, "modificationTime"))
 

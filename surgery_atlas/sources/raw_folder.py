@@ -52,7 +52,7 @@ def file_name(kind: str) -> Column:
 
 
 def postcode_files(files: DataFrame, kinds: Iterable[str] = tuple(FILE_ENDINGS)) -> DataFrame:
-    """The files of the given kinds, with their ``postcode`` and ``file_kind``; strays are left out."""
+    """The files of the given kinds, with ``postcode`` and ``file_kind``; strays are left out."""
     name = F.col("file_name")
     is_kind = {kind: name.endswith(FILE_ENDINGS[kind]) for kind in kinds}
     kind = F.coalesce(*(F.when(matches, kind) for kind, matches in is_kind.items()))
@@ -97,12 +97,15 @@ def parse_listings_files(files: DataFrame) -> DataFrame:
 
 def listing_rows(parsed: DataFrame) -> DataFrame:
     """The well-formed records. ``position`` is a record's place in its file."""
-    return parsed.where(F.isnull("malformed_record")).select("postcode", "position", *LISTING_FIELDS)
+    return parsed.where(F.isnull("malformed_record")).select(
+        "postcode", "position", *LISTING_FIELDS
+    )
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:
     """The records to quarantine, as written, with their file and place in it."""
-    return parsed.select("file_name", "position", F.col("malformed_record").alias("record")).dropna()
+    record = F.col("malformed_record").alias("record")
+    return parsed.select("file_name", "position", record).dropna()
 
 
 def parse_json_files(files: DataFrame, kind: str, keys: Sequence[str] | None = None) -> DataFrame:
@@ -110,7 +113,9 @@ def parse_json_files(files: DataFrame, kind: str, keys: Sequence[str] | None = N
 
     ``records`` is null unless the body is one complete JSON array of objects.
     """
-    fields = ", ".join(f"{key}: {_JSON_TYPES.get(key, 'string')}" for key in keys or _JSON_KEYS[kind])
+    fields = ", ".join(
+        f"{key}: {_JSON_TYPES.get(key, 'string')}" for key in keys or _JSON_KEYS[kind]
+    )
     # Spark stops reading after the first value. Wrapping the body makes it check the rest too.
     wrapped = F.concat(F.lit('{"values": ['), "body", F.lit("]}"))
     schema = f"values array<array<struct<{fields}>>>, corrupt string"

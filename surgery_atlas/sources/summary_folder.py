@@ -33,10 +33,11 @@ def write_summary_files(
 
 
 def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the folder back as ``postcode`` and the summary columns, exactly as they were written."""
-    reader = spark.read.format("csv").schema(SUMMARY_SCHEMA)
+    """Read the folder back as ``postcode`` and the summary columns, exactly as written."""
+    reader = spark.read.format("csv").schema(SUMMARY_SCHEMA).options(header=True, multiLine=True)
+    reader = reader.options(escape='"', charToEscapeQuoteEscaping='"', lineSep="\n")
     # With its default null marker, the reader would turn a quoted '' into null.
-    reader.options(header=True, multiLine=True, escape='"', lineSep="\n", nullValue=uuid.uuid4().hex)
+    reader = reader.option("nullValue", uuid.uuid4().hex)
     rows = scan_folder(spark, reader, folder).where(F.col("file_name").endswith(SUMMARY_ENDING))
     postcode = without_suffix(F.col("file_name"), SUMMARY_ENDING)
     return rows.select(postcode.alias("postcode"), *SUMMARY_COLUMNS)

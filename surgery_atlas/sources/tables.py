@@ -15,9 +15,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan Parquet at any path with the declared schema of ``name``; absent columns are null."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan one table."""
+    return scan_table(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

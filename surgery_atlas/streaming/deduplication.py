@@ -13,7 +13,7 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key``. There is no watermark, so the state keeps every key seen.
 
     Unlike an aggregation, streaming deduplication doesn't reduce before it shuffles. Each task
-    therefore drops its own repeats first, so that the copies of one hot key can't swamp a partition.
+    therefore drops its own repeats first, so that copies of one hot key can't swamp a partition.
     """
 
     def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

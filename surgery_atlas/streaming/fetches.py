@@ -13,7 +13,6 @@ from surgery_atlas.functions.times import utc_date
 from surgery_atlas.operators.extraction import clean_details, parse_details_pages
 from surgery_atlas.operators.summary import flatten_opening_times
 from surgery_atlas.schemas import CONTACT_FIELDS
-from surgery_atlas.sources.versions import write_version
 from surgery_atlas.streaming.deduplication import first_sightings
 from surgery_atlas.streaming.sinks import (
     read_upserted,
@@ -48,7 +47,9 @@ def maintain_latest_details(
         write_together(
             batch,
             partial(upsert_batch, current, number, f"{output}/latest_details", ["url"]),
-            partial(upsert_batch, rejects, number, f"{output}/rejected_details_pages", ["fetch_id"]),
+            partial(
+                upsert_batch, rejects, number, f"{output}/rejected_details_pages", ["fetch_id"]
+            ),
         )
 
     writer = changes.writeStream.outputMode("update").foreachBatch(store)

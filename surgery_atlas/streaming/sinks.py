@@ -44,7 +44,9 @@ def _newest_rows(versions: Mapping[int, DataFrame], keys: Sequence[str]) -> Data
     return first_per_key(functools.reduce(DataFrame.unionByName, aged), keys, ["_age"]).drop("_age")
 
 
-def _versions_from(spark: SparkSession, paths: Mapping[int, str], last: int) -> dict[int, DataFrame]:
+def _versions_from(
+    spark: SparkSession, paths: Mapping[int, str], last: int
+) -> dict[int, DataFrame]:
     """The versions that make up the table as of ``last``: its snapshot and the changes since."""
     numbers = range(last - last % SNAPSHOT_EVERY, last + 1)
     schema = spark.read.parquet(paths[last]).schema

@@ -22,11 +22,12 @@ def stream_folder(
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """Stream an existing table in about ``batches`` batches, as for a backfill.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into more.
+    A table with enough files is streamed where it lies. One with fewer is first cut up so that
+    each batch has as many files as the table had splits.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark, f"{table}-replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows.repartition(batches * rows.rdd.getNumPartitions() or 1).write.parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return stream_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

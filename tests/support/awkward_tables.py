@@ -12,7 +12,9 @@ from tests.support import site
 IDS = [f"G{n}" for n in range(24)] + ["g1", "G1 ", "", "é", "😀", "\uffee", "007", "a:b"]
 POSTCODES = [f"{area}{n}{end}" for area in ("AB", "C") for n in (1, 22) for end in ("1AA", "2BB")]
 POSTCODES += ["ab11aa", "AB1", "9Z", "../raw", "x=1%20", "_a+b*", ".é:[1]", "A\t1", "?" * 300, ""]
-TEXTS = ["", " ", " padded ", 'say "hi", twice', "line\nbreak", "cr\r\nlf", "cr\ralone", "\\N", "0012"]
+TEXTS = [
+    "", " ", " padded ", 'say "hi", twice', "line\nbreak", "cr\r\nlf", "cr\ralone", "\\N", "0012"
+]
 TEXTS += ["back\\slash\\", "#hash", "null", "Café", "Cafe\u0301", "谢谢 😞", '"', "\ufeffmark"]
 NAMES = ["Oak Surgery", "OAK surgery!", "Oaks Surgery", "Elm Surgery", "The Oak Surgery", "Ab", "X"]
 NAMES += ["Oak Surg", "Yew", "谢谢"]
@@ -187,7 +189,10 @@ class _Maker(random.Random):
             "rating": self.pick(None, 1, 4, 5, -3, 10, 4.0, 4.5, "5", True),
             "review_date": self.choice([None, "", *dates]),
             "other": {"id": "ignored"},
-            **{f"review_{key}": self.choice([None, *TEXTS]) for key in ("title", "content", "response")},
+            **{
+                f"review_{key}": self.choice([None, *TEXTS])
+                for key in ("title", "content", "response")
+            },
         }
 
     def raw_files(self):

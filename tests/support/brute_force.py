@@ -74,7 +74,8 @@ def _card(item, is_in_catchment):
 
     heading = item.first("h2", has_class("results__name")) or NOTHING
     anchor = heading.first("a", has_class("nhsapp-open-in-webview"))
-    distance = (_value_after("This organisation is", paragraph("distance_")) or "").split("miles away")
+    distance = _value_after("This organisation is", paragraph("distance_")) or ""
+    distance = distance.split("miles away")
     return {
         "id": paragraph("item_id_") and "".join(paragraph("item_id_").nodes()),
         "name": _value_after("navigates to more detail for", anchor),
@@ -90,14 +91,19 @@ def _search_page(root):
     lists = [root.first("ol", has("id", f"{prefix}catchment_gps_list")) for prefix in ("", "non_")]
     if not all(lists):
         return None
-    return [_card(li, ol is lists[0]) for ol in lists for li in ol.every("li", has_class("results__item"))]
+    return [
+        _card(li, ol is lists[0])
+        for ol in lists
+        for li in ol.every("li", has_class("results__item"))
+    ]
 
 
 def _details_page(root):
     table = root.first("table", has("id", "table_0"))
     if table and not table.first("tbody"):
         return None
-    cells = [(tr.first("th"), tr.first("td")) for tr in table.first("tbody").every("tr")] if table else []
+    rows = table.first("tbody").every("tr") if table else []
+    cells = [(row.first("th"), row.first("td")) for row in rows]
     name = root.first("h2", has_class("nhsuk-caption-xl")) or NOTHING
     address = root.first("address", has("id", "address_panel_address")) or NOTHING
     website = root.first("a", has("id", "contact_info_panel_website_link")) or NOTHING
@@ -143,7 +149,9 @@ def read_response(response):
     if response["html"] is None or 400 <= (response["status"] or 200) <= 599:
         return {**response, "kind": kind, "content": None, "reason": "fetch"}
     content = readers[kind](parse(response["html"])) if kind in readers else None
-    return {**response, "kind": kind, "content": content, "reason": "parse" if content is None else None}
+    return {
+        **response, "kind": kind, "content": content, "reason": "parse" if content is None else None
+    }
 
 
 def csv_records(body):
@@ -212,7 +220,9 @@ class BruteForce:
     @functools.cache
     def _json(self, kind):
         files = self._files(f"_surgery_{kind}.json").items()
-        return {code: found for code, file in files if (found := json_objects(file["body"])) is not None}
+        return {
+            code: found for code, file in files if (found := json_objects(file["body"])) is not None
+        }
 
     def _is_finished(self, postcode):
         return postcode in self._json("details") and postcode in self._json("reviews")
@@ -226,19 +236,50 @@ class BruteForce:
                 "href": li.first("a") and li.first("a").attributes.get("href"),
             }
             for page in self._table("pages")
-            for number, li in enumerate((parse(page["html"] or "").first("nav") or NOTHING).every("li"), 1)
+            for number, li in enumerate(
+                (parse(page["html"] or "").first("nav") or NOTHING).every("li"), 1
+            )
         ]
 
     def extract_listings(self):
         return [
             {"postcode": page["url"].removeprefix(SEARCH), "position": number, **card}
             for page in self._accepted("search")
-            for number, card in enumerate((c for c in page["content"] if c["name"] and c["nhs_url"]), 1)
+            for number, card in enumerate(
+                (c for c in page["content"] if c["name"] and c["nhs_url"]), 1
+            )
+        ]
+
+    def dropped_cards(self):
+        return [
+            pick(card, ["id", "is_in_catchment"])
+            | {"postcode": page["url"].removeprefix(SEARCH), "card_no": number}
+            | {"reason": "no_name" if card["nhs_url"] else "no_link"}
+            for page in self._accepted("search")
+            for number, card in enumerate(page["content"], 1)
+            if not (card["name"] and card["nhs_url"])
+        ]
+
+    def listing_counts(self):
+        kept = grouped(self.extract_listings(), "postcode")
+        dropped = grouped(self.dropped_cards(), "postcode")
+        return [
+            {
+                "postcode": postcode,
+                "num_listings": len(kept[postcode]),
+                "num_in_catchment": sum(row["is_in_catchment"] for row in kept[postcode]),
+                "num_dropped": len(dropped[postcode]),
+            }
+            for postcode in self._requested
         ]
 
     def extract_details(self):
         return [
-            {"url": p["url"], **pick(p["content"], CONTACT), "num_hours": len(p["content"]["hours"])}
+            {
+                "url": p["url"],
+                **pick(p["content"], CONTACT),
+                "num_hours": len(p["content"]["hours"]),
+            }
             for p in self._accepted("details")
         ]
 
@@ -250,7 +291,9 @@ class BruteForce:
         ]
 
     def extract_reviews(self):
-        return [{"url": p["url"], **item} for p in self._accepted("reviews") for item in p["content"]]
+        return [
+            {"url": p["url"], **item} for p in self._accepted("reviews") for item in p["content"]
+        ]
 
     def rejected_pages(self):
         return [
@@ -272,7 +315,7 @@ class BruteForce:
         return [
             {
                 "postcode": code,
-                "reason": self._pages.get(SEARCH + code, {"reason": "missing"})["reason"] or "empty",
+                "reason": self._pages.get(SEARCH + code, {}).get("reason", "missing") or "empty",
                 "num_requests": len({request["request_id"] for request in requests}),
                 "last_requested_at": max(request["requested_at"] for request in requests),
             }
@@ -310,6 +353,28 @@ class BruteForce:
     def collect_surgery_reviews(self):
         return self._linked_reviews(self.incremental_listings())
 
+    def _stamped_details(self, listings, stamp):
+        return [
+            pick(row, stamp) | pick(found, CONTACT) | week_columns(found["hours"])
+            for row in listings
+            if (found := self._content(row["nhs_url"], DETAILS))
+        ]
+
+    def attach_surgery_id(self):
+        links = grouped(self._table("saved_listings"), "id", "nhs_url").values()
+        identified = [rows[0] for rows in links if rows[0]["id"] is not None]
+        return self._stamped_details(identified, ["id", "nhs_url"])
+
+    def write_details_json(self):
+        return self._stamped_details(self._table("saved_listings"), ["postcode", "id"])
+
+    def write_reviews_json(self):
+        return [
+            pick(row, ["postcode", "id"]) | pick(item, REVIEW)
+            for row in self._table("saved_listings")
+            for item in self._content(row["nhs_url"], REVIEWS) or ()
+        ]
+
     def summary_from_pages(self):
         return [
             row
@@ -324,7 +389,9 @@ class BruteForce:
         rows = []
         for postcode, file in self._files("_gp_surgeries.csv").items():
             header, *records = csv_records(file["body"]) or [[]]
-            for row in (pick(dict(zip(header, r)), LISTING) for r in records if len(r) == len(header)):
+            for row in (
+                pick(dict(zip(header, r)), LISTING) for r in records if len(r) == len(header)
+            ):
                 flag = {"true": True, "false": False}.get(str(row["is_in_catchment"]).lower())
                 typed = {"distance_miles": decimal(row["distance_miles"]), "is_in_catchment": flag}
                 rows.append({"postcode": postcode, **row, **typed})
@@ -375,7 +442,9 @@ class BruteForce:
     def upsert_surgery_details(self):
         saved, fresh = grouped(self._table("saved_details"), "id"), {}
         for surgery, listings in grouped(self._table("saved_listings"), "id").items():
-            urls = [r["nhs_url"] + DETAILS for r in listings if self._content(r["nhs_url"], DETAILS)]
+            urls = [
+                r["nhs_url"] + DETAILS for r in listings if self._content(r["nhs_url"], DETAILS)
+            ]
             if urls and surgery is not None:
                 newest = max(sorted(urls), key=lambda url: self._pages[url]["fetched_at"])
                 action = "replaced" if surgery in saved else "inserted"
@@ -499,7 +568,9 @@ class BruteForce:
         stamp = ["url", "fetched_at", "fetch_id"]
         in_order = sorted(self._accepted("details", self._fetches), key=lambda f: values(f, stamp))
         return [
-            pick(fetch, stamp) | pick(fetch["content"], CONTACT) | week_columns(fetch["content"]["hours"])
+            pick(fetch, stamp) | pick(fetch["content"], CONTACT) | week_columns(
+                fetch["content"]["hours"]
+            )
             for fetch in {fetch["url"]: fetch for fetch in in_order}.values()
         ]
 

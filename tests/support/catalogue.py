@@ -1,22 +1,10 @@
-"""The ready-made queries, found by looking through the ``plans`` package."""
+"""The ready-made queries, and the SQL that stands beside some of them."""
 
-import importlib
 import inspect
-import pkgutil
 
-from surgery_atlas import plans
+from surgery_atlas.plans.catalogue import all_queries
 
-_MODULES = [
-    importlib.import_module(f"{plans.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(plans.__path__)
-]
-QUERIES = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-    if function.__annotations__["return"] == "DataFrame"
-}
+QUERIES = all_queries()
 STATEMENTS = {
     name: statement
     for name, function in QUERIES.items()
