@@ -132,6 +132,7 @@ def consolidate_review_files(files: DataFrame, output: str) -> JobResult:
     )
     newest = first_per_key(mentions, ["id"], [latest_first("modified_at"), "postcode"])
     reviews = raw_folder.review_rows(parsed, keep=["postcode", "modified_at"])
+    reviews = reviews.select(*newest.columns, *REVIEW_FIELDS)
     chosen = lookup(reviews, newest, ["id", "postcode"], "left_semi")
     written, reports = run_together(
         files.sparkSession,

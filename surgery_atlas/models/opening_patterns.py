@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from surgery_atlas.functions.hours import minutes_within
 from surgery_atlas.operators.opening_hours import opening_weeks
 from surgery_atlas.operators.skew import lookup
-from surgery_atlas.workspace import stage
+from surgery_atlas.workspace import checkpoint, stage
 
 
 def _minutes_by_hour() -> Column:
@@ -64,7 +64,7 @@ def cluster_opening_weeks(details: DataFrame, num_clusters: int = 4, seed: int =
         .agg(F.count("*").cast("double").alias("surgeries"))
         .withColumn("features", array_to_vector(F.col("minutes")))
     )
-    profiles = stage(profiles, "distinct-profiles")
+    profiles = checkpoint(profiles)
     if profiles.isEmpty():
         profiles = profiles.withColumn("cluster", F.lit(0))
     else:

@@ -19,14 +19,14 @@ from surgery_atlas.operators.components import connected_components, linked_grou
 from surgery_atlas.operators.listings import catchments, with_group_size
 from surgery_atlas.operators.skew import lookup, running, salted_join
 from surgery_atlas.operators.summary import review_metrics
-from surgery_atlas.workspace import stage
+from surgery_atlas.workspace import checkpoint, stage
 
 _PASSES_PER_STAGE = 5
 
 
 def catchment_overlap(listings: DataFrame) -> DataFrame:
     """Each pair of surgeries that share a postcode, with their catchments' Jaccard overlap."""
-    links = stage(with_group_size(catchments(listings), "id", "size"), "catchments")
+    links = checkpoint(with_group_size(catchments(listings), "id", "size"))
     a, b = (links.withColumnsRenamed({"id": f"id_{side}", "size": f"size_{side}"}) for side in "ab")
     shared = F.col("shared_postcodes")
     return (
@@ -40,7 +40,7 @@ def catchment_overlap(listings: DataFrame) -> DataFrame:
 
 def catchment_markets(listings: DataFrame) -> DataFrame:
     """Each surgery's market: all those chained to it by postcodes that two surgeries both serve."""
-    links = stage(catchments(listings), "catchments")
+    links = checkpoint(catchments(listings))
     # Each postcode is counted at its smallest surgery, and so once in its market.
     counted = links.groupBy("postcode").agg(F.min("id").alias("id"))
     surgeries = links.select("id").unionByName(counted, allowMissingColumns=True)
@@ -63,7 +63,7 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
     met in its other postcodes are listed singly, so a crowded postcode isn't paired with itself.
     """
     ratings = review_metrics(reviews).select("id", "avg_rating")
-    links = stage(lookup(catchments(listings), ratings, ["id"]), "rated-catchments")
+    links = checkpoint(lookup(catchments(listings), ratings, ["id"]))
     crowds = links.groupBy("postcode").agg(
         F.count("*").alias("all"),
         F.count("avg_rating").alias("rated"),
@@ -75,7 +75,7 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
         .agg(F.max(F.struct("all", "postcode", "rated", "total")).alias("anchor"))
         .select("id", "avg_rating", "anchor.*")
     )
-    anchors = stage(anchors, "anchor-postcodes")
+    anchors = checkpoint(anchors)
 
     standings = running(
         links.dropna().groupBy("postcode", "avg_rating").count(),
@@ -215,8 +215,8 @@ def catchment_communities(
         "community_id", F.col("id")
     )
     while True:
-        links = stage(links, "community-links")
-        communities = stage(_containment(links), "communities")
+        links = checkpoint(links)
+        communities = checkpoint(_containment(links))
         leaky = communities.where(F.col("self_containment") < min_containment).dropna()
         if leaky.isEmpty():
             break

@@ -14,7 +14,7 @@ from surgery_atlas.operators.collection import link_filter, linked_pages
 from surgery_atlas.operators.listings import first_listings
 from surgery_atlas.operators.skew import lookup, running
 from surgery_atlas.schemas import LISTING_FIELDS, REVIEW_FIELDS, REVIEW_IDENTITY, WEEKDAYS
-from surgery_atlas.workspace import stage
+from surgery_atlas.workspace import checkpoint, stage
 
 _COMPARED_FIELDS = sorted(set(LISTING_FIELDS) - {"id"})
 
@@ -64,7 +64,7 @@ def opening_times_history(responses: DataFrame) -> DataFrame:
     )
     by_time = {"keys": ["url"], "order": ["fetched_at"], "block": epoch_hour("fetched_at")}
     following = {"next": (F.min, F.struct("fetched_at", "week"))}
-    observed = stage(observed, "observed-hours")
+    observed = checkpoint(observed)
     followed = running(observed, **by_time, totals=following, backwards=True, include_own=False)
 
     def changes_next(day: str) -> Column:

@@ -19,7 +19,7 @@ from surgery_atlas.operators import extraction
 from surgery_atlas.operators.requests import requested_postcodes
 from surgery_atlas.operators.skew import lookup
 from surgery_atlas.schemas import REVIEW_FIELDS
-from surgery_atlas.workspace import run_together, stage
+from surgery_atlas.workspace import checkpoint, run_together, stage
 
 # At eight bytes a hash, this many links make a broadcast of around 100 MB.
 MAX_BROADCAST_LINKS = 2_000_000
@@ -96,7 +96,7 @@ def search_listings(
     if saved is not None:
         reused = lookup(saved, requested, ["postcode"], "left_semi")
         unseen = requested.join(saved.select("postcode").distinct(), "postcode", "left_anti")
-    unseen = stage(unseen, "unseen-postcodes")
+    unseen = checkpoint(unseen)
     needed = linked_pages(pages, "search", link_filter(unseen, "postcode"))
     parsed = extraction.parse_search_pages(needed.select("url", "html", "status"))
     parsed = parsed.join(unseen, searched_postcode() == F.col("postcode"), "left_semi")
@@ -113,7 +113,7 @@ class SurgeryLinks:
     @classmethod
     def of(cls, listings: DataFrame) -> SurgeryLinks:
         """Gather the non-null ``nhs_url`` values."""
-        urls = stage(listings.select("nhs_url").dropna().distinct(), "surgery-links")
+        urls = checkpoint(listings.select("nhs_url").dropna().distinct())
         return cls(urls, link_filter(urls, "nhs_url"))
 
     def needed(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from surgery_atlas.operators.components import linked_groups
 from surgery_atlas.operators.listings import with_group_size
 from surgery_atlas.operators.skew import lookup, salted_join, sole_rows
-from surgery_atlas.workspace import stage
+from surgery_atlas.workspace import checkpoint, stage
 
 MIN_PHONE_DIGITS = 7
 MAX_NAMES_PER_BLOCK = 200
@@ -120,7 +120,7 @@ def practice_groups(listings: DataFrame, details: DataFrame) -> DataFrame:
     contacts = listings.select("id", phone_link.alias("contact")).union(
         details.select("id", host_link)
     )
-    contacts = stage(contacts.where(F.isnotnull("id")).distinct(), "contacts")
+    contacts = checkpoint(contacts.where(F.isnotnull("id")).distinct())
     roots = linked_groups(contacts.dropna(), "contact")
     members = contacts.select("id").distinct().join(roots, "id", "left")
     members = members.select("id", F.coalesce("root", "id").alias("group_id"))

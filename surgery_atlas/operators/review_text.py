@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surgery_atlas.functions.ratings import is_critical, is_favourable, pooled_rating, rating_totals
 from surgery_atlas.functions.text import fingerprint, words
-from surgery_atlas.workspace import stage
+from surgery_atlas.workspace import checkpoint
 
 THEMES = {
     "phone": ("phone", "telephone", "call"),
@@ -134,7 +134,7 @@ def frequent_phrases(
     critical = reviews.where(is_critical() & F.isnotnull("review_content"))
     texts = critical.select(words(F.col("review_content")).alias("words"))
     summaries = texts.mapInArrow(summarise, "phrase string, count bigint")
-    counts = stage(summaries.groupBy("phrase").agg(F.sum("count").alias("approx_count")), "phrases")
+    counts = checkpoint(summaries.groupBy("phrase").agg(F.sum("count").alias("approx_count")))
     # The null phrase carries the number of all occurrences.
     total = counts.where(F.isnull("phrase")).select("approx_count").scalar()
     return counts.dropna().where(F.col("approx_count") >= total * (min_share - tolerance))

@@ -8,53 +8,42 @@ from surgery_atlas.jobs import merge
 from surgery_atlas.operators import changes
 from surgery_atlas.operators.summary import flatten_opening_times
 from surgery_atlas.schemas import CONTACT_FIELDS, HOURS_COLUMNS
-from surgery_atlas.sources.tables import read_table, read_tables, read_text_table
+from surgery_atlas.sources.tables import read_table, read_tables
 from surgery_atlas.sources.versions import publish
 from surgery_atlas.workspace import scratch_folder
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_text_table(spark, data_dir, "site_pages")
-
-
-def _refetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_text_table(spark, data_dir, "page_refetches")
-
-
 def upsert_surgery_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved details refreshed from stored pages; old rows stay where no page is readable."""
-    listings, details = read_tables(spark, data_dir, "saved_listings", "saved_details")
-    output = scratch_folder(spark, "merged")
-    upserted = merge.upsert_details(listings, details, _pages(spark, data_dir), output).rows
+    tables = read_tables(spark, data_dir, "saved_listings", "saved_details", "site_pages")
+    upserted = merge.upsert_details(*tables, scratch_folder(spark, "merged")).rows
     return flatten_opening_times(upserted).select("id", *CONTACT_FIELDS, *HOURS_COLUMNS, "action")
 
 
 def merge_review_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the reviews now on the site into the archive; show additions and late replies."""
-    listings, archive = read_tables(spark, data_dir, "saved_listings", "saved_reviews")
-    output = scratch_folder(spark, "merged")
-    return merge.merge_review_archive(listings, archive, _pages(spark, data_dir), output).rows
+    tables = read_tables(spark, data_dir, "saved_listings", "saved_reviews", "site_pages")
+    return merge.merge_review_archive(*tables, scratch_folder(spark, "merged")).rows
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stale the saved listings are, judged by each postcode's stored search page."""
-    saved = read_table(spark, data_dir, "saved_listings")
-    return changes.listing_changes(saved, _pages(spark, data_dir))
+    return changes.listing_changes(*read_tables(spark, data_dir, "saved_listings", "site_pages"))
 
 
 def opening_times_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each surgery's opening hours with the periods in which they held."""
-    responses = _pages(spark, data_dir).unionByName(
-        _refetches(spark, data_dir), allowMissingColumns=True
-    )
-    return publish(changes.opening_times_history(responses), scratch_folder(spark, "hours-history"))
+    pages, refetches = read_tables(spark, data_dir, "site_pages", "page_refetches")
+    history = changes.opening_times_history(pages.unionByName(refetches, allowMissingColumns=True))
+    return publish(history, scratch_folder(spark, "hours-history"))
 
 
 def review_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that appeared, disappeared or got a reply since each page was stored."""
-    return changes.review_page_changes(_pages(spark, data_dir), _refetches(spark, data_dir))
+    tables = read_tables(spark, data_dir, "site_pages", "page_refetches")
+    return changes.review_page_changes(*tables)
 
 
 def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a review field was suddenly empty, a sign that the site was redesigned."""
-    return changes.markup_drift(_refetches(spark, data_dir))
+    return changes.markup_drift(read_table(spark, data_dir, "page_refetches"))

@@ -16,16 +16,12 @@ from surgery_atlas.operators.collection import (
 from surgery_atlas.operators.requests import postcode_demand
 from surgery_atlas.operators.summary import flatten_opening_times
 from surgery_atlas.plans.raw_files import restored_output
-from surgery_atlas.sources.tables import read_table, read_text_table
+from surgery_atlas.sources.tables import read_table, read_tables
 from surgery_atlas.workspace import scratch_folder
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        read_table(spark, data_dir, "postcode_requests"),
-        read_text_table(spark, data_dir, "site_pages"),
-        read_table(spark, data_dir, "saved_listings"),
-    )
+def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "postcode_requests", "site_pages", "saved_listings")
 
 
 def collect_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +33,7 @@ def collect_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the postcodes that stopped runs left half done in the archived raw folder."""
-    pages = read_text_table(spark, data_dir, "site_pages")
+    pages = read_table(spark, data_dir, "site_pages")
     return collect.resume_collection(pages, restored_output(spark, data_dir)).rows
 
 

@@ -12,7 +12,7 @@ from surgery_atlas.plans.summary import SAVED_TABLES, SURGERY_SUMMARY_SQL
 from surgery_atlas.sources import raw_folder
 from surgery_atlas.sources.folders import read_files
 from surgery_atlas.sources.summary_folder import read_summary_files
-from surgery_atlas.sources.tables import read_table, read_tables, read_text_table
+from surgery_atlas.sources.tables import read_table, read_tables
 from surgery_atlas.workspace import scratch_folder
 
 
@@ -31,7 +31,7 @@ FROM saved_listings
 
 def _record_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     listings = read_table(spark, data_dir, "saved_listings")
-    pages = read_text_table(spark, data_dir, "site_pages")
+    pages = read_table(spark, data_dir, "site_pages")
     links = SurgeryLinks.of(listings)
     if kind == "details":
         records = linked_details(links.details_pages(pages))

@@ -9,13 +9,13 @@ from surgery_atlas.functions.fields import join_text_nodes
 from surgery_atlas.operators import extraction, extraction_losses
 from surgery_atlas.operators.markup import attribute, element, nodes
 from surgery_atlas.schemas import CONTACT_FIELDS
-from surgery_atlas.sources.tables import read_text_table
+from surgery_atlas.sources.tables import read_table
 from surgery_atlas.sources.versions import publish
 from surgery_atlas.workspace import scratch_folder
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_text_table(spark, data_dir, "site_pages").select("url", "html", "status")
+    return read_table(spark, data_dir, "site_pages").select("url", "html", "status")
 
 
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The navigation links of arbitrary web pages, by way of the general extractor."""
-    pages = read_text_table(spark, data_dir, "pages").select("page_id", "html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "html")
     fields = {"link_text": nodes(element("a")), "href": attribute("href", element("a"))}
     links = extraction.extract_records(pages, element("nav"), element("li"), fields)
     return links.withColumn("link_text", join_text_nodes(F.col("link_text")))

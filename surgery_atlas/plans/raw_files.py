@@ -10,7 +10,7 @@ from surgery_atlas.jobs.result import RAW_FOLDER
 from surgery_atlas.operators.file_selection import requested_files
 from surgery_atlas.plans.shared_sql import REQUESTS
 from surgery_atlas.sources.folders import restore_folder
-from surgery_atlas.sources.tables import read_table, read_tables, read_text_table
+from surgery_atlas.sources.tables import read_table, read_tables
 from surgery_atlas.workspace import scratch_folder
 
 
@@ -41,7 +41,7 @@ def read_reviews_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each surgery's reviews once, from the newest file that has any."""
-    files = read_text_table(spark, data_dir, "raw_files")
+    files = read_table(spark, data_dir, "raw_files")
     return consolidate_review_files(files, scratch_folder(spark, "consolidated")).rows
 
 

@@ -14,7 +14,7 @@ from surgery_atlas.plans.raw_files import restored_output
 from surgery_atlas.plans.shared_sql import METRICS, REQUESTS, SOLE_DETAILS, WEEKDAY_HOURS
 from surgery_atlas.schemas import METRIC_COLUMNS
 from surgery_atlas.sources.summary_folder import read_summary_files
-from surgery_atlas.sources.tables import read_table, read_tables, read_text_table
+from surgery_atlas.sources.tables import read_table, read_tables
 from surgery_atlas.workspace import scratch_folder
 
 SAVED_TABLES = ("saved_listings", "saved_details", "saved_reviews")
@@ -85,7 +85,7 @@ def summarise_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every requested postcode straight from the stored pages."""
     requests = read_table(spark, data_dir, "postcode_requests")
-    pages = read_text_table(spark, data_dir, "site_pages")
+    pages = read_table(spark, data_dir, "site_pages")
     return jobs.summarise_pages(requests, pages, scratch_folder(spark, "summary")).rows
 
 

@@ -31,7 +31,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose pages or texts are about to be parsed.
+    """Scan a table whose texts are about to be split into words.
 
     Text compresses so well that a few splits can hold much work. A table with fewer splits than
     half the cores is therefore dealt out over all of them; any larger table is read where it lies.

@@ -39,10 +39,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute narrow ``rows`` once onto shared storage, where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
-    Unlike a cache the table outlives any executor, cuts the lineage and has a known size.
+    This costs more to set up than a ``checkpoint``, but readers can skip columns and the planner
+    knows the true size, whereas its estimates grow without bound from one checkpoint to the next.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
