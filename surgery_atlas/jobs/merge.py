@@ -34,8 +34,8 @@ def merge_page_store(store: DataFrame, refetches: DataFrame, output: str) -> Job
     """Publish ``<output>/site_pages`` with each URL's newest good response.
 
     A failure never replaces a good page. At equal times a refetch beats the stored page and a later
-    fetch an earlier one. The result is the new store, with the winning ``fetch_id`` and the
-    ``action``: 'inserted', 'updated' or 'kept'.
+    fetch an earlier one. The result lists the new store with a digest of each body, the winning
+    ``fetch_id`` and the ``action``: 'inserted', 'updated' or 'kept'.
     """
     merit = F.struct(is_ok().alias("is_ok"), "fetched_at")
     best = F.max(F.struct(merit.alias("merit"), "fetch_id"))
@@ -51,7 +51,8 @@ def merge_page_store(store: DataFrame, refetches: DataFrame, output: str) -> Job
     fresh = lookup(refetches, winners, ["fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
     merged = store.join(winners, "url", "left_anti").unionByName(fresh.select(*store.columns))
     written = publish(merged, f"{output}/site_pages")
-    return JobResult(written.join(winners, "url", "left").fillna({"action": "kept"}))
+    held = written.select("url", "status", "fetched_at", F.sha2("html", 256).alias("html_sha256"))
+    return JobResult(held.join(winners, "url", "left").fillna({"action": "kept"}))
 
 
 def upsert_details(

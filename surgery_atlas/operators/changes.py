@@ -22,7 +22,7 @@ _COMPARED_FIELDS = sorted(set(LISTING_FIELDS) - {"id"})
 def listing_changes(saved: DataFrame, pages: DataFrame) -> DataFrame:
     """Surgeries 'added', 'removed' or 'changed' on each saved postcode's readable search page."""
     postcodes = saved.select("postcode").distinct()
-    needed = linked_pages(pages, "search", link_filter(postcodes, "postcode"))
+    needed = linked_pages(pages, "search", link_filter(saved, "postcode"))
     parsed = extraction.accepted(
         extraction.parse_search_pages(needed.select("url", "html", "status"))
     )
@@ -115,7 +115,7 @@ def review_page_changes(pages: DataFrame, refetches: DataFrame) -> DataFrame:
     """Reviews that came, went or got a reply between a stored page and its latest good refetch."""
     latest = F.max(F.struct("fetched_at", "fetch_id", "reviews", "answered"))
     refetched = _reviews_on_page(refetches).groupBy("url").agg(latest.alias("new"))
-    links = refetches.select(surgery_url("reviews").alias("nhs_url")).dropna().distinct()
+    links = refetches.select(surgery_url("reviews").alias("nhs_url"))
     stored = _reviews_on_page(linked_pages(pages, "reviews", link_filter(links, "nhs_url")))
     newly_answered = F.array_except("new.answered", "answered")
     counted = {

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.text import fingerprint
+from surgery_atlas.operators.listings import with_times_listed
 from surgery_atlas.operators.skew import lookup
 
 # The fields that a listing and the surgery's own page both state.
@@ -21,19 +22,15 @@ SHARED_FIELDS = ("name", "address")
 
 def _with_match_counts(listings: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``num_listings``, ``num_details`` and the ``problem`` that they reveal, if any."""
-    # Inside a struct null equals null, so listings without an id are counted together.
-    keyed = listings.withColumn("listed_as", F.struct("postcode", "id"))
-    repeats = keyed.groupBy("listed_as").agg(F.count("*").alias("num_listings"))
     num_details = details.groupBy(*keys).agg(F.count("*").alias("num_details"))
-    counted = lookup(keyed, repeats.where(F.col("num_listings") > 1), ["listed_as"])
-    counted = lookup(counted, num_details, keys).fillna({"num_listings": 1, "num_details": 0})
+    counted = lookup(with_times_listed(listings), num_details, keys).fillna({"num_details": 0})
     problem = (
         F.when(F.isnull("id"), "no_id")
         .when(F.col("num_listings") > 1, "listed_twice")
         .when(F.col("num_details") == 0, "no_details")
         .when(F.col("num_details") > 1, "details_twice")
     )
-    return counted.withColumn("problem", problem).drop("listed_as")
+    return counted.withColumn("problem", problem)
 
 
 def join_cardinality(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.pages import (
@@ -21,26 +21,37 @@ from surgery_atlas.operators.skew import lookup
 from surgery_atlas.schemas import REVIEW_FIELDS
 from surgery_atlas.workspace import checkpoint, run_together, stage
 
-# At eight bytes a hash, this many links make a broadcast of around 100 MB.
-MAX_BROADCAST_LINKS = 2_000_000
+# The most rows that a link filter can have: 32 MB to broadcast. It lets through about one unwanted
+# page in a hundred at ten million links.
+FILTER_WORDS = 1 << 21
+
+
+def _filter_slot(link: Column) -> tuple[Column, Column]:
+    """The word of the filter that a link falls in, and its three bits in that word."""
+    hashed = F.xxhash64(link)
+    one = F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftrightunsigned(hashed, at).cast("int"))
+        for at in (40, 46, 52)
+    )
+    return F.pmod(hashed, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
 
 
 def link_filter(links: DataFrame, column: str) -> DataFrame:
-    """The hashes of a column of links, marked for broadcast if a count shows that they are few."""
-    hashes = links.select(F.xxhash64(column).alias("link_hash"))
-    return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_LINKS else hashes
+    """A Bloom filter over a column of links, as a table of at most ``FILTER_WORDS`` rows."""
+    word, bits = _filter_slot(F.col(column))
+    return links.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
 
 
 def linked_pages(pages: DataFrame, kind: str, wanted: DataFrame) -> DataFrame:
-    """Narrow the store to the wanted pages of one kind, before anything is parsed.
+    """Narrow the store to the wanted pages of one kind, before parsing and without a shuffle.
 
-    ``wanted`` is a ``link_filter`` of postcodes for search pages, else of surgery URLs. A hash
-    collision only lets a spare page through, which the caller's exact join then drops. A filter
-    too large to broadcast shuffles the bodies once, which costs far less than parsing them.
+    ``wanted`` is a ``link_filter`` of postcodes for search pages, else of surgery URLs. It never
+    loses a page. The fuller it is the more spare pages pass, which the caller's exact join drops.
     """
-    link = searched_postcode() if kind == "search" else surgery_url(kind)
-    is_wanted = F.xxhash64(link) == F.col("link_hash")
-    return pages.where(is_kind(kind)).join(wanted, is_wanted, "left_semi")
+    word, bits = _filter_slot(searched_postcode() if kind == "search" else surgery_url(kind))
+    may_be_wanted = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
+    return pages.where(is_kind(kind)).join(F.broadcast(wanted), may_be_wanted, "left_semi")
 
 
 def page_problems(needed: DataFrame, parsed: DataFrame) -> DataFrame:

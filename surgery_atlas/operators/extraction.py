@@ -91,9 +91,8 @@ _LANDMARKS = {
 
 def _parse(responses: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Read ``fields`` from the good responses, and give the others a reason."""
-    fetched = responses.withColumns(
-        {"page_kind": page_kind(), "is_ok": is_ok(), "html": F.when(is_ok(), F.col("html"))}
-    )
+    body = F.when(is_ok(), F.make_valid_utf8("html"))
+    fetched = responses.withColumns({"page_kind": page_kind(), "is_ok": is_ok(), "html": body})
     kind = F.col("page_kind")
     has_structure = (
         F.when(kind == "search", F.col("has_catchment_list") & F.col("has_nearby_list"))

@@ -16,6 +16,15 @@ def first_listings(listings: DataFrame) -> DataFrame:
     return listings.where(F.isnotnull("id")).groupBy("postcode", "id").agg(*firsts)
 
 
+def with_times_listed(listings: DataFrame) -> DataFrame:
+    """Add ``num_listings``: how often the id stands under the postcode. Null counts as an id."""
+    # Inside an array null equals null. Only the few repeated keys are joined back.
+    keyed = listings.withColumn("listed_as", F.array("postcode", "id"))
+    counts = keyed.groupBy("listed_as").agg(F.count("*").alias("num_listings"))
+    counted = lookup(keyed, counts.where(F.col("num_listings") > 1), ["listed_as"])
+    return counted.fillna({"num_listings": 1}).drop("listed_as")
+
+
 def serving_listings(listings: DataFrame) -> DataFrame:
     """The first listings that put the postcode in the surgery's catchment."""
     return first_listings(listings).where("is_in_catchment")

@@ -91,9 +91,17 @@ def _lists(offsets: np.ndarray, values: pa.Array, elements: np.ndarray) -> pa.Ar
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=absent)
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number with thousands of digits mustn't stop the job.
+        return text
+
+
 def _attributes(tag: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(tag)[1:]
-    return {name.lower(): unescape("".join(value)) for name, *value in found}
+    return {name.lower(): _decoded("".join(value)) for name, *value in found}
 
 
 def _split(html: pa.Array) -> tuple[pa.DictionaryArray, pa.Array, np.ndarray]:
@@ -206,7 +214,7 @@ class _Pages:
         offsets, inside = _ranges(elements, self.ends[elements])
         runs = self.runs.take(inside)
         encoded = pc.match_substring(runs, "&")
-        decoded = pa.array(map(unescape, runs.filter(encoded).to_pylist()), pa.string())
+        decoded = pa.array(map(_decoded, runs.filter(encoded).to_pylist()), pa.string())
         runs = pc.replace_with_mask(runs, encoded, decoded)
         runs = pc.utf8_trim_whitespace(runs) if strip else runs
         filled = pc.not_equal(runs, "")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surgery_atlas.functions.ratings import is_critical, is_favourable, pooled_rating, rating_totals
 from surgery_atlas.functions.text import fingerprint, words
-from surgery_atlas.workspace import checkpoint
+from surgery_atlas.workspace import checkpoint, stage
 
 THEMES = {
     "phone": ("phone", "telephone", "call"),
@@ -26,7 +26,7 @@ THEMES = {
 def copied_reviews(reviews: DataFrame, min_length: int = 100) -> DataFrame:
     """Texts that stand under several surgeries, ignoring case and spacing.
 
-    Only fingerprints are shuffled. The text is looked up again for the few that prove to be copies.
+    Texts are grouped by fingerprint, and looked up again for the few that prove to be copies.
     """
     spaced = F.regexp_replace(F.lower("review_content"), r"[ \t\r\n]{2,}+|[\t\r\n]", " ")
     simple_text = F.trim(spaced).alias("simple_text")
@@ -57,7 +57,7 @@ def copied_reviews(reviews: DataFrame, min_length: int = 100) -> DataFrame:
         )
         .where(F.col("num_surgeries") > 1)
     )
-    originals = reviews.select("row_id", "review_content").join(copies, "row_id")
+    originals = reviews.select("row_id", "review_content").join(stage(copies, "copies"), "row_id")
     return originals.select(F.col("row_id").alias("first_row_id"), simple_text, *figures)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.hours import weekday_hours
+from surgery_atlas.operators.listings import with_times_listed
 from surgery_atlas.operators.skew import lookup, sole_rows
 from surgery_atlas.schemas import HOURS_COLUMNS, METRIC_COLUMNS, SUMMARY_COLUMNS
 
@@ -59,7 +60,9 @@ def join_details(
     listings: DataFrame, surgeries: DataFrame, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
     """Join one row per surgery to the listings whose id occurs once under their postcode."""
-    return lookup(sole_rows(listings, ["postcode", "id"]), surgeries, keys, "inner")
+    counted = with_times_listed(listings.where(F.isnotnull("id")))
+    listed_once = counted.where(F.col("num_listings") == 1).drop("num_listings")
+    return lookup(listed_once, surgeries, keys, "inner")
 
 
 def summarise(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surgery_atlas.functions.pages import SEARCH_PREFIX
 from surgery_atlas.jobs.merge import merge_page_store
@@ -100,8 +99,7 @@ def merge_refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the fetch log into the page store and show what each URL now holds."""
     pages, refetches = read_tables(spark, data_dir, "site_pages", "page_refetches")
     merged = merge_page_store(pages, refetches, scratch_folder(spark, "merged")).rows
-    digest = F.sha2("html", 256).alias("html_sha256")
-    return merged.select("url", "status", "fetched_at", "fetch_id", digest, "action")
+    return merged.select("url", "status", "fetched_at", "fetch_id", "html_sha256", "action")
 
 
 MERGE_REFETCHED_PAGES_SQL = f"""

@@ -105,6 +105,13 @@ def test_details(spark):
     ]
 
 
+def test_a_body_that_is_not_utf_8_is_still_read(spark):
+    html = F.lit(site.details_html("Café &amp; Co").encode("latin-1")).cast("string")
+    pages = frame(spark, "site_pages", [site.page(site.DETAILS, "")]).withColumn("html", html)
+    details = extraction.details_rows(extraction.parse_details_pages(pages))
+    assert details.first()["name"] == "Caf\ufffd & Co"
+
+
 def test_reasons_for_rejection(spark):
     cases = [
         (site.SEARCH + "1", site.search_html(), 200, None),

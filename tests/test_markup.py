@@ -99,6 +99,11 @@ def test_deep_and_hostile_pages_are_read_whole(spark):
     assert select(spark, pages, text(element("p"))) == ["deep", "stray", "nested", "cut"]
 
 
+def test_undecodable_text_does_not_stop_the_job(spark):
+    endless = f"&#{'9' * 5000};"
+    assert select(spark, [f"<p>{endless}"], text(element("p"))) == [endless]
+
+
 def test_records_come_from_the_first_container_at_any_depth(spark):
     html = "<li>0</li><ul><li><b>1</b><ul><li><b>2</b></li></ul></li><li></li></ul><ul><li>4</ul>"
     pages = spark.createDataFrame([(7, html), (8, None)], "key int, html string")

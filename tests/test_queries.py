@@ -1,21 +1,35 @@
 """Every exact query against its SQL or its brute-force version, on sample and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.brute_force import BruteForce, brute_force
 from tests.support.catalogue import QUERIES, STATEMENTS
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, rows_of, run_sql
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side, since small ones leave most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        name: pool.submit(lambda n: rows_of(QUERIES[n](spark, data_dir)), name) for name in names
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
+def test_query_equals_its_sql(results, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected, "these tables don't exercise the query"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(BruteForce, name)])
-def test_query_equals_brute_force(spark, data_dir, name):
+def test_query_equals_brute_force(results, data_dir, name):
     expected = getattr(brute_force(data_dir), name)()
     assert expected, "these tables don't exercise the query"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -21,6 +21,8 @@ from surgery_atlas.plans.quality import (
 from surgery_atlas.sources.tables import read_table, read_tables
 from surgery_atlas.workspace import scratch_root, stage
 from tests.support import site
+from tests.support.brute_force import brute_force
+from tests.support.catalogue import QUERIES
 from tests.support.tables import assert_same_rows, run_sql, write_tables
 
 
@@ -43,15 +45,20 @@ def test_extraction_shuffles_nothing_and_filters_at_the_scan(spark, sample_dir):
     assert "StringStartsWith(url" in plan
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_links_are_broadcast_only_up_to_a_count(
-    spark, sample_dir, settings, monkeypatch, limit, join
-):
+def test_a_link_filter_passes_every_wanted_page_and_few_others(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(collection, "MAX_BROADCAST_LINKS", limit)
-    listings, pages = read_tables(spark, sample_dir, "saved_listings", "site_pages")
-    plan = final_plan(collection.SurgeryLinks.of(listings).details_pages(pages))
-    assert plan.index("MapInArrow") < plan.index(join)
+    pages = spark.range(400_000).select("id", F.concat("id", F.lit(site.REVIEWS)).alias("url"))
+    links = spark.range(200_000).select(F.col("id").cast("string").alias("nhs_url"))
+    passed = collection.linked_pages(pages, "reviews", collection.link_filter(links, "nhs_url"))
+    wanted, in_all = passed.agg(F.count_if(pages.id < 200_000), F.count("*")).first()
+    assert wanted == 200_000 and in_all - wanted < 20
+    assert "Exchange" not in final_plan(passed).split("BroadcastExchange")[0]
+
+
+@pytest.mark.parametrize("name", ["collect_directory", "listing_changes", "review_page_changes"])
+def test_an_overfull_link_filter_changes_no_result(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(collection, "FILTER_WORDS", 1)
+    assert_same_rows(QUERIES[name](spark, sample_dir), getattr(brute_force(sample_dir), name)())
 
 
 def test_the_shortlist_is_cut_before_the_shuffle(spark, sample_dir):
@@ -88,7 +95,8 @@ def test_a_salted_join_is_exact_and_spreads_a_hot_key(spark):
     assert max(loads) < sum(loads) / 3
 
 
-@pytest.mark.parametrize(("backwards", "include_own"), itertools.product([False, True], repeat=2))
+@pytest.mark.parametrize("backwards", [False, True])
+@pytest.mark.parametrize("include_own", [False, True])
 def test_running_totals_by_block_equal_one_window(spark, backwards, include_own):
     value = F.when(F.col("id") % 7 > 2, F.hash("id") % 100).alias("value")
     rows = spark.range(500).select("id", F.least(F.col("id") % 9, F.lit(3)).alias("key"), value)

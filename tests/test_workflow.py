@@ -117,8 +117,7 @@ def test_collection_counts_and_reports(first_run):
     }
 
 
-def test_a_rerun_keeps_listings_and_replaces_only_its_postcodes_records(spark, raw, monkeypatch):
-    monkeypatch.setattr(collection, "MAX_BROADCAST_LINKS", 0)
+def test_a_rerun_keeps_listings_and_replaces_only_its_postcodes_records(spark, raw):
     changed = SITE | {
         site.SEARCH + "XM15HQ": site.search_html([site.card("G2")]),
         site.link("G1") + site.REVIEWS: site.reviews_html(),
