@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from surgery_atlas.jobs.collect import collect_directory, resume_collection
 from surgery_atlas.jobs.result import RAW_FOLDER, JobResult
 from surgery_atlas.jobs.summarise import summarise_pages, summarise_raw_folder
+from surgery_atlas.jobs.update import update_directory
 from surgery_atlas.plans.catalogue import all_queries
 from surgery_atlas.session import build_session
 from surgery_atlas.sources.tables import postcode_table, scan_table
+from surgery_atlas.streaming.catalogue import STREAMS, follow_tables
 
 
 def _postcodes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -46,6 +48,16 @@ def _summarise_pages(spark: SparkSession, args: argparse.Namespace) -> JobResult
     return summarise_pages(_postcodes(spark, args), pages, args.output)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """merge the fetch log into pages, details and reviews under OUTPUT, and export summaries"""
+    return update_directory(spark, args.data, args.output)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """run a stream over tables that are folders of arriving files"""
+    return JobResult(follow_tables(spark, args.name, args.data, args.output, args.interval))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """run a ready-made query over a folder of input tables"""
     rows = all_queries()[args.name](spark, args.data)
@@ -64,22 +76,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    collect, resume = command("collect", _collect), command("resume", _resume)
+    collect = command("collect", _collect)
+    resume = command("resume", _resume)
     summarise = command("summarise", _summarise)
-    direct, query = command("summarise-pages", _summarise_pages), command("query", _query)
+    direct = command("summarise-pages", _summarise_pages)
+    update = command("update", _update)
+    follow = command("follow", _follow)
+    query = command("query", _query)
+
     for job in (collect, summarise, direct):
         job.add_argument("postcodes", nargs="*", metavar="POSTCODE")
+    for job, names in ((follow, STREAMS), (query, all_queries())):
+        job.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
     for job in (collect, direct):
         job.add_argument("--requests", help="Parquet table with a column of further postcodes")
     for job in (collect, resume, direct):
         job.add_argument("--pages", required=True, help="Parquet table of url, html and status")
-    for job in (collect, resume, summarise, direct):
+    for job in (update, follow, query):
+        job.add_argument("--data", required=True, help="folder that holds the input tables")
+    for job in (collect, resume, summarise, direct, update, follow):
         job.add_argument("--output", default=".", help="output folder (default: %(default)s)")
     collect.add_argument("--saved-listings", help="Parquet table of listings to reuse")
     summarise.add_argument("--folder", default=RAW_FOLDER, help="raw folder (default: %(default)s)")
     summarise.add_argument("--strict", action="store_true", help="skip postcodes that fail a check")
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder that holds the input tables")
+    follow.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
     query.add_argument("--save", help="new folder for the whole result, as Parquet")
     return parser
 

@@ -68,7 +68,10 @@ def cluster_opening_weeks(details: DataFrame, num_clusters: int = 4, seed: int =
     if profiles.isEmpty():
         profiles = profiles.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=num_clusters, seed=seed, weightCol="surgeries", predictionCol="cluster")
+        # The block solver fails when there are fewer profiles than clusters.
+        k_means = KMeans(
+            k=num_clusters, seed=seed, solver="row", weightCol="surgeries", predictionCol="cluster"
+        )
         profiles = fill_empty_clusters(k_means.fit(profiles).transform(profiles), num_clusters)
 
     weekly_minutes = F.aggregate(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.jobs import merge
+from surgery_atlas.jobs.update import update_directory
 from surgery_atlas.operators import changes
 from surgery_atlas.operators.summary import flatten_opening_times
 from surgery_atlas.schemas import CONTACT_FIELDS, HOURS_COLUMNS
@@ -26,6 +27,11 @@ def merge_review_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_review_archive(*tables, scratch_folder(spark, "merged")).rows
 
 
+def updated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary after the fetch log has been merged into pages, details and reviews."""
+    return update_directory(spark, data_dir, scratch_folder(spark, "updated")).rows
+
+
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stale the saved listings are, judged by each postcode's stored search page."""
     return changes.listing_changes(*read_tables(spark, data_dir, "saved_listings", "site_pages"))

@@ -34,6 +34,7 @@ def write_together(batch: DataFrame, *writes: Callable[[], object]) -> None:
     """Run several writes that read one batch, which is computed only once."""
     batch.persist()
     try:
+        batch.count()
         run_together(batch.sparkSession, *writes)
     finally:
         batch.unpersist()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from surgery_atlas.models.opening_patterns import fill_empty_clusters
+from surgery_atlas.models.opening_patterns import cluster_opening_weeks, fill_empty_clusters
 from surgery_atlas.models.rating_regression import PREDICTORS, fit_rating_regression
 from surgery_atlas.models.reply_chance import predict_replies
 from surgery_atlas.models.star_rating import predict_ratings
@@ -185,6 +185,14 @@ def test_opening_clusters_are_tight_and_their_distances_exact(spark, data_dir):
     assert distances.sum() < 0.8 * np.square(profiles - profiles.mean(axis=0)).sum()
 
 
+def test_fewer_opening_weeks_than_clusters(spark):
+    weeks = {"A": "8am to 6pm", "B": "8AM to 1pm 1pm to 6pm", "C": "9am to 1pm", "D": "Closed"}
+    rows = [site.details(k, opening_times=[("monday", hours)]) for k, hours in weeks.items()]
+    a, b, c = sorted(cluster_opening_weeks(frame(spark, "saved_details", rows)).collect())
+    assert a.cluster == b.cluster != c.cluster
+    assert [row.squared_distance for row in (a, b, c)] == [0, 0, 0]
+
+
 @pytest.mark.parametrize("num_profiles", [2, 6])
 def test_unused_cluster_labels_are_filled_while_profiles_last(spark, num_profiles):
     profiles = spark.range(num_profiles).selectExpr(

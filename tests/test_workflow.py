@@ -222,6 +222,25 @@ def test_stored_listings_are_never_extracted_again(spark, tmp_path):
     assert parsed.select("url").collect() == [(site.SEARCH + "XM37BB",)]
 
 
+def test_updates_build_on_each_other(spark, tmp_path):
+    def update(fetch_id, url):
+        log = [
+            site.page(url, SITE[url], fetch_id=fetch_id), site.page(url, None, 503, 1, fetch_id=0)
+        ]
+        (data := tmp_path / f"day-{fetch_id}").mkdir()
+        write_tables(data, saved_listings=[listing], saved_reviews=[known], page_refetches=log)
+        cli.main(["update", "--data", str(data), "--output", str(tmp_path)])
+        return contents(tmp_path / "processed")
+
+    listing = site.listing("XM15HQ", 1, "G1", name="Oak & Ash", address="1 St, Exton")
+    listing |= {"phone_number": "020", "distance_miles": 0.4}
+    known = site.review(1, "G1", 2)
+    assert update(1, site.link("G1") + site.REVIEWS) == {}
+    assert update(2, site.link("G1") + site.DETAILS) == {
+        "XM15HQ_surgery_summaries.csv": OAK_SUMMARY
+    }
+
+
 def test_the_command_line_runs_the_workflow(spark, tmp_path, capsys):
     write_tables(tmp_path, site_pages=[site.page(url, html) for url, html in SITE.items()])
     output = ["--output", str(tmp_path)]
