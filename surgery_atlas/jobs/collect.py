@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgery_atlas.jobs.result import RAW_FOLDER, JobResult
@@ -28,7 +28,7 @@ from surgery_atlas.sources.versions import (
     publish_reports,
     read_appended,
 )
-from surgery_atlas.workspace import run_together, stage
+from surgery_atlas.workspace import checkpoint, run_together, stage
 
 _JSON_KINDS = ("details", "reviews")
 _COUNTS = ("num_details", "num_hours", "num_reviews", "num_rated")
@@ -55,6 +55,11 @@ def _records_per_link(records: SurgeryRecords) -> DataFrame:
     return details.join(reviews, "nhs_url", "full")
 
 
+def _filed_listings(spark: SparkSession, folder: str) -> DataFrame:
+    listings = raw_folder.listing_rows(raw_folder.parse_listings_files(read_files(spark, folder)))
+    return listings if listings.isEmpty() else stage(listings, "filed-listings")
+
+
 def collect_directory(
     postcodes: DataFrame, pages: DataFrame, output: str, saved_listings: DataFrame | None = None
 ) -> JobResult:
@@ -67,15 +72,12 @@ def collect_directory(
     """
     spark = pages.sparkSession
     folder = f"{output}/{RAW_FOLDER}"
-    saved = raw_folder.listing_rows(raw_folder.parse_listings_files(read_files(spark, folder)))
-    filed_postcodes = saved.select("postcode").distinct()
+    saved = _filed_listings(spark, folder)
+    filed = saved.select("postcode", F.lit(True).alias("is_filed")).distinct()
     if saved_listings is not None:
-        saved = saved.unionByName(
-            lookup(saved_listings, filed_postcodes, ["postcode"], "left_anti")
-        )
+        saved = saved.unionByName(lookup(saved_listings, filed, ["postcode"], "left_anti"))
 
     search = search_listings(postcodes, pages, saved)
-    filed = filed_postcodes.withColumn("is_filed", F.lit(True))
     listings = stage(lookup(search.listings(), filed, ["postcode"]), "listings")
     # Listings are in place before any other file, so a stopped run can be resumed from them.
     records, _ = run_together(
@@ -117,10 +119,9 @@ def unfinished_listings(files: DataFrame) -> DataFrame:
         .agg(*(flag.alias(name) for name, flag in flags.items()))
     )
     listings = raw_folder.listing_rows(raw_folder.parse_listings_files(files))
-    listings = lookup(
-        listings.select("postcode", "position", "id", "nhs_url"), readable, ["postcode"]
-    )
-    return listings.fillna(False, list(flags)).where(~(F.col("has_details") & F.col("has_reviews")))
+    listings = listings.select("postcode", "position", "id", "nhs_url")
+    flagged = lookup(listings, readable, ["postcode"]).fillna(False, list(flags))
+    return flagged.where(~(F.col("has_details") & F.col("has_reviews")))
 
 
 def resume_collection(pages: DataFrame, output: str) -> JobResult:
@@ -174,7 +175,7 @@ def collect_surgery_reviews(
     This is the layout for bulk use: the raw folder repeats them for every postcode.
     """
     search = search_listings(postcodes, pages, saved_listings)
-    surgeries = identified_links(search.listings())
+    surgeries = checkpoint(identified_links(search.listings()))
     links = SurgeryLinks.of(surgeries)
     parsed = stage(links.review_pages(pages), "review-pages")
     reviews = attach_to_listings(linked_reviews(parsed), surgeries)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from surgery_atlas.functions.hours import minutes_within
 from surgery_atlas.operators.opening_hours import opening_weeks
 from surgery_atlas.operators.skew import lookup
-from surgery_atlas.workspace import checkpoint, stage
+from surgery_atlas.workspace import checkpoint, run_together, stage
 
 
 def _minutes_by_hour() -> Column:
@@ -52,7 +54,16 @@ def fill_empty_clusters(profiles: DataFrame, num_clusters: int) -> DataFrame:
     return profiles
 
 
-def cluster_opening_weeks(details: DataFrame, num_clusters: int = 4, seed: int = 7) -> DataFrame:
+def _best_k_means(profiles: DataFrame, num_clusters: int, starts: int) -> KMeansModel:
+    """A single start often ends in a poor local optimum, so several run side by side."""
+    # The block solver fails when there are fewer profiles than clusters.
+    k_means = KMeans(k=num_clusters, solver="row", initMode="random", maxIter=8, tol=1.0)
+    k_means.setParams(weightCol="surgeries", predictionCol="cluster")
+    fits = (partial(k_means.fit, profiles, {k_means.seed: seed}) for seed in range(starts))
+    return min(run_together(profiles.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+
+
+def cluster_opening_weeks(details: DataFrame, num_clusters: int = 4, starts: int = 6) -> DataFrame:
     """Label each surgery that ever opens, by k-means over the share of each hour that it is open.
 
     Far fewer weeks exist than surgeries, so k-means runs on distinct profiles, weighted by count.
@@ -68,11 +79,8 @@ def cluster_opening_weeks(details: DataFrame, num_clusters: int = 4, seed: int =
     if profiles.isEmpty():
         profiles = profiles.withColumn("cluster", F.lit(0))
     else:
-        # The block solver fails when there are fewer profiles than clusters.
-        k_means = KMeans(
-            k=num_clusters, seed=seed, solver="row", weightCol="surgeries", predictionCol="cluster"
-        )
-        profiles = fill_empty_clusters(k_means.fit(profiles).transform(profiles), num_clusters)
+        model = _best_k_means(profiles, num_clusters, starts)
+        profiles = fill_empty_clusters(model.transform(profiles), num_clusters)
 
     weekly_minutes = F.aggregate(
         "minutes", F.lit(0).cast("bigint"), lambda total, hour: total + hour

@@ -6,7 +6,7 @@ The others work on the links between surgeries and postcodes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.ratings import (
@@ -164,63 +164,47 @@ def smoothed_ratings(
     return scores.select("id", "num_ratings", clamp_to_scale("score").alias("smoothed_rating"))
 
 
-def _with_remoteness(links: DataFrame, factor: float) -> DataFrame:
-    """Add ``size`` and ``is_remote``: a catchment far above its neighbours' geometric mean."""
-    sized = with_group_size(links, "id", "size")
-    crowds = sized.groupBy("postcode").agg(
-        F.count("*").alias("crowd"), F.sum(F.ln("size")).alias("logs")
-    )
-    usual = F.exp(F.try_divide(F.sum(F.col("logs") - F.ln("size")), F.sum(F.col("crowd") - 1)))
-    is_remote = F.coalesce(F.col("size") > factor * usual, F.lit(False))
-    surgeries = lookup(sized, crowds, ["postcode"], "inner").groupBy("id", "size")
-    return lookup(links, surgeries.agg(is_remote.alias("is_remote")), ["id"], "inner")
-
-
 def _containment(links: DataFrame) -> DataFrame:
     """Per community, the share of its catchment where it is strongest, and its chief ``rival``."""
-
-    def strongest(name: str, among: Column | None = None) -> Column:
-        rank = F.struct(-F.col("weight"), name)
-        return F.min(rank if among is None else F.when(among, rank))[name]
-
     # Every surgery has one vote, spread over its postcodes. Decimals add up alike in any order.
-    vote = (1 / F.col("size")).cast("decimal(8, 7)")
-    presence = links.where(~F.col("is_remote")).groupBy("postcode", "community_id")
-    presence = presence.agg(F.sum(vote).alias("weight"))
-    homes = presence.groupBy("postcode").agg(strongest("community_id").alias("home"))
-    flows = lookup(presence, homes, ["postcode"], "inner").groupBy("community_id", "home")
+    vote, weight = (1 / F.col("size")).cast("decimal(8, 7)"), F.col("weight")
+    presence = links.groupBy("postcode", "community_id").agg(F.sum(vote).alias("weight"))
+    strongest = F.max(F.struct(weight, "community_id"))["community_id"]
+    homes = presence.groupBy("postcode").agg(strongest.alias("home"))
     at_home = F.col("home") == F.col("community_id")
-    contained = F.sum(F.when(at_home, F.col("weight")).otherwise(0)).cast("double")
+    contained = F.sum(F.when(at_home, weight).otherwise(0)).cast("double")
     return (
-        flows.agg(F.sum("weight").alias("weight"))
+        lookup(presence, homes, ["postcode"], "inner")
+        .groupBy("community_id", "home")
+        .agg(F.sum(weight).alias("weight"))
         .groupBy("community_id")
         .agg(
-            F.try_divide(contained, F.sum("weight")).alias("self_containment"),
-            strongest("home", among=~at_home).alias("rival"),
+            F.try_divide(contained, F.sum(weight)).alias("self_containment"),
+            F.max(F.when(~at_home, F.struct(weight, "home"))).alias("rival"),
         )
     )
 
 
 def catchment_communities(
-    listings: DataFrame, min_containment: float = 0.8, remote_factor: float = 4.0
+    listings: DataFrame, min_containment: float = 0.9, min_tie: float = 0.2
 ) -> DataFrame:
     """Divide surgeries into neighbourhoods that mostly serve postcodes of their own.
 
-    Each postcode belongs to the community most present in it. A community with less than
-    ``min_containment`` of its catchment in its own postcodes joins the one that holds most of the
-    rest, until none is left to join. Remote practices would chain distant towns together, so they
-    are flagged and stay communities of one, without a ``self_containment``.
+    Every surgery starts alone, and each postcode belongs to the community most present in it. A
+    community with less than ``min_containment`` of its catchment in its own postcodes joins the one
+    that holds most of the rest, if that amounts to ``min_tie`` of one surgery's catchment. This
+    repeats until none joins. A remote practice is spread too thinly to make such ties, so it links
+    no towns; it mostly stays alone, with a ``self_containment`` near zero.
     """
-    links = _with_remoteness(catchments(listings), remote_factor).withColumn(
-        "community_id", F.col("id")
-    )
+    links = with_group_size(catchments(listings), "id", "size")
+    links = links.withColumn("community_id", F.col("id"))
+    joins = (F.col("self_containment") < min_containment) & (F.col("rival.weight") >= min_tie)
     while True:
         links = checkpoint(links)
         communities = checkpoint(_containment(links))
-        leaky = communities.where(F.col("self_containment") < min_containment).dropna()
-        if leaky.isEmpty():
+        if communities.where(joins).isEmpty():
             break
-        merged = connected_components(leaky.select("community_id", "rival"))
+        merged = connected_components(communities.where(joins).select("community_id", "rival.home"))
         links = lookup(links, merged.withColumnRenamed("node", "community_id"), ["community_id"])
         links = links.withColumn("community_id", F.coalesce("root", "community_id")).drop("root")
 
@@ -228,8 +212,5 @@ def catchment_communities(
         F.count_distinct("id").alias("community_surgeries"),
         F.count_distinct("postcode").alias("community_postcodes"),
     )
-    described = extent.join(communities.drop("rival"), "community_id", "left")
-    members = links.select("id", "community_id", "is_remote").distinct()
-    return lookup(members, described, ["community_id"]).select(
-        "id", *described.columns, "is_remote"
-    )
+    described = extent.join(communities.drop("rival"), "community_id")
+    return lookup(links.select("id", "community_id").distinct(), described, ["community_id"])

@@ -119,19 +119,18 @@ def _split(html: pa.Array) -> tuple[pa.DictionaryArray, pa.Array, np.ndarray]:
     starts = np.flatnonzero(codes[:-1] == ord("<"))
     starts = starts[_FOLLOWS_BRACKET[codes[starts + 1]]]
     brackets = np.append(np.flatnonzero(codes == ord(">")), len(codes))
-    stops = np.minimum(
-        brackets[brackets.searchsorted(starts)] + 1, np.append(starts[1:], len(codes))
-    )
+    next_starts = np.append(starts[1:], len(codes))
+    stops = np.minimum(brackets[brackets.searchsorted(starts)] + 1, next_starts)
     guesses = cut(starts, stops)[::2].dictionary_encode()
-    unsure = _matches(guesses.dictionary, _HOLDS_RAW_TEXT) | ~_matches(
-        guesses.dictionary, _WELL_QUOTED
-    )
-    unsure = np.flatnonzero(unsure[guesses.indices])
+    is_plain = _matches(guesses.dictionary, _WELL_QUOTED)
+    is_plain &= ~_matches(guesses.dictionary, _HOLDS_RAW_TEXT)
+    unsure = np.flatnonzero(~is_plain[guesses.indices])
     page_ends, reached = bounds[bounds.searchsorted(starts[unsure], "right")], 0
     for piece, start, page_end in zip(unsure.tolist(), starts[unsure].tolist(), page_ends.tolist()):
         if start >= reached:
             stops[piece] = reached = _MARKUP.match(data, start, page_end).end()
 
+    # What looked like markup inside a comment, a script or a quoted value is none.
     outside = starts >= np.append(0, np.maximum.accumulate(stops)[:-1])
     pieces = cut(starts[outside], stops[outside])
     return pieces[::2].dictionary_encode(), pieces[1::2], starts[outside].searchsorted(bounds)

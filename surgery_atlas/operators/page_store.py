@@ -11,6 +11,7 @@ from surgery_atlas.functions.pages import http_status, is_ok, page_kind, search_
 from surgery_atlas.functions.times import epoch_hour
 from surgery_atlas.operators.requests import postcode_demand
 from surgery_atlas.operators.skew import lookup, running
+from surgery_atlas.workspace import checkpoint
 
 
 def inventory(pages: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def fetch_outages(fetches: DataFrame, min_failures: int = 2) -> DataFrame:
     attempts = fetches.select("url", "fetched_at", "fetch_id", "status", is_ok().alias("is_ok"))
     moment = F.struct("fetched_at", "fetch_id")
     followed = running(
-        attempts.distinct(),
+        checkpoint(attempts.distinct()),
         keys=["url"],
         order=["fetched_at", "fetch_id"],
         block=epoch_hour("fetched_at"),

@@ -66,10 +66,9 @@ def complaint_terms(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     judged = reviews.where((is_critical() | is_favourable()) & F.isnotnull("review_content"))
     low, high = F.count_if(is_critical()), F.count_if(is_favourable())
     overall = judged.agg(F.struct(low.alias("low"), high.alias("high"))).scalar()
+    distinct_words = F.array_distinct(words(F.col("review_content")))
     terms = (
-        judged.select(
-            "rating", F.explode(F.array_distinct(words(F.col("review_content")))).alias("term")
-        )
+        judged.select("rating", F.explode(distinct_words).alias("term"))
         .groupBy("term")
         .agg(low.alias("low_reviews"), high.alias("high_reviews"))
         .where(F.col("low_reviews") + F.col("high_reviews") >= min_reviews)
@@ -83,9 +82,8 @@ def theme_mentions(reviews: DataFrame, themes: Mapping[str, Sequence[str]] = THE
     """Per surgery and theme, the reviews using one of its lower-case keywords, and their rating."""
     text = F.concat_ws(" ", "review_title", "review_content")
     keywords = F.lit(sorted({word for theme in themes.values() for word in theme}))
-    found = reviews.where(F.isnotnull("id")).withColumn(
-        "found", F.array_intersect(words(text), keywords)
-    )
+    identified = reviews.where(F.isnotnull("id"))
+    found = identified.withColumn("found", F.array_intersect(words(text), keywords))
     mentioned = [
         F.when(F.arrays_overlap("found", F.lit(list(theme))), name)
         for name, theme in themes.items()

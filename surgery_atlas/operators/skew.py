@@ -80,7 +80,7 @@ def running(
     ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value it runs over.
     ``block`` cuts the order into stretches, such as hours, and must not fall as ``order`` rises.
     Each block is scanned apart, led by one extra row that carries the total of earlier blocks.
-    ``rows`` is read twice, so stage it if it is costly.
+    ``rows`` is read twice, so checkpoint it if it is costly.
     """
     direction = F.desc if backwards else F.asc
     earlier_blocks = (

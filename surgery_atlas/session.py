@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Text shrinks about this much in Parquet; without it Spark broadcasts tables that look small.
+    "spark.sql.sources.fileCompressionFactor": "6",
     # Recording a call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job is many short stages, so compiling their code is much of a small run. Keep what is
