@@ -28,14 +28,16 @@ def split_records(body: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields as written, then one spare; fewer if its quoting is broken.
-
-    Splitting stops at a broken field, so the spare shows that even the last field was whole.
-    """
-    line = F.concat(F.lit(","), F.rtrim(record, F.lit("\r")), F.lit(","))
+    """A record's fields as written, then a line end. Splitting stops at broken quoting."""
+    line = F.concat(F.lit(","), F.rtrim(record, F.lit("\r")), F.lit(",\n"))
     return F.regexp_extract_all(line, F.lit(_FIELD), 1)
 
 
+def count_fields(fields: Column) -> Column:
+    """How many fields ``split_fields`` found; null if it didn't reach the line end."""
+    return F.when(F.try_element_at(fields, F.lit(-1)) == "\n", F.size(fields) - 1)
+
+
 def unquote(field: Column) -> Column:
     """The value of a field as written."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

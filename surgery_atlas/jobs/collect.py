@@ -56,7 +56,8 @@ def _records_per_link(records: SurgeryRecords) -> DataFrame:
 
 
 def _filed_listings(spark: SparkSession, folder: str) -> DataFrame:
-    listings = raw_folder.listing_rows(raw_folder.parse_listings_files(read_files(spark, folder)))
+    files = read_files(spark, folder, missing_ok=True)
+    listings = raw_folder.listing_rows(raw_folder.parse_listings_files(files))
     return listings if listings.isEmpty() else stage(listings, "filed-listings")
 
 

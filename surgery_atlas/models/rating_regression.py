@@ -11,8 +11,8 @@ from surgery_atlas.functions.ratings import is_answered, is_starred
 from surgery_atlas.operators.opening_hours import weekly_opening_hours
 
 PREDICTORS = ("weekly_hours", "opens_weekend", "reply_rate")
-# Predictors whose correlation matrix has an eigenvalue below this count as dependent.
-_DEPENDENT = 1e-11
+# Variation below this, in one predictor or in a mix of them, is only floating-point error.
+_NEGLIGIBLE = 1e-11
 
 
 def surgery_observations(details: DataFrame, reviews: DataFrame, min_ratings: int = 5) -> DataFrame:
@@ -34,9 +34,9 @@ def surgery_observations(details: DataFrame, reviews: DataFrame, min_ratings: in
 def _solve(means: np.ndarray, covariance: np.ndarray) -> list[float] | None:
     """Slopes and intercept from the moments, the target being last; None unless they are unique."""
     spread = np.sqrt(np.diag(covariance)[:-1])
-    if not spread.all():
+    if (spread <= _NEGLIGIBLE * np.abs(means[:-1])).any():
         return None
-    if np.linalg.eigvalsh(covariance[:-1, :-1] / np.outer(spread, spread))[0] < _DEPENDENT:
+    if np.linalg.eigvalsh(covariance[:-1, :-1] / np.outer(spread, spread))[0] < _NEGLIGIBLE:
         return None
     slopes = np.linalg.solve(covariance[:-1, :-1], covariance[:-1, -1])
     return [*slopes, means[-1] - slopes @ means[:-1]]

@@ -23,9 +23,7 @@ def listing_changes(saved: DataFrame, pages: DataFrame) -> DataFrame:
     """Surgeries 'added', 'removed' or 'changed' on each saved postcode's readable search page."""
     postcodes = saved.select("postcode").distinct()
     needed = linked_pages(pages, "search", link_filter(saved, "postcode"))
-    parsed = extraction.accepted(
-        extraction.parse_search_pages(needed.select("url", "html", "status"))
-    )
+    parsed = extraction.accepted(extraction.parse_search_pages(needed))
     parsed = parsed.join(postcodes, searched_postcode() == F.col("postcode"), "left_semi")
     parsed = stage(parsed, "search-pages")
     compared = parsed.select(searched_postcode().alias("postcode"))
@@ -54,17 +52,16 @@ def opening_times_history(responses: DataFrame) -> DataFrame:
     """Per details page and weekday, each period in which the hours stayed the same.
 
     ``responses`` has a ``fetch_id``, null for a stored page. Of several responses at one instant
-    the highest counts. Rejected responses are skipped and end no period.
+    the highest counts. Rejected responses are skipped and end no period. One scan finds each
+    observation's successor; a second counts the changes before it, which numbers its period.
     """
     parsed = extraction.parse_details_pages(responses)
     details = extraction.details_rows(parsed, ["url", "fetched_at", "fetch_id"])
     week = F.struct(*(hours_on(F.col("opening_times"), day).alias(day) for day in WEEKDAYS))
-    observed = details.groupBy("url", "fetched_at").agg(
-        F.max_by(week, F.struct("fetch_id")).alias("week")
-    )
+    last_said = F.max_by(week, F.struct("fetch_id")).alias("week")
+    observed = checkpoint(details.groupBy("url", "fetched_at").agg(last_said))
     by_time = {"keys": ["url"], "order": ["fetched_at"], "block": epoch_hour("fetched_at")}
     following = {"next": (F.min, F.struct("fetched_at", "week"))}
-    observed = checkpoint(observed)
     followed = running(observed, **by_time, totals=following, backwards=True, include_own=False)
 
     def changes_next(day: str) -> Column:
@@ -99,9 +96,8 @@ def _reviews_on_page(responses: DataFrame) -> DataFrame:
 
     def summarised(review: Column) -> Column:
         identity = F.hex(fingerprint(*(review[field] for field in REVIEW_IDENTITY)))
-        return F.struct(
-            identity.alias("identity"), review.review_response.isNotNull().alias("answered")
-        )
+        answered = review.review_response.isNotNull()
+        return F.struct(identity.alias("identity"), answered.alias("answered"))
 
     pages = parsed.withColumn("items", F.transform(extraction.page_reviews(), summarised))
     return pages.select(

@@ -2,5 +2,6 @@
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. Queries that run a job send its output
 to a new scratch folder; call the job itself to choose the folder. A ``*_SQL`` constant states the
-same result in DuckDB's SQL, written for clarity rather than scale, and the tests compare the two.
+same result, or the exact figures behind an estimate, in DuckDB's SQL. It is written for clarity
+rather than scale, and the tests compare the query with it.
 """

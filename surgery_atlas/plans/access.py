@@ -136,6 +136,22 @@ def approx_surgery_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.estimated_reach(publish(sketches, scratch_folder(spark, "reach-sketches")))
 
 
+EXACT_SURGERY_REACH_SQL = f"""
+WITH {REQUESTS}
+SELECT id, period, count(DISTINCT postcode) AS postcodes
+FROM requests JOIN saved_listings USING (postcode),
+     unnest(['all', year(utc) || '-Q' || quarter(utc)]) AS periods(period)
+WHERE id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme distances to listed surgeries, per area and for the country."""
     return access.distance_quantiles(read_table(spark, data_dir, "saved_listings"))
+
+
+SORTED_DISTANCES_SQL = """
+SELECT area, is_in_catchment, list(distance_miles ORDER BY distance_miles) AS miles
+FROM saved_listings, unnest(['*', regexp_extract(postcode, '^[A-Z]*')]) AS areas(area)
+WHERE distance_miles IS NOT NULL GROUP BY 1, 2
+"""

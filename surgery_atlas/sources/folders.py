@@ -1,8 +1,8 @@
 """Folders of files with chosen names, such as one CSV per postcode, read and written by tasks.
 
 Spark's own writer can't name files, and a partition folder per postcode is committed one rename at
-a time at the end of the job. Here each task writes its own files under a hidden name and renames
-them when whole. A file is therefore complete or absent, a retried task does no harm, and files
+a time at the end of the job. Here each task drafts its files in a hidden folder and moves each out
+once it is whole. A file is therefore complete or absent, a retried task does no harm, and files
 that the job doesn't mention are never touched.
 
 File names come from data, so they are percent-encoded: none can leave the folder, act as a pattern
@@ -80,24 +80,32 @@ def _write_parts(parts: DataFrame, folder: str, framing: Framing) -> None:
     storage.create_dir(root)
     head, separator, tail = (part.encode() for part in framing)
 
+    def write_file(name: str, stretches: Iterator[tuple], draft: str) -> None:
+        with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
+            file.write(head)
+            between = b""
+            for _, texts, is_whole in stretches:
+                if texts:
+                    file.write(between + separator.join(texts))
+                    between = separator
+            file.write(tail)
+        # When its executor dies, a task's input just ends, as it does on success.
+        if not is_whole:
+            raise EOFError(f"The rows of {name} were cut off.")
+        target = posixpath.join(root, _stored_name(name))
+        if posixpath.dirname(target) != root:
+            storage.create_dir(posixpath.dirname(target))
+        storage.move(draft, target)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, stretches in itertools.groupby(_stretches(batches), itemgetter(0)):
-            draft = posixpath.join(root, f".unfinished-{uuid.uuid4().hex}")
-            with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
-                file.write(head)
-                between = b""
-                for _, texts, is_whole in stretches:
-                    if texts:
-                        file.write(between + separator.join(texts))
-                        between = separator
-                file.write(tail)
-            # When its executor dies, a task's input just ends, as it does on success.
-            if not is_whole:
-                raise EOFError(f"The rows of {name} were cut off.")
-            target = posixpath.join(root, _stored_name(name))
-            if posixpath.dirname(target) != root:
-                storage.create_dir(posixpath.dirname(target))
-            storage.move(draft, target)
+        # With a folder of its own for drafts, a task waits less for the others.
+        drafts = posixpath.join(root, f".unfinished-{uuid.uuid4().hex}")
+        storage.create_dir(drafts)
+        try:
+            for name, stretches in itertools.groupby(_stretches(batches), itemgetter(0)):
+                write_file(name, stretches, posixpath.join(drafts, uuid.uuid4().hex))
+        finally:
+            storage.delete_dir(drafts)
         yield from ()
 
     parts.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
@@ -113,14 +121,16 @@ def write_files(
 ) -> None:
     """Write each row's ``text`` into the file ``file_name``, replacing any file of that name.
 
-    A null text adds nothing but still makes its file. Spark sorts the rows and they stream to
-    storage, so no file is held in memory.
+    A null text adds nothing but still makes its file. Texts are rendered before the shuffle, so the
+    task that gets a large file only sorts and copies bytes, and never holds them all in memory.
     """
     in_order = Window.partitionBy("file_name").orderBy(*order)
-    is_last = F.lead("file_name").over(in_order).isNull()
-    parts = rows.withColumn("file_name", file_name).withColumn("is_last", is_last)
-    parts = parts.sortWithinPartitions("file_name", *order)
-    _write_parts(parts.select("file_name", text.alias("text"), "is_last"), folder, framing)
+    parts = (
+        rows.select(file_name.alias("file_name"), text.alias("text"), *order)
+        .withColumn("is_last", F.lead("file_name").over(in_order).isNull())
+        .sortWithinPartitions("file_name", *order)
+    )
+    _write_parts(parts, folder, framing)
 
 
 def restore_folder(files: DataFrame, folder: str) -> None:
@@ -129,9 +139,10 @@ def restore_folder(files: DataFrame, folder: str) -> None:
     _write_parts(parts, folder, Framing())
 
 
-def _listing(uri: str) -> tuple[str, list[fs.FileInfo]]:
+def _listing(uri: str, missing_ok: bool = False) -> tuple[str, list[fs.FileInfo]]:
     storage, root = _open(uri)
-    return root, storage.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+    everything = fs.FileSelector(root, allow_not_found=missing_ok, recursive=True)
+    return root, storage.get_file_info(everything)
 
 
 def _scan(reader: DataFrameReader, uri: str, listing: list[fs.FileInfo]) -> DataFrame:
@@ -154,13 +165,13 @@ def scan_folder(spark: SparkSession, reader: DataFrameReader, folder: str) -> Da
     return _scan(reader, uri, _listing(uri)[1])
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``body`` and ``modified_at`` of a folder's files; none if it doesn't exist.
+def read_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """``file_name``, ``body`` and ``modified_at`` of a folder's files.
 
     A filter on ``file_name`` is applied to the listing, so other files aren't opened.
     """
     uri = qualified_uri(spark, folder)
-    root, listing = _listing(uri)
+    root, listing = _listing(uri, missing_ok)
 
     # Spark's file sources pass over empty files, but an empty file is a finding in its own right.
     empty = [file for file in listing if file.size == 0 and file.base_name[0] not in "._"]

@@ -12,7 +12,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgery_atlas.functions.csv_text import csv_line, split_fields, split_records, unquote
+from surgery_atlas.functions.csv_text import (
+    count_fields,
+    csv_line,
+    split_fields,
+    split_records,
+    unquote,
+)
 from surgery_atlas.functions.fields import calendar_date
 from surgery_atlas.functions.text import plain_decimal, without_suffix
 from surgery_atlas.schemas import (
@@ -66,40 +72,49 @@ def select_postcodes(files: DataFrame, postcodes: Iterable[str]) -> DataFrame:
     return files.where(F.col("file_name").isin(names))
 
 
+def _listing_value(name: str, text: Column) -> Column:
+    if name == "distance_miles":
+        return plain_decimal(text)
+    if name == "is_in_catchment":
+        return F.regexp_extract(text, r"(?i)\A(?:true|false)\z", 0).try_cast("boolean")
+    return text
+
+
 def parse_listings_files(files: DataFrame) -> DataFrame:
     """One row per CSV record. ``malformed_record`` holds those that don't fit their header."""
-    body = F.ltrim("body", F.lit("\ufeff"))
-    split = postcode_files(files, ["listings"]).withColumn("records", split_records(body))
-    header = F.transform(split_fields(F.get("records", 0)), unquote)
-    records = split.withColumn("header", header).select(
-        "file_name",
-        "postcode",
-        F.size("header").alias("width"),
-        *(F.array_position("header", name).cast("int").alias(name) for name in LISTING_FIELDS),
-        "records",
+    body = F.ltrim("body", F.lit("\N{BYTE ORDER MARK}"))
+    names = F.transform("header", unquote)
+    places = F.transform(
+        F.lit(list(LISTING_FIELDS)), lambda name: F.array_position(names, name) - 1
+    )
+    after_header = F.slice("records", 2, F.size("records"))
+    records = (
+        postcode_files(files, ["listings"])
+        .withColumn("records", split_records(body))
+        .withColumn("header", split_fields(F.get("records", 0)))
+        .withColumns({"places": places.cast("array<int>"), "width": count_fields(F.col("header"))})
+        .select("*", F.posexplode(after_header).alias("index", "record"))
+        # A generator makes Spark split each record once, however many filters follow.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
     )
-    body_records = F.slice("records", 2, F.size("records"))
-    records = records.select("*", F.posexplode(body_records).alias("position", "record"))
-    # A generator makes Spark split each record once, however many filters follow.
-    records = records.select("*", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
-    values = {name: unquote(F.get("fields", F.col(name) - 1)) for name in LISTING_FIELDS}
-    values["distance_miles"] = plain_decimal(values["distance_miles"])
-    flag = F.regexp_extract(values["is_in_catchment"], r"(?i)\A(?:true|false)\z", 0)
-    values["is_in_catchment"] = flag.try_cast("boolean")
+    values = (
+        _listing_value(name, unquote(F.get("fields", F.col("places")[nth]))).alias(name)
+        for nth, name in enumerate(LISTING_FIELDS)
+    )
+    fits = count_fields(F.col("fields")) == F.col("width")
     return records.select(
         "file_name",
         "postcode",
-        (F.col("position") + 1).alias("position"),
-        *(value.alias(name) for name, value in values.items()),
-        F.when(F.size("fields") != F.col("width"), F.col("record")).alias("malformed_record"),
+        (F.col("index") + 1).alias("position"),
+        *values,
+        F.when(fits, None).otherwise(F.col("record")).alias("malformed_record"),
     )
 
 
 def listing_rows(parsed: DataFrame) -> DataFrame:
     """The well-formed records. ``position`` is a record's place in its file."""
-    return parsed.where(F.isnull("malformed_record")).select(
-        "postcode", "position", *LISTING_FIELDS
-    )
+    well_formed = parsed.where(F.isnull("malformed_record"))
+    return well_formed.select("postcode", "position", *LISTING_FIELDS)
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:

@@ -15,6 +15,19 @@ from surgery_atlas.sources.folders import Framing, scan_folder, write_files
 # What follows the postcode in a summary file's name.
 SUMMARY_ENDING = "_surgery_summaries.csv"
 
+_READ_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # With the default null marker, a quoted '' would turn into null.
+    "nullValue": uuid.uuid4().hex,
+    # The default buffers, made anew for each file, are a thousand times a typical file's size.
+    "inputBufferSize": 1 << 14,
+    "maxColumns": 256,
+}
+
 
 def write_summary_files(
     summary: DataFrame, folder: str, postcodes: DataFrame | None = None
@@ -34,10 +47,7 @@ def write_summary_files(
 
 def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the folder back as ``postcode`` and the summary columns, exactly as written."""
-    reader = spark.read.format("csv").schema(SUMMARY_SCHEMA).options(header=True, multiLine=True)
-    reader = reader.options(escape='"', charToEscapeQuoteEscaping='"', lineSep="\n")
-    # With its default null marker, the reader would turn a quoted '' into null.
-    reader = reader.option("nullValue", uuid.uuid4().hex)
+    reader = spark.read.format("csv").schema(SUMMARY_SCHEMA).options(**_READ_OPTIONS)
     rows = scan_folder(spark, reader, folder).where(F.col("file_name").endswith(SUMMARY_ENDING))
     postcode = without_suffix(F.col("file_name"), SUMMARY_ENDING)
     return rows.select(postcode.alias("postcode"), *SUMMARY_COLUMNS)

@@ -42,7 +42,7 @@ def arrow_table(name, rows):
 
 
 def frame(spark, name, rows):
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows)).coalesce(2)
 
 
 def write_tables(folder, **tables):

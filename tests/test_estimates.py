@@ -19,7 +19,8 @@ from surgery_atlas.models.topics import fit_topics, surgery_topics
 from surgery_atlas.operators.access import estimated_reach, reach_sketches
 from surgery_atlas.operators.catchment_network import catchment_communities
 from surgery_atlas.operators.review_text import frequent_phrases
-from surgery_atlas.plans.models import TRAIN_BEFORE
+from surgery_atlas.plans.access import EXACT_SURGERY_REACH_SQL, SORTED_DISTANCES_SQL
+from surgery_atlas.plans.models import RATING_OBSERVATIONS_SQL, TRAIN_BEFORE
 from surgery_atlas.sources.tables import read_table
 from tests.support import site
 from tests.support.brute_force import WEEK, grouped
@@ -28,16 +29,7 @@ from tests.support.tables import assert_same_rows, frame, read_rows, rows_of, ru
 
 
 def test_reach_is_close_to_the_exact_count(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        """WITH reached AS (
-               SELECT id, l.postcode, make_timestamp(epoch_us(requested_at)) AS utc
-               FROM postcode_requests r JOIN saved_listings l
-               ON l.postcode = replace(r.postcode, ' ', '') AND id IS NOT NULL)
-           SELECT id, period, count(DISTINCT postcode) AS postcodes
-           FROM reached, unnest(['all', year(utc) || '-Q' || quarter(utc)]) AS periods(period)
-           GROUP BY 1, 2""",
-    )
+    exact = run_sql(data_dir, EXACT_SURGERY_REACH_SQL)
     found = {row[:2]: row[2] for row in QUERIES["approx_surgery_reach"](spark, data_dir).collect()}
     expected = {(row["id"], row["period"]): row["postcodes"] for row in exact}
     assert found == pytest.approx(expected, rel=0.05, abs=1)
@@ -53,12 +45,7 @@ def test_a_reach_sketch_stays_small_however_many_postcodes_it_holds(spark):
 
 
 def test_distance_quantiles_are_near_their_ranks(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        """SELECT area, is_in_catchment, list(distance_miles ORDER BY distance_miles) AS miles
-           FROM saved_listings, unnest(['*', regexp_extract(postcode, '^[A-Z]*')]) AS areas(area)
-           WHERE distance_miles IS NOT NULL GROUP BY 1, 2""",
-    )
+    exact = run_sql(data_dir, SORTED_DISTANCES_SQL)
     groups = {(row["area"], row["is_in_catchment"]): row["miles"] for row in exact}
     found = QUERIES["approx_distance_quantiles"](spark, data_dir).collect()
     assert {row[:2]: row.num_listings for row in found} == {k: len(v) for k, v in groups.items()}
@@ -95,7 +82,7 @@ def test_frequent_phrases_when_the_summaries_overflow(spark, settings):
     weights = [1 / rank for rank in range(1, 101)]
     texts = (" ".join(chance.choices(words, weights, k=chance.randint(0, 80))) for _ in range(4000))
     reviews = [site.review(n, None, 1, review_content=text) for n, text in enumerate(texts)]
-    found = frequent_phrases(frame(spark, "saved_reviews", reviews).coalesce(2))
+    found = frequent_phrases(frame(spark, "saved_reviews", reviews))
     assert_phrases_within_bounds(found, reviews)
 
 
@@ -147,14 +134,7 @@ def test_held_out_replies_never_reach_the_model(spark, awkward_dir):
 
 
 def test_the_regression_equals_least_squares_on_all_observations(spark, data_dir):
-    observations = run_sql(
-        data_dir,
-        f"""SELECT weekly_minutes / 60 AS hours, (weekend_minutes > 0)::INT AS weekend,
-                   avg((coalesce(review_response, '') <> '')::INT) AS replies, 1 AS constant,
-                   avg(rating) FILTER (rating BETWEEN 1 AND 5) AS target
-            FROM ({STATEMENTS["weekly_opening_hours"]}) JOIN saved_reviews USING (id)
-            GROUP BY id, 1, 2 HAVING count(*) FILTER (rating BETWEEN 1 AND 5) >= 5""",
-    )
+    observations = run_sql(data_dir, RATING_OBSERVATIONS_SQL)
     matrix = np.array([list(row.values()) for row in observations])
     solution = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1])[0]
     terms, coefficients, counts = zip(*QUERIES["rating_drivers"](spark, data_dir).collect())
@@ -162,7 +142,7 @@ def test_the_regression_equals_least_squares_on_all_observations(spark, data_dir
     assert coefficients == pytest.approx(solution, rel=1e-8)
 
 
-@pytest.mark.parametrize("weekend", ["1", "id / 3 + id * id / 7"], ids=["constant", "dependent"])
+@pytest.mark.parametrize("weekend", ["0.7", "id / 3 + id * id / 7"], ids=["constant", "dependent"])
 def test_a_fit_that_is_not_unique_has_no_coefficients(spark, weekend):
     observations = spark.range(50).selectExpr("id / 10", weekend, "id * id", "sin(id)")
     fit = fit_rating_regression(observations.toDF(*PREDICTORS, "mean_rating"))

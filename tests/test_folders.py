@@ -33,12 +33,17 @@ def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
     assert bodies(read_files(spark, str(folder))) == files
 
 
-def test_subfolders_hidden_files_and_an_absent_folder_give_nothing(spark, tmp_path):
+def test_subfolders_and_hidden_files_are_passed_over(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for name, body in {"old/a": "x", "old/b": "", ".unfinished-1": "x", ".b": "", "c": "x"}.items():
         (tmp_path / name).write_text(body)
     assert bodies(read_files(spark, str(tmp_path))) == {"c": "x"}
-    assert bodies(read_files(spark, str(tmp_path / "absent"))) == {}
+
+
+def test_an_absent_folder_is_an_error_unless_it_is_expected(spark, tmp_path):
+    assert bodies(read_files(spark, str(tmp_path / "absent"), missing_ok=True)) == {}
+    with pytest.raises(FileNotFoundError):
+        read_files(spark, str(tmp_path / "absent"))
 
 
 def test_a_file_longer_than_a_batch_is_written_in_order(spark, tmp_path):
@@ -70,7 +75,7 @@ def test_listings_are_read_by_each_files_own_header(spark, tmp_path):
     files = {
         "A1": 'id,phone_number,name\n007,020,""\n\n008,,"two\nlines"\nshort\n009,1,"cut off',
         "B2": '\ufeffname,unknown,"id"\r\n"say ""hi"", ok",x,010\r\na,b,c,d\r\n',
-        "C3": "id,name\n",
+        "C3": 'id,name\n1,2,3,"cut off',
         "D4": "",
     }
     for postcode, body in files.items():
@@ -85,9 +90,18 @@ def test_listings_are_read_by_each_files_own_header(spark, tmp_path):
         ("A1_gp_surgeries.csv", 3, "short"),
         ("A1_gp_surgeries.csv", 4, '009,1,"cut off'),
         ("B2_gp_surgeries.csv", 2, "a,b,c,d\r"),
+        ("C3_gp_surgeries.csv", 1, '1,2,3,"cut off'),
     ]
 
 
+def test_very_long_fields_and_records_are_read_whole(spark):
+    name = 'a"\n' * 100_000
+    body = f'name{",x" * 50_000}\n"{name.replace('"', '""')}"{",1" * 50_000}\n' + "\n" * 50_000
+    files = frame(spark, "raw_files", [{"file_name": "A1_gp_surgeries.csv", "body": body}])
+    listings = raw_folder.listing_rows(raw_folder.parse_listings_files(files))
+    assert listings.select("name").collect() == [(name,)]
+
+
 def test_only_one_complete_array_of_objects_is_readable(spark, tmp_path):
     readable = ["[]", ' [\n{"id": "G1", "rating": "5", "review_date": "31/02/2024"}, {}]\n']
     unreadable = [

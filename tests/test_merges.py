@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from surgery_atlas.jobs import merge
 from surgery_atlas.sources.tables import read_tables
 from surgery_atlas.sources.versions import publish, read_appended, read_latest, write_version
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.brute_force import WEEK, BruteForce, read_response
+from tests.support.catalogue import QUERIES, STATEMENTS
+from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -66,3 +68,25 @@ def test_the_archive_gains_exactly_the_changes_and_only_once(spark, awkward_dir,
 
     assert merge.merge_review_archive(listings, once, pages, str(tmp_path)).rows.isEmpty()
     assert_same_rows(read_latest(spark, f"{tmp_path}/saved_reviews"), once)
+
+
+def test_the_updated_summary_equals_its_steps_done_by_brute_force(spark, awkward_dir, tmp_path):
+    def merit(response):
+        fetched = read_response(response)["reason"] != "fetch"
+        return fetched, response["fetched_at"], response.get("fetch_id", float("-inf"))
+
+    saved = ("saved_listings", "saved_details", "saved_reviews")
+    tables = {name: read_rows(awkward_dir, name) for name in saved}
+    responses = read_rows(awkward_dir, "site_pages") + read_rows(awkward_dir, "page_refetches")
+    best = {response["url"]: response for response in sorted(responses, key=merit)}
+    steps = BruteForce(write_tables(tmp_path, site_pages=best.values(), **tables))
+
+    tables["saved_details"] = [
+        row | {"opening_times": [(day, row[f"opening_times_{day}"]) for day in WEEK]}
+        for row in steps.upsert_surgery_details()
+    ]
+    tables["saved_reviews"] += [
+        row for row in steps.merge_review_archive() if row["row_id"] is None
+    ]
+    expected = run_sql(write_tables(tmp_path, **tables), STATEMENTS["surgery_summary"])
+    assert_same_rows(QUERIES["updated_summary"](spark, awkward_dir), expected)
