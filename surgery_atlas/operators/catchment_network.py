@@ -56,27 +56,23 @@ def catchment_markets(listings: DataFrame) -> DataFrame:
     return lookup(members, markets, ["market_id"], "inner").select("id", *markets.columns)
 
 
-def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each surgery's mean rating beside those of the surgeries that share a postcode with it.
-
-    The neighbours in a surgery's most crowded postcode come from that postcode's totals. Only those
-    met in its other postcodes are listed singly, so a crowded postcode isn't paired with itself.
-    """
-    ratings = review_metrics(reviews).select("id", "avg_rating")
-    links = checkpoint(lookup(catchments(listings), ratings, ["id"]))
+def _anchor_postcodes(links: DataFrame) -> DataFrame:
+    """Each surgery's most crowded ``postcode``, with totals over everyone who serves it."""
     crowds = links.groupBy("postcode").agg(
         F.count("*").alias("all"),
         F.count("avg_rating").alias("rated"),
         F.sum("avg_rating").alias("total"),
     )
-    anchors = (
+    return (
         lookup(links, crowds, ["postcode"], "inner")
         .groupBy("id", "avg_rating")
         .agg(F.max(F.struct("all", "postcode", "rated", "total")).alias("anchor"))
         .select("id", "avg_rating", "anchor.*")
     )
-    anchors = checkpoint(anchors)
 
+
+def _neighbours_in_anchor(links: DataFrame, anchors: DataFrame) -> DataFrame:
+    """One row of totals per surgery: its anchor postcode's, less the surgery itself."""
     standings = running(
         links.dropna().groupBy("postcode", "avg_rating").count(),
         keys=["postcode"],
@@ -86,7 +82,7 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
         backwards=True,
         include_own=False,
     )
-    in_anchor = lookup(anchors, standings, ["postcode", "avg_rating"]).select(
+    return lookup(anchors, standings, ["postcode", "avg_rating"]).select(
         "id",
         "avg_rating",
         (F.col("all") - 1).alias("all"),
@@ -95,13 +91,15 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
         "better",
     )
 
+
+def _neighbours_elsewhere(links: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The same columns, with a row per neighbour that doesn't serve the anchor postcode."""
     others = links.withColumnsRenamed({"id": "other", "avg_rating": "other_rating"})
-    anchored = lookup(
-        links, anchors.select("id", F.col("postcode").alias("anchor")), ["id"], "inner"
-    )
-    met = salted_join(anchored.where(F.col("postcode") != F.col("anchor")), others, ["postcode"])
+    anchor_of = anchors.select("id", F.col("postcode").alias("anchor"))
+    away = lookup(links, anchor_of, ["id"], "inner").where(F.col("postcode") != F.col("anchor"))
+    met = salted_join(away, others, ["postcode"])
     met = met.drop("postcode").withColumnRenamed("anchor", "postcode").distinct()
-    elsewhere = lookup(met, others, ["postcode", "other"], "left_anti").select(
+    return lookup(met, others, ["postcode", "other"], "left_anti").select(
         "id",
         "avg_rating",
         F.lit(1).alias("all"),
@@ -110,9 +108,20 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
         (F.col("other_rating") > F.col("avg_rating")).cast("int").alias("better"),
     )
 
+
+def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each surgery's mean rating beside those of the surgeries that share a postcode with it.
+
+    The neighbours in a surgery's most crowded postcode come from that postcode's totals. Only those
+    met in its other postcodes are listed singly, so a crowded postcode isn't paired with itself.
+    """
+    ratings = review_metrics(reviews).select("id", "avg_rating")
+    links = checkpoint(lookup(catchments(listings), ratings, ["id"]))
+    anchors = checkpoint(_anchor_postcodes(links))
     num_better = F.when(F.isnotnull("avg_rating"), F.coalesce(F.sum("better"), F.lit(0)))
     return (
-        in_anchor.unionByName(elsewhere)
+        _neighbours_in_anchor(links, anchors)
+        .unionByName(_neighbours_elsewhere(links, anchors))
         .groupBy("id", "avg_rating")
         .agg(
             F.sum("all").alias("num_neighbours"),
@@ -151,9 +160,7 @@ def smoothed_ratings(
     around = F.try_divide(F.sum(F.col("weight") * F.col("total")), "ties")
     pulled = F.col("rating_sum") + prior_weight * F.coalesce(around, F.lit(overall))
     score = (pulled / (F.col("num_ratings") + prior_weight)).alias("score")
-    scores = pools.where(F.col("weight") < 0).select(
-        "id", "num_ratings", F.lit(overall).alias("score")
-    )
+    scores = pools.where(F.col("weight") < 0).withColumn("score", F.lit(overall))
     for done in range(passes):
         if done and done % _PASSES_PER_STAGE == 0:
             scores = stage(scores, "scores")

@@ -35,13 +35,16 @@ def opening_weeks(details: DataFrame) -> DataFrame:
     return surgeries.select("id", F.transform(F.lit(list(WEEKDAYS)), parsed).alias("week"))
 
 
-def _open_days(details: DataFrame) -> DataFrame:
-    return opening_weeks(details).select("id", F.inline_outer("week"))
+def _per_interval(weeks: DataFrame) -> DataFrame:
+    """Unfold ``week`` into ``day``, ``start_minute``, ``end_minute`` and ``nth`` of that day."""
+    days = weeks.select("*", F.inline_outer("week"))
+    spans = days.select("*", F.posexplode("intervals").alias("nth", "span"))
+    return spans.select(*weeks.drop("week").columns, "day", "span.*", "nth")
 
 
 def opening_intervals(details: DataFrame) -> DataFrame:
     """One row per surgery, weekday and unbroken stretch of opening, in minutes after midnight."""
-    return _open_days(details).select("id", "day", F.inline("intervals"))
+    return _per_interval(opening_weeks(details)).drop("nth")
 
 
 def _first_minute(intervals: Column) -> Column:
@@ -90,7 +93,7 @@ def open_at_request_time(requests: DataFrame, listings: DataFrame, details: Data
     candidates = serving_listings(listings)
     num_candidates = candidates.groupBy("postcode").agg(F.count("*").alias("num_candidates"))
     offers = (
-        lookup(candidates, opening_intervals(details), ["id"], "inner")
+        _per_interval(lookup(candidates, opening_weeks(details), ["id"], "inner"))
         .groupBy("postcode", "day", "start_minute", "end_minute")
         .agg(
             F.count("*").alias("num_open"),
@@ -117,14 +120,11 @@ def open_at_request_time(requests: DataFrame, listings: DataFrame, details: Data
 
 def hours_coverage(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Per postcode and weekday, the time in which at least one catchment surgery is open."""
-    intervals = _open_days(details).select(
-        "id", "day", F.posexplode("intervals").alias("nth", "span")
-    )
     # Keeping one interval per starting minute bounds the list gathered below at 1,440 entries.
     longest = (
-        lookup(catchments(listings), intervals, ["id"], "inner")
-        .groupBy("postcode", "day", "span.start_minute")
-        .agg(F.max("span.end_minute").alias("end"), F.count_if(F.col("nth") == 0).alias("opening"))
+        _per_interval(lookup(catchments(listings), opening_weeks(details), ["id"], "inner"))
+        .groupBy("postcode", "day", "start_minute")
+        .agg(F.max("end_minute").alias("end"), F.count_if(F.col("nth") == 0).alias("opening"))
     )
     stretches = merge_intervals(F.collect_list(interval(F.col("start_minute"), F.col("end"))))
     covered = longest.groupBy("postcode", "day").agg(
@@ -140,8 +140,7 @@ def hours_coverage(listings: DataFrame, details: DataFrame) -> DataFrame:
         _first_minute(stretches).alias("first_minute"),
         _last_minute(stretches).alias("last_minute"),
     )
-    days = listings.select("postcode").distinct().withColumn(
-        "day", F.explode(F.lit(list(WEEKDAYS)))
-    )
+    postcodes = listings.select("postcode").distinct()
+    days = postcodes.withColumn("day", F.explode(F.lit(list(WEEKDAYS))))
     counts = ["num_surgeries_open", "covered_minutes", "num_stretches"]
     return days.join(covered, ["postcode", "day"], "left").fillna(0, counts)

@@ -15,7 +15,7 @@ from surgery_atlas.workspace import scratch_folder
 def stream_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every surgery's review metrics, kept current as collected reviews arrive."""
     output = scratch_folder(spark, "stream")
-    collected = replay_table(spark, data_dir, "saved_reviews")
+    collected = replay_table(spark, data_dir, "saved_reviews", ["id", "rating", "collected_at"])
     reviews.maintain_review_metrics(collected, output).awaitTermination()
     return reviews.stored_review_metrics(spark, output)
 

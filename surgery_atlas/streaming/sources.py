@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.schemas import TABLE_SCHEMAS
-from surgery_atlas.sources.tables import read_table, table_path
+from surgery_atlas.sources.tables import read_table, scan_table, table_path
 from surgery_atlas.workspace import scratch_folder
 
 
@@ -19,15 +20,23 @@ def stream_folder(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream an existing table in about ``batches`` batches, as for a backfill.
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = 3,
+) -> DataFrame:
+    """Stream ``columns`` of an existing table in about ``batches`` batches, as for a backfill.
 
     A table with enough files is streamed where it lies. One with fewer is first cut up so that
-    each batch has as many files as the table had splits.
+    each batch has about as many files as the table had splits.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    rows, folder = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark, f"{table}-replay")
-        rows.repartition(batches * rows.rdd.getNumPartitions() or 1).write.parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return stream_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+        num_files = batches * max(rows.rdd.getNumPartitions(), 1)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / num_files)).parquet(folder)
+        rows = scan_table(spark, folder, table)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return stream_folder(spark, folder, table, files_per_batch).select(*columns)
