@@ -19,7 +19,7 @@ from surgery_atlas.operators.collection import (
     search_listings,
 )
 from surgery_atlas.operators.skew import lookup
-from surgery_atlas.schemas import REVIEW_FIELDS
+from surgery_atlas.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
 from surgery_atlas.sources import raw_folder
 from surgery_atlas.sources.folders import read_files
 from surgery_atlas.sources.versions import (
@@ -27,6 +27,7 @@ from surgery_atlas.sources.versions import (
     publish,
     publish_reports,
     read_appended,
+    read_latest,
 )
 from surgery_atlas.workspace import checkpoint, run_together, stage
 
@@ -183,9 +184,16 @@ def collect_surgery_reviews(
     reviews = reviews.select("id", "nhs_url", "item_no", *REVIEW_FIELDS)
     needed = links.needed().where(F.col("page_kind") == "reviews")
     problems = search.page_problems().union(page_problems(needed, parsed))
-    written, reports = run_together(
+    _, reports = run_together(
         pages.sparkSession,
         partial(publish, reviews, f"{output}/surgery_reviews", "json", **raw_folder.JSON_OPTIONS),
         partial(publish_reports, output, {"page_problems": problems}),
     )
-    return JobResult(written, reports)
+    return JobResult(stored_surgery_reviews(pages.sparkSession, output), reports)
+
+
+def stored_surgery_reviews(spark: SparkSession, output: str) -> DataFrame:
+    """What ``collect_surgery_reviews`` published last."""
+    schema = f"id string, nhs_url string, item_no int, {REVIEW_SCHEMA}"
+    reader = spark.read.format("json").schema(schema).option("dateFormat", raw_folder.DATE_FORMAT)
+    return read_latest(spark, f"{output}/surgery_reviews", reader)

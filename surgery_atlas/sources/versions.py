@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from surgery_atlas.sources.paths import literal_path, matching_paths
 from surgery_atlas.workspace import run_together
@@ -44,20 +44,25 @@ def publish(rows: DataFrame, table: str, file_format: str = "parquet", **options
     return write_version(rows, table, number, file_format, **options)
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The content of a Parquet table in which each version replaces the one before."""
+def existing_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """The ``complete_versions`` of a table that must have some."""
     versions = complete_versions(spark, table)
     if not versions:
         raise FileNotFoundError(f"{table} has no finished version.")
-    return spark.read.parquet(versions[max(versions)])
+    return versions
+
+
+def read_latest(
+    spark: SparkSession, table: str, reader: DataFrameReader | None = None
+) -> DataFrame:
+    """A table in which each version replaces the one before. Only Parquet needs no ``reader``."""
+    *_, latest = existing_versions(spark, table).values()
+    return (reader or spark.read.format("parquet")).load(latest)
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
-    """The content of a Parquet table in which each version adds to those before."""
-    versions = complete_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"{table} has no finished version.")
-    return spark.read.parquet(*versions.values())
+    """A Parquet table in which each version adds to those before."""
+    return spark.read.parquet(*existing_versions(spark, table).values())
 
 
 def publish_reports(output: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

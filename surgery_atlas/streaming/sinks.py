@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from surgery_atlas.operators.skew import first_per_key
-from surgery_atlas.sources.versions import complete_versions, write_version
+from surgery_atlas.sources.versions import existing_versions, write_version
 from surgery_atlas.workspace import run_together
 
 SNAPSHOT_EVERY = 20
@@ -58,16 +58,14 @@ def upsert_batch(rows: DataFrame, batch: int, table: str, keys: Sequence[str]) -
     """Store a batch's rows, one per key, in place of the earlier rows with those keys."""
     if batch and batch % SNAPSHOT_EVERY == 0:
         spark = rows.sparkSession
-        earlier = _versions_from(spark, complete_versions(spark, table), batch - 1)
+        earlier = _versions_from(spark, existing_versions(spark, table), batch - 1)
         rows = _newest_rows(earlier | {batch: rows}, keys)
     write_version(rows, table, batch)
 
 
 def read_upserted(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The current content of a table that ``upsert_batch`` keeps."""
-    paths = complete_versions(spark, table)
-    if not paths:
-        raise FileNotFoundError(f"{table} has no finished version.")
+    paths = existing_versions(spark, table)
     return _newest_rows(_versions_from(spark, paths, max(paths)), keys)
 
 
