@@ -77,30 +77,44 @@ def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]
     return queue[0][-1] if queue else []
 
 
+def _load(pieces: Iterable[Piece]) -> int:
+    return sum(len(piece.ids) for piece in pieces)
+
+
+def _spill(window: list[Piece], capacity: int) -> list[Piece]:
+    """Remove and return what lies beyond a window's capacity. At most one piece is cut."""
+    spilled, excess = [], _load(window) - capacity
+    while excess:
+        last = window.pop()
+        cut = max(len(last.ids) - excess, 0)
+        if cut:
+            window.append(last.part(0, cut))
+        spilled.append(last.part(cut, len(last.ids)))
+        excess -= len(spilled[-1].ids)
+    return spilled
+
+
 def fill_windows(pieces: Sequence[Piece], capacity: int, padding: float) -> list[list[Piece]]:
     """Balance pieces over the fewest windows, adding a window whenever one is over capacity.
 
-    Once the added windows have used up the ``padding`` allowance, what overflows is cut off as a
-    piece of its own instead, and the pieces are balanced again.
+    Once the added windows have used up the ``padding`` allowance, overfull windows are cut to size
+    instead, and what they spill is balanced with the other windows.
     """
-    pieces = list(pieces)
-    windows = math.ceil(sum(len(piece.ids) for piece in pieces) / capacity)
+    windows = math.ceil(_load(pieces) / capacity)
     most_windows = math.ceil(windows * (1 + padding))
+    items, full = [[piece] for piece in pieces], []
     while True:
-        parts = balance([len(piece.ids) for piece in pieces], windows)
-        overfull = [items for load, items in parts if load > capacity]
-        if not overfull:
-            return [[pieces[item] for item in items] for _, items in parts]
+        parts = balance([*map(_load, items)], windows - len(full))
+        filled = [[piece for item in held for piece in items[item]] for _, held in parts]
+        if all(load <= capacity for load, _ in parts):
+            return full + filled
         if windows < most_windows:
             windows += 1
             continue
-        for items in overfull:
-            excess = sum(len(pieces[item].ids) for item in items) - capacity
-            longest = max(items, key=lambda item: len(pieces[item].ids))
-            piece, length = pieces[longest], len(pieces[longest].ids)
-            cut = length - excess if excess < length else length // 2
-            pieces[longest] = piece.part(0, cut)
-            pieces.append(piece.part(cut, length))
+        overfull = [window for window, (load, _) in zip(filled, parts) if load > capacity]
+        items = [window for window, (load, _) in zip(filled, parts) if load <= capacity]
+        items += [_spill(window, capacity) for window in overfull]
+        full += overfull
 
 
 def _problems(documents: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
@@ -155,7 +169,7 @@ def pack_documents(
             yield pa.record_batch(list(zip(*rows)), schema=PLACED_PIECES)
 
     # Each task ends on a part-filled window, so tasks with next to no text are run as one.
-    text_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 1
+    text_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
     texts = docs.select("doc_id", whole_text()).coalesce(math.ceil(text_bytes / SLICE_BYTES))
     return texts.mapInArrow(pack, from_arrow_schema(PLACED_PIECES))
 

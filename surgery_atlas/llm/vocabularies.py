@@ -8,7 +8,8 @@ from __future__ import annotations
 import base64
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from surgery_atlas.llm.words import WordMemo, Words
+from surgery_atlas.llm.words import MEMO_BYTES, WordMemo, Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -31,6 +32,8 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # SentencePiece's sign for a space.
 SPACE_MARK = "▁"
 TOKEN_ID = np.dtype("<u4")
+# A word of Latin-1 letters, which no normal form changes, and the punctuation that follows it.
+_PLAIN_WORD = r"\A(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<ending>[.,;:!?]*)\z"
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -54,12 +57,15 @@ def text_pieces(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]
     }
 
 
-class WordEncoder(WordMemo):
-    """A memo of each word's token ids, for tokenizers whose tokens never span white space."""
+@dataclass(frozen=True)
+class WordEncoder:
+    """Encodes texts from the ids of their distinct words. No token may span white space."""
+
+    ids_of_words: Callable[[pa.Array], pa.LargeBinaryArray]
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
-        ids = pa.array(self(words.distinct), pa.large_binary())
+        ids = self.ids_of_words(words.distinct)
         counts = words.total(pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize)
         data = ids.take(words.codes).buffers()[2]
         return np.frombuffer(data or b"", TOKEN_ID, counts.sum()), counts
@@ -78,20 +84,34 @@ def word_encoder(definition: bytes) -> WordEncoder:
         raise ValueError("The tokenizer must drop white space to be applied word by word.")
     # One call on many words is twice as fast as a call on each. A control character parts them.
     divider = " \x01 "
-    divider_id = ids_of(divider)[-1]
+    *lead_in, divider_id = ids_of(divider)
 
     def encode(words: list[str]) -> Iterator[bytes]:
         for some in itertools.batched(words, 128):
             ids = ids_of(divider.join(some))
             cuts = (np.flatnonzero(ids == divider_id) * ids.itemsize).tolist()
-            if len(cuts) == len(some) - 1 and ids_of(divider).size == 1:
+            if len(cuts) == len(some) - 1 and not lead_in:
                 data = ids.tobytes()
                 bounds = itertools.pairwise([-ids.itemsize, *cuts, len(data)])
                 yield from (data[start + ids.itemsize : stop] for start, stop in bounds)
             else:
                 yield from (ids_of(word).tobytes() for word in some)
 
-    return WordEncoder(encode)
+    memo = WordMemo(encode, total_bytes=2 * MEMO_BYTES)
+
+    def remembered(words: pa.Array) -> pa.LargeBinaryArray:
+        words = words.dictionary_encode()
+        return pa.array(memo(words.dictionary), pa.large_binary()).take(words.indices)
+
+    def by_stem(words: pa.Array) -> pa.LargeBinaryArray:
+        stems, endings = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = pc.coalesce(pc.utf8_lower(stems), words), endings.fill_null("")
+        nothing = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join_element_wise(*map(remembered, parts), nothing)
+
+    # If the tokenizer lower-cases and splits off punctuation, a word's forms share one entry.
+    folds_forms = np.array_equal(ids_of("Éa.,;:!? B."), ids_of("éa .,;:!? b ."))
+    return WordEncoder(by_stem if folds_forms else remembered)
 
 
 def piece_encoder(model: sentencepiece.SentencePieceProcessor) -> WordEncoder:
@@ -102,7 +122,8 @@ def piece_encoder(model: sentencepiece.SentencePieceProcessor) -> WordEncoder:
             for ids in model.encode(list(some), num_threads=1):
                 yield np.array(ids, TOKEN_ID).tobytes()
 
-    return WordEncoder(encode)
+    memo = WordMemo(encode)
+    return WordEncoder(lambda words: pa.array(memo(words), pa.large_binary()))
 
 
 def byte_level_counter(ranks: bytes) -> WordMemo:

@@ -64,9 +64,14 @@ class WordMemo:
 
     TURNS = 8
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], value_bytes: int = 20) -> None:
+    def __init__(
+        self,
+        compute: Callable[[list[str]], Iterable],
+        value_bytes: int = 20,
+        total_bytes: int = MEMO_BYTES,
+    ) -> None:
         self.compute = compute
-        self.capacity = MEMO_BYTES // (MEMO_ENTRY_BYTES + value_bytes)
+        self.capacity = total_bytes // (MEMO_ENTRY_BYTES + value_bytes)
         self.known: dict[str, object] = {}
         self.turns = 0
 
