@@ -1 +1,4 @@
 """Statistical models of ratings, replies, opening weeks and review topics."""
+
+# Spark ML always wants a ``maxIter``. With the largest it takes, only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.hours import minutes_within
+from surgery_atlas.models import UNTIL_CONVERGED
 from surgery_atlas.operators.opening_hours import opening_weeks
 from surgery_atlas.operators.skew import lookup
 from surgery_atlas.workspace import checkpoint, run_together, stage
@@ -54,10 +55,13 @@ def fill_empty_clusters(profiles: DataFrame, num_clusters: int) -> DataFrame:
     return profiles
 
 
-def _best_k_means(profiles: DataFrame, num_clusters: int, starts: int) -> KMeansModel:
-    """A single start often ends in a poor local optimum, so several run side by side."""
+def best_k_means(profiles: DataFrame, num_clusters: int, starts: int) -> KMeansModel:
+    """A single start often ends in a poor local optimum, so several run side by side.
+
+    Each runs until no centre moves.
+    """
     # The block solver fails when there are fewer profiles than clusters.
-    k_means = KMeans(k=num_clusters, solver="row", initMode="random", maxIter=8, tol=1.0)
+    k_means = KMeans(k=num_clusters, solver="row", initMode="random", maxIter=UNTIL_CONVERGED)
     k_means.setParams(weightCol="surgeries", predictionCol="cluster")
     fits = (partial(k_means.fit, profiles, {k_means.seed: seed}) for seed in range(starts))
     return min(run_together(profiles.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
@@ -79,7 +83,7 @@ def cluster_opening_weeks(details: DataFrame, num_clusters: int = 4, starts: int
     if profiles.isEmpty():
         profiles = profiles.withColumn("cluster", F.lit(0))
     else:
-        model = _best_k_means(profiles, num_clusters, starts)
+        model = best_k_means(profiles, num_clusters, starts)
         profiles = fill_empty_clusters(model.transform(profiles), num_clusters)
 
     weekly_minutes = F.aggregate(

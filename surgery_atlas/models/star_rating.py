@@ -5,38 +5,47 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.ratings import NEUTRAL_RATING, clamp_to_scale, is_starred
 from surgery_atlas.functions.text import words
+from surgery_atlas.models import UNTIL_CONVERGED
 
 # Hashing fixes the model's size, whatever the vocabulary.
-NUM_FEATURES = 1 << 13
+NUM_FEATURES = 1 << 18
 
 
-def _with_features(reviews: DataFrame) -> DataFrame:
+def with_features(reviews: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add ``features``: which hash buckets the words of the title and the text fall in."""
     text = F.concat_ws(" ", "review_title", "review_content")
     hashing = HashingTF(
-        numFeatures=NUM_FEATURES, binary=True, inputCol="words", outputCol="features"
+        numFeatures=num_features, binary=True, inputCol="words", outputCol="features"
     )
     return hashing.transform(reviews.withColumn("words", words(text)))
 
 
-def predict_ratings(reviews: DataFrame, train_before: date) -> DataFrame:
-    """Fit a ridge regression on rated reviews posted before ``train_before``; score the rest."""
-    written = reviews.where(F.col("review_content") != "")
-    is_training = F.coalesce(is_starred() & (F.col("review_date") < train_before), F.lit(False))
-    unseen = written.where(~is_training)
+def fit_ridge(training: DataFrame) -> LinearRegressionModel | None:
+    """Regress ``rating`` on ``features`` until the fit converges. No rows give no model."""
+    ridge = LinearRegression(labelCol="rating", solver="l-bfgs", regParam=1.0)
     # Fitting reads its input several times, so the texts are turned into features once.
-    training = _with_features(written.where(is_training)).select("rating", "features").persist()
+    training = training.select("rating", "features").persist()
     try:
-        if training.count():
-            ridge = LinearRegression(labelCol="rating", solver="l-bfgs", regParam=1.0, maxIter=8)
-            scored = ridge.fit(training).transform(_with_features(unseen))
-        else:
-            scored = unseen.withColumn("prediction", F.lit(NEUTRAL_RATING))
+        return ridge.setMaxIter(UNTIL_CONVERGED).fit(training) if training.count() else None
     finally:
         training.unpersist()
+
+
+def predict_ratings(
+    reviews: DataFrame, train_before: date, num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """Fit a ridge regression on rated reviews posted before ``train_before``; score the rest."""
+    written = with_features(reviews.where(F.col("review_content") != ""), num_features)
+    is_training = F.coalesce(is_starred() & (F.col("review_date") < train_before), F.lit(False))
+    unseen = written.where(~is_training)
+    if model := fit_ridge(written.where(is_training)):
+        scored = model.transform(unseen)
+    else:
+        scored = unseen.withColumn("prediction", F.lit(NEUTRAL_RATING))
     return scored.select("row_id", "rating", clamp_to_scale("prediction").alias("predicted_rating"))

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.operators import ratings, review_text
 from surgery_atlas.plans.shared_sql import CATCHMENTS, REQUESTS
-from surgery_atlas.sources.tables import read_table, read_tables, read_text_table
+from surgery_atlas.sources.tables import read_table, read_tables
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_reviews")
 
 
-def _review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_text_table(spark, data_dir, "saved_reviews")
-
-
 def latest_review_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews collapsed to their latest copy, so that repeated runs don't inflate the metrics."""
     return ratings.latest_copies(_reviews(spark, data_dir))
@@ -126,7 +122,7 @@ GROUP BY 1, 2
 
 def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review texts pasted under several surgeries, a sign of a campaign."""
-    return review_text.copied_reviews(_review_texts(spark, data_dir))
+    return review_text.copied_reviews(_reviews(spark, data_dir))
 
 
 COPIED_REVIEWS_SQL = r"""
@@ -141,7 +137,7 @@ GROUP BY simple_text HAVING num_surgeries >= 2
 
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that set critical reviews apart from favourable ones."""
-    return review_text.complaint_terms(_review_texts(spark, data_dir))
+    return review_text.complaint_terms(_reviews(spark, data_dir))
 
 
 COMPLAINT_TERMS_SQL = r"""
@@ -162,7 +158,7 @@ FROM terms GROUP BY term, all_low, all_high HAVING count(*) >= 10
 
 def review_theme_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What patients discuss at each surgery, and how they rate it when they do."""
-    return review_text.theme_mentions(_review_texts(spark, data_dir))
+    return review_text.theme_mentions(_reviews(spark, data_dir))
 
 
 _THEME_ROWS = ", ".join(f"('{name}', {list(words)})" for name, words in review_text.THEMES.items())
@@ -179,4 +175,4 @@ GROUP BY id, theme, total
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-word phrases that recur most in critical reviews, with approximate counts."""
-    return review_text.frequent_phrases(_review_texts(spark, data_dir))
+    return review_text.frequent_phrases(_reviews(spark, data_dir))

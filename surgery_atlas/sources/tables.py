@@ -30,17 +30,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose texts are about to be split into words.
-
-    Text compresses so well that a few splits can hold much work. A table with fewer splits than
-    half the cores is therefore dealt out over all of them; any larger table is read where it lies.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
-
-
 def postcode_table(spark: SparkSession, postcodes: Iterable[str]) -> DataFrame:
     """Postcodes given by hand, in the form that jobs take."""
     return spark.createDataFrame(pa.table({"postcode": pa.array(postcodes, pa.string())}))

@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against held-out rows or planted structure."""
 
+import itertools
 import math
 import random
 import statistics
@@ -11,11 +12,15 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from surgery_atlas.models.opening_patterns import cluster_opening_weeks, fill_empty_clusters
+from surgery_atlas.models.opening_patterns import (
+    best_k_means,
+    cluster_opening_weeks,
+    fill_empty_clusters,
+)
 from surgery_atlas.models.rating_regression import PREDICTORS, fit_rating_regression
 from surgery_atlas.models.reply_chance import predict_replies
-from surgery_atlas.models.star_rating import predict_ratings
-from surgery_atlas.models.topics import fit_topics, surgery_topics
+from surgery_atlas.models.star_rating import fit_ridge, predict_ratings, with_features
+from surgery_atlas.models.topics import UNASSIGNED, fit_topics, surgery_topics
 from surgery_atlas.operators.access import estimated_reach, reach_sketches
 from surgery_atlas.operators.catchment_network import catchment_communities
 from surgery_atlas.operators.review_text import frequent_phrases
@@ -113,6 +118,21 @@ def test_held_out_ratings_never_reach_the_model(spark, awkward_dir):
     assert_same_rows(found, blind.drop("rating"))
 
 
+def test_the_ridge_fit_runs_until_its_objective_stops_falling(spark, sample_dir):
+    rated = read_table(spark, sample_dir, "saved_reviews").where("rating BETWEEN 1 AND 5")
+    history = fit_ridge(with_features(rated, 1 << 14)).summary.objectiveHistory
+    assert history[-1] == pytest.approx(history[-3], rel=1e-6)
+
+
+def test_k_means_runs_until_each_centre_is_the_mean_of_its_cluster(spark):
+    points = spark.range(300, numPartitions=1).selectExpr("double(id) x", "1d surgeries")
+    points = points.withColumn("features", array_to_vector(F.array("x")))
+    model = best_k_means(points, num_clusters=5, starts=1)
+    means = sorted(model.transform(points).groupBy("cluster").avg("x").collect())
+    assert model.summary.numIter > 8
+    assert [mean for _, mean in means] == pytest.approx(np.ravel(model.clusterCenters()))
+
+
 def test_reply_chances_beat_the_overall_rate_on_held_out_reviews(spark, sample_dir):
     dated = [r for r in read_rows(sample_dir, "saved_reviews") if r["id"] and r["review_date"]]
     rate = statistics.mean(bool(r["review_response"]) for r in dated if is_early(r))
@@ -196,8 +216,9 @@ def test_topics_follow_subjects_rather_than_filler_or_mood(spark):
 
     odd = [site.review(-1, None, review_content="phone"), site.review(-2, "D", review_content="😀")]
     reviews = frame(spark, "saved_reviews", [*map(review, range(1500)), *odd, site.review(-3, "A")])
-    topics = fit_topics(reviews, max_topics=3)
+    topics = fit_topics(reviews, num_topics=3)
     mix = grouped(rows_of(surgery_topics(reviews, topics)), "id")
+    assert [(row["topic"], row["share"]) for row in mix.pop("D")] == [(UNASSIGNED, 1)]
     assert set(mix) == set(subjects)
     for surgery, rows in mix.items():
         chief = max(rows, key=lambda row: row["share"])
@@ -205,10 +226,23 @@ def test_topics_follow_subjects_rather_than_filler_or_mood(spark):
         assert chief["share"] > 0.95
 
 
-def test_each_surgerys_topic_shares_sum_to_one(spark, data_dir):
+def test_a_subject_beneath_six_hundred_commoner_words_is_found(spark):
+    # The reviews are made up: random filler, and a few about one subject.
+    filler = ["".join(word) for word in itertools.product("abcdefghi", repeat=3)][:600]
+    chance, subject = random.Random(1), ["parking", "ramp", "door"]
+    texts = [("A", chance.sample(filler, 30)) for _ in range(2000)] + [("B", subject)] * 60
+    rows = [site.review(n, s, review_content=" ".join(text)) for n, (s, text) in enumerate(texts)]
+    reviews = frame(spark, "saved_reviews", rows)
+    mix = surgery_topics(reviews, fit_topics(reviews, num_topics=4)).where("id = 'B'")
+    assert set(mix.orderBy(F.desc("share")).first().topic_words.split()[:3]) == set(subject)
+
+
+def test_each_surgery_with_text_has_shares_that_sum_to_one(spark, data_dir):
     mix = grouped(rows_of(QUERIES["review_topics"](spark, data_dir)), "id")
+    written = {row["id"] for row in read_rows(data_dir, "saved_reviews") if row["review_content"]}
+    assert set(mix) == written - {None}
     totals = [sum(row["share"] for row in rows) for rows in mix.values()]
-    assert totals and totals == pytest.approx([1] * len(mix))
+    assert totals == pytest.approx([1] * len(mix))
 
 
 def test_communities_are_not_joined_by_a_remote_practice_or_a_single_postcode(spark):
