@@ -106,16 +106,16 @@ def district_rollup(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("level"), code.alias("code")) for name, code in codes.items()
     ]
     groups = F.inline(F.array(*levels))
-    provision = (
-        listings.groupBy("postcode")
-        .agg(F.bool_or("is_in_catchment").alias("is_served"))
-        .select(groups, "is_served")
-        .groupBy("level", "code")
-        .agg(
-            F.count("*").alias("num_postcodes"),
-            F.count_if(~F.col("is_served")).alias("num_unserved"),
-        )
+    postcodes = listings.groupBy("postcode").agg(F.bool_or("is_in_catchment").alias("is_served"))
+    counts = (
+        F.count("*").alias("num_postcodes"),
+        F.count_if(~F.col("is_served")).alias("num_unserved"),
     )
+    *parts, whole = levels
+    by_part = postcodes.select(F.inline(F.array(*parts)), "is_served").groupBy("level", "code")
+    # An ungrouped aggregate has its row even when there are no listings.
+    overall = postcodes.agg(*counts).select(F.inline(F.array(whole)), "*")
+    provision = by_part.agg(*counts).unionByName(overall)
     members = listings.where(F.isnotnull("id")).select(groups, "id").distinct()
     ratings = (
         lookup(members, _totals_per_surgery(reviews), ["id"])

@@ -36,7 +36,7 @@ def key_filter(rows: DataFrame, key: Column | str) -> DataFrame:
 def _sift(rows: DataFrame, key: Column | str, wanted: DataFrame, how: str) -> DataFrame:
     word, bits = _slot(key)
     passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(wanted), passes, how)
+    return rows.join(F.broadcast(wanted), passes & F.isnotnull(key), how)
 
 
 def passing(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def passing(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
 
 
 def missing(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is surely not in the filter ``wanted``, without a shuffle."""
+    """The rows whose key is null or surely not in the filter ``wanted``, without a shuffle."""
     return _sift(rows, key, wanted, "left_anti")
 
 

@@ -6,7 +6,7 @@ The others work on the links between surgeries and postcodes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.ratings import (
@@ -56,78 +56,86 @@ def catchment_markets(listings: DataFrame) -> DataFrame:
     return lookup(members, markets, ["market_id"], "inner").select("id", *markets.columns)
 
 
-def _anchor_postcodes(links: DataFrame) -> DataFrame:
-    """Each surgery's most crowded ``postcode``, with totals over everyone who serves it."""
-    crowds = links.groupBy("postcode").agg(
-        F.count("*").alias("all"),
-        F.count("avg_rating").alias("rated"),
-        F.sum("avg_rating").alias("total"),
-    )
-    return (
-        lookup(links, crowds, ["postcode"], "inner")
-        .groupBy("id", "avg_rating")
-        .agg(F.max(F.struct("all", "postcode", "rated", "total")).alias("anchor"))
-        .select("id", "avg_rating", "anchor.*")
-    )
+def _outside_anchor(served: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each ``catchment``, and each ``other`` one that meets it but lacks its anchor postcode.
+
+    Who serves a postcode but not an anchor is worked out once for each such pair of postcodes.
+    """
+    others = served.withColumnRenamed("catchment", "other")
+    away = lookup(served, anchors, ["catchment"], "inner").where("postcode != anchor")
+    met = salted_join(others, away.select("postcode", "anchor").distinct(), ["postcode"])
+    in_anchor = others.withColumnRenamed("postcode", "anchor")
+    outsiders = checkpoint(lookup(met, in_anchor, ["anchor", "other"], "left_anti"))
+    pairs = salted_join(checkpoint(away), outsiders, ["postcode", "anchor"])
+    return pairs.select("catchment", "other").distinct()
 
 
-def _neighbours_in_anchor(links: DataFrame, anchors: DataFrame) -> DataFrame:
-    """One row of totals per surgery: its anchor postcode's, less the surgery itself."""
-    standings = running(
-        links.dropna().groupBy("postcode", "avg_rating").count(),
-        keys=["postcode"],
+def _standings(askers: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each asker the totals of its ``pool``, and how many in it have a ``better`` rating.
+
+    ``members`` holds the ``count`` of surgeries by ``pool`` and ``avg_rating``.
+    """
+    counts = (
+        members.unionByName(askers.select("pool", "avg_rating", F.lit(0).alias("count")))
+        .groupBy("pool", "avg_rating")
+        .agg(F.sum("count").alias("count"))
+    )
+    counts = checkpoint(counts)
+    totals = counts.groupBy("pool").agg(
+        F.sum("count").alias("all"),
+        F.sum(F.when(F.isnotnull("avg_rating"), F.col("count")).otherwise(0)).alias("rated"),
+        F.sum(F.col("avg_rating") * F.col("count")).alias("total"),
+    )
+    ahead = running(
+        counts.dropna(subset="avg_rating"),
+        keys=["pool"],
         order=["avg_rating"],
         block=F.rint(F.col("avg_rating") * 100),
         totals={"better": (F.sum, F.col("count"))},
         backwards=True,
         include_own=False,
     )
-    return lookup(anchors, standings, ["postcode", "avg_rating"]).select(
-        "id",
-        "avg_rating",
-        (F.col("all") - 1).alias("all"),
-        (F.col("rated") - F.isnotnull("avg_rating").cast("int")).alias("rated"),
-        (F.col("total") - F.coalesce("avg_rating", F.lit(0))).alias("total"),
-        "better",
-    )
-
-
-def _neighbours_elsewhere(links: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The same columns, with a row per neighbour that doesn't serve the anchor postcode."""
-    others = links.withColumnsRenamed({"id": "other", "avg_rating": "other_rating"})
-    anchor_of = anchors.select("id", F.col("postcode").alias("anchor"))
-    away = lookup(links, anchor_of, ["id"], "inner").where(F.col("postcode") != F.col("anchor"))
-    met = salted_join(away, others, ["postcode"])
-    met = met.drop("postcode").withColumnRenamed("anchor", "postcode").distinct()
-    return lookup(met, others, ["postcode", "other"], "left_anti").select(
-        "id",
-        "avg_rating",
-        F.lit(1).alias("all"),
-        F.isnotnull("other_rating").cast("int").alias("rated"),
-        F.col("other_rating").alias("total"),
-        (F.col("other_rating") > F.col("avg_rating")).cast("int").alias("better"),
-    )
+    return lookup(lookup(askers, totals, ["pool"]), ahead, ["pool", "avg_rating"])
 
 
 def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each surgery's mean rating beside those of the surgeries that share a postcode with it.
 
-    The neighbours in a surgery's most crowded postcode come from that postcode's totals. Only those
-    met in its other postcodes are listed singly, so a crowded postcode isn't paired with itself.
+    Surgeries are never paired. Those with the same set of postcodes are one catchment, named by a
+    128-bit hash. Its neighbours are two pools of ratings: all who serve its most crowded postcode,
+    the anchor, and the catchments that it meets only elsewhere.
     """
+    links = checkpoint(catchments(listings))
+    name = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "postcode")) for seed in (0, 1)))
+    surgeries = links.groupBy("id").agg(name.alias("catchment"))
     ratings = review_metrics(reviews).select("id", "avg_rating")
-    links = checkpoint(lookup(catchments(listings), ratings, ["id"]))
-    anchors = checkpoint(_anchor_postcodes(links))
-    num_better = F.when(F.isnotnull("avg_rating"), F.coalesce(F.sum("better"), F.lit(0)))
+    surgeries = checkpoint(surgeries.join(ratings, "id", "left"))
+    served = lookup(links, surgeries, ["id"], "inner").select("catchment", "postcode").distinct()
+    served = checkpoint(served)
+    anchor = F.max(F.struct("crowd", "postcode"))["postcode"].alias("anchor")
+    anchors = with_group_size(served, "postcode", "crowd").groupBy("catchment").agg(anchor)
+    anchors = checkpoint(anchors)
+
+    def pool(kind: str, name: str) -> Column:
+        return F.concat(F.lit(f"{kind} "), name).alias("pool")
+
+    outside = _outside_anchor(served, anchors).select(pool("around", "catchment"), "other")
+    pools = served.select(pool("serving", "postcode"), "catchment").union(outside)
+    counts = surgeries.groupBy("catchment", "avg_rating").count()
+    members = salted_join(counts, pools, ["catchment"]).drop("catchment")
+    both = F.explode(F.array(pool("serving", "anchor"), pool("around", "catchment")))
+    askers = lookup(surgeries, anchors, ["catchment"]).select("id", "avg_rating", both.alias("pool"))
+
+    # A surgery is in its anchor's pool itself.
+    rated = F.sum("rated") - F.isnotnull("avg_rating").cast("int")
     return (
-        _neighbours_in_anchor(links, anchors)
-        .unionByName(_neighbours_elsewhere(links, anchors))
+        _standings(askers, members)
         .groupBy("id", "avg_rating")
         .agg(
-            F.sum("all").alias("num_neighbours"),
-            F.sum("rated").alias("num_rated_neighbours"),
-            F.try_divide(F.sum("total"), F.sum("rated")).alias("neighbour_avg"),
-            num_better.alias("num_better"),
+            (F.sum("all") - 1).alias("num_neighbours"),
+            rated.alias("num_rated_neighbours"),
+            F.try_divide(F.sum("total") - F.zeroifnull("avg_rating"), rated).alias("neighbour_avg"),
+            F.when(F.isnotnull("avg_rating"), F.zeroifnull(F.sum("better"))).alias("num_better"),
         )
     )
 

@@ -101,7 +101,7 @@ def review_bursts(
     before = surgery.orderBy(F.unix_date("review_date")).rangeBetween(-prior_days, -1)
 
     def on_other_days(total: str) -> Column:
-        return F.sum(total).over(surgery) - F.col(total)
+        return F.sum(total).over(surgery) - F.zeroifnull(total)
 
     other_days_avg = F.try_divide(on_other_days("rating_sum"), on_other_days("num_ratings"))
     days = daily.agg(*rating_totals()).select(

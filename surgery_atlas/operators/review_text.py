@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from surgery_atlas.functions.ratings import is_critical, is_favourable, pooled_rating, rating_totals
 from surgery_atlas.functions.text import fingerprint, words
+from surgery_atlas.operators.bloom import sparse_lookup
 from surgery_atlas.workspace import checkpoint, stage
 
 THEMES = {
@@ -30,17 +31,14 @@ def copied_reviews(reviews: DataFrame, min_length: int = 100) -> DataFrame:
     """
     spaced = F.regexp_replace(F.lower("review_content"), r"[ \t\r\n]{2,}+|[\t\r\n]", " ")
     simple_text = F.trim(spaced).alias("simple_text")
-    written = reviews.dropna(subset=["id", "review_content"])
-    per_surgery = (
-        written.select("*", simple_text)
-        .groupBy(fingerprint("simple_text").alias("text"), "id")
-        .agg(
-            *rating_totals(),
-            F.max(F.length("simple_text")).alias("length"),
-            F.min("row_id").alias("row_id"),
-            F.min("review_date").alias("first_date"),
-            F.max("review_date").alias("last_date"),
-        )
+    written = reviews.dropna(subset=["id", "review_content"]).select("*", simple_text)
+    written = written.withColumn("text", fingerprint("simple_text"))
+    per_surgery = written.groupBy("text", "id").agg(
+        *rating_totals(),
+        F.max(F.length("simple_text")).alias("length"),
+        F.min("row_id").alias("row_id"),
+        F.min("review_date").alias("first_date"),
+        F.max("review_date").alias("last_date"),
     )
     figures = {
         "num_reviews": F.sum("num_reviews"),
@@ -57,8 +55,9 @@ def copied_reviews(reviews: DataFrame, min_length: int = 100) -> DataFrame:
         )
         .where(F.col("num_surgeries") > 1)
     )
-    originals = reviews.select("row_id", "review_content").join(stage(copies, "copies"), "row_id")
-    return originals.select(F.col("row_id").alias("first_row_id"), simple_text, *figures)
+    texts = written.select("text", "simple_text")
+    copies = sparse_lookup(texts, stage(copies, "copies"), "text", "inner").distinct()
+    return copies.select(F.col("row_id").alias("first_row_id"), "simple_text", *figures)
 
 
 def complaint_terms(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
