@@ -15,6 +15,7 @@ from surgery_atlas.plans.catalogue import all_queries
 from surgery_atlas.session import build_session
 from surgery_atlas.sources.tables import postcode_table, scan_table
 from surgery_atlas.streaming.catalogue import STREAMS, follow_tables
+from surgery_atlas.workspace import releasing_scratch
 
 
 def _postcodes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,19 +99,29 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--output", default=".", help="output folder (default: %(default)s)")
     collect.add_argument("--saved-listings", help="Parquet table of listings to reuse")
     summarise.add_argument("--folder", default=RAW_FOLDER, help="raw folder (default: %(default)s)")
-    summarise.add_argument("--strict", action="store_true", help="skip postcodes that fail a check")
+    summarise.add_argument(
+        "--strict", action="store_true", help="skip postcodes that fail a check, then exit with 1"
+    )
     follow.add_argument("--interval", help="such as '1 minute' (default: stop when caught up)")
     query.add_argument("--save", help="new folder for the whole result, as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then show the first rows of its result and the size of each report."""
+    """Run one job, then show the first rows of its result and the size of each report.
+
+    If the job refused any postcode, the exit status is 1 although the others were written.
+    """
     parser = _parser()
     args = parser.parse_args(arguments)
     if "requests" in args and not (args.postcodes or args.requests):
         parser.error("give postcodes or --requests")
-    result = args.run(build_session(), args)
-    result.rows.show()
-    for name, report in result.reports.items():
-        print(f"{name}: {report.count()} rows")
+    spark = build_session()
+    with releasing_scratch(spark):
+        result = args.run(spark, args)
+        result.rows.show()
+    sizes = {name: report.count() for name, report in result.reports.items()}
+    for name, size in sizes.items():
+        print(f"{name}: {size} rows")
+    if sizes.get("refused_postcodes"):
+        parser.exit(1, f"Some postcodes were refused; see {args.output}/reports.\n")

@@ -7,14 +7,14 @@ unquoted empty field is null and a quoted one is '', in both directions.
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own reader takes an unquoted NUL at the start of a line for a comment.
-_SPECIAL = '",\r\n\0'
+_WRITE_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _QUOTED = r'(?:"[^"]*+")++'
 # A quote that never closes takes the rest of the file, and so spoils only its own record.
 _ANY_FIELD = r'(?:"[^"]*+"?+)*+[^,\n]*+'
@@ -44,13 +44,6 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).when(field != "", field)
 
 
-def quote(value: Column) -> Column:
-    """A string as a field, in quotes only where it needs them."""
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = functools.reduce(operator.or_, map(value.contains, _SPECIAL), value == "")
-    return F.when(needs_quotes, quoted).otherwise(value)
-
-
 def decimal_text(number: Column) -> Column:
     """A double with all its digits and no exponent."""
     text = number.cast("string")
@@ -60,9 +53,8 @@ def decimal_text(number: Column) -> Column:
 
 def csv_line(typed_columns: list[tuple[str, str]]) -> Column:
     """One record, line end included, from columns given as in ``DataFrame.dtypes``."""
-    render = {"string": quote, "double": decimal_text}
     fields = [
-        render[kind](F.col(name)) if kind in render else F.col(name).cast("string")
+        decimal_text(F.col(name)).alias(name) if kind == "double" else name
         for name, kind in typed_columns
     ]
-    return F.concat(F.array_join(F.array(*fields), ",", null_replacement=""), F.lit("\n"))
+    return F.concat(F.to_csv(F.struct(*fields), _WRITE_OPTIONS), F.lit("\n"))

@@ -18,12 +18,14 @@ from surgery_atlas.operators.collection import (
     page_problems,
     search_listings,
 )
-from surgery_atlas.operators.skew import lookup
+from surgery_atlas.operators.requests import requested_postcodes
+from surgery_atlas.operators.skew import lookup, salted_join
 from surgery_atlas.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
 from surgery_atlas.sources import raw_folder
 from surgery_atlas.sources.folders import read_files
 from surgery_atlas.sources.versions import (
-    complete_versions,
+    append_version,
+    latest_version,
     publish,
     publish_reports,
     read_appended,
@@ -36,10 +38,17 @@ _COUNTS = ("num_details", "num_hours", "num_reviews", "num_rated")
 
 
 def write_record_files(listings: DataFrame, records: DataFrame, folder: str, kind: str) -> None:
-    """Write each listed postcode's 'details' or 'reviews' file, from records by ``nhs_url``."""
-    stamps = listings.select("postcode", "position", "id", "nhs_url")
-    stamped = attach_to_listings(records, stamps)
-    raw_folder.write_json_files(stamped, stamps.select("postcode").distinct(), folder, kind)
+    """Write each listed postcode's 'details' or 'reviews' file, from records by ``nhs_url``.
+
+    A surgery's records are rendered once, and a salted join hands that text to its listings.
+    """
+    surgeries = listings.select("id", "nhs_url").distinct()
+    rendered = raw_folder.render_records(lookup(surgeries, records, ["nhs_url"], "inner"), kind)
+    # Inside an array a null id equals itself.
+    surgery = F.array("id", "nhs_url").alias("surgery")
+    places = listings.select("postcode", "position", surgery)
+    placed = salted_join(places, rendered.select(surgery, "json"), ["surgery"])
+    raw_folder.write_json_files(placed, listings.select("postcode").distinct(), folder, kind)
 
 
 def _records_per_link(records: SurgeryRecords) -> DataFrame:
@@ -56,10 +65,9 @@ def _records_per_link(records: SurgeryRecords) -> DataFrame:
     return details.join(reviews, "nhs_url", "full")
 
 
-def _filed_listings(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_files(spark, folder, missing_ok=True)
-    listings = raw_folder.listing_rows(raw_folder.parse_listings_files(files))
-    return listings if listings.isEmpty() else stage(listings, "filed-listings")
+def _filed_listings(postcodes: DataFrame, folder: str) -> DataFrame:
+    files = raw_folder.open_postcode_files(requested_postcodes(postcodes), folder, ["listings"])
+    return stage(raw_folder.listing_rows(raw_folder.parse_listings_files(files)), "filed-listings")
 
 
 def collect_directory(
@@ -69,12 +77,12 @@ def collect_directory(
 
     Listings are taken from that folder if an earlier run left them, else from ``saved_listings``,
     else from the search page. Details and reviews are always read afresh. A postcode without
-    listings gets no files, and other postcodes' files stay as they are. The result counts what is
+    listings gets no files, and other postcodes' files aren't even opened. The result counts what is
     stored for each requested postcode.
     """
     spark = pages.sparkSession
     folder = f"{output}/{RAW_FOLDER}"
-    saved = _filed_listings(spark, folder)
+    saved = _filed_listings(postcodes, folder)
     filed = saved.select("postcode", F.lit(True).alias("is_filed")).distinct()
     if saved_listings is not None:
         saved = saved.unionByName(lookup(saved_listings, filed, ["postcode"], "left_anti"))
@@ -160,12 +168,12 @@ def update_listing_store(
     """
     spark = pages.sparkSession
     store = f"{output}/listings"
-    if complete_versions(spark, store):
+    if latest_version(spark, store):
         saved_listings = read_appended(spark, store)
     elif saved_listings is not None:
         saved_listings = publish(saved_listings, store)
     search = search_listings(postcodes, pages, saved_listings)
-    publish(search.extracted(), store)
+    append_version(search.extracted(), store)
     return JobResult(search.listings())
 
 

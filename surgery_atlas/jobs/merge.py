@@ -1,8 +1,8 @@
 """Merges into the saved tables.
 
 Each publishes a new version of its table, so it can take that table's latest version as input and
-can be run again after a stop. Changes are worked out on narrow keys first; the wide rows of the
-saved table then pass through one join, which is a broadcast while the changes are few.
+can be run again after a stop. Changes are worked out on narrow keys first; a Bloom filter of them
+then sends the untouched pages and reviews straight to the writer, without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from surgery_atlas.functions.pages import is_ok
 from surgery_atlas.functions.text import fingerprint
 from surgery_atlas.functions.times import latest_first
 from surgery_atlas.jobs.result import JobResult
+from surgery_atlas.operators.bloom import sparse_lookup
 from surgery_atlas.operators.collection import (
     SurgeryLinks,
     attach_to_listings,
@@ -48,8 +49,9 @@ def merge_page_store(store: DataFrame, refetches: DataFrame, output: str) -> Job
         contests.select("url", "best.fetch_id", action.alias("action")).dropna(), "winners"
     )
 
-    fresh = lookup(refetches, winners, ["fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
-    merged = store.join(winners, "url", "left_anti").unionByName(fresh.select(*store.columns))
+    fresh = sparse_lookup(refetches, winners, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    kept = sparse_lookup(store, winners, "url", "left_anti")
+    merged = kept.unionByName(fresh.select(*store.columns))
     written = publish(merged, f"{output}/site_pages")
     held = written.select("url", "status", "fetched_at", F.sha2("html", 256).alias("html_sha256"))
     return JobResult(held.join(winners, "url", "left").fillna({"action": "kept"}))
@@ -112,9 +114,9 @@ def merge_review_archive(
     added, replied = (news.where(F.col("action") == kind) for kind in ("inserted", "replied"))
     as_saved = {"reply": "review_response"}
 
-    # On their own the replies are small enough to broadcast long after the new reviews are not.
-    replies = stage(replied.select("identity", "reply"), "late-replies")
-    updated = lookup(saved, replies, ["identity"])
+    replies = replied.select(F.col("identity").alias("awaiting"), "reply")
+    marked = archive.withColumn("awaiting", F.when(unanswered, identity))
+    updated = sparse_lookup(marked, replies, "awaiting")
     updated = updated.withColumn("review_response", F.coalesce("review_response", "reply"))
     merged = updated.unionByName(added.withColumnsRenamed(as_saved), allowMissingColumns=True)
     publish(merged.select(*archive.columns), f"{output}/saved_reviews")

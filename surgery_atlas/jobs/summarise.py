@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgery_atlas.jobs.result import PROCESSED_FOLDER, RAW_FOLDER, JobResult
@@ -16,7 +16,7 @@ from surgery_atlas.operators.skew import lookup
 from surgery_atlas.operators.summary import summarise
 from surgery_atlas.sources import raw_folder
 from surgery_atlas.sources.folders import read_files
-from surgery_atlas.sources.summary_folder import write_summary_files
+from surgery_atlas.sources.summary_folder import filed_postcodes, write_summary_files
 from surgery_atlas.sources.tables import postcode_table
 from surgery_atlas.sources.versions import publish_reports
 from surgery_atlas.workspace import run_together, stage
@@ -44,11 +44,18 @@ def _export(
     return JobResult(*run_together(summary.sparkSession, write_summary, report))
 
 
+def report_on_saved_tables(
+    listings: DataFrame, details: DataFrame, output: str
+) -> dict[str, DataFrame]:
+    """Publish the listings that the summary leaves out, and the fields that disagree."""
+    return publish_reports(output, _findings(listings, details, ["id"]))
+
+
 def summarise_saved_tables(
     listings: DataFrame, details: DataFrame, reviews: DataFrame, output: str
 ) -> JobResult:
     """The summary of the saved tables, with reports of what it leaves out and what disagrees."""
-    reports = publish_reports(output, _findings(listings, details, ["id"]))
+    reports = report_on_saved_tables(listings, details, output)
     return JobResult(summarise(listings, details, reviews), reports)
 
 
@@ -74,12 +81,15 @@ def summarise_raw_folder(
     """Summarise the raw folder, or only some of its postcodes, into ``<output>/processed``.
 
     A postcode needs all three of its files. Absent and unreadable ones are reported and the job
-    carries on. If ``strict``, a postcode is also skipped when any of its listings fails a check.
-    Only the summaries of the postcodes it summarises are replaced.
+    carries on. If ``strict``, a postcode is also skipped when any of its listings fails a check,
+    and all that are skipped are reported as ``refused_postcodes``. Only the summaries of the
+    postcodes it summarises are replaced. Named postcodes' files are opened without a listing.
     """
-    files = read_files(spark, folder)
-    if postcodes is not None:
-        files = raw_folder.select_postcodes(files, postcodes)
+    asked_for = requested_postcodes(postcode_table(spark, postcodes or ()))
+    if postcodes is None:
+        files = read_files(spark, folder)
+    else:
+        files = stage(raw_folder.open_postcode_files(asked_for, folder), "named-files")
     csv_records, details_files, reviews_files = run_together(
         spark,
         lambda: stage(raw_folder.parse_listings_files(files), "listings-files"),
@@ -87,7 +97,6 @@ def summarise_raw_folder(
         lambda: stage(raw_folder.parse_json_files(files, "reviews", ["id", "rating"]), "ratings"),
     )
     unreadable = DataFrame.union(*map(raw_folder.unreadable_files, (details_files, reviews_files)))
-    asked_for = requested_postcodes(postcode_table(spark, postcodes or ()))
     reports = publish_reports(
         output, {"file_problems": _file_problems(files, asked_for, unreadable)}
     )
@@ -98,8 +107,10 @@ def summarise_raw_folder(
     details = raw_folder.details_rows(details_files)
     findings = _findings(listings, details, keys)
     if strict:
-        refused = DataFrame.union(*(found.select("postcode") for found in findings.values()))
-        listings = lookup(listings, refused.distinct(), ["postcode"], "left_anti")
+        faults = (found.select("postcode") for found in (findings | reports).values())
+        refused = stage(reduce(DataFrame.union, faults).distinct(), "refused")
+        listings = lookup(listings, refused, ["postcode"], "left_anti")
+        findings["refused_postcodes"] = refused
     findings["malformed_records"] = raw_folder.malformed_records(csv_records)
     summary = summarise(listings, details, raw_folder.review_rows(reviews_files), keys)
     exported = _export(summary, findings, output, listings.select("postcode").distinct())
@@ -109,7 +120,9 @@ def summarise_raw_folder(
 def summarise_pages(postcodes: DataFrame, pages: DataFrame, output: str) -> JobResult:
     """Go from postcodes and stored pages straight to ``<output>/processed``, with no raw folder."""
     search = search_listings(postcodes, pages)
-    listings = stage(search.extracted(), "listings")
+    # The summary and its checks share this count. One page bounds a postcode's listings.
+    times_listed = F.count("*").over(Window.partitionBy("postcode", "id"))
+    listings = stage(search.extracted().withColumn("num_listings", times_listed), "listings")
     records = follow_links(listings, pages, review_fields=["rating"])
     keys = ["nhs_url"]
     findings = {
@@ -139,9 +152,16 @@ def export_summary(
     reviews: DataFrame,
     output: str,
     postcodes: DataFrame | None = None,
-) -> None:
-    """Bring ``<output>/processed`` up to date for ``postcodes`` alone, or else for all."""
+) -> DataFrame:
+    """Bring ``<output>/processed`` up to date for ``postcodes`` alone, or else for all.
+
+    If one of those has a file but no longer any rows, only the file's header is left. Returns the
+    rows written.
+    """
+    folder = f"{output}/{PROCESSED_FOLDER}"
     if postcodes is not None:
-        chosen = normalized(postcodes).select("postcode").distinct()
-        listings = lookup(listings, chosen, ["postcode"], "left_semi")
-    write_summary_files(summarise(listings, details, reviews), f"{output}/{PROCESSED_FOLDER}")
+        postcodes = normalized(postcodes).select("postcode").distinct()
+        listings = lookup(listings, postcodes, ["postcode"], "left_semi")
+    summary = stage(summarise(listings, details, reviews), "summary")
+    write_summary_files(summary, folder, filed_postcodes(listings.sparkSession, folder, postcodes))
+    return summary

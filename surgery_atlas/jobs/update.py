@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.jobs.merge import merge_page_store, merge_review_archive, upsert_details
 from surgery_atlas.jobs.result import JobResult
-from surgery_atlas.jobs.summarise import export_summary, summarise_saved_tables
+from surgery_atlas.jobs.summarise import export_summary, report_on_saved_tables
 from surgery_atlas.sources.tables import read_table, read_tables
-from surgery_atlas.sources.versions import complete_versions, read_latest
+from surgery_atlas.sources.versions import latest_version, read_latest
 from surgery_atlas.workspace import run_together
 
 
@@ -23,7 +23,7 @@ def update_directory(spark: SparkSession, data_dir: str, output: str) -> JobResu
     """
 
     def current(name: str) -> DataFrame:
-        if complete_versions(spark, f"{output}/{name}"):
+        if latest_version(spark, f"{output}/{name}"):
             return read_latest(spark, f"{output}/{name}")
         return read_table(spark, data_dir, name)
 
@@ -35,10 +35,10 @@ def update_directory(spark: SparkSession, data_dir: str, output: str) -> JobResu
         partial(upsert_details, listings, current("saved_details"), pages, output),
         partial(merge_review_archive, listings, current("saved_reviews"), pages, output),
     )
-    saved = (listings, current("saved_details"), current("saved_reviews"))
-    summary, _ = run_together(
+    details = current("saved_details")
+    summary, reports = run_together(
         spark,
-        partial(summarise_saved_tables, *saved, output),
-        partial(export_summary, *saved, output),
+        partial(export_summary, listings, details, current("saved_reviews"), output),
+        partial(report_on_saved_tables, listings, details, output),
     )
-    return JobResult(summary.rows, upserted.reports | summary.reports)
+    return JobResult(summary, upserted.reports | reports)

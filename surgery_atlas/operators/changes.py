@@ -10,7 +10,8 @@ from surgery_atlas.functions.pages import searched_postcode, surgery_url
 from surgery_atlas.functions.text import fingerprint
 from surgery_atlas.functions.times import epoch_hour, utc_date
 from surgery_atlas.operators import extraction
-from surgery_atlas.operators.collection import link_filter, linked_pages
+from surgery_atlas.operators.bloom import key_filter
+from surgery_atlas.operators.collection import linked_pages
 from surgery_atlas.operators.listings import first_listings
 from surgery_atlas.operators.skew import lookup, running
 from surgery_atlas.schemas import LISTING_FIELDS, REVIEW_FIELDS, REVIEW_IDENTITY, WEEKDAYS
@@ -22,7 +23,7 @@ _COMPARED_FIELDS = sorted(set(LISTING_FIELDS) - {"id"})
 def listing_changes(saved: DataFrame, pages: DataFrame) -> DataFrame:
     """Surgeries 'added', 'removed' or 'changed' on each saved postcode's readable search page."""
     postcodes = saved.select("postcode").distinct()
-    needed = linked_pages(pages, "search", link_filter(saved, "postcode"))
+    needed = linked_pages(pages, "search", key_filter(saved, "postcode"))
     parsed = extraction.accepted(extraction.parse_search_pages(needed))
     parsed = parsed.join(postcodes, searched_postcode() == F.col("postcode"), "left_semi")
     parsed = stage(parsed, "search-pages")
@@ -112,7 +113,7 @@ def review_page_changes(pages: DataFrame, refetches: DataFrame) -> DataFrame:
     latest = F.max(F.struct("fetched_at", "fetch_id", "reviews", "answered"))
     refetched = _reviews_on_page(refetches).groupBy("url").agg(latest.alias("new"))
     links = refetches.select(surgery_url("reviews").alias("nhs_url"))
-    stored = _reviews_on_page(linked_pages(pages, "reviews", link_filter(links, "nhs_url")))
+    stored = _reviews_on_page(linked_pages(pages, "reviews", key_filter(links, "nhs_url")))
     newly_answered = F.array_except("new.answered", "answered")
     counted = {
         "num_new": F.array_except("new.reviews", "reviews"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.pages import (
@@ -16,42 +16,21 @@ from surgery_atlas.functions.pages import (
     surgery_url,
 )
 from surgery_atlas.operators import extraction
+from surgery_atlas.operators.bloom import key_filter, passing
 from surgery_atlas.operators.requests import requested_postcodes
-from surgery_atlas.operators.skew import lookup
+from surgery_atlas.operators.skew import lookup, salted_join
 from surgery_atlas.schemas import REVIEW_FIELDS
 from surgery_atlas.workspace import checkpoint, run_together, stage
 
-# The most rows that a link filter can have: 32 MB to broadcast. It lets through about one unwanted
-# page in a hundred at ten million links.
-FILTER_WORDS = 1 << 21
-
-
-def _filter_slot(link: Column) -> tuple[Column, Column]:
-    """The word of the filter that a link falls in, and its three bits in that word."""
-    hashed = F.xxhash64(link)
-    one = F.lit(1).cast("bigint")
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftrightunsigned(hashed, at).cast("int"))
-        for at in (40, 46, 52)
-    )
-    return F.pmod(hashed, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
-
-
-def link_filter(links: DataFrame, column: str) -> DataFrame:
-    """A Bloom filter over a column of links, as a table of at most ``FILTER_WORDS`` rows."""
-    word, bits = _filter_slot(F.col(column))
-    return links.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-
 
 def linked_pages(pages: DataFrame, kind: str, wanted: DataFrame) -> DataFrame:
     """Narrow the store to the wanted pages of one kind, before parsing and without a shuffle.
 
-    ``wanted`` is a ``link_filter`` of postcodes for search pages, else of surgery URLs. It never
+    ``wanted`` is a ``key_filter`` of postcodes for search pages, else of surgery URLs. It never
     loses a page. The fuller it is the more spare pages pass, which the caller's exact join drops.
     """
-    word, bits = _filter_slot(searched_postcode() if kind == "search" else surgery_url(kind))
-    may_be_wanted = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
-    return pages.where(is_kind(kind)).join(F.broadcast(wanted), may_be_wanted, "left_semi")
+    link = searched_postcode() if kind == "search" else surgery_url(kind)
+    return passing(pages.where(is_kind(kind)), link, wanted)
 
 
 def page_problems(needed: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -108,7 +87,7 @@ def search_listings(
         reused = lookup(saved, requested, ["postcode"], "left_semi")
         unseen = requested.join(saved.select("postcode").distinct(), "postcode", "left_anti")
     unseen = checkpoint(unseen)
-    needed = linked_pages(pages, "search", link_filter(unseen, "postcode"))
+    needed = linked_pages(pages, "search", key_filter(unseen, "postcode"))
     parsed = extraction.parse_search_pages(needed.select("url", "html", "status"))
     parsed = parsed.join(unseen, searched_postcode() == F.col("postcode"), "left_semi")
     return ListingSearch(unseen, stage(parsed, "search-pages"), reused)
@@ -125,7 +104,7 @@ class SurgeryLinks:
     def of(cls, listings: DataFrame) -> SurgeryLinks:
         """Gather the non-null ``nhs_url`` values."""
         urls = checkpoint(listings.select("nhs_url").dropna().distinct())
-        return cls(urls, link_filter(urls, "nhs_url"))
+        return cls(urls, key_filter(urls, "nhs_url"))
 
     def needed(self) -> DataFrame:
         """``url`` and ``page_kind`` of both pages under each link."""
@@ -156,8 +135,11 @@ def identified_links(listings: DataFrame) -> DataFrame:
 
 
 def attach_to_listings(records: DataFrame, listings: DataFrame) -> DataFrame:
-    """Stamp records with the columns of each listing that links to them: pages state no id."""
-    return lookup(listings, records, ["nhs_url"], "inner")
+    """Stamp records with the columns of each listing that links to them: pages state no id.
+
+    A link may have very many listings and its records are wide, so the join is salted.
+    """
+    return salted_join(listings, records, ["nhs_url"])
 
 
 @dataclass(frozen=True)
@@ -174,10 +156,15 @@ def follow_links(
 ) -> SurgeryRecords:
     """Read both pages of every listed surgery. A bad page leaves the other one usable."""
     links = SurgeryLinks.of(listings)
+
+    def staged(parsed: DataFrame, kind: str) -> DataFrame:
+        linked = parsed.join(links.urls, surgery_url(kind) == F.col("nhs_url"), "left_semi")
+        return stage(linked, f"{kind}-pages")
+
     details, reviews = run_together(
         pages.sparkSession,
-        lambda: stage(links.details_pages(pages), "details-pages"),
-        lambda: stage(links.review_pages(pages, review_fields), "review-pages"),
+        lambda: staged(links.details_pages(pages), "details"),
+        lambda: staged(links.review_pages(pages, review_fields), "reviews"),
     )
     parsed = details.unionByName(reviews, allowMissingColumns=True)
     return SurgeryRecords(

@@ -17,7 +17,12 @@ def first_listings(listings: DataFrame) -> DataFrame:
 
 
 def with_times_listed(listings: DataFrame) -> DataFrame:
-    """Add ``num_listings``: how often the id stands under the postcode. Null counts as an id."""
+    """Add ``num_listings``: how often the id stands under the postcode. Null counts as an id.
+
+    Listings that were counted before are returned as they are.
+    """
+    if "num_listings" in listings.columns:
+        return listings
     # Inside an array null equals null. Only the few repeated keys are joined back.
     keyed = listings.withColumn("listed_as", F.array("postcode", "id"))
     counts = keyed.groupBy("listed_as").agg(F.count("*").alias("num_listings"))

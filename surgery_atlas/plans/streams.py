@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.functions.pages import SEARCH_PREFIX
 from surgery_atlas.plans.shared_sql import FETCHES, IS_OK, PAGE_KIND, REQUESTS
 from surgery_atlas.sources.tables import read_table
 from surgery_atlas.streaming import fetches, requests, reviews
-from surgery_atlas.streaming.sources import replay_table
+from surgery_atlas.streaming.sources import cut_into_files, replay_folder
 from surgery_atlas.workspace import scratch_folder
 
+BATCHES = 3
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """A table may be one file, so it is cut up first to arrive in several batches."""
+    folder = cut_into_files(read_table(spark, data_dir, table).select(*columns), BATCHES)
+    return replay_folder(spark, folder, table, BATCHES).select(*columns)
+
 
 def stream_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every surgery's review metrics, kept current as collected reviews arrive."""
     output = scratch_folder(spark, "stream")
-    collected = replay_table(spark, data_dir, "saved_reviews", ["id", "rating", "collected_at"])
+    collected = _replay(spark, data_dir, "saved_reviews", ["id", "rating", "collected_at"])
     reviews.maintain_review_metrics(collected, output).awaitTermination()
     return reviews.stored_review_metrics(spark, output)
 
@@ -31,7 +43,7 @@ FROM saved_reviews WHERE id IS NOT NULL GROUP BY id
 def stream_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review in the fetch log once, however often its page was fetched."""
     output = scratch_folder(spark, "stream")
-    fetched = replay_table(spark, data_dir, "page_refetches")
+    fetched = _replay(spark, data_dir, "page_refetches")
     reviews.append_new_reviews(fetched, output).awaitTermination()
     return reviews.stored_new_reviews(spark, output)
 
@@ -39,7 +51,7 @@ def stream_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current contact details and opening times, from the stream of fetched pages."""
     output = scratch_folder(spark, "stream")
-    fetched = replay_table(spark, data_dir, "page_refetches")
+    fetched = _replay(spark, data_dir, "page_refetches")
     fetches.maintain_latest_details(fetched, output).awaitTermination()
     return fetches.stored_latest_details(spark, output)
 
@@ -47,7 +59,7 @@ def stream_latest_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of good, throttled and failed responses per page kind."""
     output = scratch_folder(spark, "stream")
-    fetched = replay_table(spark, data_dir, "page_refetches")
+    fetched = _replay(spark, data_dir, "page_refetches")
     fetches.maintain_fetch_health(fetched, output).awaitTermination()
     return fetches.stored_fetch_health(spark, output)
 
@@ -68,7 +80,7 @@ FROM fetches GROUP BY 1, 2
 def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups answered from the saved listings as they arrive; the rest are queued."""
     output = scratch_folder(spark, "stream")
-    lookups = replay_table(spark, data_dir, "postcode_requests")
+    lookups = _replay(spark, data_dir, "postcode_requests")
     listings = read_table(spark, data_dir, "saved_listings")
     requests.answer_requests(lookups, listings, output).awaitTermination()
     return requests.stored_answers(spark, output)
@@ -90,8 +102,8 @@ GROUP BY 1, 2
 def stream_request_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search pages that came back within an hour of being asked for."""
     output = scratch_folder(spark, "stream")
-    lookups = replay_table(spark, data_dir, "postcode_requests")
-    fetched = replay_table(spark, data_dir, "page_refetches")
+    lookups = _replay(spark, data_dir, "postcode_requests")
+    fetched = _replay(spark, data_dir, "page_refetches")
     requests.match_requests_to_fetches(lookups, fetched, output).awaitTermination()
     return requests.stored_fetch_delays(spark, output)
 

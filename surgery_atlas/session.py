@@ -12,6 +12,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text shrinks about this much in Parquet; without it Spark broadcasts tables that look small.
     "spark.sql.sources.fileCompressionFactor": "6",
+    # By default Spark starts a task for every 32 files, however small they are.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streams accept any lateness, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job is many short stages, so compiling their code is much of a small run. Keep what is

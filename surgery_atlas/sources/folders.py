@@ -30,12 +30,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgery_atlas.schemas import TABLE_SCHEMAS
-from surgery_atlas.sources.paths import literal_path, qualified_uri
+from surgery_atlas.sources.paths import literal_path, path_exists, qualified_uri, source_paths
 
 _LONGEST_NAME = 200
 _CONTINUED = "/~"
-_BYTES_PER_TASK = 128 << 20
-_BYTES_PER_OPEN = 128 << 10
+_FILES_AT_ONCE = 64
 
 
 class Framing(NamedTuple):
@@ -139,54 +138,78 @@ def restore_folder(files: DataFrame, folder: str) -> None:
     _write_parts(parts, folder, Framing())
 
 
-def _listing(uri: str, missing_ok: bool = False) -> tuple[str, list[fs.FileInfo]]:
-    storage, root = _open(uri)
-    everything = fs.FileSelector(root, allow_not_found=missing_ok, recursive=True)
-    return root, storage.get_file_info(everything)
+def _load(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    path = literal_path(unquote(qualified_uri(spark, folder)))
+    return reader.option("recursiveFileLookup", True).load(path)
 
 
-def _scan(reader: DataFrameReader, uri: str, listing: list[fs.FileInfo]) -> DataFrame:
-    rows = reader.option("recursiveFileLookup", True).load(literal_path(unquote(uri)))
-    depth = urlsplit(uri).path.rstrip("/").count("/")
-    below_root = F.regexp_extract(
-        "_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{depth}}}/(.*)", 1
-    )
+def _named(rows: DataFrame, path: str, folder: str) -> DataFrame:
+    """Add the ``file_name`` that the column ``path`` stands for, and pass over subfolders."""
+    depth = urlsplit(qualified_uri(rows.sparkSession, folder)).path.rstrip("/").count("/")
+    below_root = F.regexp_extract(path, rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{depth}}}/(.*)", 1)
     named = rows.withColumn("file_name", _given_name(_percent_decoded(below_root)))
-    named = named.where(F.isnotnull("file_name"))
-    # Spark would start a task for every few dozen files, however small they are.
-    weight = sum((file.size or 0) + _BYTES_PER_OPEN for file in listing)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return named.coalesce(max(cores, weight // _BYTES_PER_TASK))
+    return named.where(F.isnotnull("file_name"))
+
+
+def _as_files(contents: DataFrame) -> DataFrame:
+    body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+    return contents.select("file_name", body, F.col("modificationTime").alias("modified_at"))
 
 
 def scan_folder(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
     """Load an existing folder with ``reader``, adding the ``file_name`` that each row came from."""
-    uri = qualified_uri(spark, folder)
-    return _scan(reader, uri, _listing(uri)[1])
+    return _named(_load(spark, reader, folder), "_metadata.file_path", folder)
 
 
-def read_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
-    """``file_name``, ``body`` and ``modified_at`` of a folder's files.
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file in an existing folder. None is opened."""
+    listed = source_paths(_load(spark, spark.read.format("binaryFile"), folder))
+    return _named(listed, "path", folder).select("file_name")
 
-    A filter on ``file_name`` is applied to the listing, so other files aren't opened.
+
+def open_files(names: DataFrame, folder: str) -> DataFrame:
+    """``file_name``, ``body`` and ``modified_at`` of those of the named files that exist.
+
+    Tasks open them by name, so the cost doesn't depend on what else the folder holds.
     """
-    uri = qualified_uri(spark, folder)
-    root, listing = _listing(uri, missing_ok)
+    storage, root = _open(qualified_uri(names.sparkSession, folder))
+
+    def content(path: str) -> bytes:
+        with storage.open_input_stream(path, compression=None) as file:
+            return file.read()
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (name for batch in batches for name in batch["file_name"].to_pylist())
+        for some in itertools.batched(wanted, _FILES_AT_ONCE):
+            files = storage.get_file_info([posixpath.join(root, _stored_name(n)) for n in some])
+            found = [
+                (name, content(file.path), file.mtime)
+                for name, file in zip(some, files)
+                if file.is_file
+            ]
+            if found:
+                yield pa.record_batch([*zip(*found)], ["file_name", "content", "modificationTime"])
+
+    columns = "file_name string, content binary, modificationTime timestamp"
+    return _as_files(names.select("file_name").mapInArrow(read, columns))
+
+
+def read_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """``file_name``, ``body`` and ``modified_at`` of all a folder's files, from one listing.
+
+    A filter on ``file_name`` is applied to the listing, so other files aren't opened. An empty
+    file has no ``modified_at``.
+    """
+    if missing_ok and not path_exists(spark, folder):
+        return spark.createDataFrame([], TABLE_SCHEMAS["raw_files"])
+    scan = _load(spark, spark.read.format("binaryFile"), folder)
+    filled = _as_files(_named(scan, "_metadata.file_path", folder))
     # Spark's file sources pass over empty files, but an empty file is a finding in its own right.
-    empty = [file for file in listing if file.size == 0 and file.base_name[0] not in "._"]
-    columns = {
-        "file_name": [posixpath.relpath(file.path, root) for file in empty],
-        "body": [""] * len(empty),
-        "modified_at": [file.mtime for file in empty],
-    }
-    files = spark.createDataFrame(pa.table(columns), TABLE_SCHEMAS["raw_files"]).coalesce(1)
-    files = files.withColumn("file_name", _given_name(F.col("file_name"))).dropna()
-    if not listing:
-        return files
-    filled = _scan(spark.read.format("binaryFile"), uri, listing)
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.union(filled.select("file_name", body, "modificationTime"))
+    listed = _named(source_paths(scan), "path", folder)
+    empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
+    return filled.union(empty.select("file_name", F.lit(""), F.lit(None)))
 
 
 # Tasks receive this module's code with their closure, so executors needn't have the package.

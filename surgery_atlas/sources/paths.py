@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path made absolute."""
     given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     storage = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return storage, storage.makeQualified(given)
@@ -15,7 +17,7 @@ def _resolve(spark: SparkSession, path: str):
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, which means the same on every executor."""
-    return _resolve(spark, path)[1].toUri().toASCIIString()
+    return resolve_path(spark, path)[1].toUri().toASCIIString()
 
 
 def literal_path(path: str) -> str:
@@ -23,7 +25,29 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    storage, path = _resolve(spark, pattern)
-    return sorted(match.getPath().toString() for match in storage.globStatus(path) or ())
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, resolved = resolve_path(spark, path)
+    return storage.exists(resolved)
+
+
+def source_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, empty ones too, as a table."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
+class MatchingPaths(Sequence[str]):
+    """The sorted paths that match a glob pattern. Only those looked at are fetched from the JVM."""
+
+    def __init__(self, spark: SparkSession, pattern: str) -> None:
+        storage, path = resolve_path(spark, pattern)
+        self._matches = storage.globStatus(path) or ()
+
+    def __len__(self) -> int:
+        return len(self._matches)
+
+    def __getitem__(self, index: int) -> str:
+        return self._matches[index].getPath().toString()

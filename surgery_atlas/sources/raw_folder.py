@@ -7,6 +7,7 @@ that one pass yields both the records and what must be quarantined.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ from surgery_atlas.schemas import (
     REVIEW_FIELDS,
     WEEKDAYS,
 )
-from surgery_atlas.sources.folders import Framing, write_files
+from surgery_atlas.sources.folders import Framing, open_files, write_files
 
 # What follows the postcode in each file's name, and how the files spell dates.
 FILE_ENDINGS = {
@@ -44,6 +45,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Text that no file can contain, since it is drawn after they were written.
+_SEAL = f"seal{uuid.uuid4().hex}"
 # These types accept any JSON value, so that one odd value can't make a whole file unreadable.
 _JSON_TYPES = {"rating": "variant"}
 _JSON_KEYS = {
@@ -66,10 +69,12 @@ def postcode_files(files: DataFrame, kinds: Iterable[str] = tuple(FILE_ENDINGS))
     return files.where(kind.isNotNull()).withColumns({"postcode": postcode, "file_kind": kind})
 
 
-def select_postcodes(files: DataFrame, postcodes: Iterable[str]) -> DataFrame:
-    """Only the files of these postcodes, which are literal text and may hold spaces."""
-    names = [code.replace(" ", "") + end for code in postcodes for end in FILE_ENDINGS.values()]
-    return files.where(F.col("file_name").isin(names))
+def open_postcode_files(
+    postcodes: DataFrame, folder: str, kinds: Iterable[str] = tuple(FILE_ENDINGS)
+) -> DataFrame:
+    """The files of some distinct postcodes, opened by name. The folder isn't listed."""
+    names = F.explode(F.array(*map(file_name, kinds))).alias("file_name")
+    return open_files(postcodes.select(names), folder)
 
 
 def _listing_value(name: str, text: Column) -> Column:
@@ -126,20 +131,23 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
 def parse_json_files(files: DataFrame, kind: str, keys: Sequence[str] | None = None) -> DataFrame:
     """Swap the body of each 'details' or 'reviews' file for its ``records``, with only ``keys``.
 
-    ``records`` is null unless the body is one complete JSON array of objects.
+    ``keys`` must include 'id'. ``records`` is null unless the body is one complete JSON array
+    of objects.
     """
     fields = ", ".join(
         f"{key}: {_JSON_TYPES.get(key, 'string')}" for key in keys or _JSON_KEYS[kind]
     )
-    # Spark stops reading after the first value. Wrapping the body makes it check the rest too.
-    wrapped = F.concat(F.lit('{"values": ['), "body", F.lit("]}"))
-    schema = f"values array<array<struct<{fields}>>>, corrupt string"
+    # Spark stops reading after the first value, so the body is wrapped and followed by a seal.
+    # Only if the body is exactly one value does the seal come out as the second in the same array.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}": ['), "body", F.lit(f', [{{"id": "{_SEAL}"}}]]}}'))
+    schema = f"{_SEAL} array<array<struct<{fields}>>>, corrupt string"
     chosen = postcode_files(files, [kind])
     keep = chosen.drop("body").columns
     # A generator makes Spark parse each body once, however many filters follow.
     parsed = chosen.select(*keep, F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-    records = F.get("values", 0)
-    readable = F.isnull("corrupt") & (F.size("values") == 1) & ~F.exists(records, F.isnull)
+    records, ending = F.get(_SEAL, 0), F.get(_SEAL, 1)
+    is_sealed = (F.size(_SEAL) == 2) & (F.get(ending, 0)["id"] == _SEAL)
+    readable = F.isnull("corrupt") & is_sealed & ~F.exists(records, F.isnull)
     return parsed.select(*keep, F.when(readable, records).alias("records"))
 
 
@@ -177,14 +185,25 @@ def write_listings_files(listings: DataFrame, folder: str) -> None:
     write_files(listings, folder, file_name("listings"), line, ("position",), header)
 
 
-def write_json_files(records: DataFrame, postcodes: DataFrame, folder: str, kind: str) -> None:
-    """Write the 'details' or 'reviews' file of each of ``postcodes``, in listing order.
+def render_records(records: DataFrame, kind: str) -> DataFrame:
+    """The 'details' or 'reviews' of each ``id`` and ``nhs_url`` as one ``json`` text of objects.
 
-    A postcode without records gets '[]', which replaces stale ones and marks it as done.
+    These come from one page, which bounds the text.
     """
     nested = {"opening_times": F.map_from_entries("opening_times")}
     record = F.struct(*(nested.get(key, F.col(key)).alias(key) for key in _JSON_KEYS[kind]))
-    parts = records.unionByName(postcodes.select("postcode"), allowMissingColumns=True)
-    text = F.when(F.isnotnull("position"), F.to_json(record, JSON_OPTIONS))
-    order = ("position", "item_no") if kind == "reviews" else ("position",)
-    write_files(parts, folder, file_name(kind), text, order, Framing("[", ",", "]"))
+    text = F.to_json(record, JSON_OPTIONS).alias("json")
+    if kind == "details":
+        return records.select("id", "nhs_url", text)
+    in_order = F.sort_array(F.collect_list(F.struct("item_no", text)))["json"]
+    return records.groupBy("id", "nhs_url").agg(F.array_join(in_order, ",").alias("json"))
+
+
+def write_json_files(rendered: DataFrame, postcodes: DataFrame, folder: str, kind: str) -> None:
+    """Write the file of each of ``postcodes`` from its listings' ``json``, in listing order.
+
+    A postcode without records gets '[]', which replaces stale ones and marks it as done.
+    """
+    parts = rendered.unionByName(postcodes.select("postcode"), allowMissingColumns=True)
+    array = Framing("[", ",", "]")
+    write_files(parts, folder, file_name(kind), F.col("json"), ("position",), array)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.csv_text import csv_line
 from surgery_atlas.functions.text import without_suffix
 from surgery_atlas.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from surgery_atlas.sources.folders import Framing, scan_folder, write_files
+from surgery_atlas.sources.folders import Framing, file_names, open_files, scan_folder, write_files
+from surgery_atlas.sources.paths import path_exists
 
 # What follows the postcode in a summary file's name.
 SUMMARY_ENDING = "_surgery_summaries.csv"
@@ -21,6 +22,8 @@ _READ_OPTIONS = {
     "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
+    # The writer quotes a '#' that starts a line, but not the NUL that is this option's default.
+    "comment": "#",
     # With the default null marker, a quoted '' would turn into null.
     "nullValue": uuid.uuid4().hex,
     # The default buffers, made anew for each file, are a thousand times a typical file's size.
@@ -29,6 +32,25 @@ _READ_OPTIONS = {
 }
 
 
+def _file_name() -> Column:
+    return F.concat("postcode", F.lit(SUMMARY_ENDING)).alias("file_name")
+
+
+def _postcode() -> Column:
+    return without_suffix(F.col("file_name"), SUMMARY_ENDING).alias("postcode")
+
+
+def filed_postcodes(
+    spark: SparkSession, folder: str, among: DataFrame | None = None
+) -> DataFrame | None:
+    """The postcodes that have a summary file, ``among`` some or of all; None without a folder."""
+    if not path_exists(spark, folder):
+        return None
+    if among is None:
+        return file_names(spark, folder).select(_postcode()).dropna()
+    return open_files(among.select(_file_name()), folder).select(_postcode())
+
+
 def write_summary_files(
     summary: DataFrame, folder: str, postcodes: DataFrame | None = None
 ) -> None:
@@ -40,14 +62,12 @@ def write_summary_files(
     line = F.when(F.isnotnull("position"), csv_line(summary.select(*SUMMARY_COLUMNS).dtypes))
     if postcodes is not None:
         summary = summary.unionByName(postcodes.select("postcode"), allowMissingColumns=True)
-    name = F.concat("postcode", F.lit(SUMMARY_ENDING))
     header = Framing(head=",".join(SUMMARY_COLUMNS) + "\n")
-    write_files(summary, folder, name, line, ("position",), header)
+    write_files(summary, folder, _file_name(), line, ("position",), header)
 
 
 def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the folder back as ``postcode`` and the summary columns, exactly as written."""
     reader = spark.read.format("csv").schema(SUMMARY_SCHEMA).options(**_READ_OPTIONS)
     rows = scan_folder(spark, reader, folder).where(F.col("file_name").endswith(SUMMARY_ENDING))
-    postcode = without_suffix(F.col("file_name"), SUMMARY_ENDING)
-    return rows.select(postcode.alias("postcode"), *SUMMARY_COLUMNS)
+    return rows.select(_postcode(), *SUMMARY_COLUMNS)

@@ -8,31 +8,81 @@ Nothing here deletes old versions.
 
 from __future__ import annotations
 
+import bisect
 import functools
+import itertools
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from surgery_atlas.sources.paths import literal_path, matching_paths
+from surgery_atlas.sources.paths import MatchingPaths, literal_path, path_exists
 from surgery_atlas.workspace import run_together
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# In an appended table, this many versions of one size are folded into one of the next.
+FOLD_EVERY = 8
 
 
-def complete_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """The path of each finished version by its number, oldest first."""
-    markers = matching_paths(spark, f"{literal_path(table)}/v*-*/_SUCCESS")
-    found = (re.fullmatch(r"(.*/v(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
-    return {int(match[2]): literal_path(match[1]) for match in found if match}
+class Version(NamedTuple):
+    """A version's number, the ``first`` number whose rows it holds too, and its path."""
+
+    number: int
+    first: int
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> Version:
+        """Read a version's folder name."""
+        number, first = re.search(r"/v(\d+)-[^/]*?(?:-from(\d+))?\Z", path).groups()
+        return cls(int(number), int(first or number), literal_path(path))
+
+
+def live_versions(spark: SparkSession, table: str) -> Iterator[Version]:
+    """The finished versions, newest first, without those that a later one has folded in."""
+    paths = MatchingPaths(spark, f"{literal_path(table)}/v{'[0-9]' * 10}-*")
+    end = len(paths)
+    while end:
+        end -= 1
+        if path_exists(spark, f"{paths[end]}/_SUCCESS"):
+            yield (version := Version.at(paths[end]))
+            end = bisect.bisect_left(paths, version.first, key=lambda path: Version.at(path).number)
+
+
+def latest_version(spark: SparkSession, table: str) -> Version | None:
+    """The newest finished version, if there is one."""
+    return next(live_versions(spark, table), None)
+
+
+def existing_version(spark: SparkSession, table: str) -> Version:
+    """The ``latest_version`` of a table that must have one."""
+    if version := latest_version(spark, table):
+        return version
+    raise FileNotFoundError(f"{table} has no finished version.")
+
+
+def versions_between(spark: SparkSession, table: str, first: int, last: int) -> list[Version]:
+    """The ``live_versions`` with numbers from ``first`` to ``last``."""
+    recent = itertools.takewhile(lambda found: found.number >= first, live_versions(spark, table))
+    return [version for version in recent if version.number <= last]
+
+
+def _next_number(spark: SparkSession, table: str) -> int:
+    latest = latest_version(spark, table)
+    return latest.number + 1 if latest else 0
+
+
+def _new_path(table: str, number: int) -> str:
+    return f"{table}/v{number:010d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_version(
     rows: DataFrame, table: str, number: int, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Write one version and return a scan of it. Of several attempts at a number, one counts."""
-    path = f"{table}/v{number:010d}-{uuid.uuid4().hex[:12]}"
+    path = _new_path(table, number)
     rows.write.format(file_format).options(**_MARK_SUCCESS, **options).save(path)
     reader = rows.sparkSession.read.format(file_format).schema(rows.schema)
     return reader.options(**options).load(literal_path(path))
@@ -40,29 +90,43 @@ def write_version(
 
 def publish(rows: DataFrame, table: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Write ``rows`` as the table's next version and return them as read back."""
-    number = max(complete_versions(rows.sparkSession, table), default=-1) + 1
+    number = _next_number(rows.sparkSession, table)
     return write_version(rows, table, number, file_format, **options)
 
 
-def existing_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """The ``complete_versions`` of a table that must have some."""
-    versions = complete_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"{table} has no finished version.")
-    return versions
+def append_version(rows: DataFrame, table: str, number: int | None = None) -> None:
+    """Add ``rows`` to a Parquet table as its next version, or as ``number`` unless that is done.
+
+    Every 8th version also takes in the rows of the 7 before it, every 64th those of 63, and so on.
+    A row is thus rewritten once per power of 8, and a reader opens at most 7 folders per power.
+    """
+    spark = rows.sparkSession
+    next_number = _next_number(spark, table)
+    number = next_number if number is None else number
+    if number < next_number:
+        # A stream commits its state only once the batch has been computed.
+        rows.write.format("noop").mode("append").save()
+        return
+    span = 1
+    while (number + 1) % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    first = number + 1 - span
+    if earlier := [version.path for version in versions_between(spark, table, first, number)]:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*earlier))
+    rows.write.options(**_MARK_SUCCESS).parquet(f"{_new_path(table, number)}-from{first}")
 
 
 def read_latest(
     spark: SparkSession, table: str, reader: DataFrameReader | None = None
 ) -> DataFrame:
     """A table in which each version replaces the one before. Only Parquet needs no ``reader``."""
-    *_, latest = existing_versions(spark, table).values()
-    return (reader or spark.read.format("parquet")).load(latest)
+    return (reader or spark.read.format("parquet")).load(existing_version(spark, table).path)
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
     """A Parquet table in which each version adds to those before."""
-    return spark.read.parquet(*existing_versions(spark, table).values())
+    versions = versions_between(spark, table, 0, existing_version(spark, table).number)
+    return spark.read.parquet(*(version.path for version in versions))
 
 
 def publish_reports(output: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

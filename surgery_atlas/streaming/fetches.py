@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surgery_atlas.functions.pages import http_status, page_kind
-from surgery_atlas.functions.times import utc_date
+from surgery_atlas.functions.times import latest_first, utc_date
 from surgery_atlas.operators.extraction import clean_details, parse_details_pages
+from surgery_atlas.operators.skew import first_per_key
 from surgery_atlas.operators.summary import flatten_opening_times
 from surgery_atlas.schemas import CONTACT_FIELDS
 from surgery_atlas.streaming.deduplication import first_sightings
@@ -25,40 +26,41 @@ from surgery_atlas.streaming.sinks import (
 _HEALTH_KEYS = ("fetch_date", "page_kind")
 
 
+def _newest_first() -> list[Column]:
+    return [latest_first("fetched_at"), F.bitwise_not("fetch_id")]
+
+
 def maintain_latest_details(
     fetches: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each details page's newest accepted response into ``<output>/latest_details``.
 
-    The state decides what is newest, so a late or failed response never replaces a row. Rejected
-    responses go once each to ``<output>/rejected_details_pages``; read it with ``read_upserted``.
+    The upsert goes by fetch time, so a late or failed response never replaces a row and the stream
+    needs no state. Rejected responses go once each to ``<output>/rejected_details_pages``; read it
+    with ``read_upserted``.
     """
-    response = ("fetched_at", "fetch_id", "status", "reason")
-    details = clean_details(parse_details_pages(fetches), ["url", *response])
-    # Each rejected response is a group of its own, so it competes with nothing.
-    rejected_fetch = F.when(F.isnotnull("reason"), F.col("fetch_id")).alias("rejected_fetch")
-    newest = F.max(F.struct(*response, *CONTACT_FIELDS, "opening_times")).alias("newest")
-    changes = details.groupBy("url", rejected_fetch).agg(newest).select("url", "newest.*")
+    response = ("url", "fetched_at", "fetch_id", "status", "reason")
+    details = clean_details(parse_details_pages(fetches), response)
+    table, quarantine = f"{output}/latest_details", f"{output}/rejected_details_pages"
 
     def store(batch: DataFrame, number: int) -> None:
         columns = ("url", "fetch_id", "fetched_at", *CONTACT_FIELDS, "opening_times")
-        current = batch.where(F.isnull("reason")).select(*columns)
-        rejects = batch.where(F.isnotnull("reason")).select("url", *response)
+        accepted = batch.where(F.isnull("reason")).select(*columns)
+        newest = first_per_key(accepted, ["url"], _newest_first())
+        rejects = batch.where(F.isnotnull("reason")).select(*response).distinct()
         write_together(
             batch,
-            partial(upsert_batch, current, number, f"{output}/latest_details", ["url"]),
-            partial(
-                upsert_batch, rejects, number, f"{output}/rejected_details_pages", ["fetch_id"]
-            ),
+            partial(upsert_batch, newest, number, table, ["url"], _newest_first()),
+            partial(upsert_batch, rejects, number, quarantine, ["fetch_id"]),
         )
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, output, "latest_details", interval)
+    return start(details.writeStream.foreachBatch(store), output, "latest_details", interval)
 
 
 def stored_latest_details(spark: SparkSession, output: str) -> DataFrame:
     """What ``maintain_latest_details`` has stored so far, with a column for each weekday."""
-    return flatten_opening_times(read_upserted(spark, f"{output}/latest_details", ["url"]))
+    details = read_upserted(spark, f"{output}/latest_details", ["url"], _newest_first())
+    return flatten_opening_times(details)
 
 
 def maintain_fetch_health(

@@ -13,7 +13,7 @@ from surgery_atlas.functions.times import epoch_hour
 from surgery_atlas.operators.listings import nearness
 from surgery_atlas.operators.requests import normalized, with_postcode
 from surgery_atlas.operators.skew import lookup
-from surgery_atlas.sources.versions import read_appended, write_version
+from surgery_atlas.sources.versions import append_version, read_appended
 from surgery_atlas.streaming.deduplication import first_sightings
 from surgery_atlas.streaming.sinks import read_upserted, start, upsert_batch, write_together
 from surgery_atlas.workspace import stage
@@ -48,7 +48,7 @@ def answer_requests(
         queued = answers.where(F.col("outcome") == "queued").select("postcode").distinct()
         write_together(
             batch,
-            partial(write_version, answers.fillna(0), f"{output}/request_answers", number),
+            partial(append_version, answers.fillna(0), f"{output}/request_answers", number),
             partial(upsert_batch, queued, number, f"{output}/collection_queue", ["postcode"]),
         )
 
@@ -92,7 +92,7 @@ def match_requests_to_fetches(
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        write_version(batch, f"{output}/fetch_delays", number)
+        append_version(batch, f"{output}/fetch_delays", number)
 
     return start(pairs.writeStream.foreachBatch(store), output, "fetch_delays", interval)
 

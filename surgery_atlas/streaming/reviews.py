@@ -12,7 +12,7 @@ from surgery_atlas.functions.text import fingerprint
 from surgery_atlas.operators.extraction import parse_review_pages, review_values
 from surgery_atlas.operators.summary import fill_missing_metrics, metric_aggregates
 from surgery_atlas.schemas import REVIEW_IDENTITY
-from surgery_atlas.sources.versions import read_appended, write_version
+from surgery_atlas.sources.versions import append_version, read_appended
 from surgery_atlas.streaming.deduplication import first_sightings
 from surgery_atlas.streaming.sinks import read_upserted, start, upsert_into, write_together
 
@@ -62,8 +62,8 @@ def append_new_reviews(
         rejects = batch.where(F.isnotnull("rejection")).select("url", "rejection.*")
         write_together(
             batch,
-            partial(write_version, reviews, f"{output}/new_reviews", number),
-            partial(write_version, rejects, f"{output}/rejected_review_pages", number),
+            partial(append_version, reviews, f"{output}/new_reviews", number),
+            partial(append_version, rejects, f"{output}/rejected_review_pages", number),
         )
 
     return start(news.writeStream.foreachBatch(store), output, "new_reviews", interval)

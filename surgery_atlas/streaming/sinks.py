@@ -10,12 +10,12 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from surgery_atlas.operators.skew import first_per_key
-from surgery_atlas.sources.versions import existing_versions, write_version
+from surgery_atlas.sources.versions import existing_version, versions_between, write_version
 from surgery_atlas.workspace import run_together
 
 SNAPSHOT_EVERY = 20
@@ -40,33 +40,40 @@ def write_together(batch: DataFrame, *writes: Callable[[], object]) -> None:
         batch.unpersist()
 
 
-def _newest_rows(versions: Mapping[int, DataFrame], keys: Sequence[str]) -> DataFrame:
+def _current_rows(
+    versions: Mapping[int, DataFrame], keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
     aged = (rows.withColumn("_age", F.lit(-number)) for number, rows in versions.items())
-    return first_per_key(functools.reduce(DataFrame.unionByName, aged), keys, ["_age"]).drop("_age")
+    rows = functools.reduce(DataFrame.unionByName, aged)
+    return first_per_key(rows, keys, [*order, "_age"]).drop("_age")
 
 
-def _versions_from(
-    spark: SparkSession, paths: Mapping[int, str], last: int
-) -> dict[int, DataFrame]:
+def _versions_until(spark: SparkSession, table: str, last: int) -> dict[int, DataFrame]:
     """The versions that make up the table as of ``last``: its snapshot and the changes since."""
-    numbers = range(last - last % SNAPSHOT_EVERY, last + 1)
-    schema = spark.read.parquet(paths[last]).schema
-    return {number: spark.read.schema(schema).parquet(paths[number]) for number in numbers}
+    versions = versions_between(spark, table, last - last % SNAPSHOT_EVERY, last)
+    schema = spark.read.parquet(versions[0].path).schema
+    return {found.number: spark.read.schema(schema).parquet(found.path) for found in versions}
 
 
-def upsert_batch(rows: DataFrame, batch: int, table: str, keys: Sequence[str]) -> None:
-    """Store a batch's rows, one per key, in place of the earlier rows with those keys."""
+def upsert_batch(
+    rows: DataFrame, batch: int, table: str, keys: Sequence[str], order: Sequence[Column] = ()
+) -> None:
+    """Store a batch's rows, one per key, in place of the earlier rows with those keys.
+
+    With an ``order``, an earlier row stays if it sorts first. Readers must give the same order.
+    """
     if batch and batch % SNAPSHOT_EVERY == 0:
-        spark = rows.sparkSession
-        earlier = _versions_from(spark, existing_versions(spark, table), batch - 1)
-        rows = _newest_rows(earlier | {batch: rows}, keys)
+        earlier = _versions_until(rows.sparkSession, table, batch - 1)
+        rows = _current_rows(earlier | {batch: rows}, keys, order)
     write_version(rows, table, batch)
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+def read_upserted(
+    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column] = ()
+) -> DataFrame:
     """The current content of a table that ``upsert_batch`` keeps."""
-    paths = existing_versions(spark, table)
-    return _newest_rows(_versions_from(spark, paths, max(paths)), keys)
+    versions = _versions_until(spark, table, existing_version(spark, table).number)
+    return _current_rows(versions, keys, order)
 
 
 def upsert_into(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.schemas import TABLE_SCHEMAS
-from surgery_atlas.sources.tables import read_table, scan_table, table_path
+from surgery_atlas.sources.tables import scan_table
 from surgery_atlas.workspace import scratch_folder
 
 
@@ -20,23 +19,15 @@ def stream_folder(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    columns: Sequence[str] = ("*",),
-    batches: int = 3,
-) -> DataFrame:
-    """Stream ``columns`` of an existing table in about ``batches`` batches, as for a backfill.
-
-    A table with enough files is streamed where it lies. One with fewer is first cut up so that
-    each batch has about as many files as the table had splits.
-    """
-    rows, folder = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        folder = scratch_folder(spark, f"{table}-replay")
-        num_files = batches * max(rows.rdd.getNumPartitions(), 1)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / num_files)).parquet(folder)
-        rows = scan_table(spark, folder, table)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    return stream_folder(spark, folder, table, files_per_batch).select(*columns)
+def replay_folder(spark: SparkSession, folder: str, table: str, batches: int) -> DataFrame:
+    """Stream the files of a table where they lie, in at most ``batches`` batches."""
+    num_files = len(scan_table(spark, folder, table).inputFiles())
+    return stream_folder(spark, folder, table, max(math.ceil(num_files / batches), 1))
+
+
+def cut_into_files(rows: DataFrame, files_per_split: int) -> str:
+    """Copy ``rows`` into smaller files in a new scratch folder, since a batch takes whole files."""
+    folder = scratch_folder(rows.sparkSession, "replay")
+    num_files = files_per_split * max(rows.rdd.getNumPartitions(), 1)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / num_files)).parquet(folder)
+    return folder

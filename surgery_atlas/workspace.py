@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -13,8 +15,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from surgery_atlas.sources.paths import resolve_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: contextvars.ContextVar[list[str]] = contextvars.ContextVar("staged_paths")
+
 
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -56,11 +62,26 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
+    _staged_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``stage`` made inside it, and nothing else."""
+    paths: list[str] = []
+    token = _staged_paths.set(paths)
+    try:
+        yield
+    finally:
+        _staged_paths.reset(token)
+        for storage, path in (resolve_path(spark, path) for path in paths):
+            storage.delete(path, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        started = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [action.result() for action in started]

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from surgery_atlas.jobs.load import load_listings, load_reviews
 from surgery_atlas.operators.summary import summarise
 from surgery_atlas.sources import raw_folder
-from surgery_atlas.sources.folders import Framing, read_files, restore_folder, write_files
+from surgery_atlas.sources.folders import (
+    Framing,
+    open_files,
+    read_files,
+    restore_folder,
+    write_files,
+)
 from surgery_atlas.sources.summary_folder import read_summary_files, write_summary_files
+from surgery_atlas.sources.tables import postcode_table
 from tests.support import site
 from tests.support.tables import assert_same_rows, frame
 
@@ -31,6 +38,8 @@ def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [folder]
     assert (folder / "A1_gp.csv").read_text() == "A1_"
     assert bodies(read_files(spark, str(folder))) == files
+    wanted = spark.createDataFrame([[name] for name in (*files, "absent")], "file_name string")
+    assert bodies(open_files(wanted, str(folder))) == files
 
 
 def test_subfolders_and_hidden_files_are_passed_over(spark, tmp_path):
@@ -67,7 +76,7 @@ def test_unselected_files_are_not_opened(spark, tmp_path):
         (tmp_path / f"{postcode}_gp_surgeries.csv").write_text("id\n")
     # A wrong checksum makes any attempt to read this file fail.
     (tmp_path / ".B2_gp_surgeries.csv.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
-    chosen = raw_folder.select_postcodes(read_files(spark, str(tmp_path)), ["A 1", "*"])
+    chosen = raw_folder.open_postcode_files(postcode_table(spark, ["A1", "*"]), str(tmp_path))
     assert bodies(chosen) == {"A1_gp_surgeries.csv": "id\n"}
 
 
@@ -107,6 +116,7 @@ def test_only_one_complete_array_of_objects_is_readable(spark, tmp_path):
     unreadable = [
         "", "null", '{"id": "G"}', '[{"id": "G"}', "[{}][{}]", "[{}] x", "[{}, 1]", "[null]"
     ]
+    unreadable += ['[{"id":"a"}]]} junk', '[{"id":"c"}]], "x": [1', "[{}], [{}]]}", "[{}], [{}]"]
     for number, body in enumerate(readable + unreadable):
         (tmp_path / f"{number}_surgery_reviews.json").write_text(body)
     loaded = load_reviews(spark, str(tmp_path), str(tmp_path / "out"))

@@ -3,13 +3,15 @@
 import itertools
 import random
 import re
+import statistics
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from surgery_atlas.operators import collection, extraction, ratings, summary
+from surgery_atlas.jobs import merge
+from surgery_atlas.operators import bloom, collection, extraction, ratings, summary
 from surgery_atlas.operators.access import nearest_surgeries
 from surgery_atlas.operators.catchment_network import rating_versus_neighbours, smoothed_ratings
 from surgery_atlas.operators.components import connected_components
@@ -18,11 +20,12 @@ from surgery_atlas.plans.quality import (
     DUPLICATE_SURGERY_CANDIDATES_SQL,
     duplicate_surgery_candidates,
 )
+from surgery_atlas.sources.paths import path_exists
 from surgery_atlas.sources.tables import read_table, read_tables
-from surgery_atlas.workspace import scratch_root, stage
+from surgery_atlas.workspace import releasing_scratch, run_together, scratch_root, stage
 from tests.support import site
 from tests.support.brute_force import brute_force
-from tests.support.catalogue import QUERIES
+from tests.support.catalogue import QUERIES, STATEMENTS
 from tests.support.tables import assert_same_rows, run_sql, write_tables
 
 
@@ -49,18 +52,56 @@ def test_a_link_filter_passes_every_wanted_page_and_few_others(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     pages = spark.range(400_000).select("id", F.concat("id", F.lit(site.REVIEWS)).alias("url"))
     links = spark.range(200_000).select(F.col("id").cast("string").alias("nhs_url"))
-    passed = collection.linked_pages(pages, "reviews", collection.link_filter(links, "nhs_url"))
+    passed = collection.linked_pages(pages, "reviews", bloom.key_filter(links, "nhs_url"))
     wanted, in_all = passed.agg(F.count_if(pages.id < 200_000), F.count("*")).first()
     assert wanted == 200_000 and in_all - wanted < 20
     assert "Exchange" not in final_plan(passed).split("BroadcastExchange")[0]
 
 
-@pytest.mark.parametrize("name", ["collect_directory", "listing_changes", "review_page_changes"])
+@pytest.mark.parametrize(
+    "name", ["collect_directory", "listing_changes", "review_page_changes", "merge_review_archive"]
+)
 def test_an_overfull_link_filter_changes_no_result(spark, sample_dir, monkeypatch, name):
-    monkeypatch.setattr(collection, "FILTER_WORDS", 1)
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
     assert_same_rows(QUERIES[name](spark, sample_dir), getattr(brute_force(sample_dir), name)())
 
 
+@pytest.mark.parametrize("name", ["merge_refetched_pages", "copied_reviews"])
+def test_an_overfull_filter_changes_no_result_that_sql_states(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
+    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", ["merge_refetched_pages", "merge_review_archive"])
+def test_untouched_rows_reach_a_merges_writer_without_a_shuffle(
+    spark, sample_dir, settings, monkeypatch, name
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    written = []
+    monkeypatch.setattr(merge, "publish", lambda rows, table: written.append(rows) or rows)
+    QUERIES[name](spark, sample_dir)
+
+    def unshuffled_scans(node):
+        if node.nodeName().startswith("Scan"):
+            yield node.schema().simpleString()
+        elif "Exchange" not in node.nodeName():
+            for number in range(node.children().size()):
+                yield from unshuffled_scans(node.children().apply(number))
+
+    scans = unshuffled_scans(written[0]._jdf.queryExecution().executedPlan().initialPlan())
+    assert any(re.search("url:string,html|row_id.*review_content", scan) for scan in scans)
+
+
+def test_a_surgery_under_half_of_all_postcodes_is_fanned_out_evenly(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"})
+    link = "if(id % 20 = 0, 0, id % 3000) AS nhs_url"
+    listings = spark.range(100_000).selectExpr("id div 10 AS postcode", link)
+    records = spark.range(30_000).selectExpr("id div 10 AS nhs_url", "id AS review")
+    tasks = collection.attach_to_listings(records, listings).groupBy(F.spark_partition_id())
+    loads = [row["count"] for row in tasks.count().collect()]
+    assert sum(loads) == 1_000_000 and max(loads) < 2 * statistics.median(loads)
+
+
 def test_the_shortlist_is_cut_before_the_shuffle(spark, sample_dir):
     tables = read_tables(spark, sample_dir, "saved_listings", "saved_reviews")
     assert re.search("WindowGroupLimit .* Partial", final_plan(nearest_surgeries(*tables)))
@@ -155,6 +196,19 @@ def test_a_postcode_with_very_many_surgeries_is_never_paired_with_itself(spark):
     assert smoothed.first()[0] == pytest.approx(3)
 
 
+def test_two_crowded_postcodes_that_overlap_are_never_paired(spark):
+    def serving(postcode, first, end):
+        columns = ("string(id) AS id", f"'{postcode}' AS postcode", "true AS is_in_catchment")
+        return spark.range(first, end).selectExpr(*columns)
+
+    listings = serving("A1", 0, 150_000).union(serving("B2", 50_000, 190_000))
+    reviews = spark.range(190_000).selectExpr("string(id) AS id", "id % 2 + 1 AS rating")
+    compared = rating_versus_neighbours(listings, reviews).where("avg_rating = 1")
+    assert sorted(compared.groupBy("num_neighbours", "num_better").count().collect()) == [
+        (139_999, 70_000, 20_000), (149_999, 75_000, 25_000), (189_999, 95_000, 50_000)
+    ]
+
+
 def test_lookups_of_a_much_reviewed_surgery_are_never_paired_with_its_reviews(spark):
     timeline = spark.range(200_000).withColumn("at", F.timestamp_seconds(F.col("id") * 10))
     requests = timeline.selectExpr("id AS request_id", "'A1' AS postcode", "at AS requested_at")
@@ -169,6 +223,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_scratch_tables_of_a_block_are_released(spark):
+    earlier = stage(spark.range(3), "numbers")
+    with releasing_scratch(spark):
+        [inside] = run_together(spark, lambda: stage(earlier, "numbers"))
+    assert earlier.count() == 3
+    assert not any(path_exists(spark, file) for file in inside.inputFiles())
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

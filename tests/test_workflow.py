@@ -7,6 +7,7 @@ import pytest
 from surgery_atlas import cli
 from surgery_atlas.jobs import collect, summarise
 from surgery_atlas.operators import collection
+from surgery_atlas.sources import folders
 from surgery_atlas.sources.tables import postcode_table
 from surgery_atlas.sources.versions import read_appended, read_latest
 from tests.support import site
@@ -130,6 +131,35 @@ def test_a_rerun_keeps_listings_and_replaces_only_its_postcodes_records(spark, r
     assert contents(raw)["XM15HQ_surgery_reviews.json"] == "[]"
 
 
+def test_jobs_for_one_postcode_neither_list_the_folder_nor_open_other_files(spark, raw, monkeypatch):
+    monkeypatch.delattr(folders, "_load")
+    # A link to itself can't be opened, or even looked at.
+    for file in list(raw.glob("XM26AA*")):
+        file.unlink()
+        file.symlink_to(file)
+    collect.collect_directory(postcode_table(spark, ["XM15HQ"]), pages(spark), str(raw.parent))
+    summarise.summarise_raw_folder(spark, str(raw), ["XM1 5HQ"], str(raw.parent))
+    assert contents(raw.parent / "processed") == {"XM15HQ_surgery_summaries.csv": OAK_SUMMARY}
+
+
+def test_an_export_empties_stale_files_and_touches_only_its_postcodes(spark, tmp_path):
+    def export(listed, postcodes=None):
+        listings = frame(spark, "saved_listings", [site.listing(p, 1, g) for p, g in listed.items()])
+        details = frame(spark, "saved_details", [site.details("G1")])
+        chosen = postcodes and postcode_table(spark, postcodes)
+        reviews = frame(spark, "saved_reviews", [])
+        summarise.export_summary(listings, details, reviews, str(tmp_path), chosen)
+        return {name[0]: body.count("\n") - 1 for name, body in contents(processed).items()}
+
+    processed = tmp_path / "processed"
+    assert export({"A": "G1", "B": "G1", "C": "G1", "D": "G2"}) == {"A": 1, "B": 1, "C": 1}
+    before = identities(processed)
+    moved = {"A": "G2", "B": "G1", "D": "G2"}
+    assert export(moved, [" A", "D", "E"]) == {"A": 0, "B": 1, "C": 1}
+    assert rewritten(processed, before) == ["A_surgery_summaries.csv"]
+    assert export(moved) == {"A": 0, "B": 1, "C": 0}
+
+
 def test_resuming_survives_a_further_stop_and_then_finds_nothing(
     spark, first_run, raw, monkeypatch
 ):
@@ -245,9 +275,14 @@ def test_the_command_line_runs_the_workflow(spark, tmp_path, capsys):
     write_tables(tmp_path, site_pages=[site.page(url, html) for url, html in SITE.items()])
     output = ["--output", str(tmp_path)]
     cli.main(["collect", "XM1 5HQ", "XM26AA", "--pages", f"{tmp_path}/site_pages.parquet", *output])
-    cli.main(["summarise", "--strict", "--folder", f"{tmp_path}/raw", *output])
+    strictly = ["summarise", "--strict", "--folder", f"{tmp_path}/raw", *output]
+    with pytest.raises(SystemExit) as refusal:
+        cli.main(strictly)
+    assert refusal.value.code == 1
+    assert read_latest(spark, f"{tmp_path}/reports/refused_postcodes").collect() == [("XM26AA",)]
     assert contents(tmp_path / "processed") == {"XM15HQ_surgery_summaries.csv": OAK_SUMMARY}
     assert "disagreements: 1 rows" in capsys.readouterr().out
+    cli.main([*strictly, "XM1 5HQ"])
 
     cli.main(["query", "extract_reviews", "--data", str(tmp_path), "--save", f"{tmp_path}/saved"])
     assert spark.read.parquet(f"{tmp_path}/saved").count() == 4
