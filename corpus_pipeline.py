@@ -16,7 +16,7 @@ from surgery_atlas.llm.packing import pack_documents
 from surgery_atlas.llm.quality import keep_good_documents
 from surgery_atlas.llm.queries import read_corpus
 from surgery_atlas.llm.simhash import drop_near_duplicates
-from surgery_atlas.workspace import stage
+from surgery_atlas.workspace import releasing_scratch, scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in a data folder."""
+    """Apply all stages to the table ``documents`` in a data folder.
+
+    A stage's own scratch tables are removed as soon as its result is written.
+    """
     docs = read_corpus(spark, sf_dir)
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        path = scratch_folder(spark, name)
+        with releasing_scratch(spark):
+            function(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
