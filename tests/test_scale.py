@@ -237,5 +237,6 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert scratch_root(session("local[2]"))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_root(session(master))
