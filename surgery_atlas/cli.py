@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.jobs.collect import collect_directory, resume_collection
+from surgery_atlas.jobs.rerun import rerun_postcodes
 from surgery_atlas.jobs.result import RAW_FOLDER, JobResult
 from surgery_atlas.jobs.summarise import summarise_pages, summarise_raw_folder
 from surgery_atlas.jobs.update import update_directory
@@ -43,6 +44,12 @@ def _summarise(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     return summarise_raw_folder(spark, args.folder, postcodes, args.output, args.strict)
 
 
+def _rerun(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """collect, check and summarise some postcodes of a raw folder; exit with 1 if any is refused"""
+    pages = scan_table(spark, args.pages, "site_pages")
+    return rerun_postcodes(_postcodes(spark, args), args.folder, pages, args.output)
+
+
 def _summarise_pages(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """go from stored pages straight to OUTPUT/processed"""
     pages = scan_table(spark, args.pages, "site_pages")
@@ -80,25 +87,27 @@ def _parser() -> argparse.ArgumentParser:
     collect = command("collect", _collect)
     resume = command("resume", _resume)
     summarise = command("summarise", _summarise)
+    rerun = command("rerun", _rerun)
     direct = command("summarise-pages", _summarise_pages)
     update = command("update", _update)
     follow = command("follow", _follow)
     query = command("query", _query)
 
-    for job in (collect, summarise, direct):
+    for job in (collect, summarise, rerun, direct):
         job.add_argument("postcodes", nargs="*", metavar="POSTCODE")
     for job, names in ((follow, STREAMS), (query, all_queries())):
         job.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
-    for job in (collect, direct):
+    for job in (collect, rerun, direct):
         job.add_argument("--requests", help="Parquet table with a column of further postcodes")
-    for job in (collect, resume, direct):
+    for job in (collect, resume, rerun, direct):
         job.add_argument("--pages", required=True, help="Parquet table of url, html and status")
     for job in (update, follow, query):
         job.add_argument("--data", required=True, help="folder that holds the input tables")
-    for job in (collect, resume, summarise, direct, update, follow):
+    for job in (collect, resume, summarise, rerun, direct, update, follow):
         job.add_argument("--output", default=".", help="output folder (default: %(default)s)")
+    for job in (summarise, rerun):
+        job.add_argument("--folder", default=RAW_FOLDER, help="raw folder (default: %(default)s)")
     collect.add_argument("--saved-listings", help="Parquet table of listings to reuse")
-    summarise.add_argument("--folder", default=RAW_FOLDER, help="raw folder (default: %(default)s)")
     summarise.add_argument(
         "--strict", action="store_true", help="skip postcodes that fail a check, then exit with 1"
     )

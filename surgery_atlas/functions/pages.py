@@ -6,6 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from surgery_atlas.functions.text import without_suffix
+from surgery_atlas.functions.times import latest_first
 
 # The directory's URL scheme: a search page per postcode, and two pages under each surgery's URL.
 SEARCH_PREFIX = "https://www.directory.example/service-search/find-a-gp/results/"
@@ -79,3 +80,8 @@ def http_status() -> Column:
 def is_ok() -> Column:
     """Whether the response has a body and no error status."""
     return F.col("html").isNotNull() & ~http_status().between(400, 599)
+
+
+def newest_first() -> list[Column]:
+    """Sort keys for a URL's responses. At equal times a stored page, with no fetch id, is last."""
+    return [latest_first("fetched_at"), F.isnull("fetch_id"), F.bitwise_not("fetch_id")]

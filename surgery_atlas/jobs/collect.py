@@ -51,7 +51,8 @@ def write_record_files(listings: DataFrame, records: DataFrame, folder: str, kin
     raw_folder.write_json_files(placed, listings.select("postcode").distinct(), folder, kind)
 
 
-def _records_per_link(records: SurgeryRecords) -> DataFrame:
+def records_per_link(records: SurgeryRecords) -> DataFrame:
+    """For each ``nhs_url``, the name and website on its page, and how many records it has."""
     details = records.details.select(
         "nhs_url",
         F.col("name").alias("details_name"),
@@ -107,7 +108,7 @@ def collect_directory(
     )
 
     stored = (
-        lookup(listings, _records_per_link(records), ["nhs_url"])
+        lookup(listings, records_per_link(records), ["nhs_url"])
         .groupBy("postcode", "source")
         .agg(F.count("*").alias("num_listings"), *(F.sum(name).alias(name) for name in _COUNTS))
     )
@@ -154,7 +155,7 @@ def resume_collection(pages: DataFrame, output: str) -> JobResult:
     reports, *_ = run_together(spark, report, *(partial(redo, kind, True) for kind in _JSON_KINDS))
     run_together(spark, *(partial(redo, kind, False) for kind in _JSON_KINDS))
 
-    resumed = lookup(listings, _records_per_link(records), ["nhs_url"]).fillna({"num_reviews": 0})
+    resumed = lookup(listings, records_per_link(records), ["nhs_url"]).fillna({"num_reviews": 0})
     columns = ("postcode", "id", "nhs_url", "details_name", "website", "num_reviews")
     return JobResult(resumed.select(*columns), reports)
 

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgery_atlas.functions.pages import is_ok
+from surgery_atlas.functions.pages import is_ok, newest_first, searched_postcode
 from surgery_atlas.functions.text import fingerprint
 from surgery_atlas.functions.times import latest_first
 from surgery_atlas.jobs.result import JobResult
+from surgery_atlas.operators import extraction
 from surgery_atlas.operators.bloom import sparse_lookup
 from surgery_atlas.operators.collection import (
     SurgeryLinks,
@@ -57,6 +58,36 @@ def merge_page_store(store: DataFrame, refetches: DataFrame, output: str) -> Job
     return JobResult(held.join(winners, "url", "left").fillna({"action": "kept"}))
 
 
+def refresh_listings(
+    listings: DataFrame, store: DataFrame, refetches: DataFrame, output: str
+) -> JobResult:
+    """Publish ``<output>/saved_listings`` renewed from each postcode's newest readable search page.
+
+    A postcode without one keeps its rows, and one whose page lists nothing disappears; both are
+    reported. The result is the new table with the page's ``fetched_at`` and an ``action``:
+    'inserted', 'replaced' or 'kept'.
+    """
+    responses = store.unionByName(refetches, allowMissingColumns=True)
+    readable = extraction.accepted(extraction.parse_search_pages(responses))
+    known = listings.select("postcode", F.lit("replaced").alias("action")).distinct()
+    newest = first_per_key(readable, ["url"], newest_first())
+    fresh = newest.withColumn("postcode", searched_postcode()).join(known, "postcode", "left")
+    fresh = stage(fresh.fillna({"action": "inserted"}), "fresh-pages")
+
+    kept = lookup(listings, fresh, ["postcode"], "left_anti").withColumn("action", F.lit("kept"))
+    refreshed = extraction.listing_rows(fresh, ["action", "fetched_at"])
+    refreshed = refreshed.unionByName(kept, allowMissingColumns=True)
+    problem = F.when(F.isnull("url"), "not_refreshed").otherwise("disappeared").alias("problem")
+    unrenewed = known.join(fresh, "postcode", "left").where(~extraction.has_listings())
+    findings = {"unrenewed_postcodes": unrenewed.select("postcode", problem)}
+    _, reports = run_together(
+        store.sparkSession,
+        partial(publish, refreshed.select(*listings.columns), f"{output}/saved_listings"),
+        partial(publish_reports, output, findings),
+    )
+    return JobResult(refreshed, reports)
+
+
 def upsert_details(
     listings: DataFrame, details: DataFrame, pages: DataFrame, output: str
 ) -> JobResult:

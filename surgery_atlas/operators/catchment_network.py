@@ -124,7 +124,8 @@ def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFra
     counts = surgeries.groupBy("catchment", "avg_rating").count()
     members = salted_join(counts, pools, ["catchment"]).drop("catchment")
     both = F.explode(F.array(pool("serving", "anchor"), pool("around", "catchment")))
-    askers = lookup(surgeries, anchors, ["catchment"]).select("id", "avg_rating", both.alias("pool"))
+    anchored = lookup(surgeries, anchors, ["catchment"])
+    askers = anchored.select("id", "avg_rating", both.alias("pool"))
 
     # A surgery is in its anchor's pool itself.
     rated = F.sum("rated") - F.isnotnull("avg_rating").cast("int")

@@ -168,24 +168,34 @@ def has_listings() -> Column:
     return F.coalesce(F.exists(all_cards(), is_listing), F.lit(False))
 
 
-def listing_rows(parsed: DataFrame) -> DataFrame:
-    """The cards that have a name and a link, numbered in page order, catchment list first."""
-    postcode = searched_postcode().alias("postcode")
-    cards = _numbered(accepted(parsed), [postcode], F.filter(all_cards(), is_listing))
-    card = F.col("item")
-    return cards.select(
-        "postcode",
-        F.col("item_no").alias("position"),
+def _listing_values(card: Column) -> list[Column]:
+    return [
         clean.join_text_nodes(card["id"]).alias("id"),
         card_value(card, "name").alias("name"),
-        "item.nhs_url",
+        card["nhs_url"].alias("nhs_url"),
         card_value(card, "address").alias("address"),
         card_value(card, "phone_number").alias("phone_number"),
         clean.parse_distance(card_value(card, "distance")).alias("distance_miles"),
-        "item.is_in_catchment",
+        card["is_in_catchment"].alias("is_in_catchment"),
+    ]
+
+
+def page_listings() -> Column:
+    """A parsed search page's listings as an array of typed records."""
+    return F.transform(
+        F.filter(all_cards(), is_listing),
+        lambda card, index: F.struct((index + 1).alias("position"), *_listing_values(card)),
     )
 
 
+def listing_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The cards that have a name and a link, numbered in page order, catchment list first."""
+    postcode = searched_postcode().alias("postcode")
+    cards = _numbered(accepted(parsed), [postcode, *keep], F.filter(all_cards(), is_listing))
+    position = F.col("item_no").alias("position")
+    return cards.select("postcode", position, *_listing_values(F.col("item")), *keep)
+
+
 def parse_details_pages(responses: DataFrame) -> DataFrame:
     """Find the contact details. A page whose hours table has no body is rejected."""
     return _parse(responses.where(is_kind("details")), DETAILS_FIELDS)
@@ -230,9 +240,9 @@ def review_values(item: Column, fields: Sequence[str] = REVIEW_FIELDS) -> list[C
     return [_REVIEW_CLEANERS[field](item[field]).alias(field) for field in fields]
 
 
-def page_reviews() -> Column:
+def page_reviews(fields: Sequence[str] = REVIEW_FIELDS) -> Column:
     """A parsed page's reviews as an array of typed records."""
-    return F.transform("review_items", lambda item: F.struct(*review_values(item)))
+    return F.transform("review_items", lambda item: F.struct(*review_values(item, fields)))
 
 
 def review_rows(parsed: DataFrame, keep: Sequence[Column | str] = ("url",)) -> DataFrame:

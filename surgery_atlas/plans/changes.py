@@ -14,6 +14,12 @@ from surgery_atlas.sources.versions import publish
 from surgery_atlas.workspace import scratch_folder
 
 
+def refresh_saved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved listings renewed from the newest readable search pages, where there are any."""
+    tables = read_tables(spark, data_dir, "saved_listings", "site_pages", "page_refetches")
+    return merge.refresh_listings(*tables, scratch_folder(spark, "merged")).rows
+
+
 def upsert_surgery_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved details refreshed from stored pages; old rows stay where no page is readable."""
     tables = read_tables(spark, data_dir, "saved_listings", "saved_details", "site_pages")

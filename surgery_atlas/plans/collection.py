@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.jobs import collect
+from surgery_atlas.jobs.rerun import rerun_postcodes
+from surgery_atlas.jobs.result import RAW_FOLDER
 from surgery_atlas.operators import extraction_losses
 from surgery_atlas.operators.collection import (
     SurgeryLinks,
@@ -37,6 +39,13 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.resume_collection(pages, restored_output(spark, data_dir)).rows
 
 
+def rerun_named_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew the requested postcodes in the archived raw folder, and publish those that pass."""
+    requests, pages, _ = _inputs(spark, data_dir)
+    output = restored_output(spark, data_dir)
+    return rerun_postcodes(requests, f"{output}/{RAW_FOLDER}", pages, output).rows
+
+
 def collect_surgery_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of all surgeries listed for a requested postcode, each surgery's once."""
     requests, pages, saved = _inputs(spark, data_dir)

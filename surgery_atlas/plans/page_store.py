@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.functions.pages import SEARCH_PREFIX
+from surgery_atlas.jobs import compact
 from surgery_atlas.jobs.merge import merge_page_store
 from surgery_atlas.operators import page_store
 from surgery_atlas.plans.shared_sql import FETCHES, IS_OK, PAGE_KIND, REQUESTS, SURGERY_PAGES
@@ -111,3 +112,9 @@ FROM responses
 QUALIFY row_number() OVER (
     PARTITION BY url ORDER BY {IS_OK} DESC, fetched_at DESC, fetch_id DESC NULLS LAST) = 1
 """
+
+
+def compact_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store only the responses whose content was new, and show how long each content lasted."""
+    log = read_table(spark, data_dir, "page_refetches")
+    return compact.compact_fetch_log(log, scratch_folder(spark, "compacted")).rows

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgery_atlas.operators import checks
+from surgery_atlas.operators import checks, register
 from surgery_atlas.operators.organisations import duplicate_candidates
 from surgery_atlas.plans.shared_sql import SOLE_DETAILS
 from surgery_atlas.sources.tables import read_table, read_tables
+from surgery_atlas.sources.versions import publish
+from surgery_atlas.workspace import scratch_folder
 
 _TEXT_FIELDS = {
     "saved_listings": ("id", "name", "nhs_url", "address", "phone_number"),
@@ -99,3 +101,9 @@ SELECT a.id AS id_a, b.id AS id_b, a.name AS name_a, b.name AS name_b,
        levenshtein(a.simple_name, b.simple_name)::INT AS name_edits
 FROM simplified a JOIN simplified b ON a.place = b.place AND a.id < b.id WHERE name_edits <= 3
 """
+
+
+def surgery_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one reconciled record per surgery, with its conflicting fields named."""
+    tables = read_tables(spark, data_dir, "saved_listings", "saved_details")
+    return publish(register.surgery_register(*tables), scratch_folder(spark, "register"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgery_atlas.functions.pages import SEARCH_PREFIX
 from surgery_atlas.plans.shared_sql import FETCHES, IS_OK, PAGE_KIND, REQUESTS
 from surgery_atlas.sources.tables import read_table
-from surgery_atlas.streaming import fetches, requests, reviews
+from surgery_atlas.streaming import fetches, requests, reviews, summary
 from surgery_atlas.streaming.sources import cut_into_files, replay_folder
 from surgery_atlas.workspace import scratch_folder
 
@@ -56,6 +56,15 @@ def stream_latest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.stored_latest_details(spark, output)
 
 
+def stream_summary_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every postcode's summary, kept current from the page store and the stream of fetches."""
+    output = scratch_folder(spark, "stream")
+    fetched = _replay(spark, data_dir, "page_refetches")
+    store = read_table(spark, data_dir, "site_pages")
+    summary.maintain_summary(fetched, store, output).awaitTermination()
+    return summary.stored_summary(spark, output)
+
+
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of good, throttled and failed responses per page kind."""
     output = scratch_folder(spark, "stream")

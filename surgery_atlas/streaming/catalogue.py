@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from surgery_atlas.sources.tables import read_tables, table_path
-from surgery_atlas.streaming import fetches, requests, reviews
+from surgery_atlas.streaming import fetches, requests, reviews, summary
 from surgery_atlas.streaming.sources import stream_folder
 
 
@@ -31,6 +31,9 @@ STREAMS = {
     "latest-details": Stream(
         fetches.maintain_latest_details, fetches.stored_latest_details, _FETCHES
     ),
+    "summary": Stream(
+        summary.maintain_summary, summary.stored_summary, _FETCHES, fixed=("site_pages",)
+    ),
     "fetch-health": Stream(fetches.maintain_fetch_health, fetches.stored_fetch_health, _FETCHES),
     "request-answers": Stream(
         requests.answer_requests, requests.stored_answers, _REQUESTS, fixed=("saved_listings",)

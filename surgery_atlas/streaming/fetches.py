@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from surgery_atlas.functions.pages import http_status, page_kind
-from surgery_atlas.functions.times import latest_first, utc_date
+from surgery_atlas.functions.pages import http_status, newest_first, page_kind
+from surgery_atlas.functions.times import utc_date
 from surgery_atlas.operators.extraction import clean_details, parse_details_pages
 from surgery_atlas.operators.skew import first_per_key
 from surgery_atlas.operators.summary import flatten_opening_times
@@ -26,10 +26,6 @@ from surgery_atlas.streaming.sinks import (
 _HEALTH_KEYS = ("fetch_date", "page_kind")
 
 
-def _newest_first() -> list[Column]:
-    return [latest_first("fetched_at"), F.bitwise_not("fetch_id")]
-
-
 def maintain_latest_details(
     fetches: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -46,11 +42,11 @@ def maintain_latest_details(
     def store(batch: DataFrame, number: int) -> None:
         columns = ("url", "fetch_id", "fetched_at", *CONTACT_FIELDS, "opening_times")
         accepted = batch.where(F.isnull("reason")).select(*columns)
-        newest = first_per_key(accepted, ["url"], _newest_first())
+        newest = first_per_key(accepted, ["url"], newest_first())
         rejects = batch.where(F.isnotnull("reason")).select(*response).distinct()
         write_together(
             batch,
-            partial(upsert_batch, newest, number, table, ["url"], _newest_first()),
+            partial(upsert_batch, newest, number, table, ["url"], newest_first()),
             partial(upsert_batch, rejects, number, quarantine, ["fetch_id"]),
         )
 
@@ -59,7 +55,7 @@ def maintain_latest_details(
 
 def stored_latest_details(spark: SparkSession, output: str) -> DataFrame:
     """What ``maintain_latest_details`` has stored so far, with a column for each weekday."""
-    details = read_upserted(spark, f"{output}/latest_details", ["url"], _newest_first())
+    details = read_upserted(spark, f"{output}/latest_details", ["url"], newest_first())
     return flatten_opening_times(details)
 
 

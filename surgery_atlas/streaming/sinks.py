@@ -76,6 +76,12 @@ def read_upserted(
     return _current_rows(versions, keys, order)
 
 
+def unmerged_rows(spark: SparkSession, table: str) -> DataFrame:
+    """An upserted table's current rows and some replaced ones. Reading them needs no shuffle."""
+    versions = _versions_until(spark, table, existing_version(spark, table).number)
+    return functools.reduce(DataFrame.unionByName, versions.values())
+
+
 def upsert_into(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts every batch."""
     return functools.partial(upsert_batch, table=table, keys=keys)

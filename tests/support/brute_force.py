@@ -1,10 +1,11 @@
 """The page and file queries as plain loops over whole tables, sharing no code with the library."""
 
 import functools
+import hashlib
 import itertools
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 from tests.support.html_tree import Element, has, has_class, parse
@@ -241,10 +242,10 @@ class BruteForce:
             )
         ]
 
-    def extract_listings(self):
+    def extract_listings(self, responses=None):
         return [
             {"postcode": page["url"].removeprefix(SEARCH), "position": number, **card}
-            for page in self._accepted("search")
+            for page in self._accepted("search", responses)
             for number, card in enumerate(
                 (c for c in page["content"] if c["name"] and c["nhs_url"]), 1
             )
@@ -574,6 +575,106 @@ class BruteForce:
             for fetch in {fetch["url"]: fetch for fetch in in_order}.values()
         ]
 
+    def _current_pages(self):
+        responses = (r for r in (*self._pages.values(), *self._fetches) if not r["reason"])
+        in_order = sorted(responses, key=lambda r: (r["fetched_at"], r.get("fetch_id", -1e30)))
+        return {response["url"]: response for response in in_order}
+
+    def stream_summary_upkeep(self):
+        pages, rows = self._current_pages(), []
+        listings = self.extract_listings(pages.values())
+        for row, *repeats in grouped(listings, "postcode", "id").values():
+            urls = SEARCH + row["postcode"], row["nhs_url"] + DETAILS, row["nhs_url"] + REVIEWS
+            _, details, reviews = used = [pages.get(url) for url in urls]
+            if row["id"] is not None and not repeats and details:
+                row |= pick(details["content"], ["website"])
+                row |= week_columns(details["content"]["hours"])
+                row |= metrics(reviews["content"] if reviews else [])
+                rows.append(row | {"updated_at": max(page["fetched_at"] for page in used if page)})
+        return rows
+
+    def refresh_saved_listings(self):
+        pages = self._current_pages()
+        return [
+            row
+            | pick(pages[SEARCH + row["postcode"]], ["fetched_at"])
+            | {"action": "replaced" if row["postcode"] in self._saved else "inserted"}
+            for row in self.extract_listings(pages.values())
+        ] + [
+            row | {"action": "kept", "fetched_at": None}
+            for row in self._table("saved_listings")
+            if SEARCH + row["postcode"] not in pages
+        ]
+
+    def compact_fetch_log(self):
+        def said(fetch):
+            if fetch["kind"] == "search":
+                return self.extract_listings([fetch])
+            return fetch["html" if fetch["kind"] == "other" else "content"]
+
+        fetched = [fetch for fetch in self._fetches if fetch["reason"] != "fetch"]
+        usable = [fetch for fetch in fetched if fetch["kind"] == "other" or not fetch["reason"]]
+        usable.sort(key=lambda fetch: values(fetch, ["fetched_at", "fetch_id"]))
+        return [
+            pick(run[0], ["url", "fetch_id", "fetched_at"])
+            | {"version": version, "page_kind": run[0]["kind"], "num_responses": len(run)}
+            | {"html_sha256": hashlib.sha256(run[0]["html"].encode()).hexdigest()}
+            | {"last_seen_at": run[-1]["fetched_at"]}
+            for fetches in grouped(usable, "url").values()
+            for version, run in enumerate((list(r) for _, r in itertools.groupby(fetches, said)), 1)
+        ]
+
+    def rerun_named_postcodes(self):
+        files, rows = self._files("_gp_surgeries.csv"), []
+        filed = grouped(self.read_listings_csv(), "postcode")
+        on_pages = grouped(self.extract_listings(), "postcode")
+        for postcode in self._requested:
+            listings = (filed if postcode in files else on_pages)[postcode]
+            details = [self._content(row["nhs_url"], DETAILS) for row in listings]
+            reviews = sum(len(self._content(row["nhs_url"], REVIEWS) or ()) for row in listings)
+            applies = {
+                "no_listings": not listings,
+                "bad_ids": len({row["id"] for row in listings} - {None}) < len(listings),
+                "no_details": not all(details),
+                "disagreement": any(
+                    found and row[field] not in (None, found[field])
+                    for row, found in zip(listings, details)
+                    for field in ("name", "address")
+                ),
+            }
+            outcome = next(filter(applies.get, applies), "published")
+            rows.append(
+                {
+                    "postcode": postcode,
+                    "source": "file" if postcode in files else "page" if listings else "none",
+                    "num_listings": len(listings),
+                    "num_details": sum(map(bool, details)),
+                    "num_reviews": reviews,
+                    "outcome": outcome,
+                    "published_reviews": reviews if outcome == "published" else 0,
+                }
+            )
+        return rows
+
+    def surgery_register(self):
+        listings, rows = [], []
+        for linked in grouped(self._table("saved_listings"), "nhs_url").values():
+            ids = {row["id"] for row in linked} - {None}
+            listings += [row for row in linked if row["id"] is not None]
+            if len(ids) == 1:
+                listings += [r | {"id": min(ids), "lost": 1} for r in linked if r["id"] is None]
+        details = grouped(self._table("saved_details"), "id")
+        for surgery, own in grouped(listings, "id").items():
+            sources = dict.fromkeys(LISTING[1:5], own) | {"website": details[surgery]}
+            votes = {f: Counter(r[f] for r in found if r[f]) for f, found in sources.items()}
+            rows.append(
+                {f: max(sorted(seen), key=seen.get, default=None) for f, seen in votes.items()}
+                | {"id": surgery, "num_postcodes": len(grouped(own, "postcode"))}
+                | {"conflicting_fields": ",".join(f for f in votes if len(votes[f]) > 1)}
+                | {"num_recovered": sum("lost" in row for row in own)}
+            )
+        return rows
+
 
 @functools.cache
 def brute_force(data_dir):

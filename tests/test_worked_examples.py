@@ -41,7 +41,9 @@ TABLES = {
         site.listing(R, 1, None, nhs_url=link("G3"), is_in_catchment=False),
     ],
     "saved_details": [
-        site.details("G1", opening_times=[("monday", "7am to 1pm 2pm to 7pm"), ("sunday", "Closed")]),
+        site.details(
+            "G1", opening_times=[("monday", "7am to 1pm 2pm to 7pm"), ("sunday", "Closed")]
+        ),
         site.details(
             "G2",
             website="https://WWW.oak.example/a",
@@ -242,7 +244,8 @@ def test_empty_tables(results, name):
 
 
 def test_a_complaint_term_counts_once_per_review_and_needs_ten(spark, tmp_path):
-    texts = [(1, "Rude, RUDE queue")] * 8 + [(5, "not rude"), (4, "rude2queue"), (5, ""), (3, "rude")]
+    texts = [(1, "Rude, RUDE queue")] * 8
+    texts += [(5, "not rude"), (4, "rude2queue"), (5, ""), (3, "rude")]
     reviews = [review(n, None, stars, None, text) for n, (stars, text) in enumerate(texts)]
     found = run(spark, "complaint_terms", write_tables(tmp_path, saved_reviews=reviews))
     assert_gives(found, [("rude", 8, 2, (9 / 10) / (3 / 5))])

@@ -131,7 +131,7 @@ def test_a_rerun_keeps_listings_and_replaces_only_its_postcodes_records(spark, r
     assert contents(raw)["XM15HQ_surgery_reviews.json"] == "[]"
 
 
-def test_jobs_for_one_postcode_neither_list_the_folder_nor_open_other_files(spark, raw, monkeypatch):
+def test_jobs_for_one_postcode_neither_list_nor_open_other_files(spark, raw, monkeypatch):
     monkeypatch.delattr(folders, "_load")
     # A link to itself can't be opened, or even looked at.
     for file in list(raw.glob("XM26AA*")):
@@ -142,9 +142,26 @@ def test_jobs_for_one_postcode_neither_list_the_folder_nor_open_other_files(spar
     assert contents(raw.parent / "processed") == {"XM15HQ_surgery_summaries.csv": OAK_SUMMARY}
 
 
+def test_a_rerun_publishes_what_passes_and_fails_for_the_rest(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.delattr(folders, "_load")
+    write_tables(tmp_path, site_pages=[site.page(url, html) for url, html in SITE.items()])
+    expected = contents(raw) | {"XM37BB_gp_surgeries.csv": ""}
+    (raw / "XM37BB_gp_surgeries.csv").write_text("")
+    (raw / "XM15HQ_gp_surgeries.csv").unlink()
+    (raw / "XM26AA_surgery_reviews.json").write_text("stale")
+    paths = ["--folder", raw, "--pages", tmp_path / "site_pages.parquet", "--output", tmp_path]
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["rerun", *POSTCODES, *map(str, paths)])
+    assert contents(raw) == expected
+    assert contents(tmp_path / "processed") == {"XM15HQ_surgery_summaries.csv": OAK_SUMMARY}
+    refused = read_latest(spark, f"{tmp_path}/reports/refused_postcodes")
+    assert refused.collect() == [("XM26AA", "no_details")]
+
+
 def test_an_export_empties_stale_files_and_touches_only_its_postcodes(spark, tmp_path):
     def export(listed, postcodes=None):
-        listings = frame(spark, "saved_listings", [site.listing(p, 1, g) for p, g in listed.items()])
+        rows = [site.listing(postcode, 1, surgery) for postcode, surgery in listed.items()]
+        listings = frame(spark, "saved_listings", rows)
         details = frame(spark, "saved_details", [site.details("G1")])
         chosen = postcodes and postcode_table(spark, postcodes)
         reviews = frame(spark, "saved_reviews", [])
