@@ -8,11 +8,10 @@ tasks. Odd rows are treated as the operator that a stage calls describes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surgery_atlas.llm.line_dedup import drop_duplicate_lines
 from surgery_atlas.llm.mixing import mix_documents
-from surgery_atlas.llm.packing import pack_documents
+from surgery_atlas.llm.packing import pack_documents, with_checksums
 from surgery_atlas.llm.quality import keep_good_documents
 from surgery_atlas.llm.queries import read_corpus
 from surgery_atlas.llm.simhash import drop_near_duplicates
@@ -41,7 +40,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 4,096 tokens: a row per piece, with its ids and checksum."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return with_checksums(pack_documents(docs))
 
 
 STAGES = [

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from surgery_atlas.llm import vocabularies
 from surgery_atlas.llm.documents import whole_text
-from surgery_atlas.llm.tasks import groups, map_texts, per_worker, run_starts, stretches, text_slices
+from surgery_atlas.llm.tasks import (
+    groups,
+    map_texts,
+    per_worker,
+    run_starts,
+    stretches,
+    text_slices,
+)
 from surgery_atlas.llm.words import WordMemo, Words
 from surgery_atlas.workspace import stage
 
@@ -88,7 +95,8 @@ class Lattice:
     ) -> tuple[np.ndarray, float]:
         """How often each piece is used in words seen so many ``times``, and their likelihood."""
         scores, before = log_probabilities[self.pieces], self.forward(log_probabilities)
-        after = _path_sums(self.ends, self.starts, self.last_nodes[self.words] - self.starts, scores)
+        from_end = self.last_nodes[self.words] - self.starts
+        after = _path_sums(self.ends, self.starts, from_end, scores)
         totals = before[self.last_nodes]
         shares = np.exp(before[self.starts] + scores + after[self.ends] - totals[self.words])
         counts = np.bincount(self.pieces, shares * times[self.words], len(log_probabilities))
@@ -148,16 +156,16 @@ def _training_words(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     sample = labelled.join(F.broadcast(limits), "language").where(F.col("draw") <= F.col("limit"))
     counted = sample.select("language", "text").distinct()
     counted = counted.mapInArrow(count, "language long, word string, times long")
-    return counted.where("word != ''").groupBy("language", "word").agg(F.sum("times").alias("times"))
+    words = counted.where(F.col("word") != "")
+    return words.groupBy("language", "word").agg(F.sum("times").alias("times"))
 
 
 def _expected_counts(
     words: DataFrame, pieces: list[str], log_probabilities: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """One expectation step over all training words: counts by language and piece, likelihood."""
-    model = per_worker(
-        words.sparkSession, lambda names, scores: (Segmenter(names), scores), pieces, log_probabilities
-    )
+    spark = words.sparkSession
+    model = per_worker(spark, lambda names, own: (Segmenter(names), own), pieces, log_probabilities)
     # Each language's log-likelihood is summed along, as if it were one more piece.
     totals = np.zeros((len(log_probabilities), len(pieces) + 1))
     width = totals.shape[1]
@@ -185,7 +193,7 @@ def fit_language_models(
     smoothing: float = 0.01,
     tolerance: float = 0.002,
 ) -> LanguageModels:
-    """Learn from the ``text`` and non-null ``lang`` of ``docs``; texts without a letter are skipped.
+    """Learn from the ``text`` and non-null ``lang`` of the ``docs`` that have a letter.
 
     Priors count all those rows. Piece probabilities are fitted on a sample of at most
     ``texts_per_language`` distinct whole texts of each language, with ``smoothing`` added to every

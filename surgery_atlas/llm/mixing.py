@@ -63,8 +63,8 @@ class Mixture:
         """Add ``probability`` and ``sampled`` to rows with the ``DIMENSIONS`` and a ``draw``."""
         placed = rows.select("*", *_level_numbers(self.levels))
         placed = placed.join(F.broadcast(self.cells), LEVELS, "left").drop(*LEVELS)
-        probability = F.coalesce(F.when(has_tokens, F.col("probability")), F.lit(0.0))
-        return placed.withColumns({"probability": probability, "sampled": F.col("draw") < probability})
+        chance = F.coalesce(F.when(has_tokens, F.col("probability")), F.lit(0.0))
+        return placed.withColumns({"probability": chance, "sampled": F.col("draw") < chance})
 
 
 def keyword_topic(text: Column, topics: int) -> Column:
@@ -86,7 +86,8 @@ def _placement(docs: DataFrame, settings: MixSettings) -> list[Column]:
     if "topic" not in docs.columns:
         values["topic"] = keyword_topic(whole_text(), settings.topics)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 11) / 2.0**53
-    return [*(value.cast("string").alias(name) for name, value in values.items()), draw.alias("draw")]
+    as_text = (value.cast("string").alias(name) for name, value in values.items())
+    return [*as_text, draw.alias("draw")]
 
 
 def _level_numbers(levels: Mapping[str, Sequence[str]]) -> list[Column]:
@@ -116,6 +117,7 @@ def rake(
     Plain raking, scaled so that no cell is asked for more than it has, gives a first mix. Bisection
     then finds the largest size at which raking still converges with full cells held at one.
     """
+    margins = list(zip(levels, shares))
 
     def fit(size: float, most: float) -> tuple[np.ndarray, float]:
         def held(level: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -123,11 +125,11 @@ def rake(
 
         rates, error = np.ones(len(tokens)), np.inf
         for _ in range(settings.max_sweeps):
-            for level, share in zip(levels, shares):
+            for level, share in margins:
                 has = held(level, share)
                 rates *= np.divide(share, has, out=np.zeros_like(has), where=has > 0)[level]
             rates = np.minimum(rates, 1e100)
-            error = max(abs(held(level, share) - share).max() for level, share in zip(levels, shares))
+            error = max(abs(held(level, share) - share).max() for level, share in margins)
             if error <= settings.tolerance:
                 break
         return np.minimum(rates, most), float(error)

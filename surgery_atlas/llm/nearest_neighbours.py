@@ -211,7 +211,8 @@ class VectorIndex:
         found = found.mapInArrow(search, "query_id long, vec_id long, score double")
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.dense_rank().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
+        best = ranked.where(F.col("rank") <= k)
+        return best.select("query_id", "rank", "vec_id", "score").distinct()
 
     def exact(self) -> VectorIndex:
         """The same vectors in one bucket, which compares queries with all of them in blocks."""
@@ -277,7 +278,8 @@ def build_index(
         _matrix(table["embedding"], dimensions) for table in (asking, truth, sample)
     )
     untuned = replace(index.tables, tables=tables)
-    return VectorIndex(vectors, size, *tune(untuned, queries, askers, neighbours, sample, size, recall))
+    tuned, measured = tune(untuned, queries, askers, neighbours, sample, size, recall)
+    return VectorIndex(vectors, size, tuned, measured)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, **tuning) -> DataFrame:

@@ -174,6 +174,13 @@ def pack_documents(
     return texts.mapInArrow(pack, from_arrow_schema(PLACED_PIECES))
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32`` after each piece's length, by which a reader can verify its ids."""
+    columns = PLACED_PIECES.names
+    columns.insert(columns.index("length") + 1, F.crc32("ids").alias("ids_crc32"))
+    return pieces.select(*columns)
+
+
 def padded_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``n_tokens``, the pieces' ``offsets`` and ``ids``.
 

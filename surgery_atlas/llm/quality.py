@@ -162,7 +162,7 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     gauge = per_worker(docs.sparkSession, _Gauge, *files)
     columns = [f"{name} long" for name in (*COUNTS, "n_tokens")]
     columns += [*(f"{name} double" for name in MEASURES), "script string"]
-    texts = docs.select(document_key(), "lang", whole_text())
+    texts = docs.select(document_key(), F.col("lang").cast("string"), whole_text())
     measured = map_texts(texts, lambda some: gauge()(some), ", ".join(columns))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
@@ -226,7 +226,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     languages = usual.select("script", "lang", F.col("quartiles").alias("of_language"))
     scripts = usual.where("is_whole_script").select("script", F.col("quartiles").alias("of_script"))
     compared = lookup(lookup(measured, languages, ["script", "lang"]), scripts, ["script"])
-    judged = compared.select("key.doc_id", *measured.columns, _rejection(rules).alias("rejected_by"))
+    reason = _rejection(rules).alias("rejected_by")
+    judged = compared.select("key.doc_id", *measured.columns, reason)
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 

@@ -9,7 +9,7 @@ from surgery_atlas.llm import language_id, quality, secret_scan
 from surgery_atlas.llm.line_dedup import deduplicate_lines
 from surgery_atlas.llm.mixing import mixing_plan
 from surgery_atlas.llm.nearest_neighbours import nearest_neighbours
-from surgery_atlas.llm.packing import pack_documents
+from surgery_atlas.llm.packing import pack_documents, with_checksums
 from surgery_atlas.llm.page_text import extract_main_text
 from surgery_atlas.llm.simhash import simhash_components
 from surgery_atlas.llm.token_counts import count_tokens
@@ -38,7 +38,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(written, ",")
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -70,10 +70,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_documents(read_corpus(spark, data_dir)).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return with_checksums(pack_documents(read_corpus(spark, data_dir))).drop("ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

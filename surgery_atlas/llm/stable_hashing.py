@@ -7,8 +7,8 @@ puts all indexed vectors on a sphere, where the largest inner product is the sma
 
 from __future__ import annotations
 
-import dataclasses
 import itertools
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,9 +20,9 @@ MAX_PROBES = 128
 PROBE_COST = 20
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class HashTables:
-    """Tables of ``hashes`` projections each. With none, a table is one bucket and search is exact."""
+    """Tables of ``hashes`` projections each. With none there is one bucket, and search is exact."""
 
     dimensions: int
     max_norm: float
@@ -84,9 +84,9 @@ def tune(
     """
     apart = untuned.on_sphere(queries, are_queries=True)[askers] - untuned.on_sphere(neighbours)
     distance = max(np.quantile(np.linalg.norm(apart, axis=1), 0.9), 1e-3)
-    best = np.inf, dataclasses.replace(untuned, tables=1, hashes=0, probes=1), 1.0
+    best = np.inf, replace(untuned, tables=1, hashes=0, probes=1), 1.0
     for hashes, width in itertools.product(HASH_COUNTS, WIDTHS):
-        tried = dataclasses.replace(untuned, hashes=hashes, width=width * distance, probes=MAX_PROBES)
+        tried = replace(untuned, hashes=hashes, width=width * distance, probes=MAX_PROBES)
         visits = tried.probe_sequences(queries)
         is_hit = (visits[askers] == tried.buckets(neighbours)[..., None]).any(axis=1)
         found = np.logical_or.accumulate(is_hit, axis=1).mean(axis=0)
@@ -97,5 +97,5 @@ def tune(
         met = np.searchsorted(held, visited, "right") - np.searchsorted(held, visited)
         cost = met.sum() * rows / len(sample) + PROBE_COST * visited.size
         if cost < best[0]:
-            best = cost, dataclasses.replace(tried, probes=probes), float(found[probes - 1])
+            best = cost, replace(tried, probes=probes), float(found[probes - 1])
     return best[1:]

@@ -63,7 +63,8 @@ def test_recall_on_clustered_unequal_and_copied_vectors(spark, monkeypatch, shap
     vectors = table(spark, matrix)
     index = search.build_index(vectors, k=10)
     assert index.tables.hashes > 0 and index.tables.probes > 1 and index.recall >= 0.95
-    assert recall(index.search(vectors.where("vec_id % 10 = 0"), 10).collect(), matrix, 10, 10) >= 0.9
+    found = index.search(vectors.where("vec_id % 10 = 0"), 10).collect()
+    assert recall(found, matrix, 10, 10) >= 0.9
 
 
 def test_one_bucket_spread_over_many_cells_is_an_exact_search(spark, monkeypatch):

@@ -36,8 +36,11 @@ def sequence_lengths(pieces):
     return list(lengths.values())
 
 
+CHARACTERS = st.characters(codec="utf-8") | st.sampled_from(" \n'sJÉßΣ\u030c\x01.!")
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ́\x01.")), min_size=1))
+@given(st.lists(st.text(CHARACTERS) | st.text("aJÉ\u030c'.! "), min_size=1))
 def test_word_by_word_ids_equal_the_tokenizers(encoder, token_ids, texts):
     ids, counts = encoder.encode(Words.of(pa.array(texts)))
     assert [own.tolist() for own in np.split(ids, counts.cumsum()[:-1])] == [*map(token_ids, texts)]
