@@ -11,7 +11,6 @@ import functools
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,9 +80,9 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
         F.substring("bytes", F.col("start"), 3).alias("trigram"), "block", "bit"
     )
     if only is not None:
-        wanted = pa.table({"trigram": pa.array(sorted(only), pa.binary())})
-        wanted = F.broadcast(docs.sparkSession.createDataFrame(wanted))
-        trigrams = trigrams.join(wanted, "trigram", "left_semi")
+        listed = F.explode(F.lit(sorted(only)).cast("array<binary>")).alias("trigram")
+        wanted = docs.sparkSession.range(1, numPartitions=1).select(listed)
+        trigrams = trigrams.join(F.broadcast(wanted), "trigram", "left_semi")
     return trigrams.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bits"))
 
 
