@@ -66,6 +66,16 @@ class _Side:
         starts = run_starts(keys[order])
         self.buckets = dict(zip(keys[order][starts].tolist(), np.split(owners[order], starts[1:])))
 
+    def skip_spare_copies(self, k: int) -> None:
+        """Of a bucket's equal vectors, only the ``k + 1`` smallest ids can be in an answer."""
+        as_bytes = self.vectors.view(f"V{self.vectors[0].nbytes}").ravel()
+        originals = np.unique(as_bytes, return_inverse=True)[1]
+        for bucket, held in self.buckets.items():
+            if len(held) > k + 1:
+                held = held[np.lexsort([self.ids[held], originals[held]])]
+                earlier = np.arange(len(held)) - np.searchsorted(originals[held], originals[held])
+                self.buckets[bucket] = np.sort(held[earlier <= k])
+
 
 class _Ranking:
     """The best ``k`` rows of a cell for some queries, kept as buckets are visited."""
@@ -204,6 +214,7 @@ class VectorIndex:
                 turn, parts = first["turn"][0].as_py(), itertools.chain([first], parts)
                 if turn % 2 == 0:
                     rows, loaded = _Side(pa.concat_batches(list(parts)), tables.dimensions), turn
+                    rows.skip_spare_copies(k)
                 elif loaded == turn - 1:
                     yield from (_search_cell(batch, rows, k, tables) for batch in parts)
 
