@@ -1,12 +1,17 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    """Null, empty and very long texts, null and repeated ids, and extra columns."""
-    return with_clashing_columns(documents(spark, ODD_ROWS))
+    """Empty and very long texts, repeated rows, nulls in every column, and extra columns."""
+    at_times = {
+        name: F.when(F.length("text") % divisor != 0, F.col(name))
+        for divisor, name in enumerate(("lang", "source", "n_chars"), 2)
+    }
+    return with_clashing_columns(documents(spark, ODD_ROWS).withColumns(at_times))
 
 
 @pytest.fixture(scope="session")

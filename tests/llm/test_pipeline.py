@@ -14,6 +14,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     # The junk is made up for the test.
     rows += [(200, " | ".join(prose("junk").split())), (201, "too short")]
     rows += [(202, story), (203, story), (204, story.replace("\n", " ")), *ODD_ROWS]
+    rows += [(300, prose("unlabelled"), None, None), (None, None, None, None)]
     given = docs = with_clashing_columns(documents(spark, rows))
     after = {}
     for name, function in corpus_pipeline.STAGES[:-1]:
