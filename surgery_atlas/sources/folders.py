@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from surgery_atlas.schemas import TABLE_SCHEMAS
 from surgery_atlas.sources.paths import literal_path, path_exists, qualified_uri, source_paths
+from surgery_atlas.workspace import checkpoint
 
 _LONGEST_NAME = 200
 _CONTINUED = "/~"
@@ -208,7 +209,7 @@ def read_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> Da
     filled = _as_files(_named(scan, "_metadata.file_path", folder))
     # Spark's file sources pass over empty files, but an empty file is a finding in its own right.
     listed = _named(source_paths(scan), "path", folder)
-    empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
+    empty = checkpoint(listed.join(filled.select("file_name"), "file_name", "left_anti"))
     return filled.union(empty.select("file_name", F.lit(""), F.lit(None)))
 
 
