@@ -194,7 +194,7 @@ def open_files(names: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch([*zip(*found)], ["file_name", "content", "modificationTime"])
 
     columns = "file_name string, content binary, modificationTime timestamp"
-    return _as_files(names.select("file_name").mapInArrow(read, columns))
+    return _as_files(names.select("file_name").dropna().mapInArrow(read, columns))
 
 
 def read_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:

@@ -38,7 +38,7 @@ def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [folder]
     assert (folder / "A1_gp.csv").read_text() == "A1_"
     assert bodies(read_files(spark, str(folder))) == files
-    wanted = spark.createDataFrame([[name] for name in (*files, "absent")], "file_name string")
+    wanted = spark.createDataFrame(zip([*files, "absent", None]), "file_name string")
     assert bodies(open_files(wanted, str(folder))) == files
 
 
