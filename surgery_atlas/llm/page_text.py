@@ -3,7 +3,8 @@
 Neighbouring pages of a host come from one template. Their lines are aligned by longest common
 subsequence and the shared ones deleted. Markup settles the two cases that differencing can't:
 furniture that changes from page to page, such as adverts and comments, and paragraphs that two
-articles have in common.
+articles have in common. Pages are compared by hashes of their lines, so only those that lose a line
+are ever shuffled whole.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from surgery_atlas.llm.documents import whole_text
 from surgery_atlas.llm.html_lines import UNMARKED, Line, page_lines
-from surgery_atlas.llm.tasks import map_texts, text_slices
+from surgery_atlas.llm.tasks import map_texts, stretches, text_slices
+from surgery_atlas.operators.bloom import sparse_lookup
 from surgery_atlas.operators.skew import lookup
 from surgery_atlas.workspace import stage
 
@@ -26,6 +30,10 @@ from surgery_atlas.workspace import stage
 URL_PARTS = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 # A page with the same title and this share of the same text is a copy, not another article.
 COPY_SHARE = 0.8
+LINES_AT_ONCE = 100_000
+
+_NUMBERS = pa.list_(pa.int64())
+_DIFFERENCE = pa.schema({"partner_path": pa.string(), "shared": _NUMBERS, "deleted": _NUMBERS})
 
 
 def _common_lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -62,33 +70,45 @@ def common_subsequence(one: Sequence[int], other: Sequence[int]) -> list[int]:
     return places[:head] + [places[head + at] for at in middle] + places[len(places) - tail :]
 
 
-def _outline(title: str, lines: Sequence[Line]) -> list[int]:
-    """Hashes of a page's title and then of its lines."""
-    texts = (title, *(line.text for line in lines))
-    return [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in texts]
+def _content(lines: Sequence[Line]) -> dict[int, Line]:
+    """The numbered lines of the likeliest zone: an article, a main part, or all but furniture."""
+    zone = max([UNMARKED, *(line.zone for line in lines)])
+    return {at: line for at, line in enumerate(lines) if line.zone == zone}
 
 
-def _main_text(page: str, path: str, neighbours: list[dict]) -> tuple[str, str | None, int]:
-    """A page's text, the path it was compared with, and the number of lines that they share."""
+def _outline(page: str) -> tuple[list[int], list[int], list[int]]:
+    """Hashes of title and lines, each line's size if it is content, and the lines spared."""
     title, lines = page_lines(page)
-    outline = _outline(title, lines)
-    zone = max([UNMARKED, *(line.zone for line in lines)])
-    content = {at: line for at, line in enumerate(lines) if line.zone == zone}
-    size = sum(len(line.text) for line in content.values())
-    partner, shared = None, set()
-    for neighbour in sorted(neighbours, key=lambda near: -_common_prefix(path, near["path"])):
-        common = set(common_subsequence(outline[1:], neighbour["outline"][1:]))
-        has_same_title = bool(title) and outline[0] == neighbour["outline"][0]
-        repeated = sum(len(content[at].text) for at in common & content.keys())
-        if repeated < size * (COPY_SHARE if has_same_title else 1):
-            partner, shared = neighbour["path"], common
-            break
-    kept = (
-        line.text
-        for at, line in content.items()
-        if at not in shared or (line.is_prose and zone > UNMARKED)
+    content, texts = _content(lines), (title, *(line.text for line in lines))
+    return (
+        [xxhash.xxh3_64_intdigest(text.encode()) >> 1 if text else 0 for text in texts],
+        [len(line.text) if at in content else 0 for at, line in enumerate(lines)],
+        [at for at, line in content.items() if line.is_prose and line.zone > UNMARKED],
     )
-    return "\n".join(kept), partner, len(shared)
+
+
+def _difference(page: dict) -> dict:
+    """Compare an outline with that of its nearest neighbour that isn't a copy, if there is one."""
+    (title, *lines), sizes = page["hashes"], page["sizes"]
+    for near in sorted(page["neighbours"], key=lambda n: -_common_prefix(page["path"], n["path"])):
+        near_title, *near_lines = near["hashes"]
+        shared = common_subsequence(lines, near_lines)
+        copy_share = COPY_SHARE if title and title == near_title else 1
+        if sum(sizes[at] for at in shared) < copy_share * sum(sizes):
+            deleted = {at for at in shared if sizes[at]} - set(page["spared"])
+            return {"partner_path": near["path"], "shared": shared, "deleted": sorted(deleted)}
+    return {}
+
+
+def _remainder(page: str, deleted: list[int] | None) -> str:
+    content = _content(page_lines(page)[1])
+    for at in deleted or ():
+        del content[at]
+    return "\n".join(line.text for line in content.values())
+
+
+def _page_key() -> Column:
+    return F.struct("url", F.xxhash64("html").alias("digest")).alias("key")
 
 
 def _address() -> list[Column]:
@@ -123,35 +143,50 @@ def url_neighbours(addresses: DataFrame) -> DataFrame:
     return lookup(blocks, borders, ["host", "block"]).select("host", "path", neighbours)
 
 
+def page_differences(pages: DataFrame) -> DataFrame:
+    """For each page with a partner, its ``key``, the ``partner_path`` and two lists of lines.
+
+    The partner is the neighbour whose path begins most alike, on a tie the earlier; one that is a
+    copy of the page is passed over. Of the lines ``shared`` with it, those are ``deleted`` that
+    would otherwise be main text, except paragraphs of a marked article or main part.
+    """
+
+    def outlined(some: pa.Array) -> list[pa.Array]:
+        return [pa.array(column, _NUMBERS) for column in zip(*map(_outline, some.to_pylist()))]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["hashes"]).to_numpy()
+            for some in (batch[start:stop] for start, stop in stretches(sizes, LINES_AT_ONCE)):
+                found = [*map(_difference, some.to_pylist())]
+                differences = pa.RecordBatch.from_pylist(found, _DIFFERENCE)
+                yield differences.append_column("key", some["key"])
+
+    located = pages.select(_page_key(), *_address(), whole_text("html")).dropna(subset="host")
+    columns = "hashes array<long>, sizes array<long>, spared array<long>"
+    outlines = stage(map_texts(located, outlined, columns), "page-outlines")
+    addresses = outlines.groupBy("host", "path").agg(F.max("hashes").alias("hashes"))
+    paired = lookup(outlines, url_neighbours(addresses), ["host", "path"], "inner")
+    schema = from_arrow_schema(_DIFFERENCE).add(outlines.schema["key"])
+    return paired.mapInArrow(compare, schema).dropna(subset="partner_path")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text``, ``partner_path`` and ``n_shared_lines`` of every page.
+    """``page_id``, ``url`` and ``text`` of every page, without what ``page_differences`` deletes.
 
-    The partner is the neighbour whose path begins most alike, on a tie the earlier. One that is a
-    copy of the page is passed over. If the page marks an article or a main part, the text comes
-    from there, and its paragraphs stay even if shared. Pages are parsed whole.
+    If the page marks an article or a main part, the text comes from there. Pages are parsed whole.
 
     Null or empty HTML gives empty text. A page with a null URL or alone on its host has no partner
     and loses only what its markup rules out. Pages with equal URLs or ids each get a row and are
     never each other's partners. No rows give no rows.
     """
 
-    def outlines(some: pa.Array) -> list[pa.Array]:
-        found = [_outline(*page_lines(page)) for page in some.to_pylist()]
-        return [pa.array(found, pa.list_(pa.int64()))]
-
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            given = zip(*(batch[name].to_pylist() for name in ("text", "path", "neighbours")))
-            found = [_main_text(page, path, near or []) for page, path, near in given]
-            columns = map(pa.array, zip(*found), (pa.string(), pa.string(), pa.int64()))
-            yield pa.record_batch([batch["page_id"], batch["url"], *columns], schema.names)
-
-    located = pages.select(*_address(), whole_text("html")).dropna(subset="host")
-    addresses = map_texts(located, outlines, "outline array<long>")
-    addresses = addresses.groupBy("host", "path").agg(F.max("outline").alias("outline"))
-    neighbours = url_neighbours(stage(addresses, "page-outlines"))
-
-    rows = pages.select("page_id", "url", *_address(), whole_text("html"))
-    schema = rows.select("page_id", "url", "text").schema.toNullable()
-    schema = schema.add("partner_path", "string").add("n_shared_lines", "long")
-    return lookup(rows, neighbours, ["host", "path"]).mapInArrow(extract, schema)
+            texts = map(_remainder, batch["text"].to_pylist(), batch["deleted"].to_pylist())
+            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
+
+    deletions = page_differences(pages).where(F.size("deleted") > 0).select("key", "deleted")
+    rows = pages.select("page_id", "url", whole_text("html"), _page_key())
+    marked = sparse_lookup(rows, stage(deletions.distinct(), "page-deletions"), "key")
+    return marked.drop("key").mapInArrow(extract, rows.drop("key").schema.toNullable())

@@ -75,10 +75,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    n_chars = F.length("text").cast("bigint").alias("n_chars")
-    return extract_main_text(read_corpus(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", n_chars, "partner_path", "n_shared_lines"
-    )
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
