@@ -32,7 +32,9 @@ FURNITURE_WORDS = frozenset(
     cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup
     promo related share sidebar social sponsor sponsored subscribe widget""".split()
 )
-LAYOUT_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+LAYOUT_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-", "layout-", "content-side")
+# Outside an article, a line with this share of its characters in links is a menu or a teaser.
+MENU_LINK_SHARE = 0.8
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -57,6 +59,7 @@ class _Open(NamedTuple):
     zone: int
     block: str
     block_zone: int
+    is_link: bool = False
 
 
 def _is_furniture(attributes: dict[str, str]) -> bool:
@@ -84,19 +87,36 @@ def _zone(tag: str, written: str, outer: int) -> int:
     return ARTICLE if tag == "article" or attributes.get("itemprop") == "articlebody" else outer
 
 
+def _opened(tag: str, attributes: str, outer: _Open) -> _Open:
+    """A link counts only within its block, so one that is never closed does little harm."""
+    zone = _zone(tag, attributes, outer.zone)
+    if tag in BLOCK_TAGS:
+        return _Open(tag, zone, tag, zone)
+    is_link = outer.is_link or tag == "a" and "href" in attributes.lower()
+    return _Open(tag, zone, outer.block, outer.block_zone, is_link)
+
+
+def _readable(runs: list[str]) -> str:
+    return " ".join("".join(map(html.unescape, runs)).split())
+
+
 def page_lines(page: str) -> tuple[str, list[Line]]:
     """A page's title, and its non-empty lines with references decoded and white space collapsed.
 
     A block's start or end and ``<br>`` end a line. An end tag closes everything back to its match
     or is ignored, a block closes an open paragraph, and a tag cut off by the page's end is dropped.
     """
-    title, lines, runs = "", [], []
+    title, lines, runs, links = "", [], [], []
     stack, depth = [_Open("", UNMARKED, "", UNMARKED)], Counter()
 
     def end_line() -> None:
-        if runs and (text := " ".join("".join(map(html.unescape, runs)).split())):
-            lines.append(Line(text, stack[-1].block_zone, stack[-1].block in PROSE_TAGS))
+        if runs and (text := _readable(runs)):
+            block, zone = stack[-1].block, stack[-1].block_zone
+            is_links = len(_readable(links)) >= MENU_LINK_SHARE * len(text)
+            is_menu = is_links and zone == UNMARKED and block != "h1"
+            lines.append(Line(text, FURNITURE if is_menu else zone, block in PROSE_TAGS))
         runs.clear()
+        links.clear()
 
     def close(tag: str) -> None:
         remaining = depth[tag] - 1
@@ -120,10 +140,11 @@ def page_lines(page: str) -> tuple[str, list[Line]]:
                 close("p")
             if tag in SIBLING_TAGS and stack[-1].block in SIBLING_TAGS:
                 close(stack[-1].block)
-            zone = _zone(tag, attributes, stack[-1].zone)
-            stack.append(_Open(tag, zone, *((tag, zone) if tag in BLOCK_TAGS else stack[-1][2:])))
+            stack.append(_opened(tag, attributes, stack[-1]))
             depth[tag] += 1
         if text and stack[-1].zone == stack[-1].block_zone:
             runs.append(text)
+            if stack[-1].is_link:
+                links.append(f"{text} ")
     end_line()
     return title, lines

@@ -52,6 +52,7 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
         ("<p>keep <button>Like</button>this<p class='ad'>no<p>and this", ["keep this", "and this"]),
         ("<ul><li class=share>no<li>yes</ul><div hidden>no</div>after", ["yes", "after"]),
         ("<div class='has-sidebar'>yes<div id=user-comments><p>no</div></div>", ["yes"]),
+        ("<div><a href=/a>Older</a> | <a href=/b>Newer</a></div>See <a href=/c>it", ["See it"]),
         ("<header>no</header><article><header><h1>yes</h1></header></article>", ["yes"]),
     ],
 )
