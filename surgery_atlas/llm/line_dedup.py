@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgery_atlas.llm.documents import document_key, keyed_rows, whole_text
+from surgery_atlas.llm.documents import document_key, keyed_rows
 from surgery_atlas.llm.linking import bucket_links, union_find
 from surgery_atlas.llm.tasks import groups, ranges, run_starts, stretches, text_slices
 from surgery_atlas.llm.words import code_points
@@ -25,7 +25,7 @@ from surgery_atlas.operators.skew import lookup
 from surgery_atlas.workspace import stage
 
 # Shingles are hashed in stretches that stay in the processor's cache.
-CHARS_AT_ONCE = 1 << 16
+CHARS_AT_ONCE = 1 << 15
 # Band keys are matched in cells of about this many.
 KEYS_PER_CELL = 1 << 19
 # A side of a tile holds about this many lines, or characters.
@@ -56,10 +56,11 @@ class LineSimilarity:
         mixers = random.integers(1 << 64, size=(len(permutations), 1), dtype=np.uint64) | 1
         signatures = np.empty((len(permutations), len(lines)), np.uint32)
         for start, stop in stretches(pc.utf8_length(lines).to_numpy(), CHARS_AT_ONCE):
-            windows, starts, counts = self._windows(lines[start:stop])
-            hashes = sum(weight * window for weight, window in zip(weights, windows))[starts]
+            windows, lengths = self._windows(lines[start:stop])
+            hashes = sum(weight * window for weight, window in zip(weights, windows))
             hashes = ((hashes ^ hashes >> 32) * weights[0] >> 32).astype(np.uint32) | 1
-            firsts, permuted = counts.cumsum() - counts, np.empty_like(hashes)
+            self._confine(hashes, lengths)
+            firsts, permuted = lengths.cumsum() - lengths, np.empty_like(hashes)
             for signature, factor in zip(signatures, permutations | 1):
                 np.multiply(hashes, factor, out=permuted)
                 np.minimum.reduceat(permuted, firsts, out=signature[start:stop])
@@ -102,17 +103,20 @@ class LineSimilarity:
             shared += holds[:split] @ holds[split:].T
         return shared / (sizes[:split, None] + sizes[split:] - shared) >= self.threshold
 
-    def _windows(self, lines: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The code points at each place of a shingle, where shingles start, and their counts."""
+    def _windows(self, lines: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """For a shingle at every character, the code point in each place; and line lengths."""
         points, lengths = code_points(lines)
-        points, counts = points.astype(np.uint64), lengths - self.shingle_chars + 1
-        stop = len(points) - self.shingle_chars + 1
-        windows = [points[place : stop + place] for place in range(self.shingle_chars)]
-        return windows, ranges(lengths.cumsum() - lengths, counts), counts
+        padded = np.concatenate([points, points[: self.shingle_chars]], dtype=np.uint64)
+        return [padded[place:][: len(points)] for place in range(self.shingle_chars)], lengths
+
+    def _confine(self, shingles: np.ndarray, lengths: np.ndarray) -> None:
+        """Replace the shingles that run over a line's end by that line's last whole one."""
+        last = lengths.cumsum()[:, None] - self.shingle_chars
+        shingles[last + np.arange(1, self.shingle_chars)] = shingles[last]
 
     def _shingles(self, lines: pa.Array, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a shingle and its line's name, sorted. Shingles never collide."""
-        windows, starts, counts = self._windows(lines)
+        windows, lengths = self._windows(lines)
         name_bits = int(names.max()).bit_length()
         codes, used = np.zeros_like(windows[0]), name_bits
         for window in windows:
@@ -121,16 +125,18 @@ class LineSimilarity:
                 codes = np.unique(codes, return_inverse=True)[1].view(np.uint64)
                 used = name_bits + len(codes).bit_length()
             codes, used = codes << bits | window, used + bits
-        pairs = np.sort(codes[starts].view(np.int64) << name_bits | np.repeat(names, counts))
+        self._confine(codes, lengths)
+        pairs = np.sort(codes.view(np.int64) << name_bits | np.repeat(names, lengths))
         pairs = pairs[run_starts(pairs)]
         return pairs >> name_bits, pairs & (1 << name_bits) - 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that aren't blank: the document's ``key``, ``line_no``, ``text`` and ``node``."""
-    texts = docs.select(document_key(), whole_text())
+    texts = docs.select(document_key(), "text")
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    return lines.where(F.col("text").rlike(r"\S")).withColumn("node", F.xxhash64("text"))
+    is_blank = (F.ascii("text") <= ord(" ")) & ~F.col("text").rlike(r"\S")
+    return lines.where(~is_blank).withColumn("node", F.xxhash64("text"))
 
 
 def _shared_bands(lines: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
@@ -168,7 +174,8 @@ def _shared_bands(lines: DataFrame, n_lines: int, similarity: LineSimilarity) ->
                 keys, nodes = keys[shared], nodes[shared]
             yield pa.record_batch([keys, nodes], ["bucket", "node"])
 
-    shingled = lines.where(F.length("text") >= similarity.shingle_chars).select("node", "text")
+    has_shingle = F.substring("text", similarity.shingle_chars, 1) != ""
+    shingled = lines.where(has_shingle).select("node", "text")
     dealt = shingled.mapInArrow(deal, "cell long, entries binary")
     dealt = dealt.repartition("cell").sortWithinPartitions("cell")
     return dealt.mapInArrow(match, "bucket long, node long").distinct()
@@ -184,12 +191,14 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     values = stage(values.distinct().toDF("node", "value"), "line-texts")
     forest = union_find(bucket_links(members, values, similarity))
 
-    places = lookup(places, forest, ["node"]).select(
-        F.coalesce("root", "node").alias("root"), F.struct("key", "line_no").alias("place")
-    )
-    places = stage(places, "line-components")
+    # Most lines stand alone. Only the places of the others are shuffled.
+    repeated = places.groupBy("node").count().where("count > 1")
+    roots = repeated.select("node").union(forest.select("root")).withColumn("root", F.col("node"))
+    roots = roots.union(forest).groupBy("node").agg(F.min("root").alias("root"))
+    places = sparse_lookup(places, stage(roots, "line-roots"), "node", "inner")
+    places = stage(places.select("root", F.struct("key", "line_no").alias("place")), "line-places")
     kept = F.min_by("place", F.struct(F.isnull("place.key.doc_id"), "place")).alias("kept")
-    firsts = places.groupBy("root").agg(kept, F.count("*").alias("copies")).where("copies > 1")
+    firsts = places.groupBy("root").agg(kept)
     copies = lookup(places, firsts, ["root"], "inner").where(F.col("place") != F.col("kept"))
     return copies.select("place.*", "kept")
 

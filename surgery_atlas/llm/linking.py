@@ -1,9 +1,10 @@
-"""From buckets of candidates to verified components, without listing a bucket's pairs.
+"""From buckets of candidates to verified components, without listing a large bucket's pairs.
 
 Every member is first compared with its bucket's smallest node, which joins up most groups of
-copies in linear work. A bucket whose members then still lie in several components is cut into tiles
-of bounded size, and only tiles that can hold a link between two components are compared. The result
-equals that of verifying every pair in every bucket.
+copies in linear work, and in a bucket of a handful with the others too. A larger bucket whose
+members then still lie in several components is cut into tiles of bounded size, and only tiles that
+can hold a link between two components are compared. The result equals that of verifying every pair
+in every bucket.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from surgery_atlas.operators.components import connected_components
 from surgery_atlas.operators.skew import lookup
 from surgery_atlas.workspace import stage
 
+HANDFUL = 6
 EDGES_PER_TASK = 1_000_000
 EDGE_COLUMNS = "node long, other long"
 
@@ -61,13 +63,13 @@ def _spanning_edges(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[is_leaf], nodes[root[is_leaf]]
 
 
-def _pivot_links(spokes: DataFrame, values: DataFrame, similarity: Similarity) -> DataFrame:
+def _pair_links(pairs: DataFrame, values: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_linked = similarity.pairwise(batch["value"], batch["other_value"])
             yield batch.select(["node", "other"]).filter(is_linked)
 
-    pairs = lookup(spokes.select("node", "other").distinct(), values, ["node"], "inner")
+    pairs = lookup(pairs.distinct(), values, ["node"], "inner")
     pairs = lookup(pairs, values.toDF("other", "other_value"), ["other"], "inner")
     return pairs.mapInArrow(verify, EDGE_COLUMNS)
 
@@ -131,10 +133,13 @@ def bucket_links(members: DataFrame, values: DataFrame, similarity: Similarity)
     pivots = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
     spokes = lookup(members, pivots, ["bucket"], "inner").where(F.col("node") != F.col("other"))
     spokes = stage(spokes, "spokes")
-    forest = union_find(_pivot_links(spokes, values, similarity))
+    few = spokes.where(F.col("size").between(3, HANDFUL)).groupBy("bucket")
+    few = few.agg(F.collect_list("node").alias("nodes")).withColumn("node", F.explode("nodes"))
+    rest = few.select("node", F.explode("nodes").alias("other")).where("other < node")
+    forest = union_find(_pair_links(spokes.select("node", "other").union(rest), values, similarity))
 
     nodes = values.select("node", similarity.load(F.col("value")).alias("load"))
     nodes = nodes.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unchecked = spokes.where(F.col("size") > 2).select("bucket", "node")
+    unchecked = spokes.where(F.col("size") > HANDFUL).select("bucket", "node")
     unchecked = stage(lookup(unchecked, nodes, ["node"], "inner"), "unchecked-members")
     return _tile_links(unchecked, values, similarity).union(forest)
