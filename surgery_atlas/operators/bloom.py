@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from surgery_atlas.operators.skew import lookup
 
-# The most rows that a filter can have: 32 MB to broadcast. It lets through about one unwanted row
-# in a hundred at ten million keys.
+# The most rows that a filter can have: 32 MB of values, and a few times that as a broadcast hash
+# table. It lets through about one unwanted row in a hundred at ten million keys.
 FILTER_WORDS = 1 << 21
 
 
