@@ -137,8 +137,26 @@ class LanguageModels:
     log_probabilities: np.ndarray
 
 
-def _training_words(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """``language``, ``word`` and ``times`` over each language's texts with the smallest hashes."""
+def _sample(labelled: DataFrame, distinct_texts: Sequence[int], size: int) -> DataFrame:
+    """Each ``language``'s ``size`` distinct texts with the smallest hashes.
+
+    From the rough numbers of ``distinct_texts``, a first cut leaves only a few times as many to be
+    ranked, however large a language is.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    labelled = labelled.withColumn("draw", draw)
+    cuts = F.lit([(2 * size + 20) / texts for texts in distinct_texts]).cast("array<double>")
+    low = labelled.where(F.col("draw") < F.get(cuts, F.col("language").cast("int")))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    ranked = low.select("language", "draw").distinct().withColumn("place", place)
+    lowest = ranked.where(F.col("place") <= size)
+    limits = lowest.groupBy("language").agg(F.max("draw").alias("limit"))
+    chosen = labelled.join(F.broadcast(limits), "language").where(F.col("draw") <= F.col("limit"))
+    return chosen.select("language", "text").distinct()
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How many ``times`` each ``word`` occurs in each ``language``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -148,14 +166,7 @@ def _training_words(labelled: DataFrame, texts_per_language: int) -> DataFrame:
             letters = _letters(words.distinct).take(pairs & 0xFFFFFFFF)
             yield pa.record_batch([pairs >> 32, letters, times], ["language", "word", "times"])
 
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.dense_rank().over(Window.partitionBy("language").orderBy("draw"))
-    lowest = labelled.select("language", "draw", place.alias("place"))
-    lowest = lowest.where(F.col("place") <= texts_per_language)
-    limits = lowest.groupBy("language").agg(F.max("draw").alias("limit"))
-    sample = labelled.join(F.broadcast(limits), "language").where(F.col("draw") <= F.col("limit"))
-    counted = sample.select("language", "text").distinct()
-    counted = counted.mapInArrow(count, "language long, word string, times long")
+    counted = texts.mapInArrow(count, "language long, word string, times long")
     words = counted.where(F.col("word") != "")
     return words.groupBy("language", "word").agg(F.sum("times").alias("times"))
 
@@ -201,16 +212,18 @@ def fit_language_models(
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text())
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
+    counts = F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
+    sizes = sorted(labelled.groupBy("lang").agg(*counts).limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    languages, pieces = list(sizes), _usable_pieces(vocabulary)
+    languages, pieces = [size.lang for size in sizes], _usable_pieces(vocabulary)
     log_probabilities = np.full((len(languages), len(pieces)), -np.log(len(pieces)))
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    words = _training_words(labelled.select(number.alias("language"), "text"), texts_per_language)
+    numbered = labelled.select(number.alias("language"), "text")
+    sample = _sample(numbered, [size.texts for size in sizes], texts_per_language)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    words = stage(words.repartition(cores), "language-words")
+    words = stage(_word_counts(sample).repartition(cores), "language-words")
     previous = -np.inf
     while languages:
         counts, likelihood = _expected_counts(words, pieces, log_probabilities)
@@ -219,7 +232,8 @@ def fit_language_models(
         if likelihood - previous <= tolerance * abs(likelihood):
             break
         previous = likelihood
-    return LanguageModels(languages, np.log(list(sizes.values())), pieces, log_probabilities)
+    log_priors = np.log([size.rows for size in sizes])
+    return LanguageModels(languages, log_priors, pieces, log_probabilities)
 
 
 class _Scorer:
