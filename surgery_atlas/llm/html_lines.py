@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits, which is no character anyway.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Line(NamedTuple):
@@ -97,7 +99,8 @@ def _opened(tag: str, attributes: str, outer: _Open) -> _Open:
 
 
 def _readable(runs: list[str]) -> str:
-    return " ".join("".join(map(html.unescape, runs)).split())
+    decoded = (html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", run)) for run in runs)
+    return " ".join("".join(decoded).split())
 
 
 def page_lines(page: str) -> tuple[str, list[Line]]:

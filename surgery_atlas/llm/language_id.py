@@ -37,6 +37,15 @@ UNDETERMINED = "und"
 # The model, a probability per language and piece, is broadcast; more languages are refused.
 MAX_LANGUAGES = 512
 LATTICE_BYTES = 1 << 16
+# A lattice takes a step per byte of its longest word, so a longer run is read as several words.
+LONGEST_WORD = 200
+
+
+def _words(texts: pa.Array) -> Words:
+    words = Words.of(texts)
+    if pc.utf8_length(words.distinct).to_numpy().max(initial=0) <= LONGEST_WORD:
+        return words
+    return Words.of(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{LONGEST_WORD}}}", r"\0 "))
 
 
 def _letters(words: pa.Array) -> pa.Array:
@@ -160,7 +169,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = Words.of(batch["text"])
+            words = _words(batch["text"])
             languages = np.repeat(batch["language"].to_numpy(), words.counts)
             pairs, times = np.unique(languages << 32 | words.codes, return_counts=True)
             letters = _letters(words.distinct).take(pairs & 0xFFFFFFFF)
@@ -254,7 +263,7 @@ class _Scorer:
         names = pa.array([UNDETERMINED, *self.models.languages])
         if not self.models.languages:
             return [names.take(np.zeros(len(texts), int)), np.zeros(len(texts))]
-        words = Words.of(texts)
+        words = _words(texts)
         of_word = np.frombuffer(b"".join(self.memo(words.distinct))).reshape(-1, len(names) - 1)
         owners = words.owners()
         sums = [np.bincount(owners, column[words.codes], len(texts)) for column in of_word.T]

@@ -64,8 +64,9 @@ def test_short_unseen_texts_are_told_apart(spark, models):
     assert [row.lang_pred for row in found] == languages
 
 
-def test_the_end_of_a_long_text_counts(spark, models):
-    text = f"{prose(1, 10_000, 'de')} {prose(2, 30_000, 'fr')}"
+@pytest.mark.parametrize("space", [" ", ""])
+def test_the_end_of_a_long_text_counts(spark, models, space):
+    text = f"{prose(1, 10_000, 'de')} {prose(2, 30_000, 'fr')}".replace(" ", space)
     assert identify_languages(documents(spark, [text]), models).first().lang_pred == "fr"
 
 

@@ -123,6 +123,7 @@ def test_odd_rows_each_get_their_text(spark):
         *[(2, "//a.example/2", "<p>twice", "twice")] * 2,
         (2, "//a.example/2", "", ""),
         (3, "not a url", "<nav>only a menu", ""),
+        (3, "", f"<p>&#{'1' * 5000};", "\ufffd"),
         (4, "//a.example/3", "<p>".join(long), "\n".join(long)),
     ]
     table = with_clashing_columns(spark.createDataFrame([page[:3] for page in pages], PAGES))
