@@ -79,20 +79,24 @@ def _variant_masks(max_distance: int) -> list[int]:
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Edges that connect the distinct fingerprints in ``node`` as their near pairs do."""
     masks = F.lit(_variant_masks(max_distance)).cast("array<bigint>")
-    bucket = F.xxhash64("wildcard", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
+
+    def variant(mask: Column, wildcard: Column) -> Column:
+        return F.xxhash64(wildcard, F.col("node").bitwiseAND(mask))
+
     variants = fingerprints.select("node", F.posexplode(masks).alias("wildcard", "mask"))
-    variants = variants.select(bucket, "node")
+    variants = variants.select(variant(F.col("mask"), F.col("wildcard")).alias("bucket"), "node")
     crowded = variants.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET)
     crowded = stage(crowded.select("bucket"), "crowded-variants")
 
     # A pair may share many variants. It is taken under the first.
     difference = F.col("node").bitwiseXOR(F.col("other"))
-    shared = F.transform(masks, lambda mask: difference.bitwiseAND(mask) == 0)
-    first = (F.array_position(shared, True) - 1).cast("int")
-    is_first = F.xxhash64(first, F.col("node").bitwiseAND(F.get(masks, first))) == F.col("bucket")
+    shared = F.transform(
+        masks, lambda mask, at: F.when(difference.bitwiseAND(mask) == 0, variant(mask, at))
+    )
+    is_first = F.get(F.array_compact(shared), 0) == F.col("bucket")
     is_near = (F.col("node") < F.col("other")) & (F.bit_count(difference) <= max_distance)
     sparse = lookup(variants, crowded, ["bucket"], "left_anti")
-    direct = sparse.join(sparse.toDF("bucket", "other"), "bucket").where(is_near & is_first)
+    direct = sparse.join(sparse.toDF("bucket", "other"), "bucket").where(F.when(is_near, is_first))
 
     members = stage(lookup(variants, crowded, ["bucket"], "left_semi"), "crowded-members")
     values = members.select("node", F.col("node").alias("value")).distinct()
