@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from surgery_atlas.llm import vocabularies
 from surgery_atlas.llm.documents import document_key, keyed_rows, whole_text
 from surgery_atlas.llm.tasks import map_texts, per_worker
-from surgery_atlas.llm.words import Words, code_points, segment_sums
+from surgery_atlas.llm.words import MEMO_BYTES, Words, code_points, segment_sums
 from surgery_atlas.operators.bloom import sparse_lookup
 from surgery_atlas.operators.skew import lookup
 from surgery_atlas.workspace import stage
@@ -103,15 +103,16 @@ def _repeated_words(words: Words) -> np.ndarray:
 def _main_scripts(texts: pa.Array) -> pa.Array:
     """The script of most of each text's letters, as their Unicode names begin."""
     points, lengths = code_points(texts)
-    is_used = np.bincount(points, minlength=1) > 0
+    is_used = np.zeros(points.max(initial=0) + 1, bool)
+    is_used[points] = True
     letters = [point for point in np.flatnonzero(is_used) if chr(point).isalpha()]
     of_letter = [unicodedata.name(chr(point), "OTHER").split()[0] for point in letters]
     names, numbers = np.unique(of_letter, return_inverse=True)
     names = [NO_SCRIPT, *names.tolist()]
-    script = np.zeros(len(is_used), np.int64)
+    script = np.zeros(len(is_used), np.uint16)
     script[letters] = numbers + 1
-    cells = np.repeat(np.arange(len(texts)) * len(names), lengths) + script[points]
-    counts = np.bincount(cells, minlength=len(texts) * len(names)).reshape(-1, len(names))
+    by_text = np.split(script[points], lengths.cumsum()[:-1])
+    counts = np.array([np.bincount(own, minlength=len(names)) for own in by_text])
     counts[:, 0] = 0
     return pa.array(names).take(counts.argmax(axis=1))
 
@@ -133,8 +134,8 @@ class _Gauge:
     def __init__(self, piece_file: bytes, rank_file: bytes) -> None:
         model = vocabularies.piece_model(piece_file)
         self.is_byte = np.array([model.is_byte(piece) for piece in range(model.get_piece_size())])
-        self.pieces = vocabularies.piece_encoder(model)
-        self.byte_tokens = vocabularies.byte_level_counter(rank_file)
+        self.pieces = vocabularies.piece_encoder(model, MEMO_BYTES // 2)
+        self.byte_tokens = vocabularies.byte_level_counter(rank_file, MEMO_BYTES // 2)
 
     def __call__(self, texts: pa.Array) -> list:
         words = Words.of(texts)

@@ -45,6 +45,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow would keep its buffers from steps that allocate elsewhere.
+        pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:

@@ -19,7 +19,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from surgery_atlas.llm.words import MEMO_BYTES, WordMemo, Words
+from surgery_atlas.llm.words import WordMemo, Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -97,7 +97,7 @@ def word_encoder(definition: bytes) -> WordEncoder:
             else:
                 yield from (ids_of(word).tobytes() for word in some)
 
-    memo = WordMemo(encode, total_bytes=2 * MEMO_BYTES)
+    memo = WordMemo(encode)
 
     def remembered(words: pa.Array) -> pa.LargeBinaryArray:
         words = words.dictionary_encode()
@@ -114,7 +114,7 @@ def word_encoder(definition: bytes) -> WordEncoder:
     return WordEncoder(by_stem if folds_forms else remembered)
 
 
-def piece_encoder(model: sentencepiece.SentencePieceProcessor) -> WordEncoder:
+def piece_encoder(model: sentencepiece.SentencePieceProcessor, memo_bytes: int) -> WordEncoder:
     """The ids that a SentencePiece model gives to words parted by single spaces."""
 
     def encode(words: list[str]) -> Iterator[bytes]:
@@ -122,11 +122,11 @@ def piece_encoder(model: sentencepiece.SentencePieceProcessor) -> WordEncoder:
             for ids in model.encode(list(some), num_threads=1):
                 yield np.array(ids, TOKEN_ID).tobytes()
 
-    memo = WordMemo(encode)
+    memo = WordMemo(encode, total_bytes=memo_bytes)
     return WordEncoder(lambda words: pa.array(memo(words), pa.large_binary()))
 
 
-def byte_level_counter(ranks: bytes) -> WordMemo:
+def byte_level_counter(ranks: bytes, memo_bytes: int) -> WordMemo:
     """How many tokens of a tiktoken rank file each word takes after a space."""
     lines = map(bytes.split, ranks.splitlines())
     encoding = tiktoken.Encoding(
@@ -135,4 +135,8 @@ def byte_level_counter(ranks: bytes) -> WordMemo:
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines},
         special_tokens={},
     )
-    return WordMemo(lambda words: [len(encoding.encode_ordinary(f" {word}")) for word in words])
+
+    def count(words: list[str]) -> list[int]:
+        return [len(encoding.encode_ordinary(f" {word}")) for word in words]
+
+    return WordMemo(count, total_bytes=memo_bytes)

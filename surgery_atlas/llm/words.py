@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A memo takes about this much memory, of which a word and its place take this much.
+# A worker's memos take about this much memory, of which a word and its place take this much.
 MEMO_BYTES = 80_000_000
 MEMO_ENTRY_BYTES = 140
 # Longer words are computed each time.
