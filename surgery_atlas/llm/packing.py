@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from surgery_atlas.llm.documents import whole_text
-from surgery_atlas.llm.tasks import SLICE_BYTES, per_worker, text_slices
+from surgery_atlas.llm.tasks import SLICE_BYTES, default_to_small_batches, per_worker, text_slices
 from surgery_atlas.llm.vocabularies import TOKEN_ID, WORD_VOCABULARY, read_vocabulary, word_encoder
 from surgery_atlas.llm.words import Words
 
@@ -148,6 +148,7 @@ def pack_documents(
     Every row is packed, also with a null or repeated id. A null or empty text is ``end_id`` alone,
     a text of any length is packed whole, ties go by input order, and no rows give no rows.
     """
+    default_to_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, word_encoder, read_vocabulary(vocabulary))
     ending = np.array([end_id], TOKEN_ID)
 

@@ -15,6 +15,16 @@ from pyspark.sql import types as T
 
 # Text is worked on in slices of about this size. A longer text is a slice of its own, and whole.
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def default_to_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size for Arrow batches, set it to just under that of a slice.
+
+    Executor and worker each hold a batch more than once, and Spark's default is 32 times as large.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES * 15 // 16)
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -66,6 +76,7 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.Array], Sequence[Any]], columns: str
 ) -> DataFrame:
     """Replace the non-null column ``text`` by the ``columns`` that ``compute`` makes of it."""
+    default_to_small_batches(rows.sparkSession)
     added = T.DataType.fromDDL(columns)
     schema = T.StructType(rows.drop("text").schema.fields + added.fields)
 
