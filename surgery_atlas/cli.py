@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.jobs.collect import collect_directory, resume_collection
+from surgery_atlas.jobs.plan import plan_collection, stored_plan
 from surgery_atlas.jobs.rerun import rerun_postcodes
 from surgery_atlas.jobs.result import RAW_FOLDER, JobResult
 from surgery_atlas.jobs.summarise import summarise_pages, summarise_raw_folder
@@ -21,11 +22,18 @@ from surgery_atlas.workspace import releasing_scratch
 
 def _postcodes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     postcodes = postcode_table(spark, args.postcodes)
+    if args.planned:
+        postcodes = postcodes.union(stored_plan(spark, args.output).select("postcode"))
     if args.requests is None:
         return postcodes
     return postcodes.union(scan_table(spark, args.requests, "postcode_requests").select("postcode"))
 
 
+def _plan(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    """choose few postcodes that list every saved surgery, for a later run with --planned"""
+    return plan_collection(scan_table(spark, args.saved_listings, "saved_listings"), args.output)
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     """write each postcode's listings, details and reviews into OUTPUT/raw"""
     pages = scan_table(spark, args.pages, "site_pages")
@@ -84,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    plan = command("plan", _plan)
     collect = command("collect", _collect)
     resume = command("resume", _resume)
     summarise = command("summarise", _summarise)
@@ -99,14 +108,16 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
     for job in (collect, rerun, direct):
         job.add_argument("--requests", help="Parquet table with a column of further postcodes")
+        job.add_argument("--planned", action="store_true", help="add those that plan put in OUTPUT")
     for job in (collect, resume, rerun, direct):
         job.add_argument("--pages", required=True, help="Parquet table of url, html and status")
     for job in (update, follow, query):
         job.add_argument("--data", required=True, help="folder that holds the input tables")
-    for job in (collect, resume, summarise, rerun, direct, update, follow):
+    for job in (plan, collect, resume, summarise, rerun, direct, update, follow):
         job.add_argument("--output", default=".", help="output folder (default: %(default)s)")
     for job in (summarise, rerun):
         job.add_argument("--folder", default=RAW_FOLDER, help="raw folder (default: %(default)s)")
+    plan.add_argument("--saved-listings", required=True, help="Parquet table of known listings")
     collect.add_argument("--saved-listings", help="Parquet table of listings to reuse")
     summarise.add_argument(
         "--strict", action="store_true", help="skip postcodes that fail a check, then exit with 1"
@@ -123,8 +134,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """
     parser = _parser()
     args = parser.parse_args(arguments)
-    if "requests" in args and not (args.postcodes or args.requests):
-        parser.error("give postcodes or --requests")
+    if "requests" in args and not (args.postcodes or args.requests or args.planned):
+        parser.error("give postcodes, --requests or --planned")
     spark = build_session()
     with releasing_scratch(spark):
         result = args.run(spark, args)

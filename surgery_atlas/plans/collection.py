@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surgery_atlas.jobs import collect
+from surgery_atlas.jobs.plan import plan_collection
 from surgery_atlas.jobs.rerun import rerun_postcodes
 from surgery_atlas.jobs.result import RAW_FOLDER
 from surgery_atlas.operators import extraction_losses
@@ -26,6 +27,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "postcode_requests", "site_pages", "saved_listings")
 
 
+def covering_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a short list of postcodes whose searches together show every saved surgery."""
+    saved = read_table(spark, data_dir, "saved_listings")
+    return plan_collection(saved, scratch_folder(spark, "planned")).rows
+
+
 def collect_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three raw files of every requested postcode and count what they hold."""
     requests, pages, saved = _inputs(spark, data_dir)
