@@ -2,13 +2,16 @@
 
 Tokens are summed into cells, one for each combination of levels. Iterative proportional fitting
 (Deming and Stephan, 1940) rakes the cells until every dimension has its target shares, and each
-document is then drawn with its cell's probability. Only the cells leave the executors.
+document is then drawn with its cell's probability. Every value has a marginal of its own, however
+rare it is, and there may be any number of cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,15 @@ from surgery_atlas.llm.documents import whole_text
 from surgery_atlas.llm.tasks import map_texts, per_worker
 from surgery_atlas.llm.vocabularies import WORD_VOCABULARY, read_vocabulary, word_encoder
 from surgery_atlas.llm.words import Words
-from surgery_atlas.workspace import stage
+from surgery_atlas.operators.skew import lookup
+from surgery_atlas.workspace import stage, staged_steps
 
 DIMENSIONS = ("source", "lang", "topic")
 LEVELS = [f"{dimension}_level" for dimension in DIMENSIONS]
-# The cells are collected and broadcast, so more than these are refused.
-MAX_CELLS = 1_000_000
+SHARES = [f"{dimension}_share" for dimension in DIMENSIONS]
+# The rate of a full cell can grow with every sweep, and mustn't overflow.
+HIGHEST_RATE = 1e100
+ROUNDING = 1e-12
 KEYWORD = r"\p{L}{6,}"
 
 
@@ -34,35 +40,38 @@ class MixSettings:
 
     ``targets`` maps a dimension to weights for its values. The key ``None`` stands for null and
     all values not named, which otherwise get no weight. In a dimension without targets, weights
-    are the present shares to the power of ``exponent``, which lifts small values; those under
-    ``min_share`` and null share one level.
+    are the present shares to the power of ``exponent``, which lifts small values; each value,
+    and null, is then a level of its own.
 
-    A table without a ``topic`` column gets ``keyword_topic``. Raking ends when all shares are
-    within ``tolerance`` of their targets; targets not met in ``max_sweeps`` count as out of reach.
+    A table without a ``topic`` column gets ``keyword_topic``. Raking ends when in each dimension
+    at most ``tolerance`` of the mix is misplaced, all levels taken together; targets not met in
+    ``max_sweeps`` count as out of reach.
+
+    Up to ``local_cells`` cells are raked in the driver's memory, which saves several Spark jobs a
+    sweep. More are raked by Spark, with the same result.
     """
 
     targets: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
     exponent: float = 0.7
-    min_share: float = 0.001
     topics: int = 8
     vocabulary: str = WORD_VOCABULARY
     seed: int = 0
     tolerance: float = 1e-6
     max_sweeps: int = 1000
+    local_cells: int = 100_000
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted ``cells`` with their ``probability``, and the largest ``error`` in any share."""
+    """Fitted ``cells`` with their ``probability``, and the ``error``: the misplaced share."""
 
-    levels: Mapping[str, Sequence[str]]
+    settings: MixSettings
     cells: DataFrame
     error: float
 
     def apply(self, rows: DataFrame, has_tokens: Column) -> DataFrame:
         """Add ``probability`` and ``sampled`` to rows with the ``DIMENSIONS`` and a ``draw``."""
-        placed = rows.select("*", *_level_numbers(self.levels))
-        placed = placed.join(F.broadcast(self.cells), LEVELS, "left").drop(*LEVELS)
+        placed = lookup(rows.select("*", *_levels(self.settings)), self.cells, LEVELS).drop(*LEVELS)
         chance = F.coalesce(F.when(has_tokens, F.col("probability")), F.lit(0.0))
         return placed.withColumns({"probability": chance, "sampled": F.col("draw") < chance})
 
@@ -90,13 +99,16 @@ def _placement(docs: DataFrame, settings: MixSettings) -> list[Column]:
     return [*as_text, draw.alias("draw")]
 
 
-def _level_numbers(levels: Mapping[str, Sequence[str]]) -> list[Column]:
-    """Each dimension's level, from 1. Level 0 is for null and all other values."""
-    named = {name: F.lit(list(levels[name])).cast("array<string>") for name in DIMENSIONS}
-    return [
-        F.coalesce(F.array_position(values, F.col(dimension)), F.lit(0)).alias(level)
-        for (dimension, values), level in zip(named.items(), LEVELS)
-    ]
+def _levels(settings: MixSettings) -> list[Column]:
+    """Each dimension's level: '=' and the value, or '' for null and values that targets omit."""
+    levels = []
+    for dimension, level in zip(DIMENSIONS, LEVELS):
+        value = F.col(dimension)
+        if dimension in settings.targets:
+            named = [name for name in settings.targets[dimension] if name is not None]
+            value = F.when(value.isin(*map(str, named)), value)
+        levels.append(F.coalesce(F.concat(F.lit("="), value), F.lit("")).alias(level))
+    return levels
 
 
 def token_weights(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -106,58 +118,153 @@ def token_weights(docs: DataFrame, settings: MixSettings = MixSettings()) -> Dat
     return map_texts(texts, lambda some: [encoder().encode(Words.of(some))[1]], "n_tokens long")
 
 
+class _Sweep(NamedTuple):
+    """The ``rates`` after a sweep, their ``peak``, and the share of the mix that it ``moved``.
+
+    ``overdraft`` is the sum of the sweep's log factors, weighted by the target shares, less the
+    most that the cells' tokens could make of that sum. If it is positive, no mix of this size has
+    the target shares without using a token twice (Farkas' lemma).
+    """
+
+    rates: np.ndarray | DataFrame
+    error: float
+    peak: float
+    moved: float
+    overdraft: float
+
+
+def _largest_mix(
+    sweeps: Callable[[float, float], Iterator[_Sweep]], total: float, settings: MixSettings
+) -> tuple[_Sweep, float]:
+    """The last sweep for the largest mix with the target shares, and the rate of a full cell.
+
+    Plain raking, scaled so that no cell is asked for more than it has, gives a first mix. Bisection
+    then finds the largest size at which raking still converges with full cells held at one.
+    """
+
+    def fit(size: float, most: float) -> _Sweep:
+        for sweep in itertools.islice(sweeps(size, most), settings.max_sweeps):
+            out_of_reach = sweep.moved <= ROUNDING or (most == 1 and sweep.overdraft > ROUNDING)
+            if sweep.error <= settings.tolerance or out_of_reach:
+                break
+        return sweep
+
+    best = fit(total, np.inf)
+    full = best.peak or 1.0
+    reached, beyond = total / full, total
+    while best.error <= settings.tolerance and beyond > 1.01 * reached:
+        size = (reached + beyond) / 2
+        tried = fit(size, 1.0)
+        if tried.error <= settings.tolerance:
+            reached, best, full = size, tried, 1.0
+        else:
+            beyond = size
+    return best, full
+
+
 def rake(
     tokens: np.ndarray,
     levels: Sequence[np.ndarray],
     shares: Sequence[np.ndarray],
     settings: MixSettings = MixSettings(),
 ) -> tuple[np.ndarray, float]:
-    """Each cell's probability in the largest mix that has the target shares, and the error left.
-
-    Plain raking, scaled so that no cell is asked for more than it has, gives a first mix. Bisection
-    then finds the largest size at which raking still converges with full cells held at one.
-    """
+    """Each cell's probability in the largest mix that has the target shares, and the error left."""
     margins = list(zip(levels, shares))
 
-    def fit(size: float, most: float) -> tuple[np.ndarray, float]:
+    def sweeps(size: float, most: float) -> Iterator[_Sweep]:
         def held(level: np.ndarray, share: np.ndarray) -> np.ndarray:
             return np.bincount(level, tokens * np.minimum(rates, most), len(share)) / size
 
-        rates, error = np.ones(len(tokens)), np.inf
-        for _ in range(settings.max_sweeps):
+        rates = np.ones(len(tokens))
+        while True:
+            before, step, asked = rates, 0.0, 0.0
             for level, share in margins:
                 has = held(level, share)
-                rates *= np.divide(share, has, out=np.zeros_like(has), where=has > 0)[level]
-            rates = np.minimum(rates, 1e100)
-            error = max(abs(held(level, share) - share).max() for level, share in margins)
-            if error <= settings.tolerance:
-                break
-        return np.minimum(rates, most), float(error)
-
-    rates, error = fit(tokens.sum(), np.inf)
-    if not rates.any():
-        return rates, error
-    reached, rates = tokens.sum() / rates.max(), rates / rates.max()
-    beyond = tokens.sum()
-    while error <= settings.tolerance and beyond > 1.01 * reached:
-        size = (reached + beyond) / 2
-        tried, missed = fit(size, 1.0)
-        if missed <= settings.tolerance:
-            reached, rates, error = size, tried, missed
-        else:
-            beyond = size
-    return rates, error
-
-
-def _levels(cells: DataFrame, settings: MixSettings) -> dict[str, list[str]]:
-    """The values with a level of their own: those named, or at most ``1 / min_share``."""
-    least = settings.min_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
-    values = cells.unpivot("n_tokens", list(DIMENSIONS), "dimension", "value").dropna()
-    totals = values.groupBy("dimension", "value").agg(F.sum("n_tokens").alias("n_tokens"))
-    common = totals.where(F.col("n_tokens") >= least).collect()
-    levels = {name: [row.value for row in common if row.dimension == name] for name in DIMENSIONS}
-    levels |= {name: set(weights) - {None} for name, weights in settings.targets.items()}
-    return {name: sorted(values) for name, values in levels.items()}
+                factors = np.divide(share, has, out=np.zeros_like(has), where=has > 0)
+                logs = np.log(factors, out=np.zeros_like(has), where=factors > 0)
+                rates = np.minimum(rates * factors[level], HIGHEST_RATE)
+                step, asked = step + logs[level], asked + (share * logs).sum()
+            gaps = (held(level, share) - share for level, share in margins)
+            error = max(abs(gap).sum() + abs(gap.sum()) for gap in gaps) / 2
+            moved = (tokens * abs(rates - before)).sum() / size
+            overdraft = asked - (tokens * np.maximum(step, 0))[rates > 0].sum() / size
+            yield _Sweep(rates, float(error), rates.max(), moved, overdraft)
+
+    best, full = _largest_mix(sweeps, tokens.sum(), settings)
+    return np.minimum(best.rates / full, 1), best.error
+
+
+def _rake_locally(cells: DataFrame, settings: MixSettings) -> tuple[DataFrame, float]:
+    table = cells.toArrow().sort_by([(level, "ascending") for level in LEVELS])
+    tokens, numbers, shares = table["n_tokens"].to_numpy().astype(float), [], []
+    for level, share in zip(LEVELS, SHARES):
+        numbers.append(table[level].combine_chunks().dictionary_encode().indices.to_numpy())
+        shares.append(table[share].to_numpy()[np.unique(numbers[-1], return_index=True)[1]])
+    rates, error = rake(tokens, numbers, shares, settings) if len(tokens) else (tokens, 0.0)
+    fitted = table.select(LEVELS).append_column("probability", pa.array(rates))
+    return F.broadcast(cells.sparkSession.createDataFrame(fitted)), error
+
+
+def _rake_in_spark(cells: DataFrame, settings: MixSettings) -> tuple[DataFrame, float]:
+    """``rake`` as a grouping and a join per dimension. The driver sees four numbers a sweep."""
+    tokens, rate, zero = F.col("n_tokens"), F.col("rate"), F.lit(0.0)
+
+    def sweeps(size: float, most: float) -> Iterator[_Sweep]:
+        held = F.sum(tokens * F.least(rate, F.lit(most))) / size
+        log = F.coalesce(F.log("factor"), zero)
+        room = F.when(rate > 0, tokens * F.greatest("step", zero) / size).otherwise(zero)
+
+        def sweep(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumns({"before": rate, "step": zero, "asked": zero})
+            for level, share in zip(LEVELS, SHARES):
+                factors = rows.groupBy(level).agg(
+                    F.coalesce(F.try_divide(F.max(share), held), zero).alias("factor"),
+                    (F.max(share) / F.count("*")).alias("share_per_cell"),
+                )
+                scaled = {
+                    "rate": F.least(rate * F.col("factor"), F.lit(HIGHEST_RATE)),
+                    "step": F.col("step") + log,
+                    "asked": F.col("asked") + F.col("share_per_cell") * log,
+                }
+                rows = lookup(rows, factors, [level]).withColumns(scaled).select(rows.columns)
+            return rows
+
+        for rows in staged_steps(cells.withColumn("rate", F.lit(1.0)), sweep, "mix-sweep"):
+            margins = rows.select("*", F.posexplode(F.array(*LEVELS)).alias("dimension", "level"))
+            by_level = margins.groupBy("dimension", "level").agg(
+                (held - F.max(F.get(F.array(*SHARES), "dimension"))).alias("gap"),
+                F.max(rate).alias("peak"),
+                F.sum(tokens * F.abs(rate - F.col("before")) / size).alias("moved"),
+                F.sum(F.col("asked") - room).alias("overdraft"),
+            )
+            by_dimension = by_level.groupBy("dimension").agg(
+                ((F.sum(F.abs("gap")) + F.abs(F.sum("gap"))) / 2).alias("error"),
+                F.max("peak"),
+                F.sum("moved"),
+                F.sum("overdraft"),
+            )
+            yield _Sweep(rows, *by_dimension.drop("dimension").orderBy(F.desc("error")).first())
+
+    best, full = _largest_mix(sweeps, float(cells.agg(F.sum(tokens)).first()[0]), settings)
+    probability = F.least(rate / full, F.lit(1.0)).alias("probability")
+    return best.rates.select(*LEVELS, probability), best.error
+
+
+def _with_shares(cells: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add the ``SHARES``: the target of the cell's level in each dimension."""
+    placed = cells
+    for dimension, level, share in zip(DIMENSIONS, LEVELS, SHARES):
+        weight = F.pow(F.sum("n_tokens"), settings.exponent)
+        if dimension in settings.targets:
+            named = settings.targets[dimension]
+            names = F.lit(["" if name is None else f"={name}" for name in named])
+            given = F.lit([*map(float, named.values())]).cast("array<double>")
+            weight = F.try_element_at(F.map_from_arrays(names.cast("array<string>"), given), level)
+        weights = cells.groupBy(level).agg(weight.alias("weight"))
+        total = F.broadcast(weights.agg(F.sum("weight").alias("total")))
+        target = F.coalesce(F.try_divide("weight", "total"), F.lit(0.0)).alias(share)
+        placed = lookup(placed, weights.crossJoin(total).select(level, target), [level])
+    return placed
 
 
 def fit_mixture(weights: DataFrame, settings: MixSettings = MixSettings()) -> Mixture:
@@ -168,29 +275,12 @@ def fit_mixture(weights: DataFrame, settings: MixSettings = MixSettings()) -> Mi
     """
     if unknown := set(settings.targets) - set(DIMENSIONS):
         raise ValueError(f"Targets can be set for {DIMENSIONS}, not for {sorted(unknown)}.")
-    total = F.sum("n_tokens").alias("n_tokens")
-    cells = stage(weights.where("n_tokens > 0").groupBy(*DIMENSIONS).agg(total), "mix-cells")
-    levels = _levels(cells, settings)
-    table = cells.groupBy(*_level_numbers(levels)).agg(total).limit(MAX_CELLS + 1).toArrow()
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"The levels form over {MAX_CELLS} cells; raise min_share or name fewer.")
-    table = table.sort_by([(level, "ascending") for level in LEVELS])
-    tokens = table["n_tokens"].to_numpy().astype(float)
-    numbers = [table[level].to_numpy() for level in LEVELS]
-
-    def target_shares(dimension: str, level: np.ndarray) -> np.ndarray:
-        present = np.bincount(level, tokens, len(levels[dimension]) + 1)
-        wanted = present**settings.exponent
-        if dimension in settings.targets:
-            named = settings.targets[dimension]
-            wanted = np.array([named.get(value, 0.0) for value in (None, *levels[dimension])])
-        wanted = np.where(present > 0, wanted, 0.0)
-        return wanted / (wanted.sum() or 1.0)
-
-    shares = list(map(target_shares, DIMENSIONS, numbers))
-    rates, error = rake(tokens, numbers, shares, settings) if len(tokens) else (tokens, 0.0)
-    fitted = table.select(LEVELS).append_column("probability", pa.array(rates))
-    return Mixture(levels, weights.sparkSession.createDataFrame(fitted), error)
+    grouped = weights.where("n_tokens > 0").groupBy(*_levels(settings))
+    cells = stage(grouped.agg(F.sum("n_tokens").alias("n_tokens")), "mix-cells")
+    targeted = _with_shares(cells, settings)
+    if cells.count() <= settings.local_cells:
+        return Mixture(settings, *_rake_locally(targeted, settings))
+    return Mixture(settings, *_rake_in_spark(stage(targeted, "mix-targets"), settings))
 
 
 def mixing_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -205,7 +295,10 @@ def mixing_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
 
 
 def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """The rows of ``docs`` that ``mixing_plan`` samples, unchanged. No text is shuffled."""
+    """The rows of ``docs`` that ``mixing_plan`` samples, unchanged.
+
+    Text is shuffled only if the cells are too many for Spark to broadcast.
+    """
     mixture = fit_mixture(token_weights(docs, settings), settings)
     rows = docs.select(F.struct("*").alias("row"), *_placement(docs, settings))
     has_tokens = F.col("row.text").rlike(r"(?U)\S")

@@ -59,11 +59,28 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     This costs more to set up than a ``checkpoint``, but readers can skip columns and the planner
     knows the true size, whereas its estimates grow without bound from one checkpoint to the next.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _stage_at(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _stage_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     _staged_paths.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged_steps(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], label: str
+) -> Iterator[DataFrame]:
+    """Apply ``step`` over and over. Each result is staged, and removed once the next is written."""
+    spark, earlier = rows.sparkSession, None
+    while True:
+        path = scratch_folder(spark, label)
+        rows = _stage_at(step(rows), path)
+        if earlier:
+            storage, folder = resolve_path(spark, earlier)
+            storage.delete(folder, True)
+        earlier = path
+        yield rows
 
 
 @contextlib.contextmanager

@@ -9,6 +9,7 @@ from surgery_atlas.llm import queries
 from surgery_atlas.llm.mixing import (
     DIMENSIONS,
     MixSettings,
+    fit_mixture,
     keyword_topic,
     mix_documents,
     mixing_plan,
@@ -16,6 +17,8 @@ from surgery_atlas.llm.mixing import (
 )
 from tests.llm.support import ODD_ROWS, documents, in_order, plan_of, prose
 
+WEIGHTS = "source string, lang string, topic string, n_tokens long"
+
 
 def token_shares(rows, dimension, weight):
     totals = Counter()
@@ -24,6 +27,11 @@ def token_shares(rows, dimension, weight):
     return {value: total / totals.total() for value, total in totals.items()}
 
 
+def fitted_rows(weights, settings):
+    mixture = fit_mixture(weights, settings)
+    return mixture.apply(weights.withColumn("draw", F.lit(0.5)), F.lit(True)), mixture.error
+
+
 def test_raking_meets_both_margins_with_the_largest_mix_that_fits():
     tokens = np.array([700.0, 100.0, 100.0, 100.0])
     levels, even = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], np.array([0.5, 0.5])
@@ -70,6 +78,40 @@ def test_without_targets_the_shares_are_flattened(spark, sample_dir):
         assert fitted == pytest.approx(expected, abs=1e-5)
 
 
+def test_thousands_of_small_sources_are_lifted_against_a_hot_one(spark):
+    sources = ["hot"] * 1000 + [f"small{at}" for at in range(1999)] + [None]
+    docs = documents(spark, [(at, "one text", "en", name) for at, name in enumerate(sources)])
+    plan = mixing_plan(docs).collect()
+    fitted = token_shares(plan, "source", lambda row: row.probability)
+    assert fitted["hot"] == pytest.approx(1000**0.7 / (1000**0.7 + 2000), abs=1e-5)
+    assert all(row.sampled for row in plan if row.source != "hot")
+
+
+def test_shares_smaller_than_the_tolerance_are_still_met():
+    tokens = np.tile([10.0, 20.0], 600_000)
+    rates, _ = rake(tokens, [np.arange(len(tokens))], [tokens**0.7 / (tokens**0.7).sum()])
+    assert np.unique(rates) == pytest.approx([2**-0.3, 1])
+
+
+@pytest.mark.parametrize(
+    "cells, is_met",
+    [
+        ([("a", "en", 103), ("a", None, 100), ("b", "en", 100), ("c", None, 100)], True),
+        ([("a", "en", 500), ("b", "en", 200), ("c", "en", 305), ("a", "fr", 10)], True),
+        ([("a", "de", 100), ("b", None, 100)], False),
+    ],
+)
+def test_raking_in_spark_gives_the_same_fit_as_in_memory(spark, cells, is_met):
+    weights = spark.createDataFrame([(*cell[:2], "", cell[2]) for cell in cells], WEIGHTS)
+    targets = {"source": {"a": 1, None: 1}, "lang": {"en": 1, "de": 9, "fr": 0, None: 1}}
+    fits = []
+    for local_cells in (0, len(cells)):
+        rows, error = fitted_rows(weights, MixSettings(targets, local_cells=local_cells))
+        assert (error <= 1e-6) == is_met
+        fits.append([error, *(row.probability for row in rows.orderBy(*DIMENSIONS).collect())])
+    assert fits[0] == pytest.approx(fits[1], abs=1e-9)
+
+
 def test_texts_with_the_same_leading_keyword_share_a_topic(spark):
     texts = [f"{prose(at, 6)} {'astronomy ' * 7}" for at in range(20)]
     topics = documents(spark, texts).select(keyword_topic(F.col("text"), 8))
