@@ -23,7 +23,7 @@ from surgery_atlas.llm.documents import whole_text
 from surgery_atlas.llm.html_lines import UNMARKED, Line, page_lines
 from surgery_atlas.llm.tasks import map_texts, stretches, text_slices
 from surgery_atlas.operators.bloom import sparse_lookup
-from surgery_atlas.operators.skew import lookup
+from surgery_atlas.operators.skew import lookup, running, salted_join
 from surgery_atlas.workspace import stage
 
 # A URL's host, and its path with the query.
@@ -87,10 +87,11 @@ def _outline(page: str) -> tuple[list[int], list[int], list[int]]:
     )
 
 
-def _difference(page: dict) -> dict:
-    """Compare an outline with that of its nearest neighbour that isn't a copy, if there is one."""
+def _difference(page: dict, tries: int) -> dict:
+    """Compare an outline with the first of its ``tries`` nearest neighbours that isn't a copy."""
     (title, *lines), sizes = page["hashes"], page["sizes"]
-    for near in sorted(page["neighbours"], key=lambda n: -_common_prefix(page["path"], n["path"])):
+    nearest = sorted(page["neighbours"], key=lambda n: -_common_prefix(page["path"], n["path"]))
+    for near in nearest[:tries]:
         near_title, *near_lines = near["hashes"]
         shared = common_subsequence(lines, near_lines)
         copy_share = COPY_SHARE if title and title == near_title else 1
@@ -143,32 +144,110 @@ def url_neighbours(addresses: DataFrame) -> DataFrame:
     return lookup(blocks, borders, ["host", "block"]).select("host", "path", neighbours)
 
 
+def _compared(paired: DataFrame, tries: int = 2) -> DataFrame:
+    """The ``_difference`` and ``key`` of each outline, with nulls if all tried are copies."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["hashes"]).to_numpy()
+            for some in (batch[start:stop] for start, stop in stretches(sizes, LINES_AT_ONCE)):
+                found = [_difference(page, tries) for page in some.to_pylist()]
+                differences = pa.RecordBatch.from_pylist(found, _DIFFERENCE)
+                yield differences.append_column("key", some["key"])
+
+    return paired.mapInArrow(compare, from_arrow_schema(_DIFFERENCE).add(paired.schema["key"]))
+
+
+def _beyond_run(waiting: DataFrame, paired: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Give pages the ``neighbours`` of their run of adjacent copies, unless it fills the host.
+
+    A run ends where the next address is no copy. That path is carried along the run block by
+    block, so the work grows only with the run's length and is spread over tasks.
+    """
+    place = ["host", "path"]
+    steps = lookup(paired, waiting.select("host").distinct(), ["host"], "left_semi")
+    steps = steps.withColumn("neighbours", F.explode("neighbours")).withColumns(
+        {"neighbours": F.array("neighbours"), "key": F.struct(*place)}
+    )
+    ends = _compared(steps).select("key.*", "partner_path")
+    ends = ends.groupBy(*place).agg(*_either_side(F.col("partner_path")))
+    blocks = ends.repartitionByRange(*place).withColumn("block", F.spark_partition_id())
+    ends, along = stage(blocks, "run-ends"), (["host"], ["path"], F.col("block"))
+    ends = running(ends, *along, {"before": (F.max, F.col("before"))})
+    ends = running(ends, *along, {"after": (F.min, F.col("after"))}, backwards=True)
+    sides = ends.join(waiting, place, "left_semi").select(
+        *place, F.explode(F.array_compact(F.array("before", "after"))).alias("partner_path")
+    )
+    sides = lookup(sides, _partners(addresses), ["host", "partner_path"], "inner")
+    around = sides.groupBy(*place).agg(F.array_sort(F.collect_list("entry")).alias("neighbours"))
+    return lookup(waiting, around, place, "inner")
+
+
+def _across_host(waiting: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Give pages as ``neighbours`` the nearest address on each side that is no copy of them.
+
+    Each distinct outline is compared with its whole host, so this is the last resort.
+    """
+    waiting = waiting.drop("neighbours").withColumn("kind", F.xxhash64("hashes", "sizes"))
+    kind, partners = ["host", "kind"], _partners(addresses)
+    kinds = waiting.dropDuplicates(kind).withColumn("key", F.struct(*kind))
+    offers = partners.select("host", F.array("entry").alias("neighbours"))
+    others = _compared(salted_join(offers, kinds, ["host"])).select("key.*", "partner_path")
+    others = lookup(others.dropna(), partners, ["host", "partner_path"], "inner")
+    places = waiting.select(*kind, "path").distinct()
+    pairs = salted_join(places, others, kind)
+    around = pairs.groupBy(places.columns).agg(*_either_side(F.col("entry")))
+    neighbours = F.array_compact(F.array("before", "after")).alias("neighbours")
+    return lookup(waiting, around.select(*places.columns, neighbours), places.columns, "inner")
+
+
+def _partners(addresses: DataFrame) -> DataFrame:
+    entry = F.struct("path", "hashes").alias("entry")
+    return addresses.select("host", F.col("path").alias("partner_path"), entry)
+
+
+def _either_side(value: Column) -> list[Column]:
+    """The last ``value`` whose ``partner_path`` is ``before`` the path, and the first ``after``."""
+    return [
+        F.max(F.when(F.col("partner_path") < F.col("path"), value)).alias("before"),
+        F.min(F.when(F.col("partner_path") > F.col("path"), value)).alias("after"),
+    ]
+
+
+def _unpaired(outlines: DataFrame, differences: DataFrame) -> DataFrame:
+    """The outlines that have content and were compared only with copies."""
+    keys = differences.where(F.isnull("partner_path")).select("key").distinct()
+    return lookup(outlines.where(F.array_max("sizes") > 0), keys, ["key"], "left_semi")
+
+
 def page_differences(pages: DataFrame) -> DataFrame:
     """For each page with a partner, its ``key``, the ``partner_path`` and two lists of lines.
 
     The partner is the neighbour whose path begins most alike, on a tie the earlier; one that is a
-    copy of the page is passed over. Of the lines ``shared`` with it, those are ``deleted`` that
-    would otherwise be main text, except paragraphs of a marked article or main part.
+    copy of the page is passed over with its whole run of copies. If the pages around that run hold
+    the page's text too, the host's nearest page that doesn't is taken. Of the lines ``shared`` with
+    the partner, those are ``deleted`` that would otherwise be main text, except paragraphs of a
+    marked article or main part.
     """
 
     def outlined(some: pa.Array) -> list[pa.Array]:
         return [pa.array(column, _NUMBERS) for column in zip(*map(_outline, some.to_pylist()))]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch["hashes"]).to_numpy()
-            for some in (batch[start:stop] for start, stop in stretches(sizes, LINES_AT_ONCE)):
-                found = [*map(_difference, some.to_pylist())]
-                differences = pa.RecordBatch.from_pylist(found, _DIFFERENCE)
-                yield differences.append_column("key", some["key"])
-
     located = pages.select(_page_key(), *_address(), whole_text("html")).dropna(subset="host")
     columns = "hashes array<long>, sizes array<long>, spared array<long>"
     outlines = stage(map_texts(located, outlined, columns), "page-outlines")
     addresses = outlines.groupBy("host", "path").agg(F.max("hashes").alias("hashes"))
     paired = lookup(outlines, url_neighbours(addresses), ["host", "path"], "inner")
-    schema = from_arrow_schema(_DIFFERENCE).add(outlines.schema["key"])
-    return paired.mapInArrow(compare, schema).dropna(subset="partner_path")
+    # The page behind a copy may be nearer than the neighbour on the other side.
+    found = stage(_compared(paired, tries=1), "page-differences")
+    waiting = stage(_unpaired(outlines, found), "pages-among-copies")
+    if not waiting.isEmpty():
+        waiting = stage(_beyond_run(waiting, paired, addresses), "run-neighbours")
+        further = stage(_compared(waiting), "run-differences")
+        found, waiting = found.unionByName(further), _unpaired(waiting, further)
+        if not waiting.isEmpty():
+            found = found.unionByName(_compared(_across_host(waiting, addresses)))
+    return found.dropna(subset="partner_path")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -176,9 +255,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     If the page marks an article or a main part, the text comes from there. Pages are parsed whole.
 
-    Null or empty HTML gives empty text. A page with a null URL or alone on its host has no partner
-    and loses only what its markup rules out. Pages with equal URLs or ids each get a row and are
-    never each other's partners. No rows give no rows.
+    Null or empty HTML gives empty text. A page with a null URL, or with nothing but copies on its
+    host, has no partner and loses only what its markup rules out. Pages with equal URLs or ids each
+    get a row and are never each other's partners. No rows give no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

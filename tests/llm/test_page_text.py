@@ -97,6 +97,31 @@ def test_a_copy_of_the_page_is_passed_over(spark):
     assert [row.text.split("\n") for row in rows[1:3]] == [story, [*story, "Update"]]
 
 
+def test_every_page_in_a_run_of_copies_loses_its_template(spark, request):
+    request.getfixturevalue("settings")({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    story = [prose(at, 30) for at in range(9)]
+    copies = [
+        (f"//{host}.example/story?v={at}", unmarked_page("News", *story, at, title="Story"))
+        for host in "abc"
+        for at in range(30)
+    ]
+    others = [
+        ("//a.example/a", unmarked_page("Sport", "Further off")),
+        ("//a.example/storz", unmarked_page("News", "Nearer")),
+        ("//b.example/a", unmarked_page("News", "Only before")),
+    ]
+    texts = [row.text.split("\n") for row in extracted(spark, copies + others)]
+    assert texts[:60] == [[*story, str(at)] for at in range(30)] * 2
+    assert texts[60:90] == [["Home", "News menu", *story, str(at), "Imprint"] for at in range(30)]
+
+
+def test_a_page_quoted_by_all_around_it_finds_a_partner_further_off(spark):
+    pages = [(f"//a.example/{at}", unmarked_page("News", "Quote", at)) for at in range(7)]
+    pages[3] = ("//a.example/3", unmarked_page("News", "Quote"))
+    rows = extracted(spark, [*pages, ("//a.example/z", unmarked_page("News", "Other"))])
+    assert rows[3].text == "Quote"
+
+
 def test_in_a_marked_article_shared_widgets_go_and_shared_paragraphs_stay(spark):
     page = "<nav>{0}</nav><div>{0}!</div><article><h1>{0}</h1><div>Print</div><p>Quote</article>"
     rows = extracted(spark, [(f"//a.example/{name}", page.format(name)) for name in "AB"])
