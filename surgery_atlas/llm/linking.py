@@ -50,7 +50,7 @@ def union_find(edges: DataFrame) -> DataFrame:
     return connected_components(edges.coalesce(math.ceil((edges.count() + 1) / EDGES_PER_TASK)))
 
 
-def _spanning_edges(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_edges(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one edge per node, connecting what the given edges connect."""
     nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
     one, other = np.split(ends, 2)
@@ -114,7 +114,7 @@ def _tile_links(members: DataFrame, values: DataFrame, similarity: Similarity) -
                 is_linked = similarity.matrix(tile["value"][left], tile["value"][right])
                 one, other = np.nonzero(is_apart & is_linked)
                 if len(one):
-                    edges = _spanning_edges(roots[left][one], roots[right][other])
+                    edges = spanning_edges(roots[left][one], roots[right][other])
                     yield pa.record_batch(list(edges), ["node", "other"])
 
     # A fixed partition count, since tiles take more work than their size tells adaptive execution.
@@ -124,11 +124,14 @@ def _tile_links(members: DataFrame, values: DataFrame, similarity: Similarity) -
     return tiles.mapInArrow(verify, EDGE_COLUMNS)
 
 
-def bucket_links(members: DataFrame, values: DataFrame, similarity: Similarity) -> DataFrame:
+def bucket_links(
+    members: DataFrame, values: DataFrame, similarity: Similarity, known: DataFrame | None = None
+) -> DataFrame:
     """Edges that connect exactly what the linked pairs within buckets connect.
 
     ``members`` has distinct ``bucket`` and ``node`` pairs, and ``values`` each member's ``node``
-    and ``value``. Both are read several times, so they should be scans.
+    and ``value``. Both are read several times, so they should be scans. Edges that are ``known``
+    already count as links, and spare the tiles whose members they connect.
     """
     pivots = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
     spokes = lookup(members, pivots, ["bucket"], "inner").where(F.col("node") != F.col("other"))
@@ -136,7 +139,8 @@ def bucket_links(members: DataFrame, values: DataFrame, similarity: Similarity)
     few = spokes.where(F.col("size").between(3, HANDFUL)).groupBy("bucket")
     few = few.agg(F.collect_list("node").alias("nodes")).withColumn("node", F.explode("nodes"))
     rest = few.select("node", F.explode("nodes").alias("other")).where("other < node")
-    forest = union_find(_pair_links(spokes.select("node", "other").union(rest), values, similarity))
+    links = _pair_links(spokes.select("node", "other").union(rest), values, similarity)
+    forest = union_find(links if known is None else links.union(known))
 
     nodes = values.select("node", similarity.load(F.col("value")).alias("load"))
     nodes = nodes.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))

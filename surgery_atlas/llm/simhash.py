@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgery_atlas.llm.documents import document_key, keyed_rows, whole_text
-from surgery_atlas.llm.linking import bucket_links, union_find
+from surgery_atlas.llm.linking import EDGE_COLUMNS, bucket_links, spanning_edges, union_find
 from surgery_atlas.llm.tasks import map_texts
 from surgery_atlas.operators.bloom import sparse_lookup
 from surgery_atlas.operators.skew import lookup
@@ -29,8 +30,7 @@ BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-# Buckets of up to this many fingerprints are joined directly; larger ones go through tiles.
-SMALL_BUCKET = 16
+# A task compares up to this many fingerprints with one another; larger buckets go through tiles.
 TILE_SIDE = 1024
 SHINGLES_AT_ONCE = 1 << 15
 
@@ -56,12 +56,12 @@ class _WithinBits:
         return F.lit(1 / TILE_SIDE)
 
     def pairwise(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        return self._is_near(left.to_numpy() ^ right.to_numpy())
+        return self.is_near(left.to_numpy() ^ right.to_numpy())
 
     def matrix(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        return self._is_near(left.to_numpy()[:, None] ^ right.to_numpy())
+        return self.is_near(left.to_numpy()[:, None] ^ right.to_numpy())
 
-    def _is_near(self, difference: np.ndarray) -> np.ndarray:
+    def is_near(self, difference: np.ndarray) -> np.ndarray:
         return np.bitwise_count(difference.view(np.uint64)) <= self.distance
 
 
@@ -76,32 +76,68 @@ def _variant_masks(max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Edges that connect the distinct fingerprints in ``node`` as their near pairs do."""
-    masks = F.lit(_variant_masks(max_distance)).cast("array<bigint>")
+def _run_links(
+    blocks: np.ndarray, nodes: np.ndarray, similarity: _WithinBits
+) -> Iterator[pa.RecordBatch]:
+    """At most one edge per fingerprint, connecting the near pairs in each run of equal blocks."""
+    distinct, place = np.unique(nodes, return_inverse=True)
+    root, at = np.arange(len(distinct)), np.arange(len(nodes))
+    ends = blocks.searchsorted(blocks, "right")
+    for gap in itertools.count(1):
+        at = at[at + gap < ends[at]]
+        if not len(at):
+            break
+        near = at[similarity.is_near(nodes[at] ^ nodes[at + gap])]
+        one, other = root[place[near]], root[place[near + gap]]
+        if (is_apart := one != other).any():
+            leaves, roots = spanning_edges(one[is_apart], other[is_apart])
+            root[leaves] = roots
+            root = root[root]
+    if (is_leaf := root != np.arange(len(root))).any():
+        yield pa.record_batch([distinct[is_leaf], distinct[root[is_leaf]]], ["node", "other"])
+
+
+def _block_links(members: DataFrame, similarity: _WithinBits) -> DataFrame:
+    """Edges that connect the near pairs of ``node`` values within each bounded ``block``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = nodes = np.empty(0, np.int64)
+        for batch in batches:
+            blocks, nodes = np.append(blocks, batch["block"]), np.append(nodes, batch["node"])
+            # The last block may go on in the next batch.
+            whole = blocks.searchsorted(blocks[-1])
+            yield from _run_links(blocks[:whole], nodes[:whole], similarity)
+            blocks, nodes = blocks[whole:], nodes[whole:]
+        yield from _run_links(blocks, nodes, similarity)
+
+    in_order = members.repartition("block").sortWithinPartitions("block")
+    return in_order.mapInArrow(verify, EDGE_COLUMNS)
 
-    def variant(mask: Column, wildcard: Column) -> Column:
-        return F.xxhash64(wildcard, F.col("node").bitwiseAND(mask))
 
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Edges that connect the distinct fingerprints in ``node`` as their near pairs do.
+
+    The variants are sorted, not joined to themselves: Spark takes them for no larger than the
+    fingerprints they come from, and would broadcast all of them.
+    """
+    similarity = _WithinBits(max_distance)
+    masks = F.lit(_variant_masks(max_distance)).cast("array<bigint>")
+    bucket = F.xxhash64("wildcard", F.col("node").bitwiseAND(F.col("mask")))
     variants = fingerprints.select("node", F.posexplode(masks).alias("wildcard", "mask"))
-    variants = variants.select(variant(F.col("mask"), F.col("wildcard")).alias("bucket"), "node")
-    crowded = variants.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET)
-    crowded = stage(crowded.select("bucket"), "crowded-variants")
-
-    # A pair may share many variants. It is taken under the first.
-    difference = F.col("node").bitwiseXOR(F.col("other"))
-    shared = F.transform(
-        masks, lambda mask, at: F.when(difference.bitwiseAND(mask) == 0, variant(mask, at))
-    )
-    is_first = F.get(F.array_compact(shared), 0) == F.col("bucket")
-    is_near = (F.col("node") < F.col("other")) & (F.bit_count(difference) <= max_distance)
-    sparse = lookup(variants, crowded, ["bucket"], "left_anti")
-    direct = sparse.join(sparse.toDF("bucket", "other"), "bucket").where(F.when(is_near, is_first))
+    variants = variants.select(bucket.alias("bucket"), "node")
+    sizes = variants.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_SIDE).alias("blocks"))
+    crowded = stage(sizes.where(F.col("blocks") > 1), "crowded-variants")
+
+    draw = F.pmod(F.xxhash64("bucket", "node"), F.coalesce("blocks", F.lit(1)))
+    block = F.xxhash64("bucket", draw).alias("block")
+    links = _block_links(lookup(variants, crowded, ["bucket"]).select(block, "node"), similarity)
+    if crowded.isEmpty():
+        return links
 
+    # The blocks have united most of a group of near copies, which leaves the tiles its strays.
     members = stage(lookup(variants, crowded, ["bucket"], "left_semi"), "crowded-members")
     values = members.select("node", F.col("node").alias("value")).distinct()
-    tiled = bucket_links(members, stage(values, "crowded-fingerprints"), _WithinBits(max_distance))
-    return direct.select("node", "other").union(tiled)
+    return bucket_links(members, stage(values, "crowded-fingerprints"), similarity, links)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

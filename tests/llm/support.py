@@ -79,3 +79,16 @@ def component_labels(items, is_linked):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def broadcast_steps(rows):
+    """The names of the plan's steps whose output goes into a broadcast."""
+    steps, depth = set(), None
+    for line in plan_of(rows).splitlines():
+        step = line.lstrip(" :+-")
+        indent = len(line) - len(step)
+        if depth is not None and indent > depth:
+            steps.add(step.split()[0])
+        else:
+            depth = indent if step.startswith("BroadcastExchange") else None
+    return steps
