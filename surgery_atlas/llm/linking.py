@@ -134,8 +134,9 @@ def bucket_links(
     already count as links, and spare the tiles whose members they connect.
     """
     pivots = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    spokes = lookup(members, pivots, ["bucket"], "inner").where(F.col("node") != F.col("other"))
-    spokes = stage(spokes, "spokes")
+    # Members repeat their buckets and nodes, so millions look small enough to broadcast.
+    spokes = lookup(members, pivots.hint("merge"), ["bucket"], "inner")
+    spokes = stage(spokes.where(F.col("node") != F.col("other")), "spokes")
     few = spokes.where(F.col("size").between(3, HANDFUL)).groupBy("bucket")
     few = few.agg(F.collect_list("node").alias("nodes")).withColumn("node", F.explode("nodes"))
     rest = few.select("node", F.explode("nodes").alias("other")).where("other < node")
@@ -145,5 +146,6 @@ def bucket_links(
     nodes = values.select("node", similarity.load(F.col("value")).alias("load"))
     nodes = nodes.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node"))
     unchecked = spokes.where(F.col("size") > HANDFUL).select("bucket", "node")
-    unchecked = stage(lookup(unchecked, nodes, ["node"], "inner"), "unchecked-members")
+    unchecked = lookup(unchecked, nodes.hint("merge"), ["node"], "inner")
+    unchecked = stage(unchecked, "unchecked-members")
     return _tile_links(unchecked, values, similarity).union(forest)

@@ -1,8 +1,16 @@
 import pytest
 
 import corpus_pipeline
+from surgery_atlas.llm import linking, simhash
 from surgery_atlas.workspace import stage
-from tests.llm.support import ODD_ROWS, documents, edited, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    broadcast_steps,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -37,3 +45,18 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
 def test_a_run_reads_the_data_folder(spark, tmp_path, texts, pieces):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == pieces
+
+
+def test_near_dedup_broadcasts_neither_variants_nor_bucket_members(spark, monkeypatch):
+    broadcast = {}
+
+    def watched(rows, label):
+        broadcast.setdefault(label, set()).update(broadcast_steps(rows))
+        return stage(rows, label)
+
+    monkeypatch.setattr(linking, "stage", watched)
+    monkeypatch.setattr(simhash, "TILE_SIDE", 2)
+    story = prose("story", 2000)
+    docs = documents(spark, [edited(story, 1, seed) for seed in range(20)])
+    assert corpus_pipeline.simhash_near_dedup(spark, docs, "").count() < 20
+    assert "Generate" not in broadcast["links"] and not broadcast["spokes"]
