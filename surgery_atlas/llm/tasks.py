@@ -13,18 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from surgery_atlas.session import default_batch_bytes
+
 # Text is worked on in slices of about this size. A longer text is a slice of its own, and whole.
 SLICE_BYTES = 2 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def default_to_small_batches(spark: SparkSession) -> None:
-    """Unless the session sets a size for Arrow batches, set it to just under that of a slice.
-
-    Executor and worker each hold a batch more than once, and Spark's default is 32 times as large.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, SLICE_BYTES * 15 // 16)
+    """Unless the session sets a size for Arrow batches, set it to just under that of a slice."""
+    default_batch_bytes(spark, SLICE_BYTES)
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

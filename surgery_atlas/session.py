@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,3 +36,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from ``spark-submit``."""
     builder = SparkSession.builder.appName("surgery-atlas")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def default_batch_bytes(spark: SparkSession, limit: int) -> None:
+    """Unless the session sets a size for Arrow batches, set it to just under ``limit``.
+
+    Executor and worker each hold a batch more than once, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, limit * 15 // 16)

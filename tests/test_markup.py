@@ -3,9 +3,18 @@
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import LongType
 
 from surgery_atlas.operators.extraction import extract_records
-from surgery_atlas.operators.markup import attribute, element, nodes, records, select_fields, text
+from surgery_atlas.operators.markup import (
+    Field,
+    attribute,
+    element,
+    nodes,
+    records,
+    select_fields,
+    text,
+)
 from tests.support.html_tree import has_class, parse
 from tests.support.tables import rows_of
 
@@ -140,3 +149,12 @@ def test_tag_soup_reads_as_with_the_standard_parser(spark, chance):
     found = select(spark, pages, records([element("ul")], element("li"), fields))
     for html, items in zip(pages, found):
         assert items == read_with_tree(html), html
+
+
+def test_long_pages_are_parsed_a_few_at_a_time_and_whole(spark, settings):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    lengths = [3_000_000, *[500_000] * 12]
+    pages = [f"<p>{'x' * length}</p>" for length in lengths]
+    assert [len(found) for found in select(spark, pages, text(element("p")))] == lengths
+    company = Field((), LongType(), lambda _, roots: pa.array([len(roots)] * len(roots)))
+    assert select(spark, pages, company) == [1, *[4] * 12]
