@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(resolved)
 
 
+def count_source_files(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan. Their paths stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def source_paths(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark has listed for a scan, empty ones too, as a table."""
     spark = scan.sparkSession

@@ -149,3 +149,23 @@ def test_any_text_survives_the_csv_files(spark, tmp_path):
     write_summary_files(summary, str(tmp_path))
     read_back = read_summary_files(spark, str(tmp_path))
     assert sorted(read_back.collect()) == sorted(summary.drop("position").collect())
+
+
+def test_many_small_csv_files_are_read_by_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.openCostInBytes": "128m"})
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(5 * cores):
+        (tmp_path / f"{number}_gp_surgeries.csv").write_text(f"id\n{number}\n")
+    listings = raw_folder.parse_listings_files(read_files(spark, str(tmp_path)))
+    assert sorted(int(row.id) for row in listings.collect()) == list(range(5 * cores))
+    assert listings.rdd.getNumPartitions() == cores
+    assert read_summary_files(spark, str(tmp_path)).rdd.getNumPartitions() == cores
+
+
+def test_a_store_that_only_spark_opens_reads_like_a_mounted_one(spark, tmp_path, settings):
+    settings({"fs.viewfs.mounttable.files.link./raw": tmp_path.as_uri()})
+    for name, body in {"a%20b": b"x\xff", "empty": b"", "_SUCCESS": b"x", "%C3%A9": b"y"}.items():
+        (tmp_path / name).write_bytes(body)
+    mounted = sorted(read_files(spark, str(tmp_path)).collect())
+    assert [row.file_name for row in mounted] == ["a b", "empty", "é"]
+    assert sorted(read_files(spark, "viewfs://files/raw").collect()) == mounted
