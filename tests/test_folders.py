@@ -169,3 +169,22 @@ def test_a_store_that_only_spark_opens_reads_like_a_mounted_one(spark, tmp_path,
     mounted = sorted(read_files(spark, str(tmp_path)).collect())
     assert [row.file_name for row in mounted] == ["a b", "empty", "é"]
     assert sorted(read_files(spark, "viewfs://files/raw").collect()) == mounted
+
+
+def read_in_few_tasks(spark, folder, kind):
+    """Parse five JSON files per core and an empty one, and check that each core gets one task."""
+    cores, ending = spark.sparkContext.defaultParallelism, raw_folder.FILE_ENDINGS[kind]
+    ids = sorted(map(str, range(5 * cores)))
+    for name in ids:
+        (folder / f"{name}{ending}").write_text(f'[{{"id": "{name}"}}]')
+    (folder / f"empty{ending}").touch()
+    parsed = raw_folder.parse_json_files(read_files(spark, str(folder)), kind)
+    assert parsed.rdd.getNumPartitions() == cores
+    assert [row.postcode for row in raw_folder.unreadable_files(parsed).collect()] == ["empty"]
+    return parsed, ids
+
+
+def test_many_small_details_files_are_read_by_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.openCostInBytes": "128m"})
+    parsed, ids = read_in_few_tasks(spark, tmp_path, "details")
+    assert sorted(row.id for row in raw_folder.details_rows(parsed).collect()) == ids
