@@ -188,3 +188,9 @@ def test_many_small_details_files_are_read_by_few_tasks(spark, tmp_path, setting
     settings({"spark.sql.files.openCostInBytes": "128m"})
     parsed, ids = read_in_few_tasks(spark, tmp_path, "details")
     assert sorted(row.id for row in raw_folder.details_rows(parsed).collect()) == ids
+
+
+def test_many_small_reviews_files_are_read_by_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.openCostInBytes": "128m"})
+    parsed, ids = read_in_few_tasks(spark, tmp_path, "reviews")
+    assert sorted(row.id for row in raw_folder.review_rows(parsed).collect()) == ids
