@@ -156,6 +156,7 @@ def test_many_small_csv_files_are_read_by_few_tasks(spark, tmp_path, settings):
     cores = spark.sparkContext.defaultParallelism
     for number in range(5 * cores):
         (tmp_path / f"{number}_gp_surgeries.csv").write_text(f"id\n{number}\n")
+        (tmp_path / f"{number}_surgery_summaries.csv").write_text("id\n")
     listings = raw_folder.parse_listings_files(read_files(spark, str(tmp_path)))
     assert sorted(int(row.id) for row in listings.collect()) == list(range(5 * cores))
     assert listings.rdd.getNumPartitions() == cores
