@@ -1,8 +1,8 @@
 """Folders of files with chosen names, such as one CSV per postcode, read and written by tasks.
 
 Spark's own writer can't name files, and a partition folder per postcode is committed one rename at
-a time at the end of the job. Here each task drafts its files in a hidden folder and moves each out
-once it is whole. A file is therefore complete or absent, a retried task does no harm, and files
+a time at the end of the job. Here each task drafts its files in a hidden folder and moves them out
+once they are whole. A file is therefore complete or absent, a retried task does no harm, and files
 that the job doesn't mention are never touched.
 
 File names come from data, so they are percent-encoded: none can leave the folder, act as a pattern
@@ -24,6 +24,7 @@ from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote, unquote_to_bytes, urlsplit
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -45,6 +46,8 @@ _LONGEST_NAME = 200
 _CONTINUED = "/~"
 _FILES_AT_ONCE = 64
 _FILES_PER_TASK = 8192
+_MOVES_AT_ONCE = 1024
+_ORDINARY = re.compile(rf"(?a)(?![._])[\w.-]{{1,{_LONGEST_NAME}}}")
 # The names that Spark's readers pass over.
 _HIDDEN = re.compile(rb"\A\.|\A_[^=]*\Z|\._COPYING_\Z")
 
@@ -62,6 +65,8 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _stored_name(file_name: str) -> str:
+    if _ORDINARY.fullmatch(file_name):
+        return file_name
     name = re.sub(r"\A[._]|~", lambda char: f"%{ord(char[0]):X}", quote(file_name, safe="")) or "%"
     return _CONTINUED.join(map("".join, itertools.batched(name, _LONGEST_NAME)))
 
@@ -75,14 +80,20 @@ def _given_name(stored_name: Column) -> Column:
     return F.when(~name.contains("/"), _percent_decoded(name))
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], bool]]:
-    """The rows of one file within a batch: its name, their texts, and whether they end the file."""
-    for batch in batches:
-        texts, start = batch["text"].cast(pa.binary()), 0
-        files = pc.run_end_encode(batch["file_name"])
-        for name, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
-            yield name, texts[start:end].drop_null().to_pylist(), batch["is_last"][end - 1].as_py()
-            start = end
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview, bool]]:
+    """The rows of one file within a batch: its name, their bytes, and whether they end the file."""
+    for batch in filter(len, batches):
+        files, texts = pc.run_end_encode(batch["file_name"]), batch["text"].cast(pa.large_binary())
+        ends = files.run_ends.to_numpy()
+        # A column's texts lie end to end, so a stretch is a slice of them and nothing is copied.
+        _, offsets, data = texts.buffers()
+        starts = np.frombuffer(offsets, np.int64, texts.offset + len(texts) + 1)[texts.offset :]
+        cuts, content = starts[np.append(0, ends)].tolist(), memoryview(data or b"")
+        yield from zip(
+            files.values.to_pylist(),
+            (content[start:stop] for start, stop in itertools.pairwise(cuts)),
+            np.asarray(batch["is_last"])[ends - 1].tolist(),
+        )
 
 
 def _write_parts(parts: DataFrame, folder: str, framing: Framing) -> None:
@@ -91,35 +102,43 @@ def _write_parts(parts: DataFrame, folder: str, framing: Framing) -> None:
     storage.create_dir(root)
     head, separator, tail = (part.encode() for part in framing)
 
-    def write_file(name: str, stretches: Iterator[tuple], draft: str) -> None:
+    def write_draft(name: str, stretches: Iterator[tuple], draft: str) -> tuple[str, str]:
         with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
             file.write(head)
-            between = b""
-            for _, texts, is_whole in stretches:
-                if texts:
-                    file.write(between + separator.join(texts))
-                    between = separator
+            # Every text comes with a separator before it, which the file's first doesn't need.
+            start = len(separator)
+            for _, content, is_whole in stretches:
+                if content:
+                    file.write(content[start:])
+                    start = 0
             file.write(tail)
         # When its executor dies, a task's input just ends, as it does on success.
         if not is_whole:
             raise EOFError(f"The rows of {name} were cut off.")
-        target = posixpath.join(root, _stored_name(name))
-        if posixpath.dirname(target) != root:
+        stored_name = _stored_name(name)
+        target = posixpath.join(root, stored_name)
+        if _CONTINUED in stored_name:
             storage.create_dir(posixpath.dirname(target))
-        storage.move(draft, target)
+        return draft, target
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # With a folder of its own for drafts, a task waits less for the others.
         drafts = posixpath.join(root, f".unfinished-{uuid.uuid4().hex}")
         storage.create_dir(drafts)
         try:
-            for name, stretches in itertools.groupby(_stretches(batches), itemgetter(0)):
-                write_file(name, stretches, posixpath.join(drafts, uuid.uuid4().hex))
+            files = enumerate(itertools.groupby(_stretches(batches), itemgetter(0)))
+            drafted = (write_draft(*file, f"{drafts}/{number}") for number, file in files)
+            # A folder takes one move at a time. Tasks that queue up after each file mostly wait.
+            for moves in itertools.batched(drafted, _MOVES_AT_ONCE):
+                for draft, target in moves:
+                    storage.move(draft, target)
         finally:
             storage.delete_dir(drafts)
         yield from ()
 
-    parts.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    separated = F.coalesce(F.concat(F.lit(framing.separator), "text"), F.lit(""))
+    written = parts.select("file_name", separated.alias("text"), "is_last")
+    written.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
 def write_files(

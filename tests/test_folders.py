@@ -63,6 +63,31 @@ def test_a_file_longer_than_a_batch_is_written_in_order(spark, tmp_path):
     assert (tmp_path / "f").read_text() == str(list(range(12_000, 35_000)))
 
 
+def test_a_task_drafts_many_files_before_it_moves_any(spark, tmp_path):
+    name = F.col("id").cast("string")
+    write_files(spark.range(1000).coalesce(1), str(tmp_path), name, name, ("id",))
+    # Writing a file sets its mtime, and moving it sets only its ctime.
+    files = [path.stat() for path in tmp_path.iterdir()]
+    assert len(files) == 1000
+    assert max(file.st_mtime_ns for file in files) <= min(file.st_ctime_ns for file in files)
+
+
+def test_thousands_of_files_from_one_task_each_hold_their_own_texts(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    chance = random.Random(3)
+    files = {
+        str(name): chance.choices([None, "", "é😀", str(name)], k=chance.randint(1, 4))
+        for name in range(2500)
+    }
+    parts = [(name, *part) for name, texts in files.items() for part in enumerate(texts)]
+    rows = spark.createDataFrame(parts, "name string, nth int, part string").coalesce(1)
+    write_files(rows, str(tmp_path), rows.name, rows.part, ("nth",), Framing("[", "·", "]"))
+    assert {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()} == {
+        name: f"[{'·'.join(text for text in texts if text is not None)}]"
+        for name, texts in files.items()
+    }
+
+
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     (tmp_path / "f").write_text("earlier")
     text = F.when(F.col("id") < 25_000, "x").otherwise(F.raise_error("lost"))
