@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgery_atlas.jobs.result import RAW_FOLDER, JobResult
@@ -35,20 +36,39 @@ from surgery_atlas.workspace import checkpoint, run_together, stage
 
 _JSON_KINDS = ("details", "reviews")
 _COUNTS = ("num_details", "num_hours", "num_reviews", "num_rated")
+_LISTINGS_PER_TASK = 32_768
 
 
 def write_record_files(listings: DataFrame, records: DataFrame, folder: str, kind: str) -> None:
     """Write each listed postcode's 'details' or 'reviews' file, from records by ``nhs_url``.
 
-    A surgery's records are rendered once, and a salted join hands that text to its listings.
+    A surgery's records are rendered once. Each task writes a range of postcodes, and a salted join
+    hands that text once to each task that needs it, however many of its postcodes list the surgery.
     """
-    surgeries = listings.select("id", "nhs_url").distinct()
+    cores = listings.sparkSession.sparkContext.defaultParallelism
+    num_tasks = max(cores, math.ceil(listings.count() / _LISTINGS_PER_TASK))
+    places = listings.select("postcode", "position", "id", "nhs_url")
+    ranged = places.repartitionByRange(num_tasks, "postcode")
+    # The ranges come from a sample, so they are fixed before anything relies on them.
+    places = stage(ranged.withColumn("task", F.spark_partition_id()), "places")
+
+    needs = places.select("task", "id", "nhs_url").where(F.isnotnull("nhs_url")).distinct()
+    surgeries = needs.drop("task").distinct()
     rendered = raw_folder.render_records(lookup(surgeries, records, ["nhs_url"], "inner"), kind)
     # Inside an array a null id equals itself.
     surgery = F.array("id", "nhs_url").alias("surgery")
-    places = listings.select("postcode", "position", surgery)
-    placed = salted_join(places, rendered.select(surgery, "json"), ["surgery"])
-    raw_folder.write_json_files(placed, listings.select("postcode").distinct(), folder, kind)
+    texts = salted_join(needs.select("*", surgery), rendered.select(surgery, "json"), ["surgery"])
+
+    # A join would shuffle by surgery again. A window pairs texts and listings within their task.
+    together = places.unionByName(texts.drop("surgery"), allowMissingColumns=True)
+    own_texts = F.collect_list("json").over(Window.partitionBy("id", "nhs_url", "task"))
+    placed = (
+        together.repartitionById(num_tasks, "task")
+        .withColumn("texts", own_texts)
+        .where(F.isnull("json"))
+        .select("task", "postcode", "position", F.explode_outer("texts").alias("json"))
+    )
+    raw_folder.write_json_files(placed, folder, kind, within=["task"])
 
 
 def records_per_link(records: SurgeryRecords) -> DataFrame:

@@ -148,17 +148,21 @@ def write_files(
     text: Column,
     order: Sequence[str],
     framing: Framing = Framing(),
+    within: Sequence[str] = (),
 ) -> None:
     """Write each row's ``text`` into the file ``file_name``, replacing any file of that name.
 
     A null text adds nothing but still makes its file. Texts are rendered before the shuffle, so the
     task that gets a large file only sorts and copies bytes, and never holds them all in memory.
+
+    ``within`` names columns that have one value per file. Rows that are already partitioned by
+    them are written where they are, without a shuffle.
     """
-    in_order = Window.partitionBy("file_name").orderBy(*order)
+    in_order = Window.partitionBy("file_name", *within).orderBy(*order)
     parts = (
-        rows.select(file_name.alias("file_name"), text.alias("text"), *order)
+        rows.select(file_name.alias("file_name"), text.alias("text"), *within, *order)
         .withColumn("is_last", F.lead("file_name").over(in_order).isNull())
-        .sortWithinPartitions("file_name", *order)
+        .sortWithinPartitions("file_name", *within, *order)
     )
     _write_parts(parts, folder, framing)
 

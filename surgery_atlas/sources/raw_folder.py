@@ -199,11 +199,11 @@ def render_records(records: DataFrame, kind: str) -> DataFrame:
     return records.groupBy("id", "nhs_url").agg(F.array_join(in_order, ",").alias("json"))
 
 
-def write_json_files(rendered: DataFrame, postcodes: DataFrame, folder: str, kind: str) -> None:
-    """Write the file of each of ``postcodes`` from its listings' ``json``, in listing order.
+def write_json_files(placed: DataFrame, folder: str, kind: str, within: Sequence[str] = ()) -> None:
+    """Write each postcode's file from its listings' ``json``, in listing order.
 
-    A postcode without records gets '[]', which replaces stale ones and marks it as done.
+    A listing without records has a null ``json``. A postcode with only such listings gets '[]',
+    which replaces stale records and marks it as done. ``within`` is as for ``write_files``.
     """
-    parts = rendered.unionByName(postcodes.select("postcode"), allowMissingColumns=True)
     array = Framing("[", ",", "]")
-    write_files(parts, folder, file_name(kind), F.col("json"), ("position",), array)
+    write_files(placed, folder, file_name(kind), F.col("json"), ("position",), array, within)

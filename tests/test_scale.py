@@ -1,6 +1,7 @@
 """The properties that let the jobs grow: plans, hot keys and shared scratch space."""
 
 import itertools
+import json
 import random
 import re
 import statistics
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from surgery_atlas.jobs import merge
+from surgery_atlas.jobs import collect, merge
 from surgery_atlas.operators import bloom, collection, extraction, ratings, summary
 from surgery_atlas.operators.access import nearest_surgeries
 from surgery_atlas.operators.catchment_network import rating_versus_neighbours, smoothed_ratings
@@ -20,13 +21,15 @@ from surgery_atlas.plans.quality import (
     DUPLICATE_SURGERY_CANDIDATES_SQL,
     duplicate_surgery_candidates,
 )
+from surgery_atlas.schemas import REVIEW_SCHEMA
+from surgery_atlas.sources import folders
 from surgery_atlas.sources.paths import path_exists
 from surgery_atlas.sources.tables import read_table, read_tables
 from surgery_atlas.workspace import releasing_scratch, run_together, scratch_root, stage
 from tests.support import site
 from tests.support.brute_force import brute_force
 from tests.support.catalogue import QUERIES, STATEMENTS
-from tests.support.tables import assert_same_rows, run_sql, write_tables
+from tests.support.tables import assert_same_rows, frame, run_sql, write_tables
 
 
 def final_plan(result):
@@ -102,6 +105,60 @@ def test_a_surgery_under_half_of_all_postcodes_is_fanned_out_evenly(spark, setti
     assert sum(loads) == 1_000_000 and max(loads) < 2 * statistics.median(loads)
 
 
+def shuffled_bytes(node):
+    """The uncompressed size of all shuffles under a plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(node.plan())
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    children = node.children()
+    return own + sum(shuffled_bytes(children.apply(nth)) for nth in range(children.size()))
+
+
+def page_reviews(spark, contents):
+    rows = [
+        {"nhs_url": site.link(surgery), "item_no": nth, "review_content": content}
+        for surgery, texts in contents.items()
+        for nth, content in enumerate(texts, 1)
+    ]
+    return spark.createDataFrame(rows, f"nhs_url string, item_no int, {REVIEW_SCHEMA}")
+
+
+def test_reviews_are_not_shuffled_once_per_listing(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    num_files = 100 * spark.sparkContext.defaultParallelism
+    rows = [site.listing(f"A{number}", 1, "G1") for number in range(num_files)]
+    written = []
+    monkeypatch.setattr(folders, "_write_parts", lambda parts, *_: written.append(parts))
+    listings = frame(spark, "saved_listings", rows)
+    reviews = page_reviews(spark, {"G1": ["x" * 10_000]})
+    collect.write_record_files(listings, reviews, str(tmp_path), "reviews")
+    in_files = sum(len(part.text or "") for part in written[0].collect())
+    assert in_files > num_files * 10_000
+    assert 0 < shuffled_bytes(written[0]._jdf.queryExecution().executedPlan()) < in_files / 10
+
+
+def test_review_files_are_whole_and_in_order_across_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(collect, "_LISTINGS_PER_TASK", 10)
+    chance = random.Random(4)
+    contents = {"G1": ["b", "a", "b"], "G2": ["c"], "G3": []}
+    linked = {site.link(surgery): texts for surgery, texts in contents.items()} | {None: []}
+    rows, expected = [], {f"A{number}": [] for number in range(100)}
+    for postcode, objects in expected.items():
+        for position in range(chance.randint(1, 5)):
+            surgery, link = chance.choice(["G1", "G2", None]), chance.choice(list(linked))
+            rows.append(site.listing(postcode, position, surgery, nhs_url=link))
+            objects += [(surgery, content) for content in linked[link]]
+    chance.shuffle(rows)
+    listings = frame(spark, "saved_listings", rows)
+    collect.write_record_files(listings, page_reviews(spark, contents), str(tmp_path), "reviews")
+    assert [] in expected.values() and len(list(tmp_path.iterdir())) == len(expected)
+    for postcode, objects in expected.items():
+        found = json.loads((tmp_path / f"{postcode}_surgery_reviews.json").read_text())
+        assert [(review["id"], review["review_content"]) for review in found] == objects
+
+
 def test_the_shortlist_is_cut_before_the_shuffle(spark, sample_dir):
     tables = read_tables(spark, sample_dir, "saved_listings", "saved_reviews")
     assert re.search("WindowGroupLimit .* Partial", final_plan(nearest_surgeries(*tables)))
