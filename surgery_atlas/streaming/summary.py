@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,26 +52,58 @@ def _linked_urls(pages: DataFrame) -> DataFrame:
     return listed.select("search_url", surgery_pages())
 
 
-def _current(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The newest of the ``pages`` under each of some URLs."""
-    versions = sparse_lookup(pages, stage(urls.distinct(), "urls"), "url", "left_semi")
-    return stage(first_per_key(versions, ["url"], newest_first()), "current-pages")
+def _by_kind(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The search pages, and the details and reviews pages."""
+    is_search = F.col("page_kind") == "search"
+    return pages.where(is_search), pages.where(~is_search)
 
 
-def _summaries(searches: DataFrame, linked: DataFrame) -> DataFrame:
-    """The ``postcode`` of each search page, and its summary ``rows`` or null."""
-    details, reviews = (
-        linked.where(F.col("page_kind") == kind).withColumn("nhs_url", surgery_url(kind))
-        for kind in ("details", "reviews")
+def _newest(accepted: DataFrame) -> DataFrame:
+    """Each URL's newest page.
+
+    Search pages are grouped apart from the others and by other keys, so they are written to files
+    of their own. A scan for either sort then skips the rest by the files' statistics.
+    """
+    searches, linked = _by_kind(accepted)
+    searches = first_per_key(searches, ["url"], newest_first())
+    return searches.union(first_per_key(linked, ["page_kind", "url"], newest_first()))
+
+
+def _affected(searches: DataFrame, accepted: DataFrame) -> DataFrame:
+    """All versions of the search pages that were ``accepted``, or link to a page that was."""
+    arrived, changed = (pages.select("url") for pages in _by_kind(accepted))
+    linking = sparse_lookup(_linked_urls(searches), changed.distinct(), "url", "left_semi")
+    urls = stage(arrived.union(linking.select("search_url")).distinct(), "urls")
+    return sparse_lookup(searches, urls, "url", "left_semi")
+
+
+def _surgeries(pages: DataFrame) -> DataFrame:
+    """Each ``nhs_url`` with the newest of its ``details`` and of its ``reviews`` pages, or null."""
+    kind = F.col("page_kind")
+
+    def newest(name: str, *content: str) -> Column:
+        order = F.when(kind == name, F.struct(*newest_first()))
+        return F.min_by(F.struct("fetched_at", *content), order).alias(name)
+
+    nhs_url = F.when(kind == "details", surgery_url("details")).otherwise(surgery_url("reviews"))
+    return pages.groupBy(nhs_url.alias("nhs_url")).agg(
+        newest("details", "website", "opening_times"), newest("reviews", "ratings")
     )
+
+
+def _summaries(searches: DataFrame, surgeries: DataFrame) -> DataFrame:
+    """The ``postcode`` of each search page, and its summary ``rows`` or null."""
     searches = searches.select(searched_postcode().alias("postcode"), "listings", "fetched_at")
+    # One page bounds a postcode's listings, so a window counts them without a second scan.
+    times_listed = F.count("*").over(Window.partitionBy("postcode", "id"))
     summary = summarise(
-        searches.select("postcode", F.inline("listings")),
-        details,
-        reviews.select("nhs_url", F.inline("ratings")),
+        searches.select("postcode", F.inline("listings")).withColumn("num_listings", times_listed),
+        surgeries.where(F.isnotnull("details")).select("nhs_url", "details.*"),
+        surgeries.select("nhs_url", F.inline("reviews.ratings")),
         ["nhs_url"],
     )
-    times = details.union(reviews).groupBy("nhs_url").agg(F.max("fetched_at").alias("updated_at"))
+    updated_at = F.greatest("details.fetched_at", "reviews.fetched_at").alias("updated_at")
+    times = surgeries.select("nhs_url", updated_at)
     rows = F.collect_list(F.struct("position", *SUMMARY_COLUMNS, "updated_at")).alias("rows")
     gathered = lookup(summary, times, ["nhs_url"]).groupBy("postcode").agg(rows)
     return searches.drop("listings").join(gathered, "postcode", "left")
@@ -84,19 +116,23 @@ def _take_in(responses: DataFrame, version: int, output: str) -> None:
     with releasing_scratch(spark):
         digests = stage(_digests(responses), "digests")
         accepted = extraction.accepted(digests).drop("status", "reason")
-        newest = first_per_key(accepted, ["url"], newest_first())
         rejects = digests.where(F.isnotnull("reason")).select(*_RESPONSE).distinct()
         run_together(
             spark,
-            partial(upsert_batch, newest, version, table, ["url"], newest_first()),
+            partial(upsert_batch, _newest(accepted), version, table, ["url"], newest_first()),
             partial(upsert_batch, rejects, version, quarantine, ["url", "fetch_id"]),
         )
-        pages = unmerged_rows(spark, table)
-        linking = sparse_lookup(_linked_urls(pages), accepted, "url", "left_semi")
-        arrived = accepted.where(F.col("page_kind") == "search").select("url")
-        searches = _current(pages, arrived.union(linking.select("search_url")))
-        linked = _current(pages, _linked_urls(searches).select("url"))
-        upsert_batch(_summaries(searches, linked), version, f"{output}/live_summary", ["postcode"])
+        searches, linked = _by_kind(unmerged_rows(spark, table))
+        searches = searches.select("url", "fetched_at", "fetch_id", "listings")
+        # Version 0 affects every postcode, so it has nothing to look up.
+        if version:
+            searches = _affected(searches, accepted)
+        searches = stage(first_per_key(searches, ["url"], newest_first()), "search-pages")
+        if version:
+            links = _linked_urls(searches).select("url").distinct()
+            linked = sparse_lookup(linked, links, "url", "left_semi")
+        summaries = _summaries(searches, stage(_surgeries(linked), "surgeries"))
+        upsert_batch(summaries, version, f"{output}/live_summary", ["postcode"])
 
 
 def maintain_summary(
