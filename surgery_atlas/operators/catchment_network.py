rating_versus_neighbours: pool ratings only under crowded postcodes

Symptom: Comparing 28,629 surgeries with their neighbours shuffled 198 MB for 0.06 GB of input.
Evidence: Every link went through the rating pools that guard against crowded postcodes: 59 exchanges, most keyed by long catchment names, and 38 shuffled rows for each link, however few surgeries its postcode had.
Fix: Postcodes with at most 32 surgeries pair them directly. Only fuller ones use the pools, and a neighbour met both ways counts once. No broadcast is forced, and the results are the same.
Effect: at 1 GB of input CPU 1004 -> 439 s, shuffle 2.18 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 138 -> 101 MB; at 6 GB of input CPU 2219 -> 880 s, shuffle 12.81 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 239 -> 235 MB; with hot keys, at 1 GB of input CPU 961 -> 477 s, shuffle 2.19 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 138 -> 101 MB.

@@ -1,7 +1,7 @@
 """How surgeries relate through the postcodes that they serve.
 
-Only ``catchment_overlap``, whose result is the pairs, forms all pairs of a postcode's surgeries.
-The others work on the links between surgeries and postcodes.
+Only ``catchment_overlap``, whose result is the pairs, forms all pairs of a crowded postcode's
+surgeries. The others work on the links between surgeries and postcodes.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from surgery_atlas.operators.summary import review_metrics
 from surgery_atlas.workspace import checkpoint, stage
 
 _PASSES_PER_STAGE = 5
+# Pairing a postcode's surgeries shuffles up to this many rows for each; pooling them takes dozens.
+MOST_PAIRED = 32
 
 
 def catchment_overlap(listings: DataFrame) -> DataFrame:
@@ -98,39 +100,85 @@ def _standings(askers: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(lookup(askers, totals, ["pool"]), ahead, ["pool", "avg_rating"])
 
 
-def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each surgery's mean rating beside those of the surgeries that share a postcode with it.
+def _pool(kind: str, name: str) -> Column:
+    return F.concat(F.lit(f"{kind} "), name).alias("pool")
+
+
+def _own_pools() -> Column:
+    """Generate the two pools that hold the neighbours of a ``catchment`` with an ``anchor``."""
+    both = F.array(_pool("serving", "anchor"), _pool("around", "catchment"))
+    return F.explode(both).alias("pool")
+
+
+def _pooled(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each surgery with its ``catchment`` and ``anchor``, and the catchments in each ``pool``.
 
-    Surgeries are never paired. Those with the same set of postcodes are one catchment, named by a
-    128-bit hash. Its neighbours are two pools of ratings: all who serve its most crowded postcode,
-    the anchor, and the catchments that it meets only elsewhere.
+    Surgeries with the same set of postcodes are one catchment, named by a 128-bit hash. Its
+    neighbours are two pools: all who serve its most crowded postcode, the anchor, and the
+    catchments that it meets only elsewhere.
     """
-    links = checkpoint(catchments(listings))
     name = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "postcode")) for seed in (0, 1)))
-    surgeries = links.groupBy("id").agg(name.alias("catchment"))
-    ratings = review_metrics(reviews).select("id", "avg_rating")
-    surgeries = checkpoint(surgeries.join(ratings, "id", "left"))
-    served = lookup(links, surgeries, ["id"], "inner").select("catchment", "postcode").distinct()
-    served = checkpoint(served)
+    surgeries = checkpoint(links.groupBy("id", "avg_rating").agg(name.alias("catchment")))
+    served = lookup(links.drop("avg_rating"), surgeries, ["id"], "inner")
+    served = checkpoint(served.select("catchment", "postcode").distinct())
     anchor = F.max(F.struct("crowd", "postcode"))["postcode"].alias("anchor")
     anchors = with_group_size(served, "postcode", "crowd").groupBy("catchment").agg(anchor)
     anchors = checkpoint(anchors)
+    outside = _outside_anchor(served, anchors).select(_pool("around", "catchment"), "other")
+    pools = served.select(_pool("serving", "postcode"), "catchment").union(outside)
+    return stage(lookup(surgeries, anchors, ["catchment"]), "anchored"), checkpoint(pools)
+
 
-    def pool(kind: str, name: str) -> Column:
-        return F.concat(F.lit(f"{kind} "), name).alias("pool")
+def _paired(links: DataFrame, anchored: DataFrame, pools: DataFrame) -> DataFrame:
+    """A row like those of ``_standings`` for each two who share a postcode but not a pool."""
+    links = checkpoint(lookup(links, anchored.drop("avg_rating"), ["id"]))
+    # The pairs outnumber the links, so adaptive execution mustn't size their tasks by the links.
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = links.repartition(partitions, "postcode")
+    others = links.withColumnsRenamed(
+        {name: f"other_{name}" for name in ("id", "avg_rating", "catchment", "anchor")}
+    )
+    apart = F.col("anchor") != F.col("other_anchor")
+    pairs = links.join(others, "postcode").where(F.coalesce(apart, F.lit(True)))
+    # With one anchor, two surgeries share its pool. With different ones, they may still share one.
+    asked = pairs.where(apart).select(
+        "id", "other_id", _own_pools(), F.col("other_catchment").alias("catchment")
+    )
+    in_pool = lookup(asked, pools, ["pool", "catchment"], "left_semi")
+    own, other = F.col("avg_rating"), F.col("total")
+    return (
+        pairs.groupBy("id", "other_id")
+        .agg(F.max(own).alias("avg_rating"), F.max("other_avg_rating").alias("total"))
+        .join(in_pool, ["id", "other_id"], "left_anti")
+        .withColumn("all", F.lit(1))
+        .withColumn("rated", other.isNotNull().cast("int"))
+        .withColumn("better", (other > own).cast("int"))
+    )
+
+
+def rating_versus_neighbours(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each surgery's mean rating beside those of the surgeries that share a postcode with it.
+
+    Surgeries are paired only under postcodes with at most ``MOST_PAIRED`` of them. Under the other
+    postcodes they are compared with pools of ratings, and a neighbour met both ways counts once.
+    """
+    links = checkpoint(catchments(listings))
+    crowds = links.groupBy("postcode").count().where(F.col("count") > MOST_PAIRED)
+    is_paired = (F.isnull("count") & F.isnotnull("postcode")).alias("is_paired")
+    links = lookup(links, crowds, ["postcode"]).select("postcode", "id", is_paired)
+    ratings = review_metrics(reviews).select("id", "avg_rating")
+    links = checkpoint(lookup(links, ratings, ["id"]))
 
-    outside = _outside_anchor(served, anchors).select(pool("around", "catchment"), "other")
-    pools = served.select(pool("serving", "postcode"), "catchment").union(outside)
-    counts = surgeries.groupBy("catchment", "avg_rating").count()
+    anchored, pools = _pooled(links.where("NOT is_paired").drop("is_paired"))
+    counts = anchored.groupBy("catchment", "avg_rating").count()
     members = salted_join(counts, pools, ["catchment"]).drop("catchment")
-    both = F.explode(F.array(pool("serving", "anchor"), pool("around", "catchment")))
-    anchored = lookup(surgeries, anchors, ["catchment"])
-    askers = anchored.select("id", "avg_rating", both.alias("pool"))
+    standings = _standings(anchored.select("id", "avg_rating", _own_pools()), members)
+    paired = _paired(links.where("is_paired").drop("is_paired"), anchored, pools)
 
-    # A surgery is in its anchor's pool itself.
+    # A surgery is in its anchor's pool itself, or else paired with itself.
     rated = F.sum("rated") - F.isnotnull("avg_rating").cast("int")
     return (
-        _standings(askers, members)
+        standings.unionByName(paired, allowMissingColumns=True)
         .groupBy("id", "avg_rating")
         .agg(
             (F.sum("all") - 1).alias("num_neighbours"),

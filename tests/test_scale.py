@@ -12,7 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from surgery_atlas.jobs import collect, merge
-from surgery_atlas.operators import bloom, collection, extraction, ratings, summary
+from surgery_atlas.operators import (
+    bloom,
+    catchment_network,
+    collection,
+    extraction,
+    ratings,
+    summary,
+)
 from surgery_atlas.operators.access import nearest_surgeries
 from surgery_atlas.operators.catchment_network import rating_versus_neighbours, smoothed_ratings
 from surgery_atlas.operators.components import connected_components
@@ -266,6 +273,44 @@ def test_two_crowded_postcodes_that_overlap_are_never_paired(spark):
     ]
 
 
+def test_surgeries_of_small_postcodes_stay_out_of_the_pools(spark, monkeypatch):
+    pooled = []
+
+    def counted_join(left, right, keys):
+        pooled.append(left.count())
+        return salted_join(left, right, keys)
+
+    monkeypatch.setattr(catchment_network, "salted_join", counted_join)
+    ring = [site.listing(f"P{n}", k, f"G{(n + k) % 50}") for n in range(50) for k in (1, 2, 3)]
+    listings, reviews = frame(spark, "saved_listings", ring), frame(spark, "saved_reviews", [])
+    compared = rating_versus_neighbours(listings, reviews)
+    assert [row.num_neighbours for row in compared.collect()] == [4] * 50
+    assert pooled and not any(pooled)
+    assert rating_versus_neighbours(listings.limit(0), reviews).isEmpty()
+
+
+@pytest.mark.parametrize("most_paired", [0, 4, catchment_network.MOST_PAIRED])
+def test_a_neighbour_under_small_and_crowded_postcodes_counts_once(
+    spark, tmp_path, monkeypatch, most_paired
+):
+    monkeypatch.setattr(catchment_network, "MOST_PAIRED", most_paired)
+    chance = random.Random(5)
+    ids = [None, *(f"G{number}" for number in range(200))]
+    sizes = [70, 60, 50, 45, *chance.choices(range(1, 9), k=120)]
+    listings = [
+        site.listing(f"P{number}", position, surgery, is_in_catchment=chance.random() < 0.9)
+        for number, size in enumerate(sizes)
+        for position, surgery in enumerate(chance.choices(ids, k=size))
+    ]
+    # A null postcode makes no neighbours, and a row that comes twice makes no more.
+    listings += [row | {"postcode": None} for row in listings[::9]] + listings[::7]
+    stars = [None, 0, 1, 3, 5, 10]
+    reviews = [site.review(n, chance.choice(ids), chance.choice(stars)) for n in range(300)]
+    folder = write_tables(tmp_path, saved_listings=listings, saved_reviews=reviews)
+    expected = run_sql(folder, STATEMENTS["rating_versus_neighbours"])
+    assert_same_rows(QUERIES["rating_versus_neighbours"](spark, folder), expected)
+
+
 def test_lookups_of_a_much_reviewed_surgery_are_never_paired_with_its_reviews(spark):
     timeline = spark.range(200_000).withColumn("at", F.timestamp_seconds(F.col("id") * 10))
     requests = timeline.selectExpr("id AS request_id", "'A1' AS postcode", "at AS requested_at")
