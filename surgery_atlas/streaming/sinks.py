@@ -77,9 +77,13 @@ def read_upserted(
 
 
 def unmerged_rows(spark: SparkSession, table: str) -> DataFrame:
-    """An upserted table's current rows and some replaced ones. Reading them needs no shuffle."""
-    versions = _versions_until(spark, table, existing_version(spark, table).number)
-    return functools.reduce(DataFrame.unionByName, versions.values())
+    """An upserted table's current rows and some replaced ones. Reading them needs no shuffle.
+
+    They are one scan, because Spark repeats a semi join for every part of a union.
+    """
+    last = existing_version(spark, table).number
+    versions = versions_between(spark, table, last - last % SNAPSHOT_EVERY, last)
+    return spark.read.parquet(*(version.path for version in versions))
 
 
 def upsert_into(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
